@@ -50,11 +50,11 @@ def load_json_files(warehouse: Warehouse, folders: dict[Feed, str], file_path: C
     Args:
         warehouse: Where the bronze tables go.
         folders: The folder of each feed.
-        file_path: What to call a file, as an expression of its `file_uri`. By default that URI.
+        file_path: What to call a file, as an expression of its `subpath`. By default `<feed>/<subpath>`.
     """
 
     def load(feed: Feed) -> DataFrame:
-        name = F.col("file_uri") if file_path is None else file_path
+        name = F.concat(F.lit(f"{feed.folder}/"), "subpath") if file_path is None else file_path
         lines = read_lines(warehouse.spark, folders[feed]).select(name.alias("file_path"), "line_text")
         return store_feed(warehouse, feed, lines).select("file_path", "line_kind")
 
@@ -81,9 +81,9 @@ def _lay_out_json_files(landing_lines: DataFrame, target: Folder) -> dict[Feed,
 
 
 def _laid_out_path() -> Column:
-    """The original path of a laid-out file. It was escaped as a name, as a partition value and in the URI."""
-    escaped = F.regexp_extract("file_uri", "/file=([^/]*)/[^/]*$", 1)
-    return F.substr(F.url_decode(F.url_decode(F.url_decode(escaped))), F.lit(2))
+    """The original path of a laid-out file. It was escaped once as a name and once as a partition value."""
+    escaped = F.regexp_extract("subpath", "/file=([^/]*)/[^/]*$", 1)
+    return F.substr(F.url_decode(F.url_decode(escaped)), F.lit(2))
 
 
 def bronze_json_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:

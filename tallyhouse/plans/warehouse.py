@@ -113,9 +113,8 @@ class Warehouse:
 
     def register(self, table: Table, version: Version) -> None:
         """Point the table's catalog entry at a version, if its layer has a schema in the catalog."""
-        schema = self.schema(table.layer)
-        if self.spark.catalog.databaseExists(schema):
-            catalog.point_table(self.spark, f"{schema}.{table.name}", version.path, version.schema)
+        if self._owns_schema(table.layer):
+            catalog.point_table(self.spark, f"{self.schema(table.layer)}.{table.name}", version.path, version.schema)
 
     def schema(self, layer: str) -> str:
         """The name of a layer's schema in the catalog."""
@@ -124,8 +123,13 @@ class Warehouse:
     def create_schema(self, layer: str) -> str:
         """Create a layer's schema if it is absent, and return its name."""
         catalog.create_schema(self.spark, self.schema(layer), f"{self.location}/{layer}", LAYER_COMMENTS[layer])
+        if not self._owns_schema(layer):
+            raise ValueError(f"Schema {self.schema(layer)} belongs to another location; pass a schema_prefix.")
         return self.schema(layer)
 
+    def _owns_schema(self, layer: str) -> bool:
+        return catalog.schema_location(self.spark, self.schema(layer)) == f"{self.location}/{layer}"
+
     def _stamps(self, table: Table) -> dict[str, Column]:
         if table.layer == "gold":
             return {"run_date": F.lit(self.as_of)}

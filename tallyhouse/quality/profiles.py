@@ -22,13 +22,13 @@ def _column(field: T.StructField) -> Column:
     return F.col("`{}`".format(field.name.replace("`", "``")))
 
 
-def _as_text(field: T.StructField) -> Column:
-    """A column's values as text, such that different values give different texts."""
+def _comparable(field: T.StructField) -> Column:
+    """A column's values in a form in which different values also have different texts and hashes."""
     if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
         return F.to_json(_column(field))
     if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(_column(field)).cast("string")
-    return _column(field).cast("string")
+        return F.unix_micros(_column(field))
+    return _column(field)
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     Cells are counted per column and value, so one column's values spread over the whole cluster.
     """
-    cells = table.select(F.posexplode(F.array(*map(_as_text, table.schema))).alias("position", "value"))
+    texts = F.array(*(_comparable(field).cast("string") for field in table.schema))
+    cells = table.select(F.posexplode(texts).alias("position", "value"))
     counts = (
         cells.groupBy("position", "value")
         .count()
@@ -67,7 +68,7 @@ def sketch_columns(table: DataFrame) -> DataFrame:
 
     def sketch(field: T.StructField) -> Column:
         # Hashing first lets one kind of sketch take every type, and the empty string that it would skip.
-        hashed = F.when(_column(field).isNotNull(), F.xxhash64(_column(field)))
+        hashed = F.when(_column(field).isNotNull(), F.xxhash64(_comparable(field)))
         return F.struct(
             *named(
                 column_name=F.lit(field.name),

@@ -18,10 +18,18 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A rebuild generates several hundred classes, and many recur from one table to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# In local mode one JVM does all the work, and its default heap of 1 GB is too small for that.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(overrides or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **local, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -12,13 +12,24 @@ def create_schema(spark: SparkSession, name: str, location: str, comment: str) -
     )
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Remove an external table from the catalog, if it is there. Its files stay."""
+def schema_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a schema, or None if there is no such schema."""
+    return spark.catalog.getDatabase(name).locationUri if spark.catalog.databaseExists(name) else None
+
+
+def _is_registered(spark: SparkSession, name: str) -> bool:
+    """Whether the table exists. One whose files the catalog owns is never touched: that could delete them."""
     if not spark.catalog.tableExists(name):
-        return
+        return False
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; dropping it could delete data.")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        raise ValueError(f"{name} exists and is not an external table.")
+    return True
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove an external table from the catalog, if it is there. Its files stay."""
+    if _is_registered(spark, name):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
 
 def register_table(
@@ -31,7 +42,7 @@ def register_table(
 
 def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Point a Parquet table at new files. While its columns stay the same, the name is never missing."""
-    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
+    if _is_registered(spark, name) and spark.table(name).schema.simpleString() == schema.simpleString():
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": name, "path": path})
     else:
         register_table(spark, name, path, schema)

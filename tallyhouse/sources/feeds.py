@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import decode, first_match
+from tallyhouse.sources.files import Folder
 
 GOOD, BAD, EMPTY = "good", "bad", "empty"
 
@@ -27,9 +28,11 @@ def folder_of(file_path: str) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `line_text` of all files at any depth below a folder, each with the `file_uri` it came from."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file_uri"), F.col("value").alias("line_text"))
+    """The `line_text` of all files at any depth below a folder, each with its file's `subpath` in there."""
+    root = Folder(spark, folder).path
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("subpath"), F.col("value").alias("line_text"))
 
 
 def _line_kind(is_record: Column) -> Column:
