@@ -26,8 +26,9 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 def reconcile_stock(inventory: DataFrame, movements: DataFrame) -> DataFrame:
     """The snapshot's stock of each material and plant beside the net of its movements."""
-    counted = _placed(inventory).groupBy(*MATERIAL_AT_PLANT).agg(or_zero(F.sum("total_stock_qty")).alias("snapshot_qty"))
-    moved = _placed(movements).groupBy(*MATERIAL_AT_PLANT).agg((quantity_received() - quantity_issued()).alias("movement_qty"))
+    stock, net_flow = or_zero(F.sum("total_stock_qty")), quantity_received() - quantity_issued()
+    counted = _placed(inventory).groupBy(*MATERIAL_AT_PLANT).agg(stock.alias("snapshot_qty"))
+    moved = _placed(movements).groupBy(*MATERIAL_AT_PLANT).agg(net_flow.alias("movement_qty"))
     difference = or_zero("snapshot_qty") - or_zero("movement_qty")
     findings = [
         ("NO SNAPSHOT", F.col("snapshot_qty").isNull()),

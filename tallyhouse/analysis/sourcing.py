@@ -37,7 +37,8 @@ def find_off_contract_spend(orders: DataFrame, contracts: DataFrame, usd_rates:
         .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("end_date"))
     )
     covered_until = F.max("end_date").over(Window.partitionBy("vendor_id").orderBy("day"))
-    timeline = union_all([order_days, contract_starts]).withColumn("is_uncovered", ~is_true(covered_until >= F.col("day")))
+    is_covered = is_true(covered_until >= F.col("day"))
+    timeline = union_all([order_days, contract_starts]).withColumn("is_uncovered", ~is_covered)
 
     uncovered, spend = F.col("is_uncovered"), F.col("spend_usd")
     years = (

@@ -19,7 +19,7 @@ DEFAULT_ROW_CAP = 100
 
 # The words that mark a statement as one that changes data.
 _CHANGING_WORDS = re.compile(r"\b(DROP|DELETE|TRUNCATE|ALTER|INSERT|UPDATE)\b", re.IGNORECASE)
-_DESCRIBING_COMMAND = re.compile(r"(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
+_DESCRIBING_COMMAND = re.compile(r"(SHOW|DESC|DESCRIBE)\b", re.IGNORECASE)
 
 # Statements that meet each outcome, for checking the guard on a new deployment.
 PROBE_STATEMENTS = (
@@ -76,8 +76,10 @@ class ReadOnlySql:
             self._warehouse.read(self._unseen[name]).createOrReplaceTempView(name)
             del self._unseen[name]
         text = statement.strip().rstrip(";")
-        # Spark runs a command as soon as it sees it. As a subquery, CREATE, MERGE or SET doesn't even parse.
-        return self._warehouse.spark.sql(text if _DESCRIBING_COMMAND.match(text) else f"SELECT * FROM (\n{text}\n)")
+        if not _DESCRIBING_COMMAND.match(text):
+            # Spark runs a command as soon as it sees it. As a subquery, CREATE, MERGE or SET doesn't even parse.
+            text = f"SELECT * FROM (\n{text}\n)"
+        return self._warehouse.spark.sql(text)
 
 
 def guarded_adhoc_sql(

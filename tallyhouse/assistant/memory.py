@@ -58,7 +58,7 @@ def recent_conversation(messages: DataFrame) -> DataFrame:
         return F.concat(speaker, message["excerpt"].substr(1, _EXCERPT_LENGTH), F.lit("..."))
 
     distinct = _distinct_messages(messages, _WINDOW_LENGTH).fillna({"excerpt": ""})
-    recent = top_per_key(distinct, ["session_id"], [F.desc("sent_at"), F.desc("message_id")], _WINDOW_MESSAGES)
+    recent = top_per_key(distinct, ["session_id"], "sent_at DESC, message_id DESC", _WINDOW_MESSAGES)
     in_order = F.sort_array(F.collect_list(F.struct("sent_at", "message_id", "message_role", "excerpt")))
     window = F.col("window")
     in_prompt = F.slice(window, -F.least(F.size(window), F.lit(_PROMPT_MESSAGES)), _PROMPT_MESSAGES)
@@ -84,7 +84,7 @@ def learn_preferences(messages: DataFrame) -> DataFrame:
     )
 
     visits = messages.groupBy("user_id", "session_id").agg(F.max("sent_at").alias("last_sent_at"))
-    latest = top_per_key(visits, ["user_id"], [F.desc("last_sent_at"), "session_id"], _RECENT_SESSIONS)
+    latest = top_per_key(visits, ["user_id"], "last_sent_at DESC, session_id", _RECENT_SESSIONS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "session_id")))["session_id"]
     return users.join(latest.groupBy("user_id").agg(in_order.alias("recent_sessions")), "user_id")
 
@@ -104,7 +104,9 @@ def digest_long_sessions(messages: DataFrame) -> DataFrame:
         "vendor_focus": "Multiple vendors",
         "last_table_queried": "Various",
     }
-    return long_sessions.fillna(unspecified).select("session_id", "user_id", "turn_count", "duration_minutes", *unspecified)
+    return long_sessions.fillna(unspecified).select(
+        "session_id", "user_id", "turn_count", "duration_minutes", *unspecified
+    )
 
 
 def compose_memory_prompts(messages: DataFrame) -> DataFrame:

@@ -43,16 +43,20 @@ def split_extract(warehouse: Warehouse, extract: Extract) -> None:
 
 def _audit_extract(spark: SparkSession, schema: str, listed: list[str], extract: Extract) -> DataFrame:
     """The rows and distinct records in the listed bronze tables that come from one extract."""
-    counts = named(source_table=F.lit(extract.name), row_count=row_count(), distinct_records=F.count_distinct("record_id"))
+    counts = named(
+        source_table=F.lit(extract.name), row_count=row_count(), distinct_records=F.count_distinct("record_id")
+    )
     if not extract.is_mixed:
         return spark.table(f"{schema}.{extract.name}").agg(*counts)
 
-    def tagged(table: str) -> DataFrame:
-        name = table.removeprefix(f"{extract.name}_")
-        entity_set = F.col("entity_set") if name == _UNKNOWN else F.lit(name)
-        return spark.table(f"{schema}.{table}").select(entity_set.alias("entity_set"), "record_id")
-
-    records = union_all(tagged(table) for table in listed if table.startswith(f"{extract.name}_"))
+    tags = {entity.entity_set: F.lit(entity.entity_set) for entity in extract.entities}
+    tags[_UNKNOWN] = F.col("entity_set")
+    own_tables = {f"{extract.name}_{name}": tag.alias("entity_set") for name, tag in tags.items()}
+    records = union_all(
+        spark.table(f"{schema}.{table}").select(own_tables[table], "record_id")
+        for table in listed
+        if table in own_tables
+    )
     return records.groupBy("entity_set").agg(*counts)
 
 
@@ -65,7 +69,9 @@ def bronze_entity_split(spark: SparkSession, source_dir: str, **options) -> Data
         if extract.is_mixed:
             split_extract(warehouse, extract)
         else:
-            catalog.register_table(spark, f"{schema}.{extract.name}", extract.path(warehouse.source_dir), extract.schema)
+            catalog.register_table(
+                spark, f"{schema}.{extract.name}", extract.path(warehouse.source_dir), extract.schema
+            )
 
     concurrently(spark, publish, WAREHOUSE_EXTRACTS)
     listed = catalog.table_names(spark, schema)

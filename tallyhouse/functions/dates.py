@@ -1,6 +1,6 @@
 """Calendar expressions. Jobs take their as-of date as an argument and never look at the clock."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import ColumnOrName
 
 
+def zoneless(moment: datetime) -> Column:
+    """A timestamp literal without a zone, like the lake's arrival times. `lit` would give it the session's."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

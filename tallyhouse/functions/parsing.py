@@ -1,4 +1,8 @@
-"""Read typed values out of the ERP's text fields. Unreadable text becomes null and never fails a job."""
+"""Read typed values out of the ERP's text fields. Unreadable text becomes null and never fails a job.
+
+The readers take a column's name, or any SQL expression. They are written as SQL text because a table
+uses dozens of them, and one call into the JVM builds what would otherwise take a hundred.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,41 +25,45 @@ _LAST_MILLI_OF_YEAR_9999 = 253_402_300_799_999
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def _cast_if_shaped(text: ColumnOrName, shape: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(shape), text.try_cast(data_type))
+def _cast_if_shaped(text: str, shape: str, data_type: str) -> Column:
+    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS {data_type}) END")
 
 
-def number(text: ColumnOrName) -> Column:
+def number(text: str) -> Column:
     """An exact decimal from text such as `12` or ` -3.500 `."""
     return _cast_if_shaped(text, _NUMBER_TEXT, NUMBER)
 
 
-def whole_number(text: ColumnOrName) -> Column:
+def whole_number(text: str) -> Column:
     """An int from up to nine digits, perhaps signed and padded."""
     return _cast_if_shaped(text, _WHOLE_NUMBER_TEXT, "int")
 
 
-def iso_date(text: ColumnOrName) -> Column:
+def iso_date(text: str) -> Column:
     """A date from exactly `yyyy-MM-dd`."""
     return _cast_if_shaped(text, _ISO_DATE_TEXT, "date")
 
 
-def erp_date(text: ColumnOrName) -> Column:
+def erp_date(text: str) -> Column:
     """The UTC day of `/Date(ms)/` or `/Date(ms+0000)/`, whatever the session's time zone."""
-    text = as_column(text)
-    digits = F.substring_index(F.btrim(text, F.lit("/Date()")), "+", 1)
-    millis = digits.try_cast("long")
-    readable = text.rlike(_ERP_DATE_TEXT) & millis.between(_FIRST_MILLI_OF_YEAR_1, _LAST_MILLI_OF_YEAR_9999)
-    return F.when(readable, F.date_from_unix_date(F.floor(millis / _MILLIS_PER_DAY)))
+    digits = f"substring_index(substring_index(substr({text}, 7), ')', 1), '+', 1)"
+    # A cast that fails throws inside the JVM, which is slow, so only well-shaped text may reach it.
+    millis = f"CASE WHEN {text} RLIKE r'{_ERP_DATE_TEXT}' THEN try_cast({digits} AS bigint) END"
+    in_range = f"{millis} >= {_FIRST_MILLI_OF_YEAR_1} AND {millis} <= {_LAST_MILLI_OF_YEAR_9999}"
+    return F.expr(f"CASE WHEN {in_range} THEN date_from_unix_date(floor({millis} / {_MILLIS_PER_DAY})) END")
 
 
-def is_marked(text: ColumnOrName) -> Column:
+def is_marked(text: str) -> Column:
     """Whether an ERP mark is set, which it is only by exactly `X`. Never null."""
-    return as_column(text).eqNullSafe("X")
+    return F.expr(f"{text} <=> 'X'")
+
+
+def is_filled(text: str) -> Column:
+    """Whether a field is set. The ERP sends both null and the empty string for "not set". Never null."""
+    return F.expr(f"{text} IS NOT NULL AND {text} != ''")
 
 
 def is_true(flag: ColumnOrName) -> Column:
@@ -63,12 +71,6 @@ def is_true(flag: ColumnOrName) -> Column:
     return as_column(flag).eqNullSafe(True)
 
 
-def is_filled(text: ColumnOrName) -> Column:
-    """Whether a field is set. The ERP sends both null and the empty string for "not set". Never null."""
-    text = as_column(text)
-    return text.isNotNull() & (text != "")
-
-
 def null_if_blank(text: ColumnOrName) -> Column:
     """The text, with the empty string turned into null."""
     text = as_column(text)

@@ -127,6 +127,7 @@ SPEND_ANALYTICS = Table(
     name="spend_analytics",
     build=build_spend_analytics,
     reads=(PURCHASE_ORDERS, VENDORS, USD_RATES),
+    partition_by=("spend_year",),
     stored_only=("spend_year", "spend_month_num"),
 )
 SPEND_PARETO = Table(

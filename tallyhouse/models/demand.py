@@ -38,7 +38,9 @@ def _series_months(sales_orders: DataFrame, as_of: date) -> DataFrame:
         for offset in range(FORECAST_MONTHS)
     ]
     series = items.groupBy(*_SERIES).agg(
-        *named(items=F.count_if(in_history), history_qty=sum_where(in_history, "requested_qty"), months=F.array(*months))
+        *named(
+            items=F.count_if(in_history), history_qty=sum_where(in_history, "requested_qty"), months=F.array(*months)
+        )
     )
     return series.where(F.col("items") > 0).select(*_SERIES, "items", "history_qty", F.inline("months"))
 

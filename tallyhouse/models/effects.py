@@ -51,18 +51,15 @@ class EffectModel:
         examples = materialize(examples.select(*inputs, outcome.cast("double").alias("label")))
         count, baseline = examples.agg(row_count(), or_zero(F.avg("label"))).first()
         observed = examples.fillna("").unpivot("label", list(self.categories), "category", "value")
-        effects = store.stage(
-            observed.groupBy("category", "value").agg(*named(seen=row_count(), excess=F.sum(F.col("label") - baseline)))
-        )
+        excess = F.col("label") - baseline
+        effects = store.stage(observed.groupBy("category", "value").agg(*named(seen=row_count(), excess=F.sum(excess))))
 
-        intercept, weights = 0.0, [0.0] * len(inputs)
+        intercept, weights = 0.0, dict.fromkeys(self._feature_names, 0.0)
         if count:
             # An example's own outcome is left out of its effects, or the fit would trust rare values blindly.
-            features = self._features(examples, effects.read(examples.sparkSession), own_excess=F.col("label") - baseline)
-            vectors = VectorAssembler(inputCols=self._feature_names, outputCol="features").transform(materialize(features))
-            fitted = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE_PENALTY, tol=_WEIGHT_TOLERANCE).fit(vectors)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        store.commit(effects, examples=count, intercept=intercept, weights=dict(zip(self._feature_names, weights, strict=True)))
+            features = self._features(examples, effects.read(examples.sparkSession), own_excess=excess)
+            intercept, weights = self._regress(materialize(features))
+        store.commit(effects, examples=count, intercept=intercept, weights=weights)
 
     def predict(self, rows: DataFrame, store: VersionedTable) -> DataFrame:
         """Add a `prediction` from the saved model. It is never null."""
@@ -78,6 +75,12 @@ class EffectModel:
     def _feature_names(self) -> list[str]:
         return [*(f"{category}_effect" for category in self.categories), *self.numbers]
 
+    def _regress(self, features: DataFrame) -> tuple[float, dict[str, float]]:
+        vectors = VectorAssembler(inputCols=self._feature_names, outputCol="features").transform(features)
+        regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE_PENALTY, tol=_WEIGHT_TOLERANCE)
+        fitted = regression.fit(vectors)
+        return fitted.intercept, dict(zip(self._feature_names, fitted.coefficients.toArray().tolist(), strict=True))
+
     def _features(self, rows: DataFrame, effects: DataFrame, own_excess: Column | None = None) -> DataFrame:
         excess, seen = F.col("excess"), F.col("seen")
         if own_excess is not None:

@@ -45,7 +45,9 @@ def predict_lead_times(items: DataFrame, cutoff: date, store: VersionedTable) ->
     is_earlier, scheduled, actual = F.col("po_date") < cutoff, F.col("po_to_scheduled_days"), F.col("actual_days")
     DELAY_MODEL.fit(items.where(is_earlier & actual.isNotNull()), actual - scheduled, store)
     predicted = F.greatest(scheduled + F.col("prediction"), F.lit(0.0)).alias("predicted_days")
-    return DELAY_MODEL.predict(items.where(~is_earlier), store).select(*ORDER_ITEM, "vendor_id", scheduled, actual, predicted)
+    return DELAY_MODEL.predict(items.where(~is_earlier), store).select(
+        *ORDER_ITEM, "vendor_id", scheduled, actual, predicted
+    )
 
 
 def judge_lead_times(predicted: DataFrame) -> DataFrame:

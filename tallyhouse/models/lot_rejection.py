@@ -15,7 +15,9 @@ from tallyhouse.silver.inspections import ACCEPTED, INSPECTION_LOTS, REJECTED
 from tallyhouse.sources.versions import VersionedTable
 
 # Only what is known when a lot is created goes in.
-REJECTION_MODEL = EffectModel("binomial", categories=("vendor_id", "material_number", "plant"), numbers=("lot_size",), shrinkage=10)
+REJECTION_MODEL = EffectModel(
+    "binomial", categories=("vendor_id", "material_number", "plant"), numbers=("lot_size",), shrinkage=10
+)
 
 
 def score_lots(lots: DataFrame, cutoff: date, store: VersionedTable) -> DataFrame:
@@ -29,7 +31,11 @@ def score_lots(lots: DataFrame, cutoff: date, store: VersionedTable) -> DataFram
     is_earlier, was_rejected = F.col("created_date") < cutoff, F.col("was_rejected")
     REJECTION_MODEL.fit(lots.where(is_earlier & was_rejected.isNotNull()), was_rejected, store)
     return REJECTION_MODEL.predict(lots.where(~is_earlier), store).select(
-        "inspection_lot", "vendor_id", "material_number", was_rejected, F.col("prediction").alias("rejection_probability")
+        "inspection_lot",
+        "vendor_id",
+        "material_number",
+        was_rejected,
+        F.col("prediction").alias("rejection_probability"),
     )
 
 
@@ -37,7 +43,8 @@ def judge_scores(scored: DataFrame) -> DataFrame:
     """One row on the decided lots: their number, the Brier score and the area under the ROC curve."""
     decided = scored.where(F.col("was_rejected").isNotNull()).withColumn("label", F.col("was_rejected").cast("double"))
     has_both_outcomes = decided.select("label").distinct().count() == 2
-    area = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability").evaluate(decided) if has_both_outcomes else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability")
+    area = evaluator.evaluate(decided) if has_both_outcomes else None
     return decided.agg(
         *named(
             decided_lots=row_count(),

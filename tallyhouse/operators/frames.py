@@ -1,18 +1,21 @@
 """Small conveniences for shaping DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyhouse.functions.parsing import ColumnOrName, as_column
+from tallyhouse.functions.parsing import ColumnOrName
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
     """Columns for `select` or `agg`, written as `name=expression`. A string names an input column."""
-    return [as_column(value).alias(name) for name, value in columns.items()]
+    return [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name) for name, value in columns.items()
+    ]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,7 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
+    """All rows of all frames, with a first column that holds the key of the frame each came from."""
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
 def with_doubles(rows: DataFrame) -> DataFrame:
     """The rows as jobs hand them out. Amounts are exact decimals inside the warehouse, doubles outside."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})

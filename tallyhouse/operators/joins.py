@@ -31,15 +31,16 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], day: str
     """
     values = [name for name in history.columns if name not in key]
     replaced_on = F.coalesce(F.lead(since).over(Window.partitionBy(*key).orderBy(since)), since)
+    entry = F.struct(since, F.struct(*values).alias("values"))
     months = (
         history.withColumn("_months", F.sequence(_month_number(since), _month_number(replaced_on)))
-        .select(*key, F.explode("_months").alias("_month"), F.struct(since, F.struct(*values).alias("values")).alias("_entry"))
+        .select(*key, F.explode("_months").alias("_month"), entry.alias("_entry"))
         .groupBy(*key, "_month")
         .agg(F.collect_list("_entry").alias("_entries"))
     )
     last_months = history.groupBy(*key).agg(F.max(_month_number(since)).alias("_month"))
 
     placed = lookup(rows, last_months, key).withColumn("_month", F.least("_month", _month_number(day)))
-    in_force = F.array_max(F.filter("_entries", lambda entry: entry[since] <= F.col(day)))
+    in_force = F.array_max(F.filter("_entries", lambda candidate: candidate[since] <= F.col(day)))
     matched = lookup(placed, months, [*key, "_month"]).withColumn("_entry", in_force["values"])
     return matched.select(*rows.columns, "_entry.*")

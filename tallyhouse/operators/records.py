@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each key in the given order, numbered in `place`. Null keys group together.
+def top_per_key(rows: DataFrame, key: Sequence[str], order_by: str, count: int) -> DataFrame:
+    """The first `count` rows of each key by a SQL ordering, numbered in `place`. Null keys group together.
 
     Spark applies the limit in every task before the shuffle, so a key with any number of rows sends at
     most `count` of them per task.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order_by}) AS place"
+    return rows.selectExpr("*", place).where(f"place <= {count}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order."""
-    return top_per_key(rows, key, order, 1).drop("place")
+def first_per_key(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:
+    """The first row of each key by a SQL ordering."""
+    return top_per_key(rows, key, order_by, 1).drop("place")
 
 
 def current_records(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The version with the highest `record_id` of each key, however early or late it landed."""
-    return first_per_key(versions, key, [F.desc("record_id")])
+    return first_per_key(versions, key, "record_id DESC")

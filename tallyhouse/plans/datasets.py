@@ -48,6 +48,7 @@ class Table(View):
         name: Its name within the layer.
         validate: Summarises the stored rows. The summary is stored with every rebuild.
         source_system: The system that its rows are stamped as coming from.
+        partition_by: Columns with few values by which readers filter. Each value gets a folder.
         stored_only: Columns that the stored table has and the job's result leaves out.
     """
 
@@ -55,6 +56,7 @@ class Table(View):
     name: str
     validate: Callable[[DataFrame], DataFrame] | None = None
     source_system: str | None = None
+    partition_by: tuple[str, ...] = ()
     stored_only: tuple[str, ...] = ()
 
     @property

@@ -98,7 +98,7 @@ def warehouse_resume_after_stop(spark: SparkSession, source_dir: str, **options)
     with suppress(BuildStoppedError):
         build_tables(first, _SPEND_TABLES, should_stop=lambda table: table is spend.SPEND_ANALYTICS)
 
-    second = Warehouse(spark, source_dir, location=first.location, as_of=first.as_of, schema_prefix=first.schema_prefix)
+    second = Warehouse(spark, source_dir, **{**options, "location": first.location})
     build_tables(second, _SPEND_TABLES, resume=True)
     return union_all(
         second.read(table).agg(

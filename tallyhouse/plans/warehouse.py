@@ -100,7 +100,7 @@ class Warehouse:
     def stage(self, table: Table) -> Version:
         """Build a table, stamp it and write it where readers do not see it yet."""
         rows = self.apply(table.build, *table.reads).withColumns(self._stamps(table))
-        return self.storage(table.layer, table.name).stage(rows)
+        return self.storage(table.layer, table.name).stage(rows, table.partition_by)
 
     def commit(self, table: Table, staged: Version, **notes: Any) -> None:
         """Validate a staged table and put it in the place of the stored one."""

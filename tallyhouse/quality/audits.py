@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, row_count, sum_where
-from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.frames import named, union_all, union_labelled
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 from tallyhouse.sources.extracts import Entity
@@ -76,10 +76,8 @@ def measure_vendor_coverage(vendor_records: DataFrame) -> DataFrame:
 def raw_key_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Account for every raw row of the main extracts: repeated, without a key, superseded or current."""
     warehouse = Warehouse(spark, source_dir, **options)
-    return union_all(
-        audit_keys(warehouse.read(extract), *extract.entities).select(F.lit(extract.name).alias("table_name"), "*")
-        for extract in _AUDITED_EXTRACTS
-    )
+    audits = {extract.name: audit_keys(warehouse.read(extract), *extract.entities) for extract in _AUDITED_EXTRACTS}
+    return union_labelled("table_name", audits)
 
 
 def vendor_source_coverage(spark: SparkSession, source_dir: str, **options) -> DataFrame:

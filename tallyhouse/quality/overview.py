@@ -10,7 +10,7 @@ from tallyhouse.gold.inventory_health import INVENTORY_HEALTH
 from tallyhouse.gold.manufacturing import MANUFACTURING_ANALYTICS
 from tallyhouse.gold.scorecard import VENDOR_SCORECARD
 from tallyhouse.gold.spend import SPEND_PARETO
-from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.frames import named, union_labelled
 from tallyhouse.plans.build import store_shared_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.inspections import INSPECTION_LOTS
@@ -65,17 +65,17 @@ def measure_spread(mart: DataFrame, label: str, figure: str) -> DataFrame:
 def validate_silver_tables(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The main silver tables side by side: rows, materials, plants, date range and quantity."""
     warehouse = Warehouse(spark, source_dir, **options)
-    return union_all(
-        measure_extent(warehouse.read(table), *columns).select(F.lit(table.full_name).alias("table_name"), "*")
-        for table, columns in _SILVER_MEASURES.items()
-    )
+    extents = {
+        table.full_name: measure_extent(warehouse.read(table), *columns) for table, columns in _SILVER_MEASURES.items()
+    }
+    return union_labelled("table_name", extents)
 
 
 def validate_gold_marts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """How each mart's rows and its main figure spread over its status labels."""
     warehouse = Warehouse(spark, source_dir, **options)
     store_shared_tables(warehouse, _MART_MEASURES)
-    return union_all(
-        measure_spread(warehouse.read(mart), *columns).select(F.lit(mart.full_name).alias("mart"), "*")
-        for mart, columns in _MART_MEASURES.items()
-    )
+    spreads = {
+        mart.full_name: measure_spread(warehouse.read(mart), *columns) for mart, columns in _MART_MEASURES.items()
+    }
+    return union_labelled("mart", spreads)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.measures import or_zero, row_count, sum_where
-from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.frames import named, union_labelled
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -50,7 +50,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
             )
         )
     )
-    names = table.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(table.columns)).alias("position", "column_name"))
+    names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "column_name")
     share = F.try_divide(F.col("non_null_count").cast("decimal(19,0)") * 100, "total_rows").cast("decimal(5,2)")
     labels = [("Good", share > _GOOD_ABOVE), ("Sparse", share < _SPARSE_BELOW), ("Fair", share.isNotNull())]
     # The window holds one row per column of the table.
@@ -64,30 +64,32 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def sketch_columns(table: DataFrame) -> DataFrame:
-    """One row per column with its estimated number of distinct values. Only sketches are shuffled."""
+    """One row per column with its estimated number of distinct values. Only sketches are shuffled.
 
-    def sketch(field: T.StructField) -> Column:
-        # Hashing first lets one kind of sketch take every type, and the empty string that it would skip.
-        hashed = F.when(_column(field).isNotNull(), F.xxhash64(_comparable(field)))
-        return F.struct(
-            *named(
-                column_name=F.lit(field.name),
-                total_rows=row_count(),
-                non_null_count=F.count(_column(field)),
-                approx_unique_count=or_zero(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_SIZE_LOG2))),
-            )
+    Values are hashed first, which lets one kind of sketch take every type, and the empty string that it
+    would otherwise skip.
+    """
+    hashes = {
+        f"hash_{position}": F.when(_column(field).isNotNull(), F.xxhash64(_comparable(field)))
+        for position, field in enumerate(table.schema)
+    }
+    sketches = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            row_count().alias("total_rows"),
+            F.count(hashed).alias("non_null_count"),
+            or_zero(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_SIZE_LOG2))).alias("approx_unique_count"),
         )
-
-    return table.agg(F.array(*map(sketch, table.schema)).alias("columns")).select(F.inline("columns"))
+        for name, hashed in zip(table.columns, hashes, strict=True)
+    ]
+    return table.select(*named(**hashes)).agg(F.array(*sketches).alias("columns")).select(F.inline("columns"))
 
 
 def _profile_extracts(
     warehouse: Warehouse, profile: Callable[[DataFrame], DataFrame], tables: Iterable[extracts.Extract]
 ) -> DataFrame:
-    return union_all(
-        profile(table.read_as_stored(warehouse.spark, warehouse.source_dir)).select(F.lit(table.name).alias("table_name"), "*")
-        for table in tables
-    )
+    stored = {table.name: table.read_as_stored(warehouse.spark, warehouse.source_dir) for table in tables}
+    return union_labelled("table_name", {name: profile(rows) for name, rows in stored.items()})
 
 
 def column_profile(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.gold.cycle_time import PO_CYCLE_TIME
 from tallyhouse.gold.inventory_health import INVENTORY_HEALTH
 from tallyhouse.gold.manufacturing import MANUFACTURING_ANALYTICS
 from tallyhouse.gold.spend import SPEND_ANALYTICS, SPEND_PARETO, TOP_TIER
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import union_labelled
 from tallyhouse.plans.build import concurrently, store_shared_tables
 from tallyhouse.plans.datasets import AS_OF, View
 from tallyhouse.plans.warehouse import Warehouse
@@ -127,7 +127,4 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, *, sections: str | N
         return warehouse.storage("dashboards", name).replace(warehouse.read(views[name]))
 
     datasets = dict(zip(views, concurrently(spark, store, views), strict=True))
-    return union_all(
-        section.headlines(datasets).select(F.lit(name).alias("section"), "metric", "value")
-        for name, section in chosen.items()
-    )
+    return union_labelled("section", {name: section.headlines(datasets) for name, section in chosen.items()})

@@ -38,7 +38,7 @@ def warehouse_rates(fx_rates: DataFrame) -> DataFrame:
 def conform_budget(landing_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
     """One row per budget line that names a cost centre and a period. A cell budgeted twice keeps both."""
     lines = BUDGET_FEED.records(landing_lines).dropna(subset=["cost_center", "fiscal_period"])
-    period_start = iso_date(F.concat("fiscal_period", F.lit("-01")))
+    period_start = iso_date("concat(fiscal_period, '-01')")
     amount = number("budget_amount")
     return lines.dropDuplicates(["record_id"]).select(
         "record_id", "cost_center", "cost_center_name", "gl_account", "gl_description", "fiscal_period",

@@ -47,7 +47,7 @@ def _lots(inspection_records: DataFrame) -> DataFrame:
 def _decisions(inspection_records: DataFrame) -> DataFrame:
     decisions = extracts.USAGE_DECISION.current(inspection_records)
     score = F.col("quality_score")
-    return decisions.withColumn("quality_score", number(score)).select(
+    return decisions.withColumn("quality_score", number("quality_score")).select(
         "inspection_lot",
         "usage_decision_valuation",
         "quality_score",

@@ -30,7 +30,7 @@ def typed_quotes(records: DataFrame) -> DataFrame:
 
 def standing_quotes(quotes: DataFrame) -> DataFrame:
     """The quote of the latest pull for each shipment, carrier and service. An undated quote is the oldest."""
-    return first_per_key(quotes, QUOTE_KEY, [F.desc_nulls_last("run_date"), F.desc("record_id")])
+    return first_per_key(quotes, QUOTE_KEY, "run_date DESC NULLS LAST, record_id DESC")
 
 
 def conform_logistics_rates(landing_lines: DataFrame) -> DataFrame:

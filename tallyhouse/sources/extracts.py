@@ -1,8 +1,6 @@
 """The raw extracts: their declared schemas, the kinds of record they hold and the keys of those records."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +39,7 @@ class Entity:
 
     Attributes:
         entity_set: Its tag in an extract that mixes several kinds, else None.
-        key: The columns that identify a record.
+        key: The columns that identify a record. The most varied comes first, which speeds up sorting by them.
         fields: Its other columns.
         optional_key: The key columns that may be null. A row with null in any other is no record.
     """
@@ -63,13 +61,12 @@ class Entity:
 
     def has_key(self) -> Column:
         """Whether a row has all the key columns that a record needs."""
-        return reduce(and_, (F.col(name).isNotNull() for name in self.key if name not in self.optional_key))
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key if name not in self.optional_key))
 
     def versions(self, raw: DataFrame) -> DataFrame:
         """Every extracted version of every record of this kind. Works on streams too."""
-        if self.entity_set is not None:
-            raw = raw.where(F.col("entity_set") == self.entity_set)
-        return raw.where(self.has_key())
+        own_rows = raw.where(f"entity_set = '{self.entity_set}'") if self.entity_set else raw
+        return own_rows.where(self.has_key())
 
     def current(self, raw: DataFrame) -> DataFrame:
         """The newest version of every record of this kind."""
@@ -273,7 +270,7 @@ SALES_SCHEDULE_LINE = Entity(
 
 LEDGER_LINE = Entity(
     None,
-    key=("company_code", "fiscal_year", "accounting_document", "ledger_gl_line_item"),
+    key=("accounting_document", "ledger_gl_line_item", "company_code", "fiscal_year"),
     optional_key=("company_code", "fiscal_year"),
     fields=(
         "document_type", "fiscal_period", "posting_date", "document_date", "gl_account", "cost_center",

@@ -39,7 +39,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(given).toString()

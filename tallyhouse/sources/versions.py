@@ -58,12 +58,13 @@ class VersionedTable:
         return version.read(self._spark)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Version:
-        """Write the rows as a new version that readers do not see yet."""
+        """Write the rows as a new version that readers do not see yet. Partition columns come last in it."""
         names = self._version_names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         path = f"{self._folder.path}/{number:09d}-{unique_name()}"
         rows.write.partitionBy(*partition_by).format(file_format).save(path)
-        return Version(path, rows.schema, file_format)
+        as_read = sorted(rows.schema, key=lambda column: column.name in partition_by)
+        return Version(path, StructType(as_read), file_format)
 
     def commit(self, staged: Version, **notes: Any) -> None:
         """Make a staged version the one that readers see."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import zoneless
 from tallyhouse.operators.frames import union_all, with_doubles
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import Extract
@@ -89,5 +90,4 @@ class StreamJob(ABC):
         first, last = arrivals.agg(F.min("at"), F.max("at")).first()
         if first == last:
             return []
-        bounds = (first + (last - first) * step / periods for step in range(1, periods))
-        return [F.lit(bound.isoformat()).cast("timestamp_ntz") for bound in bounds]
+        return [zoneless(first + (last - first) * step / periods) for step in range(1, periods)]

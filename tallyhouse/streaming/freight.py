@@ -45,7 +45,7 @@ class FreightOfferStream(StreamJob):
             newer = self._quotes.keep_newest(typed_quotes(rows), batch, recency=("run_date", "record_id"))
         finally:
             rows.unpersist()
-        offers = cheapest_offers(self._quotes.read(matching=newer.select("shipment_id").distinct()))
+        offers = cheapest_offers(self._quotes.read(matching=newer.select("shipment_id")))
         self.target.upsert(offers, batch, removed=F.col("priced_quotes") == 0)
 
 

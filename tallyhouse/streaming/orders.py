@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_of
+from tallyhouse.functions.dates import month_of, zoneless
 from tallyhouse.functions.measures import row_count
 from tallyhouse.functions.parsing import erp_date, is_filled
-from tallyhouse.operators.frames import named, union_all, with_doubles
+from tallyhouse.operators.frames import named, union_all, union_labelled, with_doubles
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.build import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.purchasing import ORDER_ITEM, ordered_value
-from tallyhouse.sources.extracts import PO_HEADER, PO_ITEM, RAW_PO_HEADERS, RAW_PO_ITEMS, Extract
+from tallyhouse.sources.extracts import PO_HEADER, PO_ITEM, RAW_PO_HEADERS, RAW_PO_ITEMS
 from tallyhouse.sources.files import ProgressLog
 from tallyhouse.streaming.base import StreamJob
 from tallyhouse.streaming.upserts import UpsertTable
@@ -57,7 +57,7 @@ class OrderBook:
         changes = concurrently(self._spark, lambda table: table.keep_newest(arrivals[table], batch), arrivals)
         if not self.headers.has_batches(before=batch):
             return None
-        return union_all(changed.select("po_number") for changed in changes).distinct()
+        return union_all(changed.select("po_number") for changed in changes)
 
 
 class OrderLineStream(StreamJob):
@@ -81,7 +81,8 @@ class OrderLineStream(StreamJob):
         headers = book.headers.read(changed).withColumnRenamed("record_id", "header_record_id")
         items = book.items.read(changed).withColumnRenamed("record_id", "item_record_id")
         lines = lookup(items, headers, ["po_number"], "inner").select(
-            *ORDER_ITEM, "vendor_id", "currency", "net_amount", "is_fully_received", "item_record_id", "header_record_id"
+            *ORDER_ITEM, "vendor_id", "currency", "net_amount", "is_fully_received", "item_record_id",
+            "header_record_id",
         )
         self.target.upsert(lines, batch, removed=F.col("vendor_id").isNull())
 
@@ -98,8 +99,8 @@ class MonthlySpend:
         self._book = OrderBook(warehouse.spark, home)
         self._totals = UpsertTable(warehouse.spark, f"{home}/totals", self._GROUP)
 
-    def load(self, landed_before: datetime | None = None) -> DataFrame:
-        """Merge the rows that have landed since the last load, and return the totals after that.
+    def load(self, landed_before: datetime = datetime.max) -> None:
+        """Merge the rows that have landed since the last load.
 
         A load notes how far it will go before it starts. One that was interrupted is finished first, over
         exactly the same rows. When nothing new has landed, nothing is written.
@@ -109,26 +110,30 @@ class MonthlySpend:
             self._merge(number)
 
         loaded = self._landed_through(number)
-        arrivals = union_all(self._landed(extract, loaded).select("landed_at") for extract in (RAW_PO_HEADERS, RAW_PO_ITEMS))
-        if landed_before:
-            arrivals = arrivals.where(F.col("landed_at") < landed_before.isoformat())
-        newest = arrivals.agg(F.max("landed_at").cast("string")).first()[0]
-        if not number or newest not in (None, loaded):
-            self._merge(self._loads.append(landed_through=newest or loaded))
-
+        arrivals = union_all(rows.select("landed_at") for rows in self._landed(loaded, landed_before))
+        in_time = arrivals.where(F.col("landed_at") < zoneless(landed_before))
+        newest = in_time.agg(F.max("landed_at")).first()[0] or loaded
+        if newest > loaded or not number:
+            self._merge(self._loads.append(landed_through=newest.isoformat()))
+
+    def totals(self, landed_before: datetime = datetime.max) -> DataFrame:
+        """The stored totals after the last load that stayed before the given time."""
+        number = len(self._loads)
+        while number and self._landed_through(number) >= landed_before:
+            number -= 1
         spend = F.when(F.col("priced_items") > 0, F.col("spend")).alias("total_spend")
-        return self._totals.read().select(*self._GROUP, "po_count", "line_item_count", spend)
+        return self._totals.read(before=number + 1).select(*self._GROUP, "po_count", "line_item_count", spend)
 
-    def _landed_through(self, number: int) -> str:
-        return self._loads.entry(number)["landed_through"] if number else str(datetime.min)
+    def _landed_through(self, number: int) -> datetime:
+        return datetime.fromisoformat(self._loads.entry(number)["landed_through"]) if number else datetime.min
 
-    def _landed(self, extract: Extract, first: str, last: str = str(datetime.max)) -> DataFrame:
-        """Both ends count. Rows from the previous load's last instant may have been still on their way."""
-        return self._warehouse.read(extract).where(F.col("landed_at").between(first, last))
+    def _landed(self, first: datetime, last: datetime) -> list[DataFrame]:
+        """Headers and items. Both ends count, as rows of the last load's final instant may have been on their way."""
+        in_span = F.col("landed_at").between(zoneless(first), zoneless(last))
+        return [self._warehouse.read(extract).where(in_span) for extract in (RAW_PO_HEADERS, RAW_PO_ITEMS)]
 
     def _merge(self, number: int) -> None:
-        span = (self._landed_through(number - 1), self._landed_through(number))
-        headers, items = self._landed(RAW_PO_HEADERS, *span), self._landed(RAW_PO_ITEMS, *span)
+        headers, items = self._landed(self._landed_through(number - 1), self._landed_through(number))
         changed = self._book.merge(_header_versions(headers), _item_versions(items), number)
         amounts = self._order_totals(changed, sign=1)
         if changed is not None:
@@ -160,7 +165,8 @@ def incremental_spend_refresh(spark: SparkSession, source_dir: str, **options) -
     """Load monthly vendor spend up to the start of the as-of year, merge in the rest, and show both states."""
     warehouse = Warehouse(spark, source_dir, **options)
     spend = MonthlySpend(warehouse)
-    states = [spend.load(landed_before=datetime(warehouse.as_of.year, 1, 1)), spend.load()]
-    return union_all(
-        with_doubles(totals).select(F.lit(number).alias("load_number"), "*") for number, totals in enumerate(states, start=1)
-    )
+    cutoffs = {1: datetime(warehouse.as_of.year, 1, 1), 2: datetime.max}
+    for cutoff in cutoffs.values():
+        spend.load(cutoff)
+    states = {number: spend.totals(cutoff) for number, cutoff in cutoffs.items()}
+    return with_doubles(union_labelled("load_number", states))

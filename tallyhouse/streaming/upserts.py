@@ -39,14 +39,14 @@ class UpsertTable:
         """The table's rows.
 
         Args:
-            matching: Keep only rows that agree with one of these in its columns, which are key columns.
-                The others are dropped before the folders are merged.
+            matching: Values of some key columns. Other rows are dropped before the folders are merged. Only
+                64-bit hashes are compared, so once in a long while the rows of another value come along.
             before: Read the table as it was before this batch.
         """
         parts = self._parts(before)
         rows = self._scan(parts, matching)
         if len(parts) > 1:
-            rows = first_per_key(rows, self.key, [F.desc(_BATCH)])
+            rows = first_per_key(rows, self.key, f"{_BATCH} DESC")
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _REPLACED)
 
     def upsert(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> DataFrame:
@@ -60,7 +60,7 @@ class UpsertTable:
         marked = changes.withColumns({_BATCH: F.lit(batch).cast("long"), _REMOVED: F.lit(removed)})
         stored = self._versions.replace(marked, batch=batch, is_snapshot=False)
         if len(parts := self._parts()) > self._compact_after:
-            merged = first_per_key(self._scan(parts), self.key, [F.desc(_BATCH)])
+            merged = first_per_key(self._scan(parts), self.key, f"{_BATCH} DESC")
             self._versions.replace(merged.where(~F.col(_REMOVED)), batch=batch, is_snapshot=True)
         return stored.drop(_BATCH, _REMOVED)
 
@@ -88,7 +88,7 @@ class UpsertTable:
         measures = [name for name in amounts.columns if name not in self.key]
         totals = changes = amounts.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in measures))
         if self.has_batches(before=batch):
-            held = self.read(matching=amounts.select(*self.key).distinct(), before=batch)
+            held = self.read(matching=amounts.select(*self.key), before=batch)
             sums = [F.sum(name).cast(changes.schema[name].dataType).alias(name) for name in measures]
             totals = changes.unionByName(held).groupBy(*self.key).agg(*sums)
         self.upsert(totals, batch, removed=F.col(count) == 0)
@@ -109,9 +109,9 @@ class UpsertTable:
         rows = self._spark.read.schema(parts[0].schema).parquet(*(part.path for part in parts))
         if matching is None:
             return rows
-        wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns))
-        agrees = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
-        return rows.join(wanted, agrees, "left_semi")
+        key_hash = F.xxhash64(*matching.columns)
+        wanted = matching.select(key_hash.alias("_wanted")).distinct()
+        return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
 def signed_changes(changes: DataFrame) -> DataFrame:

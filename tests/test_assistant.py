@@ -17,14 +17,21 @@ from tests.support import by_key, raw_frame, rows, write_source
 
 
 def chat(spark, *messages):
-    return raw_frame(spark, RAW_MESSAGES, [{"session_id": "s", "user_id": "u", "message_role": "assistant", **message} for message in messages])
+    return raw_frame(
+        spark,
+        RAW_MESSAGES,
+        [{"session_id": "s", "user_id": "u", "message_role": "assistant", **message} for message in messages],
+    )
 
 
 def test_tags_come_from_the_whole_text(spark):
     long_text = "😀" * 20_000 + " I RECOMMEND to reorder from Vendor vnd-1, VND-, VND-0042 or VND-7"
     messages = chat(
         spark,
-        {"message_text": long_text, "tool_names": ["inventory_health", "spend_analytics_by_vendor_scorecard", None, "x"]},
+        {
+            "message_text": long_text,
+            "tool_names": ["inventory_health", "spend_analytics_by_vendor_scorecard", None, "x"],
+        },
         {"message_text": "Overspending: consolidate VND-1", "tool_names": ["SPEND_ANALYTICS"]},
         {"message_text": None, "tool_names": None},
         {"message_text": "spend", "message_role": "user"},
@@ -43,7 +50,9 @@ def test_sessions_go_by_time_then_id_and_ignore_the_clock_change(spark):
         {"message_id": 9, "sent_at": datetime(2025, 3, 9, 1, 30), "message_text": "b" * 600},
         {"message_id": 8, "sent_at": datetime(2025, 3, 9, 1, 30), "message_text": " a ", "message_role": "user"},
     )
-    assert rows(memory.summarise_sessions(messages), "duration_minutes", "first_question", "last_response") == [(120.5, " a ", None)]
+    assert rows(
+        memory.summarise_sessions(messages), "duration_minutes", "first_question", "last_response"
+    ) == [(120.5, " a ", None)]
     assert rows(memory.recent_conversation(messages), "recent_messages", "context_text") == [
         ([" a ", "b" * 500, ""], f"User:  a ...\nAssistant: {'b' * 100}...\nAssistant: ...")
     ]
@@ -51,7 +60,9 @@ def test_sessions_go_by_time_then_id_and_ignore_the_clock_change(spark):
 
 def test_preferences_keep_first_seen_order_and_ten_sessions(spark):
     texts = ["reorder", "spend", "inventory", *["hello"] * 9]
-    messages = chat(spark, *({"session_id": f"s{n:02}", "message_text": text} for n, text in enumerate(texts)), {"user_id": "quiet"})
+    messages = chat(
+        spark, *({"session_id": f"s{n:02}", "message_text": text} for n, text in enumerate(texts)), {"user_id": "quiet"}
+    )
     assert rows(memory.learn_preferences(messages)) == [
         ("quiet", [], 1, ["s"]),
         ("u", ["inventory", "spend_analysis"], 12, [f"s{n:02}" for n in range(11, 1, -1)]),
@@ -100,7 +111,9 @@ def test_the_catalog_description_follows_the_files(spark, tmp_path):
     described = discovery.catalog_describe(spark, source, location=str(tmp_path / "out"), schema_prefix="described_")
     files = {extract.name: pq.read_table(extract.path(source)) for extract in ALL_EXTRACTS}
     assert rows(described.dropna().drop("data_type", "is_nullable")) == sorted(
-        (name, column, place, table.num_rows) for name, table in files.items() for place, column in enumerate(table.column_names, start=1)
+        (name, column, place, table.num_rows)
+        for name, table in files.items()
+        for place, column in enumerate(table.column_names, start=1)
     )
     assert discovery.sample_rows(spark, "described_raw", "fx_rates").count() == 3
     for name in ("weather", "fx_rates; --"):

@@ -49,7 +49,15 @@ def test_json_values_are_decoded_and_a_mistyped_flag_spoils_nothing(spark):
 
 
 def test_a_good_csv_line_has_exactly_nine_fields(spark):
-    expected = {QUOTED_LINE: "good", "," * 8: "good", "," * 7: "bad", "," * 9: "bad", 'a,"b,,,,,,,': "bad", " ": "empty", "": "empty"}
+    expected = {
+        QUOTED_LINE: "good",
+        "," * 8: "good",
+        "," * 7: "bad",
+        "," * 9: "bad",
+        'a,"b,,,,,,,': "bad",
+        " ": "empty",
+        "": "empty",
+    }
     assert by_key(parse(spark, BUDGET_FEED, expected), "line_text", "line_kind") == expected
     assert rows(parse(spark, BUDGET_FEED, [QUOTED_LINE]), *BUDGET_FEED.fields) == [QUOTED_FIELDS]
 
@@ -68,7 +76,9 @@ def test_json_files_are_loaded_from_nested_folders(spark, tmp_path):
     (tmp_path / "in/a/b/deep.json").write_text('{"carrier":"y"}\r\n{"carr')
     warehouse = Warehouse(spark, str(tmp_path), location=str(tmp_path / "out"), schema_prefix="nested_")
     counts = load_json_files(warehouse, {LOGISTICS_FEED: str(tmp_path / "in")})
-    assert rows(counts) == [("logistics/a/b/deep.json", "logistics", 2, 1, 1, 0), ("logistics/top.json", "logistics", 2, 1, 0, 1)]
+    assert rows(counts) == [
+        ("logistics/a/b/deep.json", "logistics", 2, 1, 1, 0), ("logistics/top.json", "logistics", 2, 1, 0, 1)
+    ]
     assert rows(spark.table("nested_bronze.logistics"), "carrier") == [("x",), ("y",)]
 
 
@@ -78,7 +88,9 @@ def test_json_ingest_quarantines_copes_with_odd_paths_and_can_be_repeated(spark,
     source = write_source(tmp_path / "in", landing_lines=landed(files | dict.fromkeys(odd_paths, ["{}"])))
     for _ in range(2):
         counts = bronze_json_ingest(spark, source, location=str(tmp_path / "out"), schema_prefix="json_")
-        assert by_key(counts, "file_path", "good_lines") == {"logistics/2025/01/a.json": 2} | dict.fromkeys(odd_paths, 1)
+        assert by_key(counts, "file_path", "good_lines") == {"logistics/2025/01/a.json": 2} | dict.fromkeys(
+            odd_paths, 1
+        )
         assert rows(spark.table("json_bronze.logistics"), "carrier") == [("x",), ("x",)]
         assert rows(spark.table("json_bronze.logistics_quarantine")) == [("logistics/2025/01/a.json", "{")]
         assert by_key(spark.table("json_bronze.unlisted"), "file_path", "line_text") == dict.fromkeys(odd_paths, "{}")
@@ -101,8 +113,12 @@ def test_each_entity_set_gets_only_its_columns_and_unknown_ones_are_kept(spark,
     source = write_source(tmp_path / "in", vendor_records=records)
     for _ in range(2):
         audit = bronze_entity_split(spark, source, location=str(tmp_path / "out"), schema_prefix="split_")
-        assert by_key(audit.where("row_count > 0"), "entity_set", "size_rank") == {"address": 1, "Address": 1, "unknown": 1}
+        assert by_key(audit.where("row_count > 0"), "entity_set", "size_rank") == {
+            "address": 1, "Address": 1, "unknown": 1
+        }
     written = next(Path(tmp_path).glob("out/bronze/vendor_records/*/entity=address/*.json"))
     assert set(json.loads(written.read_text())) == {"record_id", "landed_at", "supplier_id", "city"}
     assert rows(spark.table("split_bronze.vendor_records_address"), "supplier_id", "city") == [("01", "Oslo")]
-    assert by_key(spark.table("split_bronze.vendor_records_unknown"), "supplier_id", "contract_id") == {"02": "kept", "03": None}
+    assert by_key(
+        spark.table("split_bronze.vendor_records_unknown"), "supplier_id", "contract_id"
+    ) == {"02": "kept", "03": None}

@@ -53,7 +53,9 @@ def test_estimated_percentiles_of_rough_orders(spark, sample_source, tmp_path):
 
 
 def test_estimated_percentiles_of_one_large_group(spark):
-    orders = spark.range(200_000).selectExpr("'G' AS material_group", "'P' AS plant", "int(id * id % 9973) AS po_to_scheduled_days")
+    orders = spark.range(200_000).selectExpr(
+        "'G' AS material_group", "'P' AS plant", "int(id * id % 9973) AS po_to_scheduled_days"
+    )
     assert_percentiles_are_close(estimate_cycle_percentiles(orders).first(), [n * n % 9973 for n in range(200_000)])
 
 
@@ -70,7 +72,10 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, large_source):
 def test_profiles_tell_odd_values_apart(spark):
     texts = ["", " ", "a", "A", "é", "é", "a", None]
     lists = [["a", "b"], ["a, b"], ["a", None], [None, "a"], [], None, None, None]
-    table = spark.createDataFrame([(text, words, None) for text, words in zip(texts, lists, strict=True)], "`odd.name` string, words array<string>, nothing date")
+    table = spark.createDataFrame(
+        [(text, words, None) for text, words in zip(texts, lists, strict=True)],
+        "`odd.name` string, words array<string>, nothing date",
+    )
     expected = {"odd.name": 6, "words": 5, "nothing": 0}
     assert by_key(profile_columns(table), "column_name", "unique_count") == expected
     assert by_key(sketch_columns(table), "column_name", "approx_unique_count") == expected
@@ -83,8 +88,12 @@ def test_rejections_are_ranked_better_than_by_chance(spark, large_source, tmp_pa
     assert sorted(lot.inspection_lot for lot in scored) == sorted(lots["inspection_lot"].to_pylist())
     assert all(0 <= lot.rejection_probability <= 1 for lot in scored)
 
-    rejected, accepted = ([lot.rejection_probability for lot in scored if lot.was_rejected is fate] for fate in (True, False))
-    area = sum((bad > good) + (bad == good) / 2 for bad in rejected for good in accepted) / len(rejected) / len(accepted)
+    rejected, accepted = (
+        [lot.rejection_probability for lot in scored if lot.was_rejected is fate] for fate in (True, False)
+    )
+    area = sum(
+        (bad > good) + (bad == good) / 2 for bad in rejected for good in accepted
+    ) / len(rejected) / len(accepted)
     assert area >= 0.6
     reported = VersionedTable(spark, str(tmp_path / "validation/lot_rejection")).read().first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
@@ -95,7 +104,8 @@ def test_predicted_lead_times_beat_the_schedule(spark, sample_source, tmp_path):
     assert all(item.predicted_days >= 0 for item in items)
     received = [item for item in items if item.actual_days is not None]
     model, schedule = (
-        sum(abs(item[guess] - item.actual_days) for item in received) / len(received) for guess in ("predicted_days", "po_to_scheduled_days")
+        sum(abs(item[guess] - item.actual_days) for item in received) / len(received)
+        for guess in ("predicted_days", "po_to_scheduled_days")
     )
     assert model <= 0.9 * schedule
     reported = VersionedTable(spark, str(tmp_path / "validation/lead_time")).read().first()
@@ -111,11 +121,15 @@ def test_the_forecast_beats_the_historic_mean(spark, large_source, tmp_path):
             later[*series, day.replace(day=1)] += item["requested_qty"] or 0
             if date(2024, 7, 1) <= day < date(2026, 4, 1):
                 history[series] += item["requested_qty"] or 0
-    assert sorted(row[:3] for row in forecast) == sorted((*series, date(2026, month, 1)) for series in history for month in (4, 5, 6))
+    assert sorted(row[:3] for row in forecast) == sorted(
+        (*series, date(2026, month, 1)) for series in history for month in (4, 5, 6)
+    )
     for row in forecast:
         assert (row.history_mean_qty, row.actual_qty) == pytest.approx((history[row[:2]] / 21, later[row[:3]]))
 
-    errors = [sum((row[guess] - row.actual_qty) ** 2 for row in forecast) for guess in ("forecast_qty", "history_mean_qty")]
+    errors = [
+        sum((row[guess] - row.actual_qty) ** 2 for row in forecast) for guess in ("forecast_qty", "history_mean_qty")
+    ]
     assert errors[0] < errors[1]
     assert VersionedTable(spark, str(tmp_path / "validation/demand")).read().first()[1:] == pytest.approx(errors)
 
@@ -127,20 +141,33 @@ def after(cutoff, day, column, replacement):
 
 def test_later_decisions_do_not_influence_the_scores(spark, built, tmp_path):
     lots, store = built.read(INSPECTION_LOTS), VersionedTable(spark, str(tmp_path))
-    flipped = lots.withColumn("usage_decision_valuation", after(CUTOFF, "created_date", "usage_decision_valuation", "R"))
-    assert_same_table(*(lot_rejection.score_lots(frame, CUTOFF, store).drop("was_rejected").toArrow() for frame in (lots, flipped)))
+    flipped = lots.withColumn(
+        "usage_decision_valuation", after(CUTOFF, "created_date", "usage_decision_valuation", "R")
+    )
+    assert_same_table(
+        *(lot_rejection.score_lots(frame, CUTOFF, store).drop("was_rejected").toArrow() for frame in (lots, flipped))
+    )
 
 
 def test_later_receipts_do_not_influence_the_lead_times(spark, built, tmp_path):
-    items, store = built.apply(lead_time.observe_lead_times, PURCHASE_ORDERS, MATERIAL_DOCUMENTS), VersionedTable(spark, str(tmp_path))
+    items, store = built.apply(
+        lead_time.observe_lead_times, PURCHASE_ORDERS, MATERIAL_DOCUMENTS
+    ), VersionedTable(spark, str(tmp_path))
     delayed = items.withColumn("actual_days", after(CUTOFF, "po_date", "actual_days", 300))
-    assert_same_table(*(lead_time.predict_lead_times(frame, CUTOFF, store).drop("actual_days").toArrow() for frame in (items, delayed)))
+    assert_same_table(
+        *(
+            lead_time.predict_lead_times(frame, CUTOFF, store).drop("actual_days").toArrow()
+            for frame in (items, delayed)
+        )
+    )
 
 
 def test_later_orders_do_not_influence_the_forecast(built):
     orders = built.read(SALES_ORDERS)
     inflated = orders.withColumn("requested_qty", after(date(2026, 4, 1), "creation_date", "requested_qty", 9999))
-    assert_same_table(*(demand.forecast_demand(frame, AS_OF).drop("actual_qty").toArrow() for frame in (orders, inflated)))
+    assert_same_table(
+        *(demand.forecast_demand(frame, AS_OF).drop("actual_qty").toArrow() for frame in (orders, inflated))
+    )
 
 
 @pytest.mark.parametrize("decisions", ["", "A", "RRR", "AR"])

@@ -30,7 +30,10 @@ def make(spark, tiny_source):
         fields = [T.StructField(field.name, field.dataType) for field in warehouse.read(dataset).schema]
         decimals = {field.name for field in fields if isinstance(field.dataType, T.DecimalType)}
         typed = [
-            {name: Decimal(str(value)) if name in decimals and value is not None else value for name, value in record.items()}
+            {
+                name: Decimal(str(value)) if name in decimals and value is not None else value
+                for name, value in record.items()
+            }
             for record in records
         ]
         return spark.createDataFrame(typed, T.StructType(fields))
@@ -40,7 +43,9 @@ def make(spark, tiny_source):
 
 def test_pareto_ties_share_a_rank_and_exactly_80_percent_is_top_tier(make):
     totals = {"a": 0.28, "b": 0.28, "c": 0.14, "d": None, "e": None}
-    mart = make(spend.SPEND_ANALYTICS, [{"vendor_id": name, "total_spend_usd": total} for name, total in totals.items()])
+    mart = make(
+        spend.SPEND_ANALYTICS, [{"vendor_id": name, "total_spend_usd": total} for name, total in totals.items()]
+    )
     assert rows(spend.build_spend_pareto(mart), "vendor_id", "spend_rank", "cumulative_spend_pct", "spend_tier") == [
         ("a", 1, 40.0, "TOP 80%"),
         ("b", 1, 80.0, "TOP 80%"),
@@ -51,16 +56,28 @@ def test_pareto_ties_share_a_rank_and_exactly_80_percent_is_top_tier(make):
 
 
 def test_shares_when_credits_cancel_all_spend(make):
-    mart = make(spend.SPEND_ANALYTICS, [{"vendor_id": name, "material_group": name, "total_spend_usd": total} for name, total in (("a", 5), ("b", -5))])
+    mart = make(
+        spend.SPEND_ANALYTICS,
+        [
+            {"vendor_id": name, "material_group": name, "total_spend_usd": total}
+            for name, total in (("a", 5), ("b", -5))
+        ],
+    )
     assert rows(spend.build_spend_pareto(mart), "spend_pct_of_total", "spend_tier") == [(None, "TAIL SPEND")] * 2
     assert by_key(material_group_spend(mart), "material_group", "percentage_of_total") == {"a": 0, "b": 0}
 
 
 def test_cycle_percentiles_interpolate_and_the_rating_rounds(make):
-    days = {"spread": [-2, 8, 15, 31], "barely fast": [7] * 20 + [8], "barely standard": [7] * 19 + [8], "undated": [None]}
+    days = {
+        "spread": [-2, 8, 15, 31], "barely fast": [7] * 20 + [8], "barely standard": [7] * 19 + [8], "undated": [None]
+    }
     orders = make(
         PURCHASE_ORDERS,
-        [{"vendor_id": name, "po_number": str(wait % 2 if wait else 0), "po_to_scheduled_days": wait} for name, waits in days.items() for wait in waits],
+        [
+            {"vendor_id": name, "po_number": str(wait % 2 if wait else 0), "po_to_scheduled_days": wait}
+            for name, waits in days.items()
+            for wait in waits
+        ],
     )
     cycles = build_po_cycle_time(orders, make(VENDORS))
     assert rows(cycles, "vendor_name", "po_count", "median_cycle_days", "p90_cycle_days", "cycle_time_rating") == [
@@ -72,8 +89,14 @@ def test_cycle_percentiles_interpolate_and_the_rating_rounds(make):
 
 def test_missing_rates_score_as_neutral_but_a_rate_of_zero_does_not(make):
     carriers = {"idle": 0, "poor": 0, "star": 9}
-    vendors = make(vendor_metrics.SOURCED_VENDORS, [{"vendor_id": name, "carrier_options": count} for name, count in carriers.items()])
-    deliveries = [{"vendor_id": name, "on_time_delivery_pct": rate, "invoice_accuracy_pct": rate} for name, rate in (("poor", 0.0), ("star", 100.0))]
+    vendors = make(
+        vendor_metrics.SOURCED_VENDORS,
+        [{"vendor_id": name, "carrier_options": count} for name, count in carriers.items()],
+    )
+    deliveries = [
+        {"vendor_id": name, "on_time_delivery_pct": rate, "invoice_accuracy_pct": rate}
+        for name, rate in (("poor", 0.0), ("star", 100.0))
+    ]
     quality = [{"vendor_id": "poor", "lot_acceptance_rate_pct": 0.0, "avg_defect_rate_pct": 3.0}]
     card = scorecard.build_vendor_scorecard(
         vendors, make(vendor_metrics.VENDOR_DELIVERIES, deliveries), make(vendor_metrics.VENDOR_QUALITY, quality)
@@ -94,7 +117,10 @@ def test_budget_status_and_utilization_band_at_their_bounds(make):
         (110, "SIGNIFICANTLY UNDER", "ON TRACK"),
         (Decimal("110.01"), "OVER BUDGET", "OVER BUDGET"),
     ]
-    cells = [{"cost_center": str(actual), "gl_account": "1", "fiscal_year": 2025, "fiscal_month": 1} for actual, _, _ in expected]
+    cells = [
+        {"cost_center": str(actual), "gl_account": "1", "fiscal_year": 2025, "fiscal_month": 1}
+        for actual, _, _ in expected
+    ]
     comparison = budget.build_budget_vs_actuals(
         make(BUDGET, [{**cell, "budget_amount_usd": 100} for cell in cells]),
         make(budget.PERIOD_ACTUALS, [{**cell, "actual_amount_usd": cell["cost_center"]} for cell in cells[1:]]),
@@ -110,29 +136,61 @@ def test_a_risk_filter_is_a_value_and_never_sql(make):
 
 
 def test_three_way_match_reports_the_first_discrepancy(spark, make):
-    billed = {"MATCHED": ("10", "102"), "PRICE VARIANCE": ("10", "102.01"), "OVERBILLED": ("11", "1"), "UNDERBILLED": ("9", "90"), "NO PRICE": ("10", "1")}
+    billed = {
+        "MATCHED": ("10", "102"),
+        "PRICE VARIANCE": ("10", "102.01"),
+        "OVERBILLED": ("11", "1"),
+        "UNDERBILLED": ("9", "90"),
+        "NO PRICE": ("10", "1"),
+    }
     items = [{"po_number": name, "po_item": "1"} for name in (*billed, "NOT INVOICED")]
     orders = [{**item, "net_price": None if item["po_number"] == "NO PRICE" else 10} for item in items]
-    receipts = [{**item, "movement_type": kind, "quantity": quantity} for item in items for kind, quantity in (("101", 12), ("122", 2), ("103", 50))]
+    receipts = [
+        {**item, "movement_type": kind, "quantity": quantity}
+        for item in items
+        for kind, quantity in (("101", 12), ("122", 2), ("103", 50))
+    ]
     invoices = [
-        {"accounting_document": name, "ledger_gl_line_item": "1", "purchase_order": name, "purchase_order_item": "1", "quantity": quantity, "amount": amount}
+        {
+            "accounting_document": name,
+            "ledger_gl_line_item": "1",
+            "purchase_order": name,
+            "purchase_order_item": "1",
+            "quantity": quantity,
+            "amount": amount,
+        }
         for name, (quantity, amount) in billed.items()
     ]
-    matched = fulfilment.match_orders(make(PURCHASE_ORDERS, orders), make(MATERIAL_DOCUMENTS, receipts), raw_frame(spark, RAW_JOURNAL, invoices))
+    matched = fulfilment.match_orders(
+        make(PURCHASE_ORDERS, orders), make(MATERIAL_DOCUMENTS, receipts), raw_frame(spark, RAW_JOURNAL, invoices)
+    )
     assert by_key(matched, "po_number", "match_status") == {item["po_number"]: item["po_number"] for item in items}
 
 
 def test_in_full_counts_only_what_stood_on_the_due_date(make):
-    moves = {"punctual": [("101", 10, 5), ("122", 11, 5)], "reversed": [("101", 8, 5), ("102", 9, 1)], "late": [("101", 13, 5)], "never": []}
+    moves = {
+        "punctual": [("101", 10, 5), ("122", 11, 5)],
+        "reversed": [("101", 8, 5), ("102", 9, 1)],
+        "late": [("101", 13, 5)],
+        "never": [],
+    }
     order = {"po_item": "1", "order_qty": 5, "scheduled_delivery_date": date(2026, 3, 10)}
     orders = make(PURCHASE_ORDERS, [{**order, "po_number": name, "vendor_id": name} for name in moves])
     receipts = [
-        {"po_number": name, "po_item": "1", "movement_type": kind, "posting_date": date(2026, 3, day), "quantity": quantity}
+        {
+            "po_number": name,
+            "po_item": "1",
+            "movement_type": kind,
+            "posting_date": date(2026, 3, day),
+            "quantity": quantity,
+        }
         for name, entries in moves.items()
         for kind, day, quantity in entries
     ]
     measured = fulfilment.measure_on_time_in_full(orders, make(MATERIAL_DOCUMENTS, receipts), AS_OF)
-    assert rows(measured, "vendor_id", "otif_items", "avg_delay_days") == [("late", 0, 3.0), ("never", 0, None), ("punctual", 1, 0.0), ("reversed", 0, -2.0)]
+    assert rows(measured, "vendor_id", "otif_items", "avg_delay_days") == [
+        ("late", 0, 3.0), ("never", 0, None), ("punctual", 1, 0.0), ("reversed", 0, -2.0)
+    ]
 
 
 def test_contract_cover_with_nested_inverted_and_open_periods(make):
@@ -140,14 +198,25 @@ def test_contract_cover_with_nested_inverted_and_open_periods(make):
         return number and date(2025, 1, number)
 
     periods = [(2, 6), (3, 4), (9, 7), (None, 31), (11, None)]
-    contracts = make(CONTRACTS, [{"vendor_id": "V", "start_date": day(start), "end_date": day(end)} for start, end in periods])
-    orders = make(PURCHASE_ORDERS, [{"vendor_id": "V", "po_date": day(n), "currency": "USD", "net_amount": 2**n} for n in range(1, 13)])
+    contracts = make(
+        CONTRACTS, [{"vendor_id": "V", "start_date": day(start), "end_date": day(end)} for start, end in periods]
+    )
+    orders = make(
+        PURCHASE_ORDERS,
+        [{"vendor_id": "V", "po_date": day(n), "currency": "USD", "net_amount": 2**n} for n in range(1, 13)],
+    )
     found = sourcing.find_off_contract_spend(orders, contracts, make(USD_RATES, [{}]))
     assert rows(found, "line_items", "off_contract_usd") == [(12, sum(2**n for n in (1, 7, 8, 9, 10)))]
 
 
 def test_a_credit_brings_a_cost_center_back_and_each_year_starts_at_zero(make):
-    postings = [(date(2025, 1, 1), 100), (date(2025, 1, 1), 0.01), (date(2025, 2, 1), None), (date(2025, 3, 1), -0.01), (date(2026, 1, 1), 7)]
+    postings = [
+        (date(2025, 1, 1), 100),
+        (date(2025, 1, 1), 0.01),
+        (date(2025, 2, 1), None),
+        (date(2025, 3, 1), -0.01),
+        (date(2026, 1, 1), 7),
+    ]
     journal = [
         {"cost_center": "C", "line_item": str(number), "posting_date": day, "signed_amount_usd": amount}
         for number, (day, amount) in enumerate(postings)

@@ -43,7 +43,9 @@ def scored_rows(spark):
 
 
 def test_current_record_is_the_highest_id_and_null_keys_are_equal(spark):
-    versions = spark.createDataFrame([("a", 2), ("a", 2), ("a", 1), (None, 3), (None, 4), ("", 5)], "k string, record_id int")
+    versions = spark.createDataFrame(
+        [("a", 2), ("a", 2), ("a", 1), (None, 3), (None, 4), ("", 5)], "k string, record_id int"
+    )
     current = current_records(versions, ["k"])
     assert rows(current) == [(None, 4), ("", 5), ("a", 2)]
     assert "row_number(), 1, Partial" in executed_plan(current)
@@ -74,7 +76,9 @@ def test_as_of_join_agrees_with_a_search(spark):
     asked = [(key, day) for key in ("dense", "sparse", "open", "unknown", None) for day in days]
 
     def search(key, day):
-        return max(((since, rate) for k, since, rate in history if k == key and day and since <= day), default=(None, None))
+        return max(
+            ((since, rate) for k, since, rate in history if k == key and day and since <= day), default=(None, None)
+        )
 
     joined = as_of_join(
         spark.createDataFrame(asked, "key string, day date"),
@@ -96,7 +100,9 @@ def test_rank_and_running_sum_across_slices_equal_a_single_window(scored_rows):
     order = [F.desc("score"), "id"]
     sliced = SortedSlices.of(scored_rows, order).with_rank("rank", by="score").with_running_sum("sum", F.col("score"))
     windowed = scored_rows.select(
-        "*", F.rank().over(Window.orderBy(order[0])).alias("rank"), F.sum("score").over(Window.orderBy(*order)).alias("sum")
+        "*",
+        F.rank().over(Window.orderBy(order[0])).alias("rank"),
+        F.sum("score").over(Window.orderBy(*order)).alias("sum"),
     )
     assert rows(sliced.rows(), *windowed.columns) == rows(windowed)
 

@@ -19,7 +19,9 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("table", [table for table in ALL_TABLES if table is not SPEND_PARETO], ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "table", [table for table in ALL_TABLES if table is not SPEND_PARETO], ids=lambda table: table.name
+)
 def test_tables_need_no_python_no_product_no_broadcast_and_no_global_window(spark, tiny_source, table):
     plan = plan_of(Warehouse(spark, tiny_source).read(table))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
@@ -42,3 +44,11 @@ def test_entity_and_folder_filters_reach_the_scan(spark, tiny_source):
 def test_a_landed_line_is_parsed_once(spark, tiny_source):
     assert plan_of(all_jobs()["maintenance_downtime"](spark, tiny_source)).count("from_json(") == 1
     assert plan_of(all_jobs()["monthly_budget_summary"](spark, tiny_source)).count("from_csv(") == 1
+
+
+def test_a_report_on_this_year_skips_the_other_years_of_the_stored_mart(spark, sample_source, built_location):
+    report = all_jobs()["ytd_category_spend"](spark, sample_source, location=built_location)
+    by_name = spark.sql("SELECT DISTINCT year(spend_month) FROM gold.spend_analytics WHERE spend_year = 2026")
+    for frame in (report, by_name):
+        assert re.search(r"PartitionFilters: \[[^]]*spend_year#\d+ = 2026", plan_of(frame))
+    assert by_name.collect() == [(2026,)]

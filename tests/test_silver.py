@@ -38,7 +38,9 @@ def test_delivery_status_follows_the_flag_the_schedule_and_the_as_of_date(spark)
         raw_frame(spark, extracts.RAW_PO_ITEMS, items),
         raw_frame(spark, extracts.RAW_PO_SCHEDULE_LINES, lines),
     )
-    expected = {"done": "COMPLETED", "unsure": "UNKNOWN", "yesterday": "OVERDUE", "today": "PENDING", "unscheduled": "PENDING"}
+    expected = {
+        "done": "COMPLETED", "unsure": "UNKNOWN", "yesterday": "OVERDUE", "today": "PENDING", "unscheduled": "PENDING"
+    }
     assert by_key(conform_purchase_orders(*raw, AS_OF), "po_item", "delivery_status") == expected
     a_day_later = conform_purchase_orders(*raw, date(2026, 7, 2))
     assert by_key(a_day_later, "po_item", "delivery_status") == expected | {"today": "OVERDUE"}
@@ -80,7 +82,10 @@ def test_an_older_version_never_revives_a_deleted_info_record(spark):
 
 
 def test_rates_skip_unusable_quotes_and_the_ledger_is_signed(spark):
-    quotes = [{"base_currency": "USD", "target_currency": "EUR", "exchange_rate": float(rate)} for rate in ("0.5", "0.8", "inf", "nan", "0")]
+    quotes = [
+        {"base_currency": "USD", "target_currency": "EUR", "exchange_rate": float(rate)}
+        for rate in ("0.5", "0.8", "inf", "nan", "0")
+    ]
     quotes.append({"base_currency": "EUR", "target_currency": "INR", "exchange_rate": 90.0})
     rates = finance.warehouse_rates(raw_frame(spark, extracts.RAW_FX_RATES, quotes))
     assert rows(rates) == [(None, 0.8, None)]
@@ -88,20 +93,29 @@ def test_rates_skip_unusable_quotes_and_the_ledger_is_signed(spark):
     line = {"accounting_document": "1", "amount": "8", "transaction_currency": "eur"}
     lines = [{**line, "ledger_gl_line_item": code, "debit_credit_code": code} for code in "SHh"]
     journal = finance.conform_journal_entries(raw_frame(spark, extracts.RAW_JOURNAL, lines), rates)
-    assert rows(journal, "line_item", "signed_amount_transaction", "signed_amount_usd") == [("H", -8, -10), ("S", 8, 10), ("h", 8, 0)]
+    assert rows(journal, "line_item", "signed_amount_transaction", "signed_amount_usd") == [
+        ("H", -8, -10), ("S", 8, 10), ("h", 8, 0)
+    ]
 
 
 def test_document_numbers_start_again_each_year(spark):
     item = {"entity_set": "doc_item", "material_document": "1", "material_document_item": "1"}
     records = [
-        {"entity_set": "doc_header", "material_document": "1", "material_document_year": "2025", "posting_date": erp("2025-03-01")},
+        {
+            "entity_set": "doc_header",
+            "material_document": "1",
+            "material_document_year": "2025",
+            "posting_date": erp("2025-03-01"),
+        },
         {**item, "material_document_year": "2025", "goods_movement_type": "102"},
         {**item, "material_document_year": "2026", "goods_movement_type": "105"},
         {**item, "material_document_year": "2024", "goods_movement_type": "101"},
         {**item, "material_document_year": "2024", "is_cancelled": True},
     ]
     conformed = movements.conform_material_documents(raw_frame(spark, extracts.RAW_MATERIALS, records))
-    assert rows(conformed, "doc_year", "movement_direction", "posting_date") == [("2025", "OUTBOUND", date(2025, 3, 1)), ("2026", "OTHER", None)]
+    assert rows(conformed, "doc_year", "movement_direction", "posting_date") == [
+        ("2025", "OUTBOUND", date(2025, 3, 1)), ("2026", "OTHER", None)
+    ]
 
 
 def test_the_material_extract_is_classified_by_what_it_holds(spark):
@@ -114,7 +128,9 @@ def test_the_material_extract_is_classified_by_what_it_holds(spark):
 
 
 def test_stockout_risk_compares_exact_decimals(spark):
-    free_and_blocked = {"none": ("0", "5"), "fifth": ("0.3", "1.2"), "more": ("0.301", "1.2"), "half": ("1", "1"), "most": ("1", "n/a")}
+    free_and_blocked = {
+        "none": ("0", "5"), "fifth": ("0.3", "1.2"), "more": ("0.301", "1.2"), "half": ("1", "1"), "most": ("1", "n/a")
+    }
     records = [
         {"entity_set": "stock", "material": name, "plant": "P", "inventory_stock_type": kind, "quantity": quantity}
         for name, quantities in free_and_blocked.items()
@@ -126,7 +142,15 @@ def test_stockout_risk_compares_exact_decimals(spark):
 
 
 def test_quality_grades_need_a_decision(spark):
-    grades = {"90": "EXCELLENT", "89.9": "GOOD", "75": "GOOD", "50": "ACCEPTABLE", "0.1": "POOR", "0": "NOT SCORED", "": "NOT SCORED"}
+    grades = {
+        "90": "EXCELLENT",
+        "89.9": "GOOD",
+        "75": "GOOD",
+        "50": "ACCEPTABLE",
+        "0.1": "POOR",
+        "0": "NOT SCORED",
+        "": "NOT SCORED",
+    }
     records = [{"entity_set": "lot", "inspection_lot": lot} for lot in (*grades, "undecided")]
     records += [{"entity_set": "decision", "inspection_lot": score, "quality_score": score} for score in grades]
     lots = inspections.conform_inspection_lots(raw_frame(spark, extracts.RAW_INSPECTIONS, records))
@@ -163,7 +187,9 @@ def test_schedule_lines_belong_to_their_item_and_empty_orders_stay(spark):
         {**line, "schedule_line": "2"},
     ]
     orders = sales.conform_sales_orders(raw_frame(spark, extracts.RAW_SALES, records))
-    assert rows(orders, "sales_order", "sales_order_item", "delivered_qty", "is_active_order", "fulfillment_rate_pct") == [
+    assert rows(
+        orders, "sales_order", "sales_order_item", "delivered_qty", "is_active_order", "fulfillment_rate_pct"
+    ) == [
         ("1", "a", 4, True, None),
         ("1", "b", None, False, 0.0),
         ("empty", None, None, None, None),
@@ -171,14 +197,18 @@ def test_schedule_lines_belong_to_their_item_and_empty_orders_stay(spark):
 
 
 def test_the_latest_pull_wins_even_without_a_price(spark):
-    pulls = [("a", "2025-02-01", None), ("a", "2025-01-01", "5"), ("a", "later", "6"), ("b", None, "1"), ("b", None, "2.5")]
+    pulls = [
+        ("a", "2025-02-01", None), ("a", "2025-01-01", "5"), ("a", "later", "6"), ("b", None, "1"), ("b", None, "2.5")
+    ]
     quotes = [{"shipment_id": shipment, "run_date": day, "rate_usd": rate} for shipment, day, rate in pulls]
     rates = logistics.conform_logistics_rates(json_lines(spark, "logistics", quotes))
     assert by_key(rates, "shipment_id", "rate_usd") == {"a": None, "b": Decimal("2.5")}
 
 
 def test_maintenance_status_is_read_from_its_text(spark):
-    statuses = {"REL TECO": "TECO", "REL PCNF": "CONFIRMED", "CRTD CLSD": "CLOSED", "rel": "rel", "": "", None: "UNKNOWN"}
+    statuses = {
+        "REL TECO": "TECO", "REL PCNF": "CONFIRMED", "CRTD CLSD": "CLOSED", "rel": "rel", "": "", None: "UNKNOWN"
+    }
     records = [{"MaintenanceOrder": repr(text), "SystemStatusText": text} for text in statuses]
     orders = maintenance.conform_maintenance_orders(json_lines(spark, "maint_order", records))
     assert by_key(orders, "system_status", "order_status") == statuses

@@ -27,7 +27,9 @@ def test_failed_and_uncommitted_writes_are_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk on fire"))))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk on fire")))
+        )
     staged = table.stage(spark.range(5))
     assert table.read().count() == 2
     table.commit(staged)

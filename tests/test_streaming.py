@@ -26,7 +26,9 @@ def deliver(spark, tmp_path):
         for extract in stream.extracts:
             folder = Path(extract.path(tmp_path))
             folder.mkdir(exist_ok=True)
-            pq.write_table(raw_table(extract, records.get(extract.name, ())), folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(
+                raw_table(extract, records.get(extract.name, ())), folder / f"{len(list(folder.iterdir()))}.parquet"
+            )
         stream.start(str(tmp_path)).awaitTermination()
         return stream
 
@@ -58,7 +60,14 @@ def header(record_id, supplier, **more):
 
 
 def item(record_id, number, price, **more):
-    return {"record_id": record_id, "purchase_order": "1", "purchase_order_item": number, "order_quantity": "2", "net_price_amount": price, **more}
+    return {
+        "record_id": record_id,
+        "purchase_order": "1",
+        "purchase_order_item": number,
+        "order_quantity": "2",
+        "net_price_amount": price,
+        **more,
+    }
 
 
 def test_order_lines_follow_their_header_whenever_it_arrives(deliver):
@@ -66,14 +75,23 @@ def test_order_lines_follow_their_header_whenever_it_arrives(deliver):
         return rows(deliver(OrderLineStream, **records).target.read(), "po_item", "vendor_id", "net_amount")
 
     assert lines(po_items=[item(5, "a", "3")]) == []
-    assert lines(po_headers=[header(5, "V")], po_items=[item(4, "a", "9"), item(6, "b", "n/a")]) == [("a", "V", 6), ("b", "V", None)]
+    assert lines(po_headers=[header(5, "V")], po_items=[item(4, "a", "9"), item(6, "b", "n/a")]) == [
+        ("a", "V", 6), ("b", "V", None)
+    ]
     assert lines(po_headers=[header(7, None)]) == []
     assert lines(po_headers=[header(6, "late"), header(8, "")]) == [("a", "", 6), ("b", "", None)]
 
 
 def test_corrected_and_cancelled_movements_are_taken_back(deliver):
     def balances(*versions):
-        movement = {"entity_set": "doc_item", "material_document": "1", "material": "M", "plant": "P", "goods_movement_type": "101", "quantity": "5"}
+        movement = {
+            "entity_set": "doc_item",
+            "material_document": "1",
+            "material": "M",
+            "plant": "P",
+            "goods_movement_type": "101",
+            "quantity": "5",
+        }
         stream = deliver(StockBalanceStream, material_records=[movement | version for version in versions])
         return rows(stream.target.read(), "storage_location", "movement_count", "stock_qty")
 
@@ -87,7 +105,10 @@ def test_a_dearer_pull_lets_another_offer_win_and_bad_lines_are_kept(deliver):
     def land(*lines):
         return deliver(
             FreightOfferStream,
-            landing_lines=[{"record_id": number, "file_path": "logistics/a", "line_number": 1, "line_text": text} for number, text in lines],
+            landing_lines=[
+                {"record_id": number, "file_path": "logistics/a", "line_number": 1, "line_text": text}
+                for number, text in lines
+            ],
         )
 
     def quote(carrier, day, rate):
@@ -95,7 +116,9 @@ def test_a_dearer_pull_lets_another_offer_win_and_bad_lines_are_kept(deliver):
 
     shown = ("priced_quotes", "carrier", "rate_usd")
     # The cut-off line is made up for the test.
-    assert rows(land((1, quote("x", 2, "5")), (2, quote("y", 2, "7")), (3, '{"ship')).target.read(), *shown) == [(2, "x", 5)]
+    assert rows(
+        land((1, quote("x", 2, "5")), (2, quote("y", 2, "7")), (3, '{"ship')).target.read(), *shown
+    ) == [(2, "x", 5)]
     assert rows(land((4, quote("x", 3, "9")), (5, quote("y", 1, "1"))).target.read(), *shown) == [(2, "y", 7)]
     stream = land((6, quote("x", 4, None)), (7, quote("y", 2, "0")), (3, '{"ship'))
     assert stream.target.read().isEmpty()
@@ -113,7 +136,9 @@ def test_a_dearer_pull_lets_another_offer_win_and_bad_lines_are_kept(deliver):
         (SessionContextStream, "stream_session_context", "after"),
     ],
 )
-def test_a_stream_that_dies_within_a_batch_loses_and_doubles_nothing(spark, tiny_source, tmp_path, fail_once, stream_type, name, moment):
+def test_a_stream_that_dies_within_a_batch_loses_and_doubles_nothing(
+    spark, tiny_source, tmp_path, fail_once, stream_type, name, moment
+):
     source = roughen(tiny_source, tmp_path / "in")
     warehouse = Warehouse(spark, source, location=str(tmp_path / "out"))
     fail_once("target", 1, moment)
@@ -129,15 +154,19 @@ def test_loads_move_an_order_between_groups_and_can_be_repeated_or_interrupted(s
 
     def load():
         source = write_source(tmp_path / "in", po_headers=headers, po_items=items)
-        totals = MonthlySpend(Warehouse(spark, source, location=str(tmp_path / "out"))).load()
-        return rows(totals, "vendor_id", "spend_month", "po_count", "line_item_count", "total_spend")
+        spend = MonthlySpend(Warehouse(spark, source, location=str(tmp_path / "out")))
+        spend.load()
+        return rows(spend.totals(), "vendor_id", "spend_month", "po_count", "line_item_count", "total_spend")
 
     assert load() == [("A", date(2025, 3, 1), 1, 1, 6)]
     stored = set((tmp_path / "out").rglob("*"))
     assert load() == [("A", date(2025, 3, 1), 1, 1, 6)]
     assert set((tmp_path / "out").rglob("*")) == stored
 
-    headers += [header(6, "B", landed_at=datetime(2025, 4, 1), **created), header(4, "stale", landed_at=datetime(2025, 4, 2), **created)]
+    headers += [
+        header(6, "B", landed_at=datetime(2025, 4, 1), **created),
+        header(4, "stale", landed_at=datetime(2025, 4, 2), **created),
+    ]
     fail_once("totals", 2, "before")
     with pytest.raises(OSError, match="power cut"):
         load()

@@ -56,7 +56,9 @@ def test_every_table_is_stored_stamped_validated_and_in_the_catalog(spark, built
         assert stamps["run_date" if table.layer == "gold" else "ingestion_date"] == AS_OF
         assert table.layer == "gold" or stamps["source_system"]
         if table.validate:
-            assert built.storage("validation", table.full_name).latest().notes["validates"] == built.stored_version(table).path
+            assert built.storage(
+                "validation", table.full_name
+            ).latest().notes["validates"] == built.stored_version(table).path
     assert spark.table("bronze.po_headers").count() == built.read(RAW_PO_HEADERS).count()
 
 
@@ -64,7 +66,9 @@ def test_stored_marts_carry_their_building_blocks(spark, built):
     assert {*AGING_COLUMNS, *MATERIAL_QUALITY_COLUMNS} <= set(spark.table("gold.inventory_health").columns)
     assert set(MATERIAL_QUALITY_COLUMNS) <= set(spark.table("gold.manufacturing_analytics").columns)
     for name in ("vendor_delivery_metrics", "vendor_quality_metrics", "vendor_sourcing_metrics"):
-        assert set(all_jobs()[name](spark, built.source_dir).columns) <= set(spark.table("gold.vendor_scorecard").columns)
+        assert set(all_jobs()[name](spark, built.source_dir).columns) <= set(
+            spark.table("gold.vendor_scorecard").columns
+        )
 
 
 def test_marts_read_the_stored_silver_tables(built):
@@ -137,7 +141,9 @@ def test_dashboards_do_no_work_for_other_sections(spark, tiny_source, tmp_path):
     for name in ("po_headers", "po_items", "po_schedule_lines", "vendor_records"):
         (source / f"{name}.parquet").write_bytes(Path(tiny_source, f"{name}.parquet").read_bytes())
     figures = dashboard_refresh(spark, str(source), sections=" po_cycle ", location=str(location))
-    assert rows(figures, "section", "metric") == [("po_cycle", "avg_cycle_days_overall"), ("po_cycle", "median_cycle_days_overall")]
+    assert rows(figures, "section", "metric") == [
+        ("po_cycle", "avg_cycle_days_overall"), ("po_cycle", "median_cycle_days_overall")
+    ]
     assert [folder.name for folder in location.glob("*/*")] == ["cycle_times"]
 
 
@@ -155,7 +161,9 @@ def command(spark, monkeypatch, capsys):
 def test_the_command_line_lists_and_runs_jobs(spark, command, tiny_source, tmp_path):
     assert len(command("jobs")[1].splitlines()) == len(all_jobs())
     assert "inr_per_usd" in command("run", "fx_usd_rates", "--source", tiny_source)[1]
-    command("run", "silver_inventory", "--source", tiny_source, "--as-of", "2026-08-01", "--output", str(tmp_path / "out"))
+    command(
+        "run", "silver_inventory", "--source", tiny_source, "--as-of", "2026-08-01", "--output", str(tmp_path / "out")
+    )
     assert spark.read.parquet(str(tmp_path / "out")).first().snapshot_date == date(2026, 8, 1)
 
 
