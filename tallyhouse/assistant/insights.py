@@ -38,15 +38,14 @@ def tag_messages(messages: DataFrame) -> DataFrame:
         F.when(is_reply, F.col("tool_names")),
         lambda tool: first_match((mart, tool.contains(mart)) for mart in _TRACKED_MARTS),
     )
-    return messages.withColumn("folded_text", F.when(is_reply, F.lower(text))).select(
-        "message_id", "session_id", "user_id", "sent_at",
-        *named(
-            analysis_type=first_match((kind, folded.contains(word)) for word, kind in _ANALYSIS_KEYWORDS.items()),
-            vendor_focus=F.when(folded.contains("vendor"), null_if_blank(F.regexp_extract(text, _VENDOR_ID, 0))),
-            recommendation_snippet=F.when(folded.contains("recommend"), text.substr(1, _SNIPPET_LENGTH)),
-            table_queried=F.try_element_at(F.array_compact(marts_by_tool), F.lit(-1)),
-        ),
-    )
+    tags = {
+        "analysis_type": first_match((kind, folded.contains(word)) for word, kind in _ANALYSIS_KEYWORDS.items()),
+        "vendor_focus": F.when(folded.contains("vendor"), null_if_blank(F.regexp_extract(text, _VENDOR_ID, 0))),
+        "recommendation_snippet": F.when(folded.contains("recommend"), text.substr(1, _SNIPPET_LENGTH)),
+        "table_queried": F.try_element_at(F.array_compact(marts_by_tool), F.lit(-1)),
+    }
+    tagged = messages.withColumn("folded_text", F.when(is_reply, F.lower(text))).withColumns(tags)
+    return tagged.drop("message_role", "message_text", "folded_text", "tool_names")
 
 
 def tag_replies(messages: DataFrame) -> DataFrame:

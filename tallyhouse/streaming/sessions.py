@@ -1,12 +1,15 @@
 """The context of each assistant session, kept up to date as its messages arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.assistant.insights import context_figures, tag_messages
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import RAW_MESSAGES
 from tallyhouse.streaming.base import StreamJob
 
+_LANES = 256
+
 
 class SessionContextStream(StreamJob):
     """Messages are never corrected, so Spark's own state does the work: seen ids and one row per session."""
@@ -16,8 +19,14 @@ class SessionContextStream(StreamJob):
     key = ("session_id",)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """The new context of every session that got a message."""
-        return tag_messages(messages).dropDuplicates(["message_id"]).groupBy(*self.key).agg(*context_figures())
+        """The new context of every session that got a message.
+
+        Streaming deduplication combines nothing before it shuffles. So copies are first dropped in several
+        lanes, chosen by the row's place in its file, and a flood of one message never meets in one task.
+        """
+        in_lanes = messages.withColumn("lane", F.col("_metadata.row_index") % _LANES)
+        distinct = tag_messages(in_lanes).dropDuplicates(["message_id", "lane"]).dropDuplicates(["message_id"])
+        return distinct.groupBy(*self.key).agg(*context_figures())
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Store the changed contexts."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import first_per_key
 from tallyhouse.sources.versions import Version, VersionedTable
 
@@ -109,9 +110,9 @@ class UpsertTable:
         rows = self._spark.read.schema(parts[0].schema).parquet(*(part.path for part in parts))
         if matching is None:
             return rows
-        key_hash = F.xxhash64(*matching.columns)
-        wanted = matching.select(key_hash.alias("_wanted")).distinct()
-        return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+        fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
+        wanted = matching.select(fingerprint).distinct()
+        return lookup(rows.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi").drop("_fingerprint")
 
 
 def signed_changes(changes: DataFrame) -> DataFrame:
