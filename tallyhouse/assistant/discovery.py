@@ -8,7 +8,7 @@ from tallyhouse.operators.frames import named, union_all
 from tallyhouse.plans.build import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
-from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract
+from tallyhouse.sources.extracts import ALL_EXTRACTS
 
 _SAMPLE_ROWS = 3
 
@@ -61,10 +61,5 @@ def catalog_describe(spark: SparkSession, source_dir: str, **options) -> DataFra
     """Register the raw extracts as they are stored, and list their columns, types and sizes."""
     warehouse = Warehouse(spark, source_dir, **options)
     schema = warehouse.create_schema("raw")
-
-    def register(extract: Extract) -> None:
-        stored = extract.read_as_stored(spark, warehouse.source_dir)
-        catalog.point_table(spark, f"{schema}.{extract.name}", extract.path(warehouse.source_dir), stored.schema)
-
-    concurrently(spark, register, ALL_EXTRACTS)
+    concurrently(spark, lambda extract: warehouse.source.register(extract, schema, as_stored=True), ALL_EXTRACTS)
     return describe_schema(spark, schema)

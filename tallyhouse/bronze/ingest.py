@@ -1,5 +1,7 @@
 """Load landed JSON and CSV files into bronze tables, setting broken lines aside."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyhouse.plans.build import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import RAW_LANDING_LINES
-from tallyhouse.sources.feeds import BAD, BUDGET_FEED, EMPTY, GOOD, JSON_FEEDS, Feed, JsonFeed, folder_of, read_lines
+from tallyhouse.sources.feeds import BAD, BUDGET_FEED, EMPTY, GOOD, JSON_FEEDS, Feed, JsonFeed, folder_of
 from tallyhouse.sources.files import Folder, scratch_folder
 
 # Takes the JSON of every folder that has no declared schema yet. Its table keeps the raw text.
@@ -22,10 +24,9 @@ def store_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     One write, partitioned by the kind of line, makes both tables, so each line is parsed once and the
     two always belong together. Loading the same lines again adds no rows.
     """
-    spark = warehouse.spark
-    is_unparsed = (F.col("line_kind") == BAD) | F.lit(not feed.fields)
-    parsed = feed.parse(lines).withColumn("line_text", F.when(is_unparsed, F.col("line_text")))
-    table = warehouse.storage("bronze", feed.folder)
+    spark, table = warehouse.spark, warehouse.storage("bronze", feed.folder)
+    keeps_text = (F.col("line_kind") == BAD) | F.lit(not feed.fields)
+    parsed = feed.parse(lines).withColumn("line_text", F.when(keeps_text, F.col("line_text")))
     version = table.stage(parsed, partition_by=["line_kind"])
     table.commit(version)
 
@@ -36,29 +37,25 @@ def store_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     return version.read(spark)
 
 
-def count_lines(stored: DataFrame) -> DataFrame:
-    """The good, bad and empty lines of each file."""
-    return stored.groupBy("file_path", folder_of("file_path").alias("folder")).agg(
+def store_feeds(warehouse: Warehouse, lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Store several feeds side by side, and count the good, bad and empty lines of each file as stored."""
+    warehouse.create_schema("bronze")
+    stored = concurrently(warehouse.spark, lambda feed: store_feed(warehouse, feed, lines_by_feed[feed]), lines_by_feed)
+    lines = union_all(feed_lines.select("file_path", "line_kind") for feed_lines in stored)
+    return lines.groupBy("file_path", folder_of("file_path").alias("folder")).agg(
         row_count().alias("total_lines"),
         *(F.count_if(F.col("line_kind") == kind).alias(f"{kind}_lines") for kind in (GOOD, BAD, EMPTY)),
     )
 
 
-def load_json_files(warehouse: Warehouse, folders: dict[Feed, str], file_path: Column | None = None) -> DataFrame:
-    """Load all files at any depth below each feed's folder, and count each file's lines as stored.
-
-    Args:
-        warehouse: Where the bronze tables go.
-        folders: The folder of each feed.
-        file_path: What to call a file, as an expression of its `subpath`. By default `<feed>/<subpath>`.
-    """
-
-    def load(feed: Feed) -> DataFrame:
-        name = F.concat(F.lit(f"{feed.folder}/"), "subpath") if file_path is None else file_path
-        lines = read_lines(warehouse.spark, folders[feed]).select(name.alias("file_path"), "line_text")
-        return store_feed(warehouse, feed, lines).select("file_path", "line_kind")
-
-    return count_lines(union_all(concurrently(warehouse.spark, load, folders)))
+def load_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
+    """Load each feed that has a subfolder in a landing folder, such as `logistics/2025/03/pull.json`."""
+    landing = Folder(warehouse.spark, landing_dir)
+    feeds = [feed for feed in (*JSON_FEEDS, BUDGET_FEED) if landing.has(feed.folder)]
+    if not feeds:
+        raise FileNotFoundError(f"{landing.path} has no folder of a known feed.")
+    lines = {feed: feed.read_files(warehouse.spark, f"{landing.path}/{feed.folder}") for feed in feeds}
+    return store_feeds(warehouse, lines)
 
 
 def _lay_out_json_files(landing_lines: DataFrame, target: Folder) -> dict[Feed, str]:
@@ -82,7 +79,7 @@ def _lay_out_json_files(landing_lines: DataFrame, target: Folder) -> dict[Feed,
 
 def _laid_out_path() -> Column:
     """The original path of a laid-out file. It was escaped once as a name and once as a partition value."""
-    escaped = F.regexp_extract("subpath", "/file=([^/]*)/[^/]*$", 1)
+    escaped = F.regexp_extract("file_path", "/file=([^/]*)/[^/]*$", 1)
     return F.substr(F.url_decode(F.url_decode(escaped)), F.lit(2))
 
 
@@ -90,7 +87,9 @@ def bronze_json_ingest(spark: SparkSession, source_dir: str, **options) -> DataF
     """Restore the archived JSON files, load them into one bronze table per feed, and count their lines."""
     warehouse = Warehouse(spark, source_dir, **options)
     folders = _lay_out_json_files(warehouse.read(RAW_LANDING_LINES), Folder(spark, scratch_folder(spark)))
-    return load_json_files(warehouse, folders, _laid_out_path())
+    original = _laid_out_path()
+    lines = {feed: feed.read_files(spark, path).withColumn("file_path", original) for feed, path in folders.items()}
+    return store_feeds(warehouse, lines)
 
 
 def bronze_budget_csv_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -69,9 +69,7 @@ def bronze_entity_split(spark: SparkSession, source_dir: str, **options) -> Data
         if extract.is_mixed:
             split_extract(warehouse, extract)
         else:
-            catalog.register_table(
-                spark, f"{schema}.{extract.name}", extract.path(warehouse.source_dir), extract.schema
-            )
+            warehouse.source.register(extract, schema)
 
     concurrently(spark, publish, WAREHOUSE_EXTRACTS)
     listed = catalog.table_names(spark, schema)

@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, rebuild the warehouse, refresh dashboards, ask SQL or follow a stream."""
+"""The command line."""
 
 import argparse
 import inspect
@@ -8,11 +8,14 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.assistant.adhoc import ReadOnlySql
+from tallyhouse.bronze.ingest import load_landed_files
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tallyhouse.session import build_session
+from tallyhouse.sources.lake import READ_OPTIONS
 from tallyhouse.streaming.balances import CostCenterStream, StockBalanceStream
 from tallyhouse.streaming.freight import FreightOfferStream
 from tallyhouse.streaming.orders import OrderLineStream
@@ -23,7 +26,7 @@ _STREAMS = {
     for stream in (OrderLineStream, StockBalanceStream, CostCenterStream, FreightOfferStream, SessionContextStream)
 }
 # The arguments that are passed on to a job, where its command has them.
-_JOB_OPTIONS = ("location", "as_of", "schema_prefix", "resume", "sections")
+_JOB_OPTIONS = ("location", "as_of", "schema_prefix", "source_format", "resume", "sections")
 
 
 def _options(arguments: argparse.Namespace) -> dict[str, Any]:
@@ -51,15 +54,22 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    stream = _STREAMS[arguments.stream](Warehouse(spark, arguments.source, **_options(arguments)))
-    stream.start(arguments.source, arguments.every).awaitTermination()
+    warehouse = Warehouse(spark, arguments.source, **_options(arguments))
+    _STREAMS[arguments.stream](warehouse).start(warehouse.source, arguments.every).awaitTermination()
+    return 0
+
+
+def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    counts = load_landed_files(Warehouse(spark, arguments.source, **_options(arguments)), arguments.source)
+    counts.orderBy(F.desc("bad_lines"), "file_path").show(arguments.rows, truncate=False)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--source", required=True, help="the folder of raw extracts")
-    warehouse.add_argument("--location", help="where tables are stored; by default a throwaway folder")
+    warehouse.add_argument("--source-format", choices=READ_OPTIONS, default="parquet")
+    warehouse.add_argument("--location", help="where tables are stored; `run` and `sql` can do without")
     warehouse.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="default %(default)s")
     warehouse.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
     warehouse.add_argument("--master", help="the Spark master, when not run by spark-submit")
@@ -88,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(action=_run_sql)
 
+    load = commands.add_parser("load", parents=[shown], help="load the source's JSON and CSV folders into bronze")
+    load.set_defaults(action=_load_files)
+
     stream = commands.add_parser("stream", parents=[warehouse], help="follow files as they arrive in the source")
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
@@ -97,9 +110,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "jobs":
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if not arguments.location and arguments.command not in ("run", "sql"):
+        parser.error(f"{arguments.command} needs a --location to keep its tables in")
     return arguments.action(build_session(arguments.master), arguments)

@@ -73,7 +73,7 @@ def build_tables(
         warehouse: Where to read and store.
         tables: What to build.
         resume: Continue the last build of the same extracts and as-of date, keeping what it finished.
-            Each table's manifest says which build and run wrote it.
+            Each table's commit says which build and run wrote it.
         should_stop: Asked before each table is committed, for instance to honour a maintenance window.
 
     Raises:

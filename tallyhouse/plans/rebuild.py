@@ -22,7 +22,6 @@ from tallyhouse.silver import (
     sales,
     vendors,
 )
-from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import WAREHOUSE_EXTRACTS
 
 SILVER_TABLES = (
@@ -61,10 +60,9 @@ _SPEND_TABLES = (purchasing.PURCHASE_ORDERS, vendors.VENDORS, spend.SPEND_ANALYT
 
 def attach_catalog(warehouse: Warehouse) -> None:
     """Create the layers' schemas if absent, and register the extracts and every table stored so far."""
-    spark = warehouse.spark
     bronze = warehouse.create_schema("bronze")
     for extract in WAREHOUSE_EXTRACTS:
-        catalog.point_table(spark, f"{bronze}.{extract.name}", extract.path(warehouse.source_dir), extract.schema)
+        warehouse.source.register(extract, bronze)
     for layer in ("silver", "gold"):
         warehouse.create_schema(layer)
     for table in ALL_TABLES:

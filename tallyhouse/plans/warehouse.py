@@ -13,6 +13,7 @@ from tallyhouse.plans.datasets import AS_OF, Input, Table, View
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import Extract
 from tallyhouse.sources.files import Folder, scratch_folder, unique_name
+from tallyhouse.sources.lake import SourceFolder
 from tallyhouse.sources.versions import Version, VersionedTable
 
 DEFAULT_AS_OF = date(2026, 7, 1)
@@ -39,6 +40,7 @@ class Warehouse:
             inside `spark.checkpoint.dir`, with catalog schemas of its own.
         as_of: The day on which orders are judged overdue, stock is aged and tables are stamped.
         schema_prefix: Put before `bronze`, `silver` and `gold` in the catalog.
+        source_format: The file format of the extracts.
     """
 
     def __init__(
@@ -49,17 +51,20 @@ class Warehouse:
         location: str | None = None,
         as_of: date = DEFAULT_AS_OF,
         schema_prefix: str = "",
+        source_format: str = "parquet",
     ):
         self.spark = spark
-        self.source_dir = Folder(spark, str(source_dir)).path
+        self.source = SourceFolder(spark, source_dir, source_format)
         self.location = Folder(spark, str(location or scratch_folder(spark))).path
         self.as_of = as_of
         self.schema_prefix = schema_prefix if location else f"scratch_{unique_name()}_"
+        # A throwaway warehouse has no schemas until it creates one, and need not ask the catalog.
+        self._may_have_schemas = bool(location)
 
     @property
     def origin(self) -> dict[str, str]:
         """What a stored table must have been built from to count as this warehouse's."""
-        return {"source_dir": self.source_dir, "as_of": self.as_of.isoformat()}
+        return {"source_dir": self.source.path, "as_of": self.as_of.isoformat()}
 
     def storage(self, area: str, name: str) -> VersionedTable:
         """The stored table of that name in a layer, or in another area such as `validation`."""
@@ -70,13 +75,13 @@ class Warehouse:
         version = self.storage(table.layer, table.name).latest()
         return version if version and version.notes.get("origin") == self.origin else None
 
-    def read(self, source: Extract | View) -> DataFrame:
+    def read(self, dataset: Extract | View) -> DataFrame:
         """The rows of a dataset. A table is read from storage if it is there, and derived otherwise."""
-        if isinstance(source, Extract):
-            return source.read(self.spark, self.source_dir)
-        if isinstance(source, Table) and (version := self.stored_version(source)):
-            return version.read(self.spark).drop(*self._stamps(source))
-        return self.apply(source.build, *source.reads)
+        if isinstance(dataset, Extract):
+            return self.source.read(dataset)
+        if isinstance(dataset, Table) and (version := self.stored_version(dataset)):
+            return version.read(self.spark).drop(*self._stamps(dataset))
+        return self.apply(dataset.build, *dataset.reads)
 
     def apply(self, transform: Callable[..., DataFrame], *inputs: Input, **parameters: Any) -> DataFrame:
         """Call a transformation with the given inputs resolved."""
@@ -113,7 +118,7 @@ class Warehouse:
 
     def register(self, table: Table, version: Version) -> None:
         """Point the table's catalog entry at a version, if its layer has a schema in the catalog."""
-        if self._owns_schema(table.layer):
+        if self._may_have_schemas and self._owns_schema(table.layer):
             catalog.point_table(self.spark, f"{self.schema(table.layer)}.{table.name}", version.path, version.schema)
 
     def schema(self, layer: str) -> str:
@@ -125,6 +130,7 @@ class Warehouse:
         catalog.create_schema(self.spark, self.schema(layer), f"{self.location}/{layer}", LAYER_COMMENTS[layer])
         if not self._owns_schema(layer):
             raise ValueError(f"Schema {self.schema(layer)} belongs to another location; pass a schema_prefix.")
+        self._may_have_schemas = True
         return self.schema(layer)
 
     def _owns_schema(self, layer: str) -> bool:

@@ -88,7 +88,7 @@ def sketch_columns(table: DataFrame) -> DataFrame:
 def _profile_extracts(
     warehouse: Warehouse, profile: Callable[[DataFrame], DataFrame], tables: Iterable[extracts.Extract]
 ) -> DataFrame:
-    stored = {table.name: table.read_as_stored(warehouse.spark, warehouse.source_dir) for table in tables}
+    stored = {table.name: warehouse.source.read_as_stored(table) for table in tables}
     return union_labelled("table_name", {name: profile(rows) for name, rows in stored.items()})
 
 

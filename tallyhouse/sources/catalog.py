@@ -33,11 +33,11 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> None:
     """Drop and recreate an external table over the files at `path`, with a declared schema."""
     drop_table(spark, name)
-    spark.catalog.createTable(name, path=path, source=file_format, schema=schema)
+    spark.catalog.createTable(name, path=path, source=file_format, schema=schema, **options)
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +75,7 @@ class Entity:
 
 @dataclass(frozen=True)
 class Extract:
-    """A raw table, stored as `<name>.parquet` (a file or a folder) in the source folder."""
+    """A raw table, with the column that says when each row arrived."""
 
     name: str
     columns: tuple[str, ...]
@@ -99,18 +99,6 @@ class Extract:
         """The declared schema."""
         return _schema(self.columns)
 
-    def path(self, source_dir: str) -> str:
-        """Where it lies in a source folder."""
-        return f"{str(source_dir).rstrip('/')}/{self.name}.parquet"
-
-    def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """Its rows under the declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(source_dir))
-
-    def read_as_stored(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """Its rows with whatever columns the files have, for jobs that describe the data itself."""
-        return spark.read.parquet(self.path(source_dir))
-
 
 PO_HEADER = Entity(
     None,

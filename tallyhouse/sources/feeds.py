@@ -17,9 +17,9 @@ GOOD, BAD, EMPTY = "good", "bad", "empty"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
-_MALFORMED = "_malformed"
 # Inside a quoted CSV field, a doubled quote stands for one quote and a backslash is plain text.
-_CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
+_CSV_DIALECT = {"escape": '"'}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 
 
 def folder_of(file_path: str) -> Column:
@@ -27,14 +27,6 @@ def folder_of(file_path: str) -> Column:
     return F.substring_index(file_path, "/", 1)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `line_text` of all files at any depth below a folder, each with its file's `subpath` in there."""
-    root = Folder(spark, folder).path
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.substr(path, F.lit(len(root) + 2)).alias("subpath"), F.col("value").alias("line_text"))
-
-
 def _line_kind(is_record: Column) -> Column:
     return first_match([(GOOD, is_record), (EMPTY, F.trim("line_text") == "")], BAD).alias("line_kind")
 
@@ -55,6 +47,14 @@ class Feed(ABC):
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add `line_kind` and the feed's fields, read from `line_text`. Works on streams too."""
 
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
+        """The `line_text` of all files at any depth below a folder, with a `file_path` in this feed's folder."""
+        root = Folder(spark, path).path
+        full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        file_path = F.concat(F.lit(self.folder), F.substr(full_path, F.lit(len(root) + 1)))
+        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        return lines.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
+
     def lines(self, landing_lines: DataFrame) -> DataFrame:
         """This feed's share of the landed lines. The test is on a prefix, so it reaches the file scan."""
         path = F.col("file_path")
@@ -103,25 +103,25 @@ class JsonFeed(Feed):
 class CsvFeed(Feed):
     """A feed of CSV files with a header line. A good line has exactly the declared fields."""
 
-    @property
-    def _schema(self) -> str:
-        return ", ".join(f"{name} string" for name in (*self.fields, _MALFORMED))
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
+        """The lines of all files below a folder, without those that only name the fields."""
+        as_header = F.lower(F.regexp_replace("line_text", r'[\s"]', ""))
+        return super().read_files(spark, path).where(as_header != ",".join(self.fields))
 
     def lines(self, landing_lines: DataFrame) -> DataFrame:
         """This feed's share of the landed lines, without the header of each file."""
         return super().lines(landing_lines).where(F.col("line_number") != 1)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add `line_kind` and the feed's fields, read from `line_text`. An empty field is null."""
-        values = F.from_csv("line_text", self._schema, _CSV_DIALECT)
-        is_record = F.col("parsed")[_MALFORMED].isNull() & (F.btrim("line_text", F.lit(" \r\n")) != "")
-        fields = [F.when(is_record, F.col("parsed")[name]).alias(name) for name in self.fields]
-        return _with_parsed(lines, values).select(*lines.columns, _line_kind(is_record), *fields)
-
-    def read_files(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The records of all CSV files below a folder. A malformed line has its text in `_malformed`."""
-        reader = spark.read.schema(self._schema).options(**_CSV_DIALECT, columnPruning=False)
-        return reader.csv(folder, header=True, recursiveFileLookup=True)
+        """Add `line_kind` and the feed's fields, read from `line_text`. An empty field is null.
+
+        The fields are counted first, because Spark's parser fails the whole job on a line with very many.
+        """
+        text = F.col("line_text")
+        has_all_fields = text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(self.fields) - 1}}}\z")
+        schema = ", ".join(f"{name} string" for name in self.fields)
+        values = F.from_csv(F.when(has_all_fields, text), schema, _CSV_DIALECT)
+        return _with_parsed(lines, values).select(*lines.columns, _line_kind(F.col("parsed").isNotNull()), "parsed.*")
 
 
 BUDGET_FEED = CsvFeed(

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,6 @@ class Folder:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if the folder does not exist yet."""
-        if not self.has(""):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry("")))
-
     def make(self, name: str = "") -> str:
         """Create a subfolder, or the folder itself, if it is absent. Returns its path."""
         self._files.mkdirs(self._entry(name))
@@ -82,6 +77,10 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}")
 
 
+def _note_name(number: int) -> str:
+    return f"{number:09d}.json"
+
+
 class ProgressLog:
     """A durable, numbered list of small notes, by which a job remembers how far it has got."""
 
@@ -89,14 +88,22 @@ class ProgressLog:
         self._folder = Folder(spark, path)
 
     def __len__(self) -> int:
-        return sum(name.endswith(".json") for name in self._folder.names())
+        """The number of notes, found by bisection. Listing the folder would slow down as the log grows."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_note_name(number))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_unused)
 
     def entry(self, number: int) -> dict[str, Any]:
         """The note with that number, counted from 1."""
-        return json.loads(self._folder.read_text(f"{number:09d}.json"))
+        return json.loads(self._folder.read_text(_note_name(number)))
 
     def append(self, **note: Any) -> int:
         """Add a note and return its number."""
         number = len(self) + 1
-        self._folder.write_text(f"{number:09d}.json", json.dumps(note))
+        self._folder.write_text(_note_name(number), json.dumps(note))
         return number

@@ -1,6 +1,5 @@
 """Replace a stored table whole, so that readers see the old rows or the new ones and nothing in between."""
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -8,9 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Folder, unique_name
-
-_MANIFEST = "_manifest.json"
+from tallyhouse.sources.files import ProgressLog, unique_name
 
 
 @dataclass(frozen=True)
@@ -28,23 +25,23 @@ class Version:
 
 
 class VersionedTable:
-    """A folder with one numbered subfolder per write.
+    """A folder with one subfolder per write, and a log of the writes that were committed.
 
-    A write counts once its manifest exists, so one that died halfway is simply never read. Nothing is
-    overwritten or deleted: a query that is still reading an older version finishes undisturbed.
+    A write that died halfway is not in the log and is simply never read. Nothing is overwritten or
+    deleted, so a query that is still reading an older version finishes undisturbed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._path = path
+        self._commits = ProgressLog(spark, f"{path}/_commits")
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for name in reversed(self._version_names()):
-            if self._folder.has(f"{name}/{_MANIFEST}"):
-                manifest = json.loads(self._folder.read_text(f"{name}/{_MANIFEST}"))
-                schema = StructType.fromJson(manifest["schema"])
-                yield Version(f"{self._folder.path}/{name}", schema, manifest["format"], manifest["notes"])
+        for number in range(len(self._commits), 0, -1):
+            commit = self._commits.entry(number)
+            schema = StructType.fromJson(commit["schema"])
+            yield Version(f"{self._path}/{commit['folder']}", schema, commit["format"], commit["notes"])
 
     def latest(self) -> Version | None:
         """The version that readers see, if any write has been committed."""
@@ -54,28 +51,23 @@ class VersionedTable:
         """The rows of the latest version."""
         version = self.latest()
         if version is None:
-            raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
+            raise FileNotFoundError(f"No table has been stored at {self._path}")
         return version.read(self._spark)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Version:
         """Write the rows as a new version that readers do not see yet. Partition columns come last in it."""
-        names = self._version_names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        path = f"{self._folder.path}/{number:09d}-{unique_name()}"
+        path = f"{self._path}/{len(self._commits) + 1:09d}-{unique_name()}"
         rows.write.partitionBy(*partition_by).format(file_format).save(path)
         as_read = sorted(rows.schema, key=lambda column: column.name in partition_by)
         return Version(path, StructType(as_read), file_format)
 
     def commit(self, staged: Version, **notes: Any) -> None:
         """Make a staged version the one that readers see."""
-        manifest = {"format": staged.file_format, "notes": notes, "schema": staged.schema.jsonValue()}
-        self._folder.write_text(f"{staged.path.rpartition('/')[2]}/{_MANIFEST}", json.dumps(manifest))
+        folder = staged.path.rpartition("/")[2]
+        self._commits.append(folder=folder, format=staged.file_format, notes=notes, schema=staged.schema.jsonValue())
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Store the rows as the table's new content and return them as stored."""
         staged = self.stage(rows)
         self.commit(staged, **notes)
         return staged.read(self._spark)
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.partition("-")[0].isdigit()]

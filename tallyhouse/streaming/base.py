@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import zoneless
 from tallyhouse.operators.frames import union_all, with_doubles
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import Extract
+from tallyhouse.sources.lake import SourceFolder
 from tallyhouse.streaming.upserts import UpsertTable
 
 
@@ -43,21 +44,18 @@ class StreamJob(ABC):
         """One of the job's own stored tables."""
         return UpsertTable(self.warehouse.spark, f"{self.home}/{name}", key)
 
-    def start(self, inbox: str, every: str | None = None, max_batch_bytes: int = 100 * 2**30) -> StreamingQuery:
+    def start(
+        self, inbox: SourceFolder, every: str | None = None, max_batch_bytes: int = 100 * 2**30
+    ) -> StreamingQuery:
         """Start from the saved progress.
 
         Args:
-            inbox: A folder laid out like a source folder, in whose subfolders new Parquet files arrive.
+            inbox: A source folder in whose subfolders new files arrive.
             every: Look for new files this often, such as `1 minute`. Without it the query works off what
                 has arrived and then stops.
             max_batch_bytes: A larger backlog is worked off in several batches.
         """
-        streams = [
-            self.warehouse.spark.readStream.schema(extract.schema)
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .parquet(extract.path(inbox))
-            for extract in self.extracts
-        ]
+        streams = [inbox.stream(extract, max_batch_bytes) for extract in self.extracts]
         return (
             self.transform(*streams)
             .writeStream.outputMode("update")
@@ -73,13 +71,13 @@ class StreamJob(ABC):
         The history is cut into equal periods of arrival time. Each is delivered to the job's inbox and
         worked off by a run of its own, which picks up the progress that the one before it saved.
         """
-        inbox = f"{self.home}/inbox"
+        inbox = SourceFolder(self.warehouse.spark, f"{self.home}/inbox")
         for start, end in pairwise([None, *self._period_bounds(periods), None]):
             for extract in self.extracts:
                 rows, arrival = self.warehouse.read(extract), F.col(extract.arrival_column)
                 rows = rows if start is None else rows.where(arrival >= start)
                 rows = rows if end is None else rows.where(arrival < end)
-                rows.write.mode("append").parquet(extract.path(inbox))
+                rows.write.mode("append").parquet(inbox.path_of(extract))
             self.start(inbox).awaitTermination()
         return with_doubles(self.target.read())
 

@@ -55,7 +55,7 @@ class OrderBook:
         """Take in a batch. Returns the orders that it changed, or None for the first batch: all of them."""
         arrivals = {self.headers: headers, self.items: items}
         changes = concurrently(self._spark, lambda table: table.keep_newest(arrivals[table], batch), arrivals)
-        if not self.headers.has_batches(before=batch):
+        if self.headers.last_batch(before=batch) is None:
             return None
         return union_all(changed.select("po_number") for changed in changes)
 

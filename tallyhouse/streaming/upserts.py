@@ -1,10 +1,11 @@
 """Keyed Parquet tables that take numbered batches of changes, each exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import is_filled
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import first_per_key
@@ -14,56 +15,56 @@ _BATCH, _REMOVED, _REPLACED = "_batch", "_removed", "_replaced"
 
 
 class UpsertTable:
-    """A table stored as a snapshot plus one folder of changed rows for each later batch.
+    """A table stored as folders of changed rows, of which the newest row of each key counts.
 
-    A batch writes only what it changes. After `compact_after` batches the folders are merged into a new
-    snapshot, which bounds what a read has to merge. A batch that is already stored is not written again,
-    so a batch that is replayed after a failure changes nothing.
+    A batch writes only what it changes. Whenever `merge_width` folders hold equally many batches they are
+    merged into one, so both the folders to read and the rewrites of a row grow only with the logarithm of
+    the number of batches. A batch that is replayed after a failure finds itself stored and changes nothing.
+
+    The first key column is text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 24):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merge_width: int = 10):
         self.key = list(key)
         self._spark = spark
         self._versions = VersionedTable(spark, path)
-        self._compact_after = compact_after
-
-    def last_batch(self) -> int | None:
-        """The number of the newest stored batch."""
-        newest = self._versions.latest()
-        return newest.notes["batch"] if newest else None
+        self._merge_width = merge_width
 
-    def has_batches(self, before: int) -> bool:
-        """Whether a batch with a lower number is stored."""
-        return any(version.notes["batch"] < before for version in self._versions.history())
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the newest stored batch, or of the newest one before the given one."""
+        version = self._version(before)
+        return version.notes["batch"] if version else None
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table's rows.
 
         Args:
-            matching: Values of some key columns. Other rows are dropped before the folders are merged. Only
-                64-bit hashes are compared, so once in a long while the rows of another value come along.
+            matching: Values of the leading key columns. Other rows are dropped before anything is merged.
+                Only 64-bit hashes are compared, so once in a long while the rows of another value come along.
             before: Read the table as it was before this batch.
         """
-        parts = self._parts(before)
-        rows = self._scan(parts, matching)
-        if len(parts) > 1:
+        version = self._version(before)
+        if version is None:
+            raise FileNotFoundError("The table has not taken a batch yet.")
+        folders = version.notes["folders"]
+        rows = self._scan(version, folders)
+        if matching is not None:
+            rows = _restrict(rows, matching)
+        if len(folders) > 1:
             rows = first_per_key(rows, self.key, f"{_BATCH} DESC")
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _REPLACED)
 
     def upsert(self, changes: DataFrame, batch: int, removed: Column | bool = False) -> DataFrame:
         """Store a batch's rows, one per key, deleting the keys for which `removed` holds. Returns them."""
-        for version in self._versions.history():
-            if version.notes["batch"] < batch:
-                break
-            if version.notes["batch"] == batch and not version.notes["is_snapshot"]:
-                return version.read(self._spark).drop(_BATCH, _REMOVED)
-
-        marked = changes.withColumns({_BATCH: F.lit(batch).cast("long"), _REMOVED: F.lit(removed)})
-        stored = self._versions.replace(marked, batch=batch, is_snapshot=False)
-        if len(parts := self._parts()) > self._compact_after:
-            merged = first_per_key(self._scan(parts), self.key, f"{_BATCH} DESC")
-            self._versions.replace(merged.where(~F.col(_REMOVED)), batch=batch, is_snapshot=True)
-        return stored.drop(_BATCH, _REMOVED)
+        version = self._version()
+        if version and version.notes["batch"] > batch:
+            raise ValueError(f"Batch {batch} comes after batch {version.notes['batch']}. Was saved progress lost?")
+        if version is None or version.notes["batch"] < batch:
+            folders = version.notes["folders"] if version else {}
+            marks = {_BATCH: F.lit(batch).cast("long"), _REMOVED: F.lit(removed)}
+            version = self._versions.stage(changes.withColumns(marks))
+            self._versions.commit(version, batch=batch, folders=self._compact(version, folders | {version.path: 1}))
+        return version.read(self._spark).drop(_BATCH, _REMOVED)
 
     def keep_newest(self, versions: DataFrame, batch: int, recency: Sequence[str] = ("record_id",)) -> DataFrame:
         """Upsert each key's version with the greatest `recency`, unless the stored one is at least as new.
@@ -72,8 +73,9 @@ class UpsertTable:
         """
         values = [name for name in versions.columns if name not in self.key]
         candidates = versions.withColumn(_BATCH, F.lit(batch))
-        if parts := self._parts(before=batch):
-            candidates = union_all([candidates, self._scan(parts, matching=versions.select(*self.key))])
+        if earlier := self._version(before=batch):
+            stored = self._scan(earlier, earlier.notes["folders"])
+            candidates = union_all([candidates, _restrict(stored, versions.select(*self.key))])
 
         entry = F.struct(F.struct(*recency).alias("recency"), F.struct(*values).alias("values"))
         arrived, held = F.col("arrived"), F.col("held")
@@ -88,31 +90,45 @@ class UpsertTable:
         """Add to the stored totals of each key. A key disappears when its `count` column comes to zero."""
         measures = [name for name in amounts.columns if name not in self.key]
         totals = changes = amounts.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in measures))
-        if self.has_batches(before=batch):
+        if self.last_batch(before=batch) is not None:
             held = self.read(matching=amounts.select(*self.key), before=batch)
             sums = [F.sum(name).cast(changes.schema[name].dataType).alias(name) for name in measures]
             totals = changes.unionByName(held).groupBy(*self.key).agg(*sums)
         self.upsert(totals, batch, removed=F.col(count) == 0)
 
-    def _parts(self, before: int | None = None) -> list[Version]:
-        """The folders that make up the table, from the newest back to the last snapshot."""
-        parts = []
-        for version in self._versions.history():
-            if before is None or version.notes["batch"] < before:
-                parts.append(version)
-                if version.notes["is_snapshot"]:
-                    break
-        return parts
-
-    def _scan(self, parts: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError("The table has not taken a batch yet.")
-        rows = self._spark.read.schema(parts[0].schema).parquet(*(part.path for part in parts))
-        if matching is None:
-            return rows
-        fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
-        wanted = matching.select(fingerprint).distinct()
-        return lookup(rows.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi").drop("_fingerprint")
+    def _version(self, before: int | None = None) -> Version | None:
+        history = self._versions.history()
+        return next((version for version in history if before is None or version.notes["batch"] < before), None)
+
+    def _scan(self, like: Version, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(like.schema).parquet(*folders)
+
+    def _compact(self, like: Version, folders: dict[str, int]) -> dict[str, int]:
+        """Merge folders of equal size, which is the number of batches that each holds."""
+        size = 1
+        while len(peers := [path for path, held in folders.items() if held == size]) >= self._merge_width:
+            folders = {path: held for path, held in folders.items() if held != size}
+            merged = first_per_key(self._scan(like, peers), self.key, f"{_BATCH} DESC")
+            # A removal must be kept for as long as an older folder may still have the key.
+            merged = merged if folders else merged.where(~F.col(_REMOVED))
+            size *= len(peers)
+            folders[self._versions.stage(merged).path] = size
+        return folders
+
+
+def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    """The stored rows whose key begins like one of the matching rows.
+
+    Documents are numbered serially and files are sorted by key, so a batch's range of numbers lets the
+    scan skip most of the history. Keys that aren't set lie outside that range and are let through.
+    """
+    leading, is_set = matching.columns[0], is_filled(matching.columns[0])
+    lowest, highest = matching.where(is_set).agg(F.min(leading), F.max(leading)).first()
+    nearby = rows.where(F.col(leading).between(lowest, highest) | ~is_set)
+
+    fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
+    wanted = matching.select(fingerprint).distinct()
+    return lookup(nearby.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi").drop("_fingerprint")
 
 
 def signed_changes(changes: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # On so few rows, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with daylight saving, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

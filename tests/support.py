@@ -30,6 +30,11 @@ def erp(day: str) -> str:
     return f"/Date({(date.fromisoformat(day) - date(1970, 1, 1)).days * 86_400_000})/"
 
 
+def path_of(extract: Extract, source_dir: Path | str) -> str:
+    """Where an extract lies in a source folder."""
+    return f"{source_dir}/{extract.name}.parquet"
+
+
 def raw_table(extract: Extract, records: Iterable[dict]) -> pa.Table:
     """Raw rows. Unless a row says otherwise, it is a newer version and lands a day later than the one before."""
     serial = extract.columns[0]
@@ -50,13 +55,13 @@ def write_source(folder: Path, **records: Sequence[dict]) -> str:
     """A source folder with the given rows per extract; all other extracts are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for extract in ALL_EXTRACTS:
-        pq.write_table(raw_table(extract, records.get(extract.name, ())), extract.path(folder))
+        pq.write_table(raw_table(extract, records.get(extract.name, ())), path_of(extract, folder))
     return str(folder)
 
 
 def read_source(source_dir: str) -> dict[str, list[dict]]:
     """All rows of a source folder, in the form that `write_source` takes."""
-    return {extract.name: pq.read_table(extract.path(source_dir)).to_pylist() for extract in ALL_EXTRACTS}
+    return {extract.name: pq.read_table(path_of(extract, source_dir)).to_pylist() for extract in ALL_EXTRACTS}
 
 
 def roughen(source_dir: str, folder: Path) -> str:
@@ -91,7 +96,7 @@ def sql_result(source_dir: str, name: str) -> pa.Table:
     """The result of a cross-check statement over a source folder."""
     with duckdb.connect() as connection:
         for extract in ALL_EXTRACTS:
-            connection.read_parquet(extract.path(source_dir)).create_view(extract.name)
+            connection.read_parquet(path_of(extract, source_dir)).create_view(extract.name)
         return pa.table(connection.sql(crosscheck.standalone_sql(name)))
 
 

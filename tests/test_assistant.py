@@ -13,7 +13,7 @@ from tallyhouse.assistant.knowledge import agent_knowledge_export
 from tallyhouse.plans.rebuild import GOLD_MARTS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import ALL_EXTRACTS, RAW_FX_RATES, RAW_MESSAGES
-from tests.support import by_key, raw_frame, rows, write_source
+from tests.support import by_key, path_of, raw_frame, rows, write_source
 
 
 def chat(spark, *messages):
@@ -105,11 +105,11 @@ def test_capped_rows_keep_their_order_and_the_count_is_whole(sql):
 
 def test_the_catalog_description_follows_the_files(spark, tmp_path):
     source = write_source(tmp_path / "in", fx_rates=[{}] * 5)
-    rates = pq.read_table(RAW_FX_RATES.path(source))
-    pq.write_table(rates.add_column(0, "Quoted By", pa.array([1] * 5)), RAW_FX_RATES.path(source))
+    rates = pq.read_table(path_of(RAW_FX_RATES, source))
+    pq.write_table(rates.add_column(0, "Quoted By", pa.array([1] * 5)), path_of(RAW_FX_RATES, source))
 
     described = discovery.catalog_describe(spark, source, location=str(tmp_path / "out"), schema_prefix="described_")
-    files = {extract.name: pq.read_table(extract.path(source)) for extract in ALL_EXTRACTS}
+    files = {extract.name: pq.read_table(path_of(extract, source)) for extract in ALL_EXTRACTS}
     assert rows(described.dropna().drop("data_type", "is_nullable")) == sorted(
         (name, column, place, table.num_rows)
         for name, table in files.items()

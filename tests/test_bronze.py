@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 
-from tallyhouse.bronze.ingest import bronze_budget_csv_ingest, bronze_json_ingest, load_json_files
+from tallyhouse.bronze.ingest import bronze_budget_csv_ingest, bronze_json_ingest, load_landed_files
 from tallyhouse.bronze.split import bronze_entity_split
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.feeds import BUDGET_FEED, LOGISTICS_FEED
@@ -62,24 +62,26 @@ def test_a_good_csv_line_has_exactly_nine_fields(spark):
     assert rows(parse(spark, BUDGET_FEED, [QUOTED_LINE]), *BUDGET_FEED.fields) == [QUOTED_FIELDS]
 
 
-def test_csv_files_are_read_from_nested_folders(spark, tmp_path):
-    (tmp_path / "2025/01").mkdir(parents=True)
-    (tmp_path / "2025/01/a.csv").write_text(f"{HEADER}\n{QUOTED_LINE}\ntoo,short\n", encoding="utf-8")
-    records = BUDGET_FEED.read_files(spark, str(tmp_path))
-    assert rows(records.where("_malformed IS NULL"), *BUDGET_FEED.fields) == [QUOTED_FIELDS]
-    assert rows(records, "cost_center", "_malformed") == [("007", None), ("too", "too,short")]
+def test_monstrous_lines_are_bad_and_stop_nothing(spark):
+    for feed, line in ((BUDGET_FEED, "x," * 30_000), (LOGISTICS_FEED, '{"carrier":' + "[" * 30_000)):
+        assert rows(parse(spark, feed, [line]), "line_kind") == [("bad",)]
 
 
-def test_json_files_are_loaded_from_nested_folders(spark, tmp_path):
-    (tmp_path / "in/a/b").mkdir(parents=True)
-    (tmp_path / "in/top.json").write_text('{"carrier":"x"}\n\n')
-    (tmp_path / "in/a/b/deep.json").write_text('{"carrier":"y"}\r\n{"carr')
+def test_landed_files_are_loaded_from_nested_folders(spark, tmp_path):
+    files = {
+        "budget/2025/01/a.csv": f"{HEADER}\n{QUOTED_LINE}\ntoo,short\n",
+        "logistics/a/b/deep +1.json": '{"carrier":"y"}\r\n{"carr',
+        "logistics/top.json": '{"carrier":"x"}\n\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
     warehouse = Warehouse(spark, str(tmp_path), location=str(tmp_path / "out"), schema_prefix="nested_")
-    counts = load_json_files(warehouse, {LOGISTICS_FEED: str(tmp_path / "in")})
-    assert rows(counts) == [
-        ("logistics/a/b/deep.json", "logistics", 2, 1, 1, 0), ("logistics/top.json", "logistics", 2, 1, 0, 1)
-    ]
+    counts = load_landed_files(warehouse, str(tmp_path / "in"))
+    assert rows(counts, "file_path", "good_lines", "bad_lines") == list(zip(files, (1, 1, 1), (1, 1, 0), strict=True))
     assert rows(spark.table("nested_bronze.logistics"), "carrier") == [("x",), ("y",)]
+    assert rows(spark.table("nested_bronze.budget"), *BUDGET_FEED.fields) == [QUOTED_FIELDS]
+    assert rows(spark.table("nested_bronze.budget_quarantine")) == [("budget/2025/01/a.csv", "too,short")]
 
 
 def test_json_ingest_quarantines_copes_with_odd_paths_and_can_be_repeated(spark, tmp_path):

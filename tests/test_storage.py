@@ -11,7 +11,7 @@ from tallyhouse.sources import catalog
 from tallyhouse.sources.files import ProgressLog, scratch_folder
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming.upserts import UpsertTable, signed_changes
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 def test_a_table_is_replaced_whole_and_earlier_readers_go_on(spark, tmp_path):
@@ -37,9 +37,9 @@ def test_failed_and_uncommitted_writes_are_invisible(spark, tmp_path):
 
 
 def test_progress_log_survives_its_writer(spark, tmp_path):
-    assert [ProgressLog(spark, str(tmp_path)).append(step=step) for step in "aé"] == [1, 2]
+    assert [ProgressLog(spark, str(tmp_path)).append(step=step) for step in "aé" * 9] == list(range(1, 19))
     log = ProgressLog(spark, str(tmp_path))
-    assert (len(log), log.entry(2)) == (2, {"step": "é"})
+    assert (len(log), log.entry(2)) == (18, {"step": "é"})
 
 
 def cluster_session(settings):
@@ -69,8 +69,8 @@ def test_the_catalog_follows_new_versions_and_never_drops_data(spark, tmp_path):
 
 
 def test_upserts_removals_and_history_hold_across_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=2)
-    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, None)], [("b", None)], [(None, 5)]]
+    table = UpsertTable(spark, str(tmp_path), ["key"], merge_width=2)
+    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, None)], [("b", None)], [(None, 5)], [("a", None)]]
     states = [{}]
     for number, changes in enumerate(batches):
         table.upsert(spark.createDataFrame(changes, "key string, value int"), number, removed=F.col("value").isNull())
@@ -82,12 +82,22 @@ def test_upserts_removals_and_history_hold_across_compaction(spark, tmp_path):
 
 
 def test_a_replayed_batch_is_added_once(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=1)
+    table = UpsertTable(spark, str(tmp_path), ["key"], merge_width=2)
     amounts = spark.createDataFrame([("a", 1, 10), ("a", 1, 5), ("b", 1, 7)], "key string, lines int, total int")
     for batch in (0, 0, 1, 1):
         table.add(amounts, batch, count="lines")
     table.add(spark.createDataFrame([("b", -2, -14)], amounts.schema), 2, count="lines")
     assert rows(table.read()) == [("a", 4, 30)]
+    with pytest.raises(ValueError, match="progress lost"):
+        table.add(amounts, 0, count="lines")
+
+
+def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.createDataFrame([(key,) for key in (None, "", *"abcde")], "key string"), 0)
+    found = table.read(matching=spark.createDataFrame([("",), ("b",), ("d",), ("d",)], "key string"))
+    assert rows(found) == [("",), ("b",), ("d",)]
+    assert "And(GreaterThanOrEqual(key,b),LessThanOrEqual(key,d))" in executed_plan(found)
 
 
 def test_only_newer_versions_take_effect(spark, tmp_path):

@@ -14,7 +14,7 @@ from tallyhouse.streaming.balances import CostCenterStream, StockBalanceStream
 from tallyhouse.streaming.freight import FreightOfferStream
 from tallyhouse.streaming.orders import MonthlySpend, OrderLineStream
 from tallyhouse.streaming.sessions import SessionContextStream
-from tests.support import assert_same_table, erp, raw_table, roughen, rows, sql_result, write_source
+from tests.support import assert_same_table, erp, path_of, raw_table, roughen, rows, sql_result, write_source
 
 
 @pytest.fixture
@@ -24,12 +24,12 @@ def deliver(spark, tmp_path):
     def run(stream_type, **records):
         stream = stream_type(Warehouse(spark, str(tmp_path), location=str(tmp_path / "out")))
         for extract in stream.extracts:
-            folder = Path(extract.path(tmp_path))
+            folder = Path(path_of(extract, tmp_path))
             folder.mkdir(exist_ok=True)
             pq.write_table(
                 raw_table(extract, records.get(extract.name, ())), folder / f"{len(list(folder.iterdir()))}.parquet"
             )
-        stream.start(str(tmp_path)).awaitTermination()
+        stream.start(stream.warehouse.source).awaitTermination()
         return stream
 
     return run

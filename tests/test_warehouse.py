@@ -17,8 +17,8 @@ from tallyhouse.plans.rebuild import ALL_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.dashboards import SECTIONS, choose_sections, dashboard_refresh
 from tallyhouse.silver.production import PLANNED_ORDERS, silver_planned_orders
-from tallyhouse.sources.extracts import RAW_PO_HEADERS
-from tests.support import AS_OF, rows
+from tallyhouse.sources.extracts import RAW_PLANT_ORDERS, RAW_PO_HEADERS
+from tests.support import AS_OF, assert_same_table, rows, sql_result
 
 
 @pytest.fixture
@@ -66,7 +66,7 @@ def test_stored_marts_carry_their_building_blocks(spark, built):
     assert {*AGING_COLUMNS, *MATERIAL_QUALITY_COLUMNS} <= set(spark.table("gold.inventory_health").columns)
     assert set(MATERIAL_QUALITY_COLUMNS) <= set(spark.table("gold.manufacturing_analytics").columns)
     for name in ("vendor_delivery_metrics", "vendor_quality_metrics", "vendor_sourcing_metrics"):
-        assert set(all_jobs()[name](spark, built.source_dir).columns) <= set(
+        assert set(all_jobs()[name](spark, built.source.path).columns) <= set(
             spark.table("gold.vendor_scorecard").columns
         )
 
@@ -77,6 +77,17 @@ def test_marts_read_the_stored_silver_tables(built):
     assert not any("po_items" in file for file in files)
 
 
+@pytest.mark.parametrize(
+    ("file_format", "subfolder", "partition_by"),
+    [("json", "2026/07", []), ("orc", "", []), ("parquet", "", ["entity_set"])],
+)
+def test_extracts_may_come_in_other_layouts(spark, tiny_source, tmp_path, file_format, subfolder, partition_by):
+    raw = Warehouse(spark, tiny_source).read(RAW_PLANT_ORDERS)
+    raw.write.save(f"{tmp_path}/plant_orders.{file_format}/{subfolder}", file_format, partitionBy=partition_by)
+    orders = silver_planned_orders(spark, str(tmp_path), source_format=file_format)
+    assert_same_table(orders.toArrow(), sql_result(tiny_source, "silver_planned_orders"))
+
+
 def test_a_table_stored_for_another_day_is_not_used(open_warehouse):
     today, tomorrow = open_warehouse(), open_warehouse(as_of=date(2026, 7, 2))
     days_today = today.refresh(PLANNED_ORDERS).agg({"days_until_start": "max"}).first()[0]
