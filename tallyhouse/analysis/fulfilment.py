@@ -13,7 +13,7 @@ from tallyhouse.functions.parsing import is_filled, number
 from tallyhouse.operators.frames import named
 from tallyhouse.plans.datasets import AS_OF
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.silver.finance import negated_if_credit
+from tallyhouse.silver.finance import CREDIT, DEBIT, JOURNAL_ENTRIES, negated_if_credit
 from tallyhouse.silver.movements import MATERIAL_DOCUMENTS, ORDER_RECEIPT, RECEIPT_REVERSAL, VENDOR_RETURN, is_of_type
 from tallyhouse.silver.purchasing import ORDER_ITEM, PURCHASE_ORDERS
 from tallyhouse.sources.extracts import LEDGER_LINE, RAW_JOURNAL
@@ -64,6 +64,30 @@ def match_orders(orders: DataFrame, movements: DataFrame, journal_entries: DataF
     return items.withColumn("match_status", first_match(findings, "MATCHED"))
 
 
+def find_repeated_invoices(journal: DataFrame) -> DataFrame:
+    """The charges, by ordered item, currency, quantity and amount, that stand more than once after credits.
+
+    Equal charges are counted rather than compared in pairs. They may be honest partial invoices, so this
+    is a list to look through; `three_way_match` says whether the goods arrived as often.
+    """
+    charge = [*ORDER_ITEM, "transaction_currency", "quantity", F.col("amount_transaction_curr").alias("amount")]
+    is_invoice, is_credit = F.col("debit_credit") == DEBIT, F.col("debit_credit") == CREDIT
+    invoiced_on = F.when(is_invoice, F.col("posting_date"))
+    surplus = F.count_if(is_invoice) - F.count_if(is_credit) - 1
+    billed = journal.where(is_filled("po_number") & is_filled("po_item") & (F.col("amount_transaction_curr") > 0))
+    charges = billed.groupBy(*charge).agg(
+        *named(
+            invoice_lines=F.count_if(is_invoice),
+            credit_lines=F.count_if(is_credit),
+            surplus_lines=surplus,
+            first_invoiced=F.min(invoiced_on),
+            last_invoiced=F.max(invoiced_on),
+            at_risk_usd=surplus * F.max("amount_usd"),
+        )
+    )
+    return charges.where(F.col("surplus_lines") > 0)
+
+
 def measure_on_time_in_full(orders: DataFrame, movements: DataFrame, as_of: date) -> DataFrame:
     """Per vendor and month, the share of due items whose whole quantity had arrived by the due date."""
     due_date, posted = F.col("scheduled_delivery_date"), F.col("posting_date")
@@ -101,6 +125,11 @@ def three_way_match(spark: SparkSession, source_dir: str, **options) -> DataFram
     return warehouse.report(match_orders, PURCHASE_ORDERS, MATERIAL_DOCUMENTS, RAW_JOURNAL)
 
 
+def duplicate_invoices(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Ordered items that were billed the same quantity and amount more than once, with the money at risk."""
+    return Warehouse(spark, source_dir, **options).report(find_repeated_invoices, JOURNAL_ENTRIES)
+
+
 def on_time_in_full(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Delivery performance per vendor and month from receipt dates, instead of the ERP's received flag."""
     warehouse = Warehouse(spark, source_dir, **options)

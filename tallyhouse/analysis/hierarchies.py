@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import row_count
 from tallyhouse.functions.parsing import is_filled
+from tallyhouse.gold.spend import SPEND_ANALYTICS
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.graph import connected_components, shortest_paths
 from tallyhouse.operators.joins import lookup
@@ -40,6 +41,20 @@ def group_vendor_families(vendor_records: DataFrame) -> DataFrame:
     )
 
 
+def spend_per_family(vendor_records: DataFrame, spend: DataFrame) -> DataFrame:
+    """The spend mart summed per vendor family. A vendor that the ERP lacks is a family of its own."""
+    vendors = spend.groupBy("vendor_id").agg(*named(usd=F.sum("total_spend_usd"), items=F.sum("line_item_count")))
+    members = vendors.join(group_vendor_families(vendor_records), "vendor_id", "left")
+    return members.groupBy(F.coalesce("family_id", "vendor_id").alias("family_id")).agg(
+        *named(
+            vendors_ordered_from=row_count(),
+            line_items=F.sum("items"),
+            total_spend_usd=F.sum("usd"),
+            largest_vendor_spend_usd=F.max("usd"),
+        )
+    )
+
+
 def explode_bills_of_material(movements: DataFrame, production_orders: DataFrame) -> DataFrame:
     """Every made material with each component below it, the fewest steps to it and whether that is bought."""
     issues = movements.where(is_of_type(PRODUCTION_ISSUE) & is_filled("material_number"))
@@ -59,6 +74,11 @@ def vendor_families(spark: SparkSession, source_dir: str, **options) -> DataFram
     return Warehouse(spark, source_dir, **options).report(group_vendor_families, RAW_VENDORS)
 
 
+def vendor_family_spend(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Spend per family of related vendors, which shows bargaining power that the per-vendor figures hide."""
+    return Warehouse(spark, source_dir, **options).report(spend_per_family, RAW_VENDORS, SPEND_ANALYTICS)
+
+
 def bom_explosion(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Trace every made material down to all its components, from what production really consumed."""
     warehouse = Warehouse(spark, source_dir, **options)

@@ -18,6 +18,11 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def year_and_month(day: ColumnOrName, prefix: str) -> list[Column]:
+    """The columns `<prefix>_year` and `<prefix>_month`, as numbers."""
+    return [F.year(day).alias(f"{prefix}_year"), F.month(day).alias(f"{prefix}_month")]
+
+
 def days_since(day: ColumnOrName, as_of: date) -> Column:
     """Days from `day` to the as-of date; negative for a day in the future."""
     return F.datediff(F.lit(as_of), day)

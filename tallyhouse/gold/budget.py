@@ -135,7 +135,7 @@ BUDGET_VS_ACTUALS = Table(
 
 def period_actuals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Actual cost per cost centre, account and month, in local currency and in USD."""
-    return Warehouse(spark, source_dir, **options).show(PERIOD_ACTUALS)
+    return Warehouse(spark, source_dir, **options).result(PERIOD_ACTUALS)
 
 
 def gold_budget_vs_actuals(spark: SparkSession, source_dir: str, **options) -> DataFrame:

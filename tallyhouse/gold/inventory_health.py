@@ -152,7 +152,7 @@ def gold_inventory_health(spark: SparkSession, source_dir: str, **options) -> Da
 
 def inventory_aging(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The age of each stock position by its last movement, with days of stock and replenishment time."""
-    return Warehouse(spark, source_dir, **options).show(AGED_STOCK).select(*STOCK_POSITION, *AGING_COLUMNS)
+    return Warehouse(spark, source_dir, **options).result(AGED_STOCK).select(*STOCK_POSITION, *AGING_COLUMNS)
 
 
 def action_priority_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -37,4 +37,4 @@ MATERIAL_QUALITY = View(build=measure_material_quality, reads=(INSPECTION_LOTS,)
 
 def material_quality_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Defect rate, score and acceptance of the inspections of each material and plant."""
-    return Warehouse(spark, source_dir, **options).show(MATERIAL_QUALITY)
+    return Warehouse(spark, source_dir, **options).result(MATERIAL_QUALITY)

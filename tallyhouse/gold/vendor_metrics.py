@@ -111,14 +111,14 @@ SOURCED_VENDORS = View(build=with_sourcing, reads=(VENDORS, LOGISTICS_RATES, INF
 
 def vendor_delivery_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each vendor's order volume, delivery days and rates of receipt, invoicing and overdue items."""
-    return Warehouse(spark, source_dir, **options).show(VENDOR_DELIVERIES)
+    return Warehouse(spark, source_dir, **options).result(VENDOR_DELIVERIES)
 
 
 def vendor_quality_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each vendor's defect, scrap, return and acceptance rates."""
-    return Warehouse(spark, source_dir, **options).show(VENDOR_QUALITY)
+    return Warehouse(spark, source_dir, **options).result(VENDOR_QUALITY)
 
 
 def vendor_sourcing_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each vendor's freight options, offered materials and assigned planned orders."""
-    return Warehouse(spark, source_dir, **options).show(SOURCED_VENDORS).select("vendor_id", *SOURCING_COLUMNS)
+    return Warehouse(spark, source_dir, **options).result(SOURCED_VENDORS).select("vendor_id", *SOURCING_COLUMNS)

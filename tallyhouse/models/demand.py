@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.measures import ratio, row_count, sum_where
 from tallyhouse.functions.parsing import is_filled
 from tallyhouse.operators.frames import named
@@ -25,7 +24,7 @@ def _series_months(sales_orders: DataFrame, as_of: date) -> DataFrame:
     """One row per series and forecast month: its mean demand, that month's demand and the year before's."""
     first_month = F.add_months(F.lit(as_of.replace(day=1)), -FORECAST_MONTHS)
     items = sales_orders.where(F.col("is_active_order") & is_filled("material_group") & is_filled("plant"))
-    items = items.withColumn("offset", F.months_between(month_of("creation_date"), first_month))
+    items = items.withColumn("offset", F.months_between("order_month_date", first_month))
     in_history = F.col("offset").between(-HISTORY_MONTHS, -1)
     months = [
         F.struct(

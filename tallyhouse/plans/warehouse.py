@@ -73,7 +73,10 @@ class Warehouse:
     def stored_version(self, table: Table) -> Version | None:
         """The table's latest version, if it was built from these extracts for this as-of date."""
         version = self.storage(table.layer, table.name).latest()
-        return version if version and version.notes.get("origin") == self.origin else None
+        if version and version.notes["origin"] != self.origin:
+            _log.warning("Not using the stored %s: it was built from %s.", table.full_name, version.notes["origin"])
+            return None
+        return version
 
     def read(self, dataset: Extract | View) -> DataFrame:
         """The rows of a dataset. A table is read from storage if it is there, and derived otherwise."""
@@ -92,7 +95,7 @@ class Warehouse:
         """`apply`, as the result of a job."""
         return with_doubles(self.apply(transform, *inputs, **parameters))
 
-    def show(self, dataset: View) -> DataFrame:
+    def result(self, dataset: View) -> DataFrame:
         """`read`, as the result of a job."""
         hidden = dataset.stored_only if isinstance(dataset, Table) else ()
         return with_doubles(self.read(dataset).drop(*hidden))
@@ -100,7 +103,7 @@ class Warehouse:
     def refresh(self, table: Table) -> DataFrame:
         """Rebuild, validate and replace one stored table, and return its rows as the result of a job."""
         self.commit(table, self.stage(table))
-        return self.show(table)
+        return self.result(table)
 
     def stage(self, table: Table) -> Version:
         """Build a table, stamp it and write it where readers do not see it yet."""

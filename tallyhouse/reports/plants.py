@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import band_up_to
-from tallyhouse.functions.measures import distinct_filled, mean, row_count
+from tallyhouse.functions.measures import distinct_filled, mean, product, row_count
+from tallyhouse.functions.parsing import is_filled
 from tallyhouse.gold.manufacturing import MANUFACTURING_ANALYTICS, SUPPLY_GAP
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.ranking import LIST_SIZE, top_list
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.silver.maintenance import MAINTENANCE_NOTIFICATIONS
+from tallyhouse.silver.maintenance import MAINTENANCE_COMPONENTS, MAINTENANCE_NOTIFICATIONS
 from tallyhouse.silver.production import PLANNED_ORDERS, PRODUCTION_ITEMS
-from tallyhouse.silver.sales import SALES_ORDERS, order_period
+from tallyhouse.silver.sales import SALES_ORDERS
 
 _MART_KEY = ["material_number", "plant", "order_status"]
 # The days until its start up to which a planned order falls into each bucket.
@@ -61,7 +62,7 @@ def schedule_adherence(production_items: DataFrame) -> DataFrame:
 def demand_signal(sales_orders: DataFrame) -> DataFrame:
     """Active demand per month, material group, sales organisation, plant and currency."""
     active = sales_orders.where("is_active_order")
-    return active.groupBy(*order_period(), "material_group", "sales_org", "plant", "currency").agg(
+    return active.groupBy("order_year", "order_month", "material_group", "sales_org", "plant", "currency").agg(
         *named(
             order_count=F.count_distinct("sales_order"),
             line_items=row_count(),
@@ -102,6 +103,25 @@ def downtime(notifications: DataFrame) -> DataFrame:
     )
 
 
+def equipment_upkeep(components: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Per piece of equipment, the parts that its maintenance needed and the faults reported on it."""
+    parts = components.where(is_filled("equipment")).groupBy("equipment").agg(
+        *named(
+            orders_with_parts=F.count_distinct("order_number"),
+            parts_cost=F.sum(product("required_qty", "component_price")),
+        )
+    )
+    reported = notifications.where(is_filled("technical_object"))
+    faults = reported.groupBy(F.col("technical_object").alias("equipment")).agg(
+        *named(
+            faults=row_count(),
+            open_faults=F.count_if(~F.col("is_completed")),
+            downtime_events=F.count_if("is_object_down"),
+        )
+    )
+    return parts.join(faults, "equipment", "full").fillna(0)
+
+
 def dashboard_production_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Production completion, supply balance and quality for every material, plant and status."""
     return Warehouse(spark, source_dir, **options).report(production_metrics, MANUFACTURING_ANALYTICS)
@@ -135,3 +155,9 @@ def planned_order_urgency(spark: SparkSession, source_dir: str, **options) -> Da
 def maintenance_downtime(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Equipment downtime, resolution time and open faults per plant and priority."""
     return Warehouse(spark, source_dir, **options).report(downtime, MAINTENANCE_NOTIFICATIONS)
+
+
+def maintenance_parts_cost(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """The cost of spare parts beside the faults of each piece of equipment, to decide what to replace."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    return warehouse.report(equipment_upkeep, MAINTENANCE_COMPONENTS, MAINTENANCE_NOTIFICATIONS)

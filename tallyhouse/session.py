@@ -21,8 +21,9 @@ SETTINGS = {
     # A rebuild generates several hundred classes, and many recur from one table to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# In local mode one JVM does all the work, and its default heap of 1 GB is too small for that.
+# In local mode one JVM does all the work. It needs more than the default heap and far fewer partitions.
 LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }

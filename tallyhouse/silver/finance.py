@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.currency import BASE_CURRENCY, RATE_COLUMNS, in_usd_cents
-from tallyhouse.functions.dates import month_of
+from tallyhouse.functions.dates import month_of, year_and_month
 from tallyhouse.functions.labels import decode
 from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import erp_date, iso_date, number, whole_number
@@ -42,7 +42,8 @@ def conform_budget(landing_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
     amount = number("budget_amount")
     return lines.dropDuplicates(["record_id"]).select(
         "record_id", "cost_center", "cost_center_name", "gl_account", "gl_description", "fiscal_period",
-        *named(fiscal_year=F.year(period_start), fiscal_month=F.month(period_start), budget_amount=amount),
+        *year_and_month(period_start, "fiscal"),
+        amount.alias("budget_amount"),
         "currency",
         in_usd_cents(amount, F.upper("currency"), usd_rates).alias("budget_amount_usd"),
         "plant",
@@ -101,6 +102,7 @@ def conform_journal_entries(journal_entries: DataFrame, usd_rates: DataFrame) ->
             document_date=erp_date("document_date"),
         ),
         "item_text",
+        *year_and_month("posting_date", "posting"),
     )
 
 
@@ -139,13 +141,13 @@ JOURNAL_ENTRIES = Table(
     reads=(extracts.RAW_JOURNAL, USD_RATES),
     validate=summarise_journal_entries,
     source_system="ERP",
-    stored_only=("document_date", "item_text"),
+    stored_only=("document_date", "item_text", "posting_year", "posting_month"),
 )
 
 
 def fx_usd_rates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """The one row of USD rates that the warehouse converts with."""
-    return Warehouse(spark, source_dir, **options).show(USD_RATES)
+    return Warehouse(spark, source_dir, **options).result(USD_RATES)
 
 
 def silver_budget(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -16,6 +16,12 @@ ACCEPTED, REJECTED = "A", "R"
 # Quality grades, best first, and the score from which the better ones are given.
 QUALITY_GRADES = ("EXCELLENT", "GOOD", "ACCEPTABLE", "POOR", "NOT SCORED")
 _GRADE_FLOORS = {"EXCELLENT": 90, "GOOD": 75, "ACCEPTABLE": 50}
+# The quantities that a lot can lose, and the name of each as a share of the lot.
+_LOSS_RATES = {
+    "defective_quantity": "defect_rate_pct",
+    "scrap_quantity": "scrap_rate_pct",
+    "returned_quantity": "return_rate_pct",
+}
 
 
 def acceptance_rate() -> Column:
@@ -25,7 +31,8 @@ def acceptance_rate() -> Column:
 
 def _lots(inspection_records: DataFrame) -> DataFrame:
     lots = extracts.INSPECTION_LOT.current(inspection_records)
-    return lots.withColumn("lot_quantity", number("lot_quantity")).select(
+    start, end = erp_date("start_date"), erp_date("end_date")
+    return lots.withColumns({name: number(name) for name in ("lot_quantity", *_LOSS_RATES)}).select(
         "inspection_lot",
         *named(
             material_number="material",
@@ -33,14 +40,15 @@ def _lots(inspection_records: DataFrame) -> DataFrame:
             vendor_id="supplier_id",
             lot_quantity="lot_quantity",
             created_date=erp_date("created_on"),
-            defect_rate_pct=percent_or_zero(number("defective_quantity"), "lot_quantity"),
-            scrap_rate_pct=percent_or_zero(number("scrap_quantity"), "lot_quantity"),
-            return_rate_pct=percent_or_zero(number("returned_quantity"), "lot_quantity"),
-            inspection_duration_days=F.datediff(erp_date("end_date"), erp_date("start_date")),
+            **{rate: percent_or_zero(quantity, "lot_quantity") for quantity, rate in _LOSS_RATES.items()},
+            inspection_duration_days=F.datediff(end, start),
+            lot_start_date=start,
+            lot_end_date=end,
             po_number="purchasing_document",
             po_item="purchasing_document_item",
         ),
         "lot_origin",
+        *_LOSS_RATES,
     )
 
 
@@ -94,7 +102,9 @@ INSPECTION_LOTS = Table(
     reads=(extracts.RAW_INSPECTIONS,),
     validate=summarise_inspection_lots,
     source_system="ERP",
-    stored_only=("po_number", "po_item", "lot_origin", "usage_decided_date"),
+    stored_only=(
+        "po_number", "po_item", "lot_origin", "lot_start_date", "lot_end_date", "usage_decided_date", *_LOSS_RATES
+    ),
 )
 
 

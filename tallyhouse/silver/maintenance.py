@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.labels import decode, first_match
 from tallyhouse.functions.measures import mean, row_count
 from tallyhouse.functions.parsing import erp_date, is_true, number
@@ -45,7 +46,10 @@ def conform_notifications(landing_lines: DataFrame) -> DataFrame:
             resolution_days=F.datediff(completed, created),
             is_completed=completed.isNotNull(),
             priority_level=decode("MaintPriority", _PRIORITY_LEVELS, otherwise=own_description),
-        )
+            priority_code="MaintPriority",
+            priority_description="MaintPriorityDesc",
+        ),
+        *year_and_month(created, "creation"),
     )
 
 
@@ -69,6 +73,7 @@ def conform_maintenance_orders(landing_lines: DataFrame) -> DataFrame:
     text = F.col("SystemStatusText")
     statuses = [(status, text.contains(token)) for status, token in _STATUS_TOKENS.items()]
     start, end = erp_date("ScheduledBasicStartDate"), erp_date("ScheduledBasicEndDate")
+    created = erp_date("MaintOrderCreationDateTime")
     return _current(feeds.MAINTENANCE_ORDER_FEED, landing_lines, "MaintenanceOrder").select(
         *named(
             order_number="MaintenanceOrder",
@@ -79,9 +84,10 @@ def conform_maintenance_orders(landing_lines: DataFrame) -> DataFrame:
             order_status=first_match(statuses, F.coalesce(text, F.lit("UNKNOWN"))),
             scheduled_start_date=start,
             scheduled_end_date=end,
-            creation_date=erp_date("MaintOrderCreationDateTime"),
+            creation_date=created,
             planned_duration_days=F.datediff(end, start),
-        )
+        ),
+        *year_and_month(created, "creation"),
     )
 
 
@@ -91,7 +97,7 @@ def summarise_maintenance_orders(orders: DataFrame) -> DataFrame:
         *named(
             orders=row_count(),
             equipment_count=F.count_distinct("equipment"),
-            years_covered=F.count_distinct(F.year("creation_date")),
+            years_covered=F.count_distinct("creation_year"),
             avg_planned_duration_days=mean("planned_duration_days"),
         )
     )
@@ -125,6 +131,7 @@ MAINTENANCE_NOTIFICATIONS = Table(
     reads=(RAW_LANDING_LINES,),
     validate=summarise_notifications,
     source_system="ERP",
+    stored_only=("priority_code", "priority_description", "creation_year", "creation_month"),
 )
 MAINTENANCE_ORDERS = Table(
     layer="silver",
@@ -133,6 +140,7 @@ MAINTENANCE_ORDERS = Table(
     reads=(RAW_LANDING_LINES,),
     validate=summarise_maintenance_orders,
     source_system="ERP",
+    stored_only=("creation_year", "creation_month"),
 )
 MAINTENANCE_COMPONENTS = Table(
     layer="silver",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.labels import describe_code, first_match
 from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import ColumnOrName, as_column, erp_date, is_true, number
@@ -61,6 +62,10 @@ def quantity_issued() -> Column:
     return sum_where(F.col("movement_direction") == "OUTBOUND", "quantity")
 
 
+def _description() -> Column:
+    return describe_code("movement_type", MOVEMENT_DESCRIPTIONS).alias("movement_description")
+
+
 def conform_material_documents(material_records: DataFrame) -> DataFrame:
     """One row per goods movement that is not cancelled, dated by its document's header."""
     document = {"material_doc": "material_document", "doc_year": "material_document_year"}
@@ -91,7 +96,9 @@ def conform_material_documents(material_records: DataFrame) -> DataFrame:
         ),
         "cost_center",
     )
-    return lookup(items, headers, list(document))
+    return lookup(items, headers, list(document)).select(
+        "*", _description(), *year_and_month("posting_date", "posting")
+    )
 
 
 def summarise_material_documents(movements: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def summarise_material_documents(movements: DataFrame) -> DataFrame:
     by_type = movements.groupBy("movement_type").agg(*figures)
     return by_type.select(
         "movement_type",
-        describe_code("movement_type", MOVEMENT_DESCRIPTIONS).alias("movement_description"),
+        _description(),
         direction_of("movement_type").alias("movement_direction"),
         *by_type.columns[1:],
     )
@@ -150,7 +157,7 @@ MATERIAL_DOCUMENTS = Table(
     reads=(extracts.RAW_MATERIALS,),
     validate=summarise_material_documents,
     source_system="ERP",
-    stored_only=("created_by",),
+    stored_only=("created_by", "movement_description", "posting_year", "posting_month"),
 )
 MATERIAL_MASTER = Table(
     layer="silver",

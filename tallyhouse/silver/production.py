@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_until
+from tallyhouse.functions.dates import days_until, year_and_month
 from tallyhouse.functions.labels import describe_code, first_match
 from tallyhouse.functions.measures import mean, or_zero, percent_or_zero, row_count
 from tallyhouse.functions.parsing import erp_date, is_marked, is_true, number
@@ -29,6 +29,8 @@ _FINISHED_STATUSES = ("CLOSED", "TECO")
 # The ERP's procurement categories.
 _PROCUREMENT_CATEGORIES = {"E": "In-house Production", "F": "External Procurement", "X": "Both"}
 
+_PLANNING_DETAILS = ("planned_end_date", "goods_receipt_qty", "procurement_category", "is_firm", "is_convertible")
+
 
 def conform_production_orders(plant_orders: DataFrame, as_of: date) -> DataFrame:
     """One row per production order that is not deleted, with its status, completion and schedule."""
@@ -38,6 +40,7 @@ def conform_production_orders(plant_orders: DataFrame, as_of: date) -> DataFrame
         {
             "total_quantity": number("total_quantity"),
             "confirmed_yield_qty": number("confirmed_yield_qty"),
+            "creation_date": erp_date("creation_date"),
             "planned_start_date": erp_date("planned_start_date"),
             "planned_end_date": erp_date("planned_end_date"),
             "scheduled_end_date": erp_date("scheduled_end_date"),
@@ -51,7 +54,7 @@ def conform_production_orders(plant_orders: DataFrame, as_of: date) -> DataFrame
         *named(
             completion_pct=percent_or_zero("confirmed_yield_qty", "total_quantity"),
             order_status="order_status",
-            creation_date=erp_date("creation_date"),
+            creation_date="creation_date",
             planned_end_date=planned_end,
             planned_duration_days=F.datediff(planned_end, "planned_start_date"),
             schedule_vs_plan_variance=F.datediff("scheduled_end_date", planned_end),
@@ -60,6 +63,7 @@ def conform_production_orders(plant_orders: DataFrame, as_of: date) -> DataFrame
         ),
         "planned_start_date",
         "scheduled_end_date",
+        *year_and_month("creation_date", "creation"),
     )
 
 
@@ -106,6 +110,7 @@ def conform_planned_orders(plant_orders: DataFrame, as_of: date) -> DataFrame:
     orders = extracts.PLANNED_ORDER.current(plant_orders).withColumns(
         {
             "total_quantity": number("total_quantity"),
+            "goods_receipt_qty": number("goods_receipt_qty"),
             "planned_start_date": erp_date("planned_start_date"),
             "planned_end_date": erp_date("planned_end_date"),
         }
@@ -117,14 +122,15 @@ def conform_planned_orders(plant_orders: DataFrame, as_of: date) -> DataFrame:
         F.col("material").alias("material_number"),
         "plant", "fixed_supplier", "total_quantity",
         *named(
-            open_quantity=F.col("total_quantity") - or_zero(number("goods_receipt_qty")),
+            open_quantity=F.col("total_quantity") - or_zero("goods_receipt_qty"),
             planning_status=first_match(statuses, "PLANNED"),
             procurement_category_desc=describe_code("procurement_category", _PROCUREMENT_CATEGORIES),
             planned_start_date="planned_start_date",
             planned_duration_days=F.datediff("planned_end_date", "planned_start_date"),
             days_until_start=days_until("planned_start_date", as_of),
         ),
-        "planned_end_date",
+        *_PLANNING_DETAILS,
+        *year_and_month("planned_start_date", "planned"),
     )
 
 
@@ -135,7 +141,7 @@ def summarise_planned_orders(planned: DataFrame) -> DataFrame:
             records=row_count(),
             materials=F.count_distinct("material_number"),
             plants=F.count_distinct("plant"),
-            firm_orders=F.count_if(F.col("planning_status") == "FIRM"),
+            firm_orders=F.count_if("is_firm"),
             starting_within_week=F.count_if(F.col("days_until_start") <= 7),
             avg_quantity=mean("total_quantity"),
             avg_duration_days=mean("planned_duration_days"),
@@ -150,7 +156,7 @@ PRODUCTION_ORDERS = Table(
     reads=(extracts.RAW_PLANT_ORDERS, AS_OF),
     validate=summarise_production_orders,
     source_system="ERP",
-    stored_only=("planned_start_date", "scheduled_end_date"),
+    stored_only=("planned_start_date", "scheduled_end_date", "creation_year", "creation_month"),
 )
 PRODUCTION_ITEMS = Table(
     layer="silver",
@@ -166,7 +172,7 @@ PLANNED_ORDERS = Table(
     reads=(extracts.RAW_PLANT_ORDERS, AS_OF),
     validate=summarise_planned_orders,
     source_system="ERP",
-    stored_only=("planned_end_date",),
+    stored_only=(*_PLANNING_DETAILS, "planned_year", "planned_month"),
 )
 
 

@@ -1,8 +1,9 @@
 """Customer orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of, year_and_month
 from tallyhouse.functions.measures import mean, or_zero, percent_or_zero, row_count
 from tallyhouse.functions.parsing import erp_date, is_filled, number
 from tallyhouse.operators.frames import named, union_all
@@ -14,11 +15,6 @@ from tallyhouse.sources import extracts
 _ITEM_KEY = ["sales_order", "sales_order_item"]
 
 
-def order_period() -> list[Column]:
-    """`order_year` and `order_month` of a conformed customer order."""
-    return named(order_year=F.year("creation_date"), order_month=F.month("creation_date"))
-
-
 def _headers(sales_records: DataFrame) -> DataFrame:
     return extracts.SALES_HEADER.current(sales_records).select(
         "sales_order",
@@ -72,12 +68,15 @@ def conform_sales_orders(sales_records: DataFrame) -> DataFrame:
         "rejection_reason",
     )
     orders_with_items = extracts.SALES_ITEM.versions(sales_records).select("sales_order").distinct()
-    return union_all([with_items, headers.join(orders_with_items, "sales_order", "left_anti")])
+    orders = union_all([with_items, headers.join(orders_with_items, "sales_order", "left_anti")])
+    return orders.select(
+        "*", *year_and_month("creation_date", "order"), month_of("creation_date").alias("order_month_date")
+    )
 
 
 def summarise_sales_orders(sales: DataFrame) -> DataFrame:
     """Orders, amount and open demand per month and currency."""
-    return sales.groupBy(*order_period(), "currency").agg(
+    return sales.groupBy("order_year", "order_month", "currency").agg(
         *named(
             orders=F.count_distinct("sales_order"),
             line_items=row_count(),
@@ -96,7 +95,7 @@ SALES_ORDERS = Table(
     reads=(extracts.RAW_SALES,),
     validate=summarise_sales_orders,
     source_system="ERP",
-    stored_only=("rejection_reason",),
+    stored_only=("rejection_reason", "order_year", "order_month", "order_month_date"),
 )
 
 

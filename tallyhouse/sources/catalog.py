@@ -1,5 +1,7 @@
 """Make stored tables known to Spark's catalog, so that SQL users can query them by name."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,7 +16,7 @@ def create_schema(spark: SparkSession, name: str, location: str, comment: str) -
 
 def schema_location(spark: SparkSession, name: str) -> str | None:
     """The folder of a schema, or None if there is no such schema."""
-    return spark.catalog.getDatabase(name).locationUri if spark.catalog.databaseExists(name) else None
+    return unquote(spark.catalog.getDatabase(name).locationUri) if spark.catalog.databaseExists(name) else None
 
 
 def _is_registered(spark: SparkSession, name: str) -> bool:

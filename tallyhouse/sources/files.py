@@ -42,7 +42,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(given).toString()
 
     def _entry(self, name: str):

@@ -167,6 +167,14 @@ def test_three_way_match_reports_the_first_discrepancy(spark, make):
     assert by_key(matched, "po_number", "match_status") == {item["po_number"]: item["po_number"] for item in items}
 
 
+def test_a_repeated_invoice_counts_until_it_is_credited(make):
+    codes = {"once": "S", "thrice": "SSS", "corrected": "SSH", "unsigned": "S?"}
+    line = {"po_item": "1", "amount_transaction_curr": 80, "amount_usd": 1}
+    journal = [{**line, "po_number": name, "debit_credit": code} for name, sides in codes.items() for code in sides]
+    repeated = fulfilment.find_repeated_invoices(make(JOURNAL_ENTRIES, journal))
+    assert by_key(repeated, "po_number", "at_risk_usd") == {"thrice": 2}
+
+
 def test_in_full_counts_only_what_stood_on_the_due_date(make):
     moves = {
         "punctual": [("101", 10, 5), ("122", 11, 5)],

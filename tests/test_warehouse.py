@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.gold.inventory_health import AGING_COLUMNS
-from tallyhouse.gold.material_quality import MATERIAL_QUALITY_COLUMNS
 from tallyhouse.gold.spend import SPEND_ANALYTICS
 from tallyhouse.jobs import all_jobs
+from tallyhouse.operators.frames import with_doubles
 from tallyhouse.plans.build import BuildStoppedError, build_tables
 from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.rebuild import ALL_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.dashboards import SECTIONS, choose_sections, dashboard_refresh
+from tallyhouse.silver.inventory import STOCK_POSITION
+from tallyhouse.silver.movements import MATERIAL_AT_PLANT
 from tallyhouse.silver.production import PLANNED_ORDERS, silver_planned_orders
 from tallyhouse.sources.extracts import RAW_PLANT_ORDERS, RAW_PO_HEADERS
 from tests.support import AS_OF, assert_same_table, rows, sql_result
@@ -62,13 +63,60 @@ def test_every_table_is_stored_stamped_validated_and_in_the_catalog(spark, built
     assert spark.table("bronze.po_headers").count() == built.read(RAW_PO_HEADERS).count()
 
 
-def test_stored_marts_carry_their_building_blocks(spark, built):
-    assert {*AGING_COLUMNS, *MATERIAL_QUALITY_COLUMNS} <= set(spark.table("gold.inventory_health").columns)
-    assert set(MATERIAL_QUALITY_COLUMNS) <= set(spark.table("gold.manufacturing_analytics").columns)
-    for name in ("vendor_delivery_metrics", "vendor_quality_metrics", "vendor_sourcing_metrics"):
-        assert set(all_jobs()[name](spark, built.source.path).columns) <= set(
-            spark.table("gold.vendor_scorecard").columns
-        )
+@pytest.mark.parametrize(
+    ("table", "block", "key"),
+    [
+        ("gold.inventory_health", "inventory_aging", STOCK_POSITION),
+        ("gold.inventory_health", "material_quality_metrics", MATERIAL_AT_PLANT),
+        ("gold.inventory_health", "supply_and_demand_details", MATERIAL_AT_PLANT),
+        ("gold.manufacturing_analytics", "material_quality_metrics", MATERIAL_AT_PLANT),
+        ("gold.manufacturing_analytics", "supply_and_demand_details", MATERIAL_AT_PLANT),
+        ("gold.vendor_scorecard", "silver_vendors", ["vendor_id"]),
+        ("gold.vendor_scorecard", "vendor_delivery_metrics", ["vendor_id"]),
+        ("gold.vendor_scorecard", "vendor_quality_metrics", ["vendor_id"]),
+        ("gold.vendor_scorecard", "vendor_sourcing_metrics", ["vendor_id"]),
+    ],
+)
+def test_stored_marts_carry_the_figures_of_their_building_blocks(spark, built, sample_source, table, block, key):
+    (declared,) = (mart for mart in ALL_TABLES if table == f"{mart.layer}.{mart.name}")
+    figures = sql_result(sample_source, block)
+    if block in all_jobs() and not block.startswith("silver_"):
+        assert set(figures.column_names) <= set(spark.table(table).columns)
+
+    details = [name for name in figures.column_names if name in declared.stored_only]
+    expected = {tuple(row[name] for name in key): row for row in figures.to_pylist()}
+    stored = with_doubles(built.read(declared)).dropna(subset=key[:2]).select(*key, *details).collect()
+    matched = [(row, expected[row[: len(key)]]) for row in stored if row[: len(key)] in expected]
+    assert details
+    assert len(matched) > 20
+    for found, wanted in matched:
+        assert found.asDict() == pytest.approx({name: wanted[name] for name in (*key, *details)})
+
+
+@pytest.mark.parametrize(
+    ("table", "day", "prefix"),
+    [
+        ("journal_entries", "posting_date", "posting"),
+        ("material_documents", "posting_date", "posting"),
+        ("production_orders", "creation_date", "creation"),
+        ("planned_orders", "planned_start_date", "planned"),
+        ("sales_orders", "creation_date", "order"),
+        ("maintenance_notifications", "creation_date", "creation"),
+        ("maintenance_orders", "creation_date", "creation"),
+    ],
+)
+@pytest.mark.usefixtures("built")
+def test_stored_tables_can_be_grouped_by_year_and_month(spark, table, day, prefix):
+    for dated, year, month in rows(spark.table(f"silver.{table}"), day, f"{prefix}_year", f"{prefix}_month"):
+        assert (year, month) == ((dated.year, dated.month) if dated else (None, None))
+
+
+def test_a_location_may_be_on_any_file_system_and_have_any_name(spark, configure, tiny_source, tmp_path):
+    configure({"fs.viewfs.mounttable.lake.link./data": tmp_path.as_uri()})
+    options = {"location": "viewfs://lake/data/our 100% warehouse/", "schema_prefix": "mounted_"}
+    for name in ("bronze_json_ingest", "silver_planned_orders"):
+        assert_same_table(all_jobs()[name](spark, tiny_source, **options).toArrow(), sql_result(tiny_source, name))
+    assert not spark.table("mounted_bronze.logistics").isEmpty()
 
 
 def test_marts_read_the_stored_silver_tables(built):
@@ -169,6 +217,11 @@ def command(spark, monkeypatch, capsys):
     return run
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in catalogue] == []
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, command, tiny_source, tmp_path):
     assert len(command("jobs")[1].splitlines()) == len(all_jobs())
     assert "inr_per_usd" in command("run", "fx_usd_rates", "--source", tiny_source)[1]
