@@ -99,12 +99,12 @@ def build_spend_pareto(spend: DataFrame) -> DataFrame:
     in_cents = total * 100
     grand_total = vendors.stored.agg(F.sum(in_cents)).scalar()
     ranked = vendors.with_rank("spend_rank", by="total_spend_usd").with_running_sum("so_far", in_cents)
-    cumulative = percent("so_far", grand_total)
-    return ranked.rows().select(
+    cumulative = percent("so_far", "grand_total")
+    return ranked.rows().withColumn("grand_total", grand_total).select(
         "vendor_id", "vendor_country", "vendor_name", "vendor_category", "spend_rank", "total_spend_usd",
         "total_pos", "total_line_items", "avg_on_time_delivery_pct",
         *named(
-            spend_pct_of_total=percent(in_cents, grand_total),
+            spend_pct_of_total=percent(in_cents, "grand_total"),
             cumulative_spend_pct=cumulative,
             spend_tier=F.when(cumulative <= TOP_TIER_SHARE, TOP_TIER).otherwise(TAIL_TIER),
         ),

@@ -46,7 +46,10 @@ class SortedSlices:
         a lost executor, must not draw them differently.
         """
         stored = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-        return cls(stored, stored, order)
+        last_slice = stored.agg(F.max(_SLICE)).first()[0] or 0
+        tasks = max(last_slice + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        return cls(stored, stored.repartitionById(tasks, _SLICE), order)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

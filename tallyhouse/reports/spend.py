@@ -11,6 +11,7 @@ from tallyhouse.operators.frames import named
 from tallyhouse.operators.ranking import LIST_SIZE, top_list
 from tallyhouse.plans.datasets import AS_OF
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.files import materialize
 
 
 def _with_spend(rows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def spend_trend(spend: DataFrame, as_of: date) -> DataFrame:
 
 def material_group_spend(spend: DataFrame) -> DataFrame:
     """Net spend per material group and its share; all shares are zero unless the total is positive."""
-    groups = spend.groupBy("material_group").agg(F.sum("total_spend_usd").alias("total_spend_usd"))
+    groups = materialize(spend.groupBy("material_group").agg(F.sum("total_spend_usd").alias("total_spend_usd")))
     grand_total = groups.agg(F.sum("total_spend_usd")).scalar()
     return groups.withColumn("percentage_of_total", percent_or_zero("total_spend_usd", grand_total))
 

@@ -69,14 +69,14 @@ def _description() -> Column:
 def conform_material_documents(material_records: DataFrame) -> DataFrame:
     """One row per goods movement that is not cancelled, dated by its document's header."""
     document = {"material_doc": "material_document", "doc_year": "material_document_year"}
-    headers = extracts.MOVEMENT_HEADER.current(material_records).select(
-        *named(
-            **document,
-            posting_date=erp_date("posting_date"),
-            document_date=erp_date("document_date"),
-            created_by="created_by_user",
-        )
-    )
+    header = {
+        "posting_date": erp_date("posting_date"),
+        "document_date": erp_date("document_date"),
+        "created_by": F.col("created_by_user"),
+    }
+    # Grouping shows Spark that a document has one header, so a reader that needs no dates skips the join.
+    header_versions = extracts.MOVEMENT_HEADER.versions(material_records).groupBy(*named(**document))
+    headers = header_versions.agg(*(F.max_by(value, "record_id").alias(name) for name, value in header.items()))
     standing = extracts.MOVEMENT_ITEM.current(material_records).where(~is_true("is_cancelled"))
     items = standing.select(
         *named(**document, doc_item="material_document_item", material_number="material"),

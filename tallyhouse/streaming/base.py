@@ -15,6 +15,9 @@ from tallyhouse.sources.extracts import Extract
 from tallyhouse.sources.lake import SourceFolder
 from tallyhouse.streaming.upserts import UpsertTable
 
+# A period lies in few input files. Small row groups let the stream read it with many tasks all the same.
+_SPLITTABLE = {"parquet.block.size": 8 * 2**20}
+
 
 class StreamJob(ABC):
     """Keeps one stored table, `target`, current from streams of raw rows.
@@ -77,7 +80,7 @@ class StreamJob(ABC):
                 rows, arrival = self.warehouse.read(extract), F.col(extract.arrival_column)
                 rows = rows if start is None else rows.where(arrival >= start)
                 rows = rows if end is None else rows.where(arrival < end)
-                rows.write.mode("append").parquet(inbox.path_of(extract))
+                rows.write.mode("append").options(**_SPLITTABLE).parquet(inbox.path_of(extract))
             self.start(inbox).awaitTermination()
         return with_doubles(self.target.read())
 

@@ -113,6 +113,8 @@ def test_running_sum_spreads_a_hot_group_over_many_slices(scored_rows):
     windowed = scored_rows.withColumn("sum", F.sum("score").over(Window.partitionBy("team").orderBy("id")))
     assert rows(sliced.rows(), *windowed.columns) == rows(windowed)
     assert sliced.stored.where("team = 'hot'").select("_slice").distinct().count() >= 8
+    rows_per_task = sliced.rows().groupBy(F.spark_partition_id()).agg(F.count("sum").alias("rows"))
+    assert max(rows(rows_per_task, "rows")) < (40,)
 
 
 def breadth_first(edges, start):

@@ -35,6 +35,11 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, tiny_source)
     assert "item_text" not in plan
 
 
+def test_movement_headers_are_joined_only_for_their_dates(spark, tiny_source):
+    assert "doc_header" in plan_of(all_jobs()["daily_stock_ledger"](spark, tiny_source))
+    assert "doc_header" not in plan_of(all_jobs()["stock_reconciliation"](spark, tiny_source))
+
+
 def test_entity_and_folder_filters_reach_the_scan(spark, tiny_source):
     pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", plan_of(all_jobs()["inventory_aging"](spark, tiny_source))))
     assert "EqualTo(entity_set,stock)" in pushed
