@@ -1,14 +1,14 @@
 """Connected components and reachability as repeated joins. Each pass is written to shared storage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
 
-# A search advances by this fraction of the depth it has reached, and by at least one step.
-_STRIDE_DIVISOR = 2
+# A search doubles its depth only if that makes at most this many candidates per path known so far.
+_CANDIDATES_PER_PATH = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,22 +57,30 @@ def _is_star_forest(links: DataFrame) -> bool:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every `source` with every `target` that it reaches over directed edges, and the least `depth`.
 
-    A node on a cycle reaches itself. Each pass extends only the longest paths found so far and drops
-    known pairs, so cycles end the search. Shallow graphs advance edge by edge; deeper ones extend by
-    known paths of growing length, so the passes grow with the logarithm of the depth.
+    A node on a cycle reaches itself. Each pass extends only the longest paths found so far and drops known
+    pairs, so cycles end the search. It extends them by every known path, which doubles the depth, unless
+    that would pair up too many, as around a hub. Then it extends them by one edge. The result is the same.
     """
     paths = materialize(edges.select("source", "target", F.lit(1).alias("depth")).distinct())
-    frontier, reached = paths, 1
-    while not frontier.isEmpty():
-        stride = max(1, reached // _STRIDE_DIVISOR)
-        onward = paths.where(F.col("depth") <= stride).withColumnRenamed("source", "via")
+    found, reached = paths, 1
+    while True:
+        frontier = found.where(F.col("depth") == reached).select("source", F.col("target").alias("via"))
+        onward = paths.withColumnRenamed("source", "via")
+        known, candidates = _count_extensions(frontier, onward)
+        if not candidates:
+            return paths
+        stride = reached if candidates <= _CANDIDATES_PER_PATH * known else 1
         found = materialize(
-            lookup(frontier.select("source", F.col("target").alias("via")), onward, ["via"], "inner")
+            lookup(frontier, onward.where(F.col("depth") <= stride), ["via"], "inner")
             .groupBy("source", "target")
             .agg((F.min("depth") + reached).alias("depth"))
             .join(paths, ["source", "target"], "left_anti")
         )
-        reached += stride
-        paths = paths.unionByName(found)
-        frontier = found.where(F.col("depth") == reached)
-    return paths
+        paths, reached = paths.unionByName(found), reached + stride
+
+
+def _count_extensions(frontier: DataFrame, onward: DataFrame) -> Row:
+    """The number of onward paths, and of the rows that joining them to the frontier would give."""
+    ends = union_all([frontier.selectExpr("via", "1 AS arriving"), onward.selectExpr("via", "1 AS leaving")])
+    nodes = ends.groupBy("via").agg(*named(arriving=F.count("arriving"), leaving=F.count("leaving")))
+    return nodes.agg(F.sum("leaving"), F.sum(F.col("arriving").cast("double") * F.col("leaving"))).first()

@@ -46,7 +46,9 @@ def _in_dependency_order(spark: SparkSession, action: Callable[[Table], None], t
             for table in order.get_ready():
                 running[pool.submit(inheritable_thread_target(spark)(action), table)] = table
             for ended in wait(running, return_when=FIRST_COMPLETED).done:
-                ended.result()
+                if failure := ended.exception():
+                    pool.shutdown(cancel_futures=True)
+                    raise failure
                 order.done(running.pop(ended))
 
 
