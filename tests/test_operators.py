@@ -128,10 +128,10 @@ def breadth_first(edges, start):
 
 
 def awkward_graph():
-    """A long chain with scrambled names, a hub, a ring, a self-loop, a repeated edge and a random tangle."""
+    """A long chain with scrambled names, a two-way hub, a ring, a self-loop, a repeated edge and a random tangle."""
     chance = random.Random(3)
     chain = [f"c{number:02}" for number in chance.sample(range(60), 60)]
-    hub = [("zz", f"h{number}") for number in range(30)]
+    hub = [edge for number in range(30) for edge in (("zz", f"h{number}"), (f"h{number}", "zz"))]
     tangle = [(f"t{chance.randrange(25)}", f"t{chance.randrange(25)}") for _ in range(30)]
     return [*pairwise(chain), *hub, *pairwise("abcda"), ("s", "s"), ("a", "b"), ("", "é"), *tangle]
 
