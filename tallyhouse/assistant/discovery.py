@@ -1,5 +1,7 @@
 """What the assistant looks up in the catalog before it writes a query."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,13 @@ def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
     return union_all(describe_table(spark, schema, name) for name in catalog.table_names(spark, schema))
 
 
+def register_extracts(warehouse: Warehouse) -> str:
+    """Register every raw extract with the columns that its files have. Returns the name of their schema."""
+    schema = warehouse.create_schema("raw")
+    concurrently(warehouse.spark, partial(warehouse.source.register, schema_name=schema, as_stored=True), ALL_EXTRACTS)
+    return schema
+
+
 def catalog_describe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Register the raw extracts as they are stored, and list their columns, types and sizes."""
-    warehouse = Warehouse(spark, source_dir, **options)
-    schema = warehouse.create_schema("raw")
-    concurrently(spark, lambda extract: warehouse.source.register(extract, schema, as_stored=True), ALL_EXTRACTS)
-    return describe_schema(spark, schema)
+    return describe_schema(spark, register_extracts(Warehouse(spark, source_dir, **options)))

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.assistant import discovery
 from tallyhouse.assistant.adhoc import ReadOnlySql
 from tallyhouse.bronze.ingest import load_landed_files
 from tallyhouse.jobs import all_jobs
@@ -53,6 +54,18 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _describe(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    schema = discovery.register_extracts(Warehouse(spark, arguments.source, **_options(arguments)))
+    try:
+        sample = discovery.sample_rows(spark, schema, arguments.table)
+    except discovery.UnknownTableError as unknown:
+        print(unknown, file=sys.stderr)
+        return 1
+    discovery.describe_table(spark, schema, arguments.table).show(len(sample.columns), truncate=False)
+    sample.show(vertical=True)
+    return 0
+
+
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, arguments.source, **_options(arguments))
     _STREAMS[arguments.stream](warehouse).start(warehouse.source, arguments.every).awaitTermination()
@@ -69,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--source", required=True, help="the folder of raw extracts")
     warehouse.add_argument("--source-format", choices=READ_OPTIONS, default="parquet")
-    warehouse.add_argument("--location", help="where tables are stored; `run` and `sql` can do without")
+    warehouse.add_argument("--location", help="where tables are stored; commands that only read can do without")
     warehouse.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="default %(default)s")
     warehouse.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
     warehouse.add_argument("--master", help="the Spark master, when not run by spark-submit")
@@ -98,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(action=_run_sql)
 
+    describe = commands.add_parser("describe", parents=[warehouse], help="show an extract's columns and sample rows")
+    describe.add_argument("table")
+    describe.set_defaults(action=_describe)
+
     load = commands.add_parser("load", parents=[shown], help="load the source's JSON and CSV folders into bronze")
     load.set_defaults(action=_load_files)
 
@@ -116,6 +133,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if not arguments.location and arguments.command not in ("run", "sql"):
+    if not arguments.location and arguments.command not in ("run", "sql", "describe"):
         parser.error(f"{arguments.command} needs a --location to keep its tables in")
     return arguments.action(build_session(arguments.master), arguments)

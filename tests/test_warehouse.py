@@ -236,3 +236,10 @@ def test_the_command_line_answers_sql_and_fails_on_a_refusal(command, sample_sou
     code, printed = command("sql", "SELECT spend_rank FROM gold_spend_pareto ORDER BY 1", "--rows", "1", *warehouse)
     assert (code, printed.splitlines()[0]) == (0, "{'spend_rank': 1}")
     assert command("sql", "DELETE FROM po_items", *warehouse)[0] == 1
+
+
+def test_the_command_line_describes_an_extract_or_says_that_it_is_unknown(command, tiny_source):
+    code, printed = command("describe", "fx_rates", "--source", tiny_source)
+    assert (code, printed.count("exchange_rate")) == (0, 4)
+    code, printed = command("describe", "weather", "--source", tiny_source)
+    assert (code, "no table 'weather'" in printed) == (1, True)
