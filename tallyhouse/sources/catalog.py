@@ -51,5 +51,10 @@ def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -
 
 
 def table_names(spark: SparkSession, schema: str) -> list[str]:
-    """The names of a schema's tables, sorted."""
-    return sorted(table.name for table in spark.catalog.listTables(schema) if not table.isTemporary)
+    """The names of a schema's tables, sorted.
+
+    Temporary views are told by having no namespace. One that another thread drops during the listing is
+    no longer flagged as temporary, which makes `listTables` fail.
+    """
+    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:schema)", args={"schema": schema})
+    return sorted(table.tableName for table in listed.collect() if table.namespace)

@@ -1,5 +1,6 @@
 """Stored tables: whole replacement, batches of changes, the catalog and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -68,6 +69,20 @@ def test_the_catalog_follows_new_versions_and_never_drops_data(spark, tmp_path):
     assert catalog.table_names(spark, "storage_test") == ["managed", "numbers"]
 
 
+def test_tables_can_be_listed_while_temporary_views_come_and_go(spark, tmp_path):
+    def churn():
+        for _ in range(100):
+            spark.range(1).createOrReplaceTempView("fleeting")
+            spark.catalog.dropTempView("fleeting")
+
+    catalog.create_schema(spark, "listing_test", str(tmp_path), "")
+    with ThreadPoolExecutor(1) as pool:
+        churning = pool.submit(churn)
+        while not churning.done():
+            assert catalog.table_names(spark, "listing_test") == []
+    churning.result()
+
+
 def test_upserts_removals_and_history_hold_across_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], merge_width=2)
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, None)], [("b", None)], [(None, 5)], [("a", None)]]
