@@ -8,7 +8,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
+_JOB_PACKAGES = (
+    "analysis", "assistant", "bronze", "gold", "models", "plans", "quality", "reports", "silver", "streaming",
+)
 
 
 def _is_job(member: object) -> bool:
@@ -17,7 +19,8 @@ def _is_job(member: object) -> bool:
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the library that takes `(spark, source_dir)`, by its name."""
-    names = [module.name for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")]
+    """Every function of the warehouse that takes `(spark, source_dir)`, by its name."""
+    packages = [importlib.import_module(f"tallyhouse.{name}") for name in _JOB_PACKAGES]
+    names = [found.name for one in packages for found in pkgutil.iter_modules(one.__path__, f"{one.__name__}.")]
     members = (member for name in names for member in vars(importlib.import_module(name)).values())
     return {member.__name__: member for member in members if _is_job(member)}

@@ -31,7 +31,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage. This cuts their lineage and survives lost executors."""
-    path = scratch_folder(rows.sparkSession)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -77,6 +80,26 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}")
 
 
+class Scratch(Folder):
+    """A new shared folder for the intermediate results of a `with` block, removed when the block ends.
+
+    Whatever leaves the block must not read from it any more; pass the final result through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows until the block ends."""
+        return _written(rows, f"{self.path}/{unique_name()}")
+
+
 def _note_name(number: int) -> str:
     return f"{number:09d}.json"
 
