@@ -4,6 +4,8 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +36,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, for jobs that store every step anyway."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(setting, before)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. It offers no way to delete anything."""
 
@@ -95,9 +110,9 @@ class Scratch(Folder):
     def __exit__(self, *error: object) -> None:
         self._files.delete(self._hadoop_path(self.path), True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """`materialize` the rows until the block ends."""
-        return _written(rows, f"{self.path}/{unique_name()}")
+        return _written(rows, f"{self.path}/{unique_name()}", compression)
 
 
 def _note_name(number: int) -> str:
