@@ -45,6 +45,17 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def from_binaries(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the lengths of an Arrow column of texts or binaries without nulls."""
+    items = binaries.cast(pa.large_binary()).to_pylist()
+    return np.frombuffer(b"".join(items), np.uint8), np.fromiter(map(len, items), np.int64, len(items))
+
+
+def columns_of(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Columns without nulls as arrays."""
+    return [np.asarray(rows[name]) for name in names]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one, so that every bit of the result depends on all of theirs."""
     mixed = (values ^ (values >> np.uint64(32))) * _MIXER

@@ -4,20 +4,29 @@ The folder holds `documents`, `benchmark`, `labels` and `embeddings` as Parquet.
 with one row per input row; texts, spans and files are summed up by counts and digests.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.embeddings import link_near_duplicates
 from tallyhouse.llm.licences import scan_licences
 from tallyhouse.llm.mixing import plan_mix, repeating_weights
 from tallyhouse.llm.personal_data import BASE_KINDS, find_personal_data
+from tallyhouse.llm.repeats import find_repeats
 from tallyhouse.llm.sharding import assign_shards, stored_size
 from tallyhouse.llm.simhash import group_near_duplicates
+from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from tallyhouse.operators.frames import named
+from tallyhouse.sources.files import scratch_folder
 
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -40,6 +49,49 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return find_repeats(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        *named(
+            n_bytes=n_bytes,
+            n_removed=n_bytes - F.length("kept_bytes"),
+            n_spans=F.size("repeats").cast("long"),
+            kept_sha256=F.sha2("kept_bytes", 256),
+        ),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, corpus_dir: str) -> ToxicityModel:
+    """A model of the documents' labels that has seen none of the held-out ones."""
+    return train_toxicity_model(docs, read_table(docs.sparkSession, corpus_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. Those `held_out` show how well the model generalises."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, corpus_dir)).select(
+        "doc_id", *named(held_out=is_held_out(), score="score", predicted=(F.col("score") >= THRESHOLD).cast("int"))
+    )
+
+
+def token_file_index(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as coded token ids, read it back, and give each document's place, length and checksum.
+
+    The files go to a new shared folder. `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = scratch_folder(spark)
+    write_token_files(read_table(spark, corpus_dir, "documents"), path, tokenizer_file, END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def personal_data_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The emails, IP addresses, card and phone numbers counted per document, and all spans as `kind:start:end`."""
 
@@ -56,6 +108,12 @@ def personal_data_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, its group, and whether it is the one to keep."""
+    linked = link_near_duplicates(read_table(spark, corpus_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def licence_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The known licences that each document is or carries, and the strictest category among them."""
     return scan_licences(read_table(spark, corpus_dir, "documents")).select(

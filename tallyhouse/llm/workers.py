@@ -42,9 +42,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
+def text_portions(texts: pa.Array, limit: int, most_rows: int | None = None) -> Iterator[slice]:
     """Slices of about `limit` bytes of whole texts, which bound the working memory for a batch."""
-    return portions(pc.binary_length(texts).to_numpy() + 1, limit)
+    return portions(np.maximum(pc.binary_length(texts).to_numpy(), limit // (most_rows or limit)), limit)
 
 
 def per_text(spark: SparkSession, function: Callable[[str], Any], result_type: str) -> Column:
