@@ -25,7 +25,7 @@ MAX_COPIES = 3
 # Adds a `weight` to a table with one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
 def stated_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
@@ -71,8 +71,7 @@ def plan_mix(
     Args:
         priority: Gives, from the size, a positive number to which inclusion probabilities are proportional.
     """
-    size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    measured = docs.select("source", *named(key=row_key("source"), size=size))
+    measured = docs.select("source", *named(key=row_key("source"), size=_word_count()))
     drawn, number = spare_name(), spare_name()
     with Scratch(docs.sparkSession) as scratch:
         units = scratch.keep(measured.groupBy("source", "key", "size").agg(F.count("*").alias("rows")))
@@ -99,6 +98,14 @@ def mix_sources(docs: DataFrame, weighting: Weighting, **options: object) -> Dat
     return repeated.select(*aliases).toDF(*docs.columns)
 
 
+def _word_count() -> Column:
+    """The runs of characters between ASCII white space. Plain replacing and splitting beats a pattern severalfold."""
+    spaced = whole_text()
+    for character in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
+
+
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Add each source's `target`, by filling up to a common level of words per unit of weight.
 
