@@ -126,13 +126,9 @@ def licence_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The shard and slot of each document in eight shards of near equal bytes. Equal texts share a shard."""
-    return assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS).select(
-        "doc_id",
-        *named(size=stored_size(), text_crc32=F.crc32(whole_text().cast("binary")), law=F.lit("bytes")),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+    measures = {"size": stored_size(), "text_crc32": F.crc32(whole_text().cast("binary")), "law": F.lit("bytes")}
+    assigned = assign_shards(read_table(spark, corpus_dir, "documents").withColumns(measures), SHARDS)
+    return assigned.select("doc_id", *measures, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def simhash_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
