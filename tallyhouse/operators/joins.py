@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import unique_name
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join `rows` to a table with one or few rows per key, in a way that lets Spark split a hot key.
@@ -14,9 +16,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     all rows of the hot key end up in one task. Joining on the key's hash as well gives both sides a
     shuffle of their own. There is no broadcast hint; Spark broadcasts a side that it finds small enough.
     """
-    key_hash = F.xxhash64(*key)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+    name = f"_key_hash_{unique_name()}"
+    left, right = (side.withColumn(name, F.xxhash64(*key)) for side in (rows, table))
+    return left.join(right, [name, *key], how).drop(name)
 
 
 def _month_number(day: Column | str) -> Column:
