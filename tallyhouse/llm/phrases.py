@@ -111,8 +111,10 @@ class Parser:
         """
         (names, counts), (leads, _) = from_lists(parsed["names"]), from_lists(parsed["leads"])
         text, first_phrases = owners(counts), offsets_of(counts)
-        bounds = offsets_of(names & LENGTH_MASK)
-        cuts, origin, text_end = bounds[:-1], bounds[first_phrases[text]], bounds[first_phrases[text + 1]]
+        before_first_cut = np.where(run_starts(text), leads & LENGTH_MASK, 0)
+        bounds = offsets_of(before_first_cut + (names & LENGTH_MASK))
+        cuts = bounds[:-1] + before_first_cut
+        origin, text_end = bounds[first_phrases[text]], bounds[first_phrases[text + 1]]
         first_windows = cuts - (leads & LENGTH_MASK)
         last_windows = np.minimum(np.append(first_windows[1:], bounds[-1]) - 1, text_end - self.min_bytes)
 

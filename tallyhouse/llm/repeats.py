@@ -177,18 +177,19 @@ def _compare_neighbours(page: pa.Table, parser: Parser) -> pa.Table:
     return pa.table(columns).filter(settled | in_doubt)
 
 
-def _edge_spans(doubts: DataFrame, catalogue: DataFrame, texts: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
+def _edge_spans(
+    doubts: DataFrame, catalogue: DataFrame, texts: DataFrame, min_bytes: int, scratch: Scratch
+) -> DataFrame:
     """The repeated windows of the suffixes in doubt. Blocks that span pages exchange their distinct windows."""
     fields = ("page", "block", "cut", "agreed", "first_window", "last_window")
     wanted = doubts.groupBy("text_id").agg(F.collect_list(F.struct(*fields)).alias("doubts"))
     sources = wanted.join(catalogue.select("text_id", "key"), "text_id").join(texts.dropDuplicates(["key"]), "key")
     before = _between(F.col("bytes"), F.col("first_window"), F.col("cut"))
     after = _between(F.col("bytes"), F.col("cut") + F.col("agreed"), F.col("last_window") + min_bytes)
-    contexts = sources.select("text_id", "bytes", F.inline("doubts")).select(
-        "page", "block", "text_id", "first_window", "last_window", F.concat(before, after).alias("context")
-    )
+    suffixes = sources.select("text_id", "bytes", F.inline("doubts"))
+    contexts = suffixes.select("text_id", *fields, F.concat(before, after).alias("context")).groupBy("page")
     schema = "text_id long, span long, border_hash long"
-    checked = scratch.keep(contexts.groupBy("page").applyInArrow(lambda page: _compare_windows(page, min_bytes), schema))
+    checked = scratch.keep(contexts.applyInArrow(lambda page: _compare_windows(page, min_bytes), schema))
     pages = F.count("*").over(Window.partitionBy("border_hash"))
     across = checked.where("border_hash IS NOT NULL").withColumn("pages", pages).where("pages > 1")
     return union_all([checked.where("border_hash IS NULL"), across]).select("text_id", "span")
@@ -205,7 +206,9 @@ def _compare_windows(page: pa.Table, min_bytes: int) -> pa.Table:
         ends = starts + np.repeat((sizes - counts + 1)[part], counts[part])
         hashes.append(RangeHasher(data[offsets[part.start] : offsets[part.stop]])(starts, ends))
     suffix, start = owners(counts), ranges(first_window, counts)
-    keys = (np.concatenate(hashes) ^ scramble(block.astype(np.uint64))[suffix]).view(np.int64)
+    # A context lacks the agreed bytes, so windows must also agree in their block and in where those belong.
+    alignment = block[suffix] * (LENGTH_MASK + 1) + np.asarray(page["cut"])[suffix] - start
+    keys = (np.concatenate(hashes) ^ scramble(alignment.view(np.uint64))).view(np.int64)
 
     order = np.argsort(keys)
     is_first = run_starts(keys[order])
