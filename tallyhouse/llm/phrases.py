@@ -144,4 +144,5 @@ class Parser:
 
 
 def _names(hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return (hasher(starts, ends) >> np.uint64(1)).astype(np.int64) & ~LENGTH_MASK | (ends - starts)
+    """The hash is inverted because zero bytes hash to zero, which would leave just a length."""
+    return (~hasher(starts, ends) >> np.uint64(1)).astype(np.int64) & ~LENGTH_MASK | (ends - starts)

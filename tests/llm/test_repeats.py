@@ -77,7 +77,7 @@ def test_repeats_of_400_bytes_are_exact_to_the_byte(spark):
 
 def test_overlapping_repeats_in_texts_of_two_letters(spark):
     chance = random.Random(3)
-    texts = ["".join(chance.choices("ab", k=chance.randint(0, 90))) for _ in range(60)]
+    texts = ["".join(chance.choices("a\0", k=chance.randint(0, 90))) for _ in range(60)]
     texts += ["c" * 13, "d" * 14, "e" * 200, "f" + "gh" * 100 + "i", "f" + "gh" * 6, "hghghghghghi"]
     assert_matches_every_window(spark, numbered(texts), 13)
 
