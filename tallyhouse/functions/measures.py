@@ -8,7 +8,6 @@ from tallyhouse.functions.parsing import ColumnOrName, as_column, null_if_blank
 MONEY = "decimal(26,2)"
 PRODUCT = "decimal(38,12)"
 
-_NARROW_NUMBER = "decimal(18,6)"
 _SIGNIFICANT_DECIMALS = 11
 
 
@@ -17,14 +16,19 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def _whole_and_fraction(value: ColumnOrName) -> tuple[Column, Column]:
+    whole = as_column(value).try_cast("decimal(22,0)")
+    return whole, (as_column(value).try_cast("decimal(34,12)") - whole).cast("decimal(12,12)")
+
+
 def product(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The product of two decimals with all twelve decimal places.
+    """The exact product of two decimals, rounded to twelve places; null beyond 25 whole digits.
 
-    Spark cuts the product of wide decimals to six places, so the factors are narrowed whenever they fit.
+    Spark cuts the product of wide decimals to six places, so whole parts and fractions are multiplied apart.
     """
-    left, right = as_column(left), as_column(right)
-    narrow = left.try_cast(_NARROW_NUMBER) * right.try_cast(_NARROW_NUMBER)
-    return F.coalesce(narrow.cast(PRODUCT), F.try_multiply(left, right).try_cast(PRODUCT))
+    (whole, fraction), (other_whole, other_fraction) = _whole_and_fraction(left), _whole_and_fraction(right)
+    rest = whole * other_fraction + fraction * other_whole + F.round(fraction * other_fraction, 12)
+    return (F.try_multiply(whole, other_whole).try_cast("decimal(25,0)") + rest).cast(PRODUCT)
 
 
 def cents(amount: ColumnOrName) -> Column:

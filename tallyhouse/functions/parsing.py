@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Eighteen whole digits and six decimals. Sums of it leave room for arithmetic without losing decimals.
-NUMBER = "decimal(24,6)"
+# Spark's decimals have 38 digits. Six are left for sums to grow into. Three more guard the exact decimals,
+# because Spark drops the last place whenever it adds two sums.
+NUMBER = "decimal(32,12)"
+_WHOLE_DIGITS, _EXACT_DECIMALS = 20, 9
 
 # Spark's casts accept more than the extracts may hold ("1e3", "2025-1-5"), so the shape is checked first.
 _NUMBER_TEXT = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
@@ -37,6 +39,13 @@ def number(text: str) -> Column:
     return _cast_if_shaped(text, _NUMBER_TEXT, NUMBER)
 
 
+def is_unfit_number(text: str) -> Column:
+    """Whether a well-formed number has more digits than stay exact. It is rounded, or null if it is too large."""
+    excess = rf"\A *-?0*[1-9][0-9]{{{_WHOLE_DIGITS}}}|\.[0-9]{{{_EXACT_DECIMALS}}}0*[1-9]"
+    value = F.expr(text)
+    return (F.octet_length(value) > _EXACT_DECIMALS) & value.rlike(excess) & value.rlike(_NUMBER_TEXT)
+
+
 def whole_number(text: str) -> Column:
     """An int from up to nine digits, perhaps signed and padded."""
     return _cast_if_shaped(text, _WHOLE_NUMBER_TEXT, "int")

@@ -43,7 +43,7 @@ def judge_scores(scored: DataFrame) -> DataFrame:
     """One row on the decided lots: their number, the Brier score and the area under the ROC curve."""
     decided = scored.where(F.col("was_rejected").isNotNull()).withColumn("label", F.col("was_rejected").cast("double"))
     has_both_outcomes = decided.select("label").distinct().count() == 2
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability", numBins=0)
     area = evaluator.evaluate(decided) if has_both_outcomes else None
     return decided.agg(
         *named(

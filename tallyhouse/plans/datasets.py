@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.extracts import Extract
+from tallyhouse.functions.parsing import is_unfit_number
+from tallyhouse.sources.extracts import Entity, Extract
+from tallyhouse.sources.feeds import Feed
 
 
 class Setting(Enum):
@@ -18,13 +21,27 @@ class Setting(Enum):
 AS_OF = Setting.AS_OF
 
 
+@dataclass(frozen=True)
+class NumberFields:
+    """Columns of a source, or of one kind of record in it, that a table reads as numbers."""
+
+    source: Extract | Feed
+    columns: tuple[str, ...]
+    entity: Entity | None = None
+
+    def unfit_values(self, raw: DataFrame) -> DataFrame:
+        """Each well-formed `value`, in any version of a record, that has too many digits to stay exact."""
+        rows = self.entity.versions(raw) if self.entity else raw
+        return rows.select(F.explode(F.array(*self.columns)).alias("value")).where(is_unfit_number("value"))
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class View:
     """A dataset that is computed wherever it is used.
 
     Attributes:
         build: The transformation. It takes one argument for each entry of `reads`.
-        reads: Raw extracts, other datasets and settings.
+        reads: Raw extracts, feeds, other datasets and settings.
     """
 
     build: Callable[..., DataFrame]
@@ -47,6 +64,7 @@ class Table(View):
         layer: `silver` or `gold`.
         name: Its name within the layer.
         validate: Summarises the stored rows. The summary is stored with every rebuild.
+        numbers: Where its numbers come from. The summary counts those that do not fit in `unfit_numbers`.
         source_system: The system that its rows are stamped as coming from.
         partition_by: Columns with few values by which readers filter. Each value gets a folder.
         stored_only: Columns that the stored table has and the job's result leaves out.
@@ -55,6 +73,7 @@ class Table(View):
     layer: str
     name: str
     validate: Callable[[DataFrame], DataFrame] | None = None
+    numbers: tuple[NumberFields, ...] = ()
     source_system: str | None = None
     partition_by: tuple[str, ...] = ()
     stored_only: tuple[str, ...] = ()
@@ -65,4 +84,4 @@ class Table(View):
         return f"{self.layer}_{self.name}"
 
 
-Input = Extract | View | Setting
+Input = Extract | Feed | View | Setting

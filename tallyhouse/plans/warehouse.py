@@ -8,10 +8,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import with_doubles
+from tallyhouse.operators.frames import union_all, with_doubles
 from tallyhouse.plans.datasets import AS_OF, Input, Table, View
 from tallyhouse.sources import catalog
-from tallyhouse.sources.extracts import Extract
+from tallyhouse.sources.extracts import RAW_LANDING_LINES, Extract
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.files import Folder, scratch_folder, unique_name
 from tallyhouse.sources.lake import SourceFolder
 from tallyhouse.sources.versions import Version, VersionedTable
@@ -78,10 +79,12 @@ class Warehouse:
             return None
         return version
 
-    def read(self, dataset: Extract | View) -> DataFrame:
+    def read(self, dataset: Extract | Feed | View) -> DataFrame:
         """The rows of a dataset. A table is read from storage if it is there, and derived otherwise."""
         if isinstance(dataset, Extract):
             return self.source.read(dataset)
+        if isinstance(dataset, Feed):
+            return dataset.records(self.source.read(RAW_LANDING_LINES))
         if isinstance(dataset, Table) and (version := self.stored_version(dataset)):
             return version.read(self.spark).drop(*self._stamps(dataset))
         return self.apply(dataset.build, *dataset.reads)
@@ -112,9 +115,8 @@ class Warehouse:
 
     def commit(self, table: Table, staged: Version, **notes: Any) -> None:
         """Validate a staged table and put it in the place of the stored one."""
-        if table.validate:
-            summary = with_doubles(table.validate(staged.read(self.spark)))
-            self.storage("validation", table.full_name).replace(summary, validates=staged.path)
+        if table.validate or table.numbers:
+            self.storage("validation", table.full_name).replace(self._summary(table, staged), validates=staged.path)
         self.storage(table.layer, table.name).commit(staged, origin=self.origin, **notes)
         self.register(table, staged)
         _log.info("Stored %s at %s", table.full_name, staged.path)
@@ -136,6 +138,14 @@ class Warehouse:
         self._may_have_schemas = True
         return self.schema(layer)
 
+    def _summary(self, table: Table, staged: Version) -> DataFrame:
+        rows = staged.read(self.spark)
+        summary = with_doubles(table.validate(rows)) if table.validate else rows.groupBy().count()
+        if not table.numbers:
+            return summary
+        unfit = union_all(fields.unfit_values(self.read(fields.source)) for fields in table.numbers)
+        return summary.withColumn("unfit_numbers", unfit.groupBy().count().scalar())
+
     def _owns_schema(self, layer: str) -> bool:
         return catalog.schema_location(self.spark, self.schema(layer)) == f"{self.location}/{layer}"
 

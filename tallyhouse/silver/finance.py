@@ -11,7 +11,7 @@ from tallyhouse.functions.labels import decode
 from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import erp_date, iso_date, number, whole_number
 from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import Table, View
+from tallyhouse.plans.datasets import NumberFields, Table, View
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 from tallyhouse.sources.feeds import BUDGET_FEED
@@ -35,9 +35,9 @@ def warehouse_rates(fx_rates: DataFrame) -> DataFrame:
     return usd_quotes(fx_rates).agg(*named(**highest))
 
 
-def conform_budget(landing_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
+def conform_budget(records: DataFrame, usd_rates: DataFrame) -> DataFrame:
     """One row per budget line that names a cost centre and a period. A cell budgeted twice keeps both."""
-    lines = BUDGET_FEED.records(landing_lines).dropna(subset=["cost_center", "fiscal_period"])
+    lines = records.dropna(subset=["cost_center", "fiscal_period"])
     period_start = iso_date("concat(fiscal_period, '-01')")
     amount = number("budget_amount")
     return lines.dropDuplicates(["record_id"]).select(
@@ -130,8 +130,9 @@ BUDGET = Table(
     layer="silver",
     name="budget",
     build=conform_budget,
-    reads=(extracts.RAW_LANDING_LINES, USD_RATES),
+    reads=(BUDGET_FEED, USD_RATES),
     validate=summarise_budget,
+    numbers=(NumberFields(BUDGET_FEED, ("budget_amount",)),),
     source_system="FLAT_FILE",
 )
 JOURNAL_ENTRIES = Table(
@@ -140,6 +141,7 @@ JOURNAL_ENTRIES = Table(
     build=conform_journal_entries,
     reads=(extracts.RAW_JOURNAL, USD_RATES),
     validate=summarise_journal_entries,
+    numbers=(NumberFields(extracts.RAW_JOURNAL, ("amount", "quantity")),),
     source_system="ERP",
     stored_only=("document_date", "item_text", "posting_year", "posting_month"),
 )

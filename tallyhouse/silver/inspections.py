@@ -7,7 +7,7 @@ from tallyhouse.functions.labels import band_from
 from tallyhouse.functions.measures import mean, percent, percent_or_zero, row_count
 from tallyhouse.functions.parsing import erp_date, number, whole_number
 from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -101,6 +101,7 @@ INSPECTION_LOTS = Table(
     build=conform_inspection_lots,
     reads=(extracts.RAW_INSPECTIONS,),
     validate=summarise_inspection_lots,
+    numbers=(NumberFields(extracts.RAW_INSPECTIONS, ("lot_quantity", *_LOSS_RATES, "quality_score")),),
     source_system="ERP",
     stored_only=(
         "po_number", "po_item", "lot_origin", "lot_start_date", "lot_end_date", "usage_decided_date", *_LOSS_RATES

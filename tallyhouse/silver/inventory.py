@@ -12,7 +12,7 @@ from tallyhouse.functions.labels import band_above, band_up_to
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, ratio, row_count, sum_where
 from tallyhouse.functions.parsing import number
 from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import AS_OF, Table
+from tallyhouse.plans.datasets import AS_OF, NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import movements as moves
 from tallyhouse.sources import extracts
@@ -137,6 +137,7 @@ INVENTORY = Table(
     build=conform_inventory,
     reads=(extracts.RAW_MATERIALS, AS_OF),
     validate=summarise_inventory,
+    numbers=(NumberFields(extracts.RAW_MATERIALS, ("quantity",), extracts.STOCK),),
     source_system="ERP",
 )
 INVENTORY_FROM_MOVEMENTS = Table(

@@ -7,9 +7,8 @@ from tallyhouse.functions.measures import mean, row_count
 from tallyhouse.functions.parsing import iso_date, number, whole_number
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.records import first_per_key
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.extracts import RAW_LANDING_LINES
 from tallyhouse.sources.feeds import LOGISTICS_FEED
 
 QUOTE_KEY = ["shipment_id", "carrier", "service"]
@@ -33,9 +32,9 @@ def standing_quotes(quotes: DataFrame) -> DataFrame:
     return first_per_key(quotes, QUOTE_KEY, "run_date DESC NULLS LAST, record_id DESC")
 
 
-def conform_logistics_rates(landing_lines: DataFrame) -> DataFrame:
+def conform_logistics_rates(records: DataFrame) -> DataFrame:
     """One row per shipment, carrier and service with its standing quote."""
-    return standing_quotes(typed_quotes(LOGISTICS_FEED.records(landing_lines))).drop("record_id")
+    return standing_quotes(typed_quotes(records)).drop("record_id")
 
 
 def summarise_logistics_rates(rates: DataFrame) -> DataFrame:
@@ -57,8 +56,9 @@ LOGISTICS_RATES = Table(
     layer="silver",
     name="logistics_rates",
     build=conform_logistics_rates,
-    reads=(RAW_LANDING_LINES,),
+    reads=(LOGISTICS_FEED,),
     validate=summarise_logistics_rates,
+    numbers=(NumberFields(LOGISTICS_FEED, ("rate_usd",)),),
     source_system="FREIGHT_API",
 )
 

@@ -10,26 +10,26 @@ from tallyhouse.functions.parsing import erp_date, is_true, number
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import current_records
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import feeds
-from tallyhouse.sources.extracts import RAW_LANDING_LINES
 
 # The ERP's priority codes.
 _PRIORITY_LEVELS = {"1": "VERY HIGH", "2": "HIGH", "3": "MEDIUM", "4": "LOW"}
 # The token in the system status text behind each order status, most advanced first.
 _STATUS_TOKENS = {"CLOSED": "CLSD", "TECO": "TECO", "CONFIRMED": "CNF", "RELEASED": "REL", "CREATED": "CRTD"}
+_COMPONENT_NUMBERS = ("MaintOrdOpCompRequiredQuantity", "MaintOrderOpComponentPrice")
 
 
-def _current(feed: feeds.Feed, landing_lines: DataFrame, identifier: str, *subkey: str) -> DataFrame:
+def _current(records: DataFrame, identifier: str, *subkey: str) -> DataFrame:
     """The newest good line per key. A line without the identifier is no record."""
-    identified = feed.records(landing_lines).where(F.col(identifier).isNotNull())
+    identified = records.where(F.col(identifier).isNotNull())
     return current_records(identified, [identifier, *subkey])
 
 
-def conform_notifications(landing_lines: DataFrame) -> DataFrame:
+def conform_notifications(records: DataFrame) -> DataFrame:
     """One row per fault notification that is not deleted, with priority, downtime and time to resolve."""
-    notifications = _current(feeds.NOTIFICATION_FEED, landing_lines, "MaintenanceNotification")
+    notifications = _current(records, "MaintenanceNotification")
     created, completed = erp_date("NotificationCreationDate"), erp_date("NotificationCompletionDate")
     own_description = F.coalesce("MaintPriorityDesc", F.lit("UNCLASSIFIED"))
     return notifications.where(~is_true("IsDeleted")).select(
@@ -68,13 +68,13 @@ def summarise_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def conform_maintenance_orders(landing_lines: DataFrame) -> DataFrame:
+def conform_maintenance_orders(records: DataFrame) -> DataFrame:
     """One row per maintenance order. A status text without a known token stands for itself."""
     text = F.col("SystemStatusText")
     statuses = [(status, text.contains(token)) for status, token in _STATUS_TOKENS.items()]
     start, end = erp_date("ScheduledBasicStartDate"), erp_date("ScheduledBasicEndDate")
     created = erp_date("MaintOrderCreationDateTime")
-    return _current(feeds.MAINTENANCE_ORDER_FEED, landing_lines, "MaintenanceOrder").select(
+    return _current(records, "MaintenanceOrder").select(
         *named(
             order_number="MaintenanceOrder",
             notification_number="MaintenanceNotification",
@@ -103,14 +103,14 @@ def summarise_maintenance_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def conform_maintenance_components(landing_lines: DataFrame, maintenance_orders: DataFrame) -> DataFrame:
+def conform_maintenance_components(records: DataFrame, maintenance_orders: DataFrame) -> DataFrame:
     """One row per part that a maintenance operation needs, with its order's plant and status if known."""
     key = {
         "order_number": "MaintenanceOrder",
         "operation": "MaintenanceOrderOperation",
         "component": "MaintenanceOrderComponent",
     }
-    lines = _current(feeds.MAINTENANCE_COMPONENT_FEED, landing_lines, *key.values())
+    lines = _current(records, *key.values())
     components = lines.where(~is_true("IsMarkedForDeletion")).select(
         *named(
             **key,
@@ -128,8 +128,9 @@ MAINTENANCE_NOTIFICATIONS = Table(
     layer="silver",
     name="maintenance_notifications",
     build=conform_notifications,
-    reads=(RAW_LANDING_LINES,),
+    reads=(feeds.NOTIFICATION_FEED,),
     validate=summarise_notifications,
+    numbers=(NumberFields(feeds.NOTIFICATION_FEED, ("MaintObjectDowntimeDuration",)),),
     source_system="ERP",
     stored_only=("priority_code", "priority_description", "creation_year", "creation_month"),
 )
@@ -137,7 +138,7 @@ MAINTENANCE_ORDERS = Table(
     layer="silver",
     name="maintenance_orders",
     build=conform_maintenance_orders,
-    reads=(RAW_LANDING_LINES,),
+    reads=(feeds.MAINTENANCE_ORDER_FEED,),
     validate=summarise_maintenance_orders,
     source_system="ERP",
     stored_only=("creation_year", "creation_month"),
@@ -146,7 +147,8 @@ MAINTENANCE_COMPONENTS = Table(
     layer="silver",
     name="maintenance_components",
     build=conform_maintenance_components,
-    reads=(RAW_LANDING_LINES, MAINTENANCE_ORDERS),
+    reads=(feeds.MAINTENANCE_COMPONENT_FEED, MAINTENANCE_ORDERS),
+    numbers=(NumberFields(feeds.MAINTENANCE_COMPONENT_FEED, _COMPONENT_NUMBERS),),
     source_system="ERP",
 )
 

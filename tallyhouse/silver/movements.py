@@ -9,7 +9,7 @@ from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import ColumnOrName, as_column, erp_date, is_true, number
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -156,6 +156,7 @@ MATERIAL_DOCUMENTS = Table(
     build=conform_material_documents,
     reads=(extracts.RAW_MATERIALS,),
     validate=summarise_material_documents,
+    numbers=(NumberFields(extracts.RAW_MATERIALS, ("quantity", "amount"), extracts.MOVEMENT_ITEM),),
     source_system="ERP",
     stored_only=("created_by", "movement_description", "posting_year", "posting_month"),
 )

@@ -11,7 +11,7 @@ from tallyhouse.functions.measures import mean, or_zero, percent_or_zero, row_co
 from tallyhouse.functions.parsing import erp_date, is_marked, is_true, number
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.datasets import AS_OF, Table
+from tallyhouse.plans.datasets import AS_OF, NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -155,6 +155,9 @@ PRODUCTION_ORDERS = Table(
     build=conform_production_orders,
     reads=(extracts.RAW_PLANT_ORDERS, AS_OF),
     validate=summarise_production_orders,
+    numbers=(
+        NumberFields(extracts.RAW_PLANT_ORDERS, ("total_quantity", "confirmed_yield_qty"), extracts.PRODUCTION_ORDER),
+    ),
     source_system="ERP",
     stored_only=("planned_start_date", "scheduled_end_date", "creation_year", "creation_month"),
 )
@@ -163,6 +166,9 @@ PRODUCTION_ITEMS = Table(
     name="production_items",
     build=conform_production_items,
     reads=(extracts.RAW_PLANT_ORDERS, PRODUCTION_ORDERS),
+    numbers=(
+        NumberFields(extracts.RAW_PLANT_ORDERS, ("total_quantity", "goods_receipt_qty"), extracts.PRODUCTION_ITEM),
+    ),
     source_system="ERP",
 )
 PLANNED_ORDERS = Table(
@@ -171,6 +177,7 @@ PLANNED_ORDERS = Table(
     build=conform_planned_orders,
     reads=(extracts.RAW_PLANT_ORDERS, AS_OF),
     validate=summarise_planned_orders,
+    numbers=(NumberFields(extracts.RAW_PLANT_ORDERS, ("total_quantity", "goods_receipt_qty"), extracts.PLANNED_ORDER),),
     source_system="ERP",
     stored_only=(*_PLANNING_DETAILS, "planned_year", "planned_month"),
 )

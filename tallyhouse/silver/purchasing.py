@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import first_match
-from tallyhouse.functions.measures import product, row_count
+from tallyhouse.functions.measures import or_zero, product, row_count, sum_where
 from tallyhouse.functions.parsing import erp_date, is_filled, number
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.datasets import AS_OF, Table
+from tallyhouse.plans.datasets import AS_OF, NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -99,23 +99,37 @@ def conform_purchase_orders(
 
 
 def summarise_purchase_orders(orders: DataFrame) -> DataFrame:
-    """One row of control figures: items, orders, vendors, date range, spend and items per status."""
-    return orders.agg(
+    """One row of control figures: items, orders, vendors, date range, spend and items per status.
+
+    `unfit_amounts` counts the items whose quantity times price is too large to hold. Items are grouped first,
+    so that only the groups are expanded for the distinct counts.
+    """
+    kinds = {"vendors": "vendor_id", "material_groups": "material_group", "plants": "plant", "currencies": "currency"}
+    is_unfit = F.expr("net_amount IS NULL AND order_qty IS NOT NULL AND net_price IS NOT NULL")
+    groups = orders.groupBy(*kinds.values()).agg(
         *named(
-            line_items=row_count(),
-            orders=F.count_distinct("po_number"),
-            vendors=F.count_distinct("vendor_id"),
-            material_groups=F.count_distinct("material_group"),
-            plants=F.count_distinct("plant"),
-            currencies=F.count_distinct("currency"),
-            blank_vendor_items=F.count_if(~is_filled("vendor_id")),
-            earliest_order=F.min("po_creation_date"),
-            latest_order=F.max("po_creation_date"),
-            total_net_amount=F.sum("net_amount"),
+            items=row_count(),
+            earliest=F.min("po_creation_date"),
+            latest=F.max("po_creation_date"),
+            amount=F.sum("net_amount"),
+            unfit_amounts=F.count_if(is_unfit),
             fully_invoiced_items=F.count_if("is_fully_invoiced"),
         ),
         *delivery_status_counts(),
     )
+    counts = ("fully_invoiced_items", "completed_items", "overdue_items", "pending_items", "unfit_amounts")
+    return groups.agg(
+        *named(
+            line_items=or_zero(F.sum("items")),
+            orders=orders.agg(F.count_distinct("po_number")).scalar(),
+            **{figure: F.count_distinct(column) for figure, column in kinds.items()},
+            blank_vendor_items=sum_where(~is_filled("vendor_id"), "items"),
+            earliest_order=F.min("earliest"),
+            latest_order=F.max("latest"),
+            total_net_amount=F.sum("amount"),
+            **{name: or_zero(F.sum(name)) for name in counts},
+        )
+    )
 
 
 PURCHASE_ORDERS = Table(
@@ -124,6 +138,10 @@ PURCHASE_ORDERS = Table(
     build=conform_purchase_orders,
     reads=(extracts.RAW_PO_HEADERS, extracts.RAW_PO_ITEMS, extracts.RAW_PO_SCHEDULE_LINES, AS_OF),
     validate=summarise_purchase_orders,
+    numbers=(
+        NumberFields(extracts.RAW_PO_ITEMS, ("order_quantity", "net_price_amount")),
+        NumberFields(extracts.RAW_PO_SCHEDULE_LINES, ("order_quantity", "committed_quantity")),
+    ),
     source_system="ERP",
     stored_only=("po_type", "incoterms", "storage_location", "order_unit"),
 )

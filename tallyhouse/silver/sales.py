@@ -8,11 +8,12 @@ from tallyhouse.functions.measures import mean, or_zero, percent_or_zero, row_co
 from tallyhouse.functions.parsing import erp_date, is_filled, number
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
 _ITEM_KEY = ["sales_order", "sales_order_item"]
+_NUMBERS = ("requested_quantity", "confirmed_quantity", "net_amount", "delivered_quantity")
 
 
 def _headers(sales_records: DataFrame) -> DataFrame:
@@ -94,6 +95,7 @@ SALES_ORDERS = Table(
     build=conform_sales_orders,
     reads=(extracts.RAW_SALES,),
     validate=summarise_sales_orders,
+    numbers=(NumberFields(extracts.RAW_SALES, _NUMBERS),),
     source_system="ERP",
     stored_only=("rejection_reason", "order_year", "order_month", "order_month_date"),
 )

@@ -5,5 +5,6 @@ SELECT count(*) AS line_items, count(DISTINCT po_number) AS orders, count(DISTIN
     exact_sum(net_amount) AS total_net_amount, count(*) FILTER (is_fully_invoiced) AS fully_invoiced_items,
     count(*) FILTER (delivery_status = 'COMPLETED') AS completed_items,
     count(*) FILTER (delivery_status = 'OVERDUE') AS overdue_items,
-    count(*) FILTER (delivery_status = 'PENDING') AS pending_items
+    count(*) FILTER (delivery_status = 'PENDING') AS pending_items,
+    count(*) FILTER (abs(order_qty * net_price) >= 1e25) AS unfit_amounts
 FROM silver_purchase_orders

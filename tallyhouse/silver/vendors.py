@@ -9,7 +9,7 @@ from tallyhouse.functions.labels import decode
 from tallyhouse.functions.measures import mean, row_count
 from tallyhouse.functions.parsing import erp_date, is_true, iso_date, number, whole_number
 from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import AS_OF, Table, View
+from tallyhouse.plans.datasets import AS_OF, NumberFields, Table, View
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -162,6 +162,7 @@ VENDORS = Table(
     build=conform_vendors,
     reads=(extracts.RAW_VENDORS, CONTRACTS),
     validate=summarise_vendors,
+    numbers=(NumberFields(extracts.RAW_VENDORS, ("contract_value",)),),
     source_system="ERP+VENDOR_MASTER",
     stored_only=(
         "street", "incoterms", "corporate_group", "vat_number", "tax_number_1", "is_deleted",
@@ -174,6 +175,7 @@ INFO_RECORDS = Table(
     build=conform_info_records,
     reads=(extracts.RAW_VENDORS, AS_OF),
     validate=summarise_info_records,
+    numbers=(NumberFields(extracts.RAW_VENDORS, ("qty_numerator", "qty_denominator")),),
     source_system="ERP",
 )
 

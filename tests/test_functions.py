@@ -73,6 +73,18 @@ def test_products_keep_small_and_large_factors_exact(check):
     check(lambda text: measures.product(parsing.number(text), parsing.number(text)), squares)
 
 
+def test_a_product_has_twelve_places_whatever_the_size_of_its_factors(check):
+    expected = {"3": "-0.000000003", "1.2345": "-0.000000001235", "12345678901234567890.5": "-12345678901.2345678905"}
+    exact = {text: Decimal(value) for text, value in expected.items()}
+    check(lambda text: measures.product(parsing.number(text), parsing.number("'-0.000000001'")), exact)
+
+
+def test_only_well_formed_numbers_with_too_many_digits_are_unfit(check):
+    fitting = ["9" * 20, "0" * 30 + "1", "1.123456789000000", "n/a" * 9, "1" * 30 + "x"]
+    unfit = ["1" + "0" * 20, " -0.0000000001 "]
+    check(parsing.is_unfit_number, dict.fromkeys(fitting, False) | dict.fromkeys(unfit, True))
+
+
 def test_percentages_of_an_unusable_whole(check):
     check(lambda whole: measures.percent(F.lit(1), whole), {4: 25.0, -4: -25.0, 0: None, None: None}, "int")
     check(lambda whole: measures.percent_or_zero(F.lit(1), whole), {4: 25.0, -4: 0.0, 0: 0.0, None: 0.0}, "int")

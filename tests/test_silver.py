@@ -4,16 +4,17 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import finance, inspections, inventory, logistics, maintenance, movements, production, sales
-from tallyhouse.silver.purchasing import conform_purchase_orders
+from tallyhouse.silver.purchasing import PURCHASE_ORDERS, conform_purchase_orders
 from tallyhouse.silver.vendors import conform_contracts, conform_info_records, conform_vendors
-from tallyhouse.sources import extracts
-from tests.support import AS_OF, by_key, erp, raw_frame, rows
+from tallyhouse.sources import extracts, feeds
+from tests.support import AS_OF, by_key, erp, raw_frame, rows, write_source
 
 
-def json_lines(spark, folder, records):
-    lines = [{"file_path": f"{folder}/a.json", "line_number": 1, "line_text": json.dumps(record)} for record in records]
-    return raw_frame(spark, extracts.RAW_LANDING_LINES, lines)
+def json_lines(spark, feed, records):
+    lines = [{"file_path": f"{feed.folder}/a.json", "line_text": json.dumps(record)} for record in records]
+    return feed.records(raw_frame(spark, extracts.RAW_LANDING_LINES, lines))
 
 
 def test_delivery_status_follows_the_flag_the_schedule_and_the_as_of_date(spark):
@@ -201,7 +202,7 @@ def test_the_latest_pull_wins_even_without_a_price(spark):
         ("a", "2025-02-01", None), ("a", "2025-01-01", "5"), ("a", "later", "6"), ("b", None, "1"), ("b", None, "2.5")
     ]
     quotes = [{"shipment_id": shipment, "run_date": day, "rate_usd": rate} for shipment, day, rate in pulls]
-    rates = logistics.conform_logistics_rates(json_lines(spark, "logistics", quotes))
+    rates = logistics.conform_logistics_rates(json_lines(spark, feeds.LOGISTICS_FEED, quotes))
     assert by_key(rates, "shipment_id", "rate_usd") == {"a": None, "b": Decimal("2.5")}
 
 
@@ -210,5 +211,26 @@ def test_maintenance_status_is_read_from_its_text(spark):
         "REL TECO": "TECO", "REL PCNF": "CONFIRMED", "CRTD CLSD": "CLOSED", "rel": "rel", "": "", None: "UNKNOWN"
     }
     records = [{"MaintenanceOrder": repr(text), "SystemStatusText": text} for text in statuses]
-    orders = maintenance.conform_maintenance_orders(json_lines(spark, "maint_order", records))
+    orders = maintenance.conform_maintenance_orders(json_lines(spark, feeds.MAINTENANCE_ORDER_FEED, records))
     assert by_key(orders, "system_status", "order_status") == statuses
+
+
+def test_long_numbers_survive_and_those_that_cannot_are_counted(spark, tmp_path):
+    quantities = {"fine": "1.2345678", "tiny": "0.0000004", "huge": "1234567890123456789"}
+    unfit = {"too fine": "1.00000000000001", "too huge": "9" * 21}
+    stock = [
+        {"entity_set": "stock", "material": name, "plant": "P", "inventory_stock_type": "01", "quantity": text}
+        for name, text in (quantities | unfit).items()
+    ]
+    item = {"purchase_order": "1", "purchase_order_item": "1", "order_quantity": "9" * 15, "net_price_amount": "9" * 15}
+    header = {"purchase_order": "1", "supplier_id": "V"}
+    warehouse = Warehouse(spark, write_source(tmp_path, material_records=stock, po_headers=[header], po_items=[item]))
+
+    positions = warehouse.refresh(inventory.INVENTORY).where("material_number NOT LIKE 'too%'")
+    expected = sorted((name, float(text), "LOW") for name, text in quantities.items())
+    assert rows(positions, "material_number", "available_qty", "stockout_risk") == expected
+    assert set(rows(warehouse.storage("validation", "silver_inventory").read(), "unfit_numbers")) == {(2,)}
+
+    assert rows(warehouse.refresh(PURCHASE_ORDERS), "net_amount") == [(None,)]
+    figures = warehouse.storage("validation", "silver_purchase_orders").read()
+    assert rows(figures, "unfit_numbers", "unfit_amounts") == [(0, 1)]
