@@ -49,5 +49,9 @@ def describe_code(code: ColumnOrName, meanings: Mapping[str, str]) -> Column:
 
 def foremost(label: ColumnOrName, ranking: Sequence[str]) -> Column:
     """Aggregate: the group's label that comes first in `ranking`, rather than first in the alphabet."""
-    place = F.min(decode(label, {name: index for index, name in enumerate(ranking)}))
-    return decode(place, dict(enumerate(ranking)))
+    return decode(F.min(place_in(label, ranking)), dict(enumerate(ranking, start=1)))
+
+
+def place_in(label: ColumnOrName, ranking: Sequence[str]) -> Column:
+    """A label's place in `ranking`, from 1. Any other label, and null, comes after them all."""
+    return decode(label, {name: place for place, name in enumerate(ranking, start=1)}, len(ranking) + 1)

@@ -108,16 +108,39 @@ def build_budget_vs_actuals(budget: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
+def budget_cells(comparison: DataFrame) -> DataFrame:
+    """One row per cost centre, account and month, with all its budget and all its actuals counted once each.
+
+    The mart repeats a line's budget for each company and currency, and a cell's actuals for each of its lines.
+    """
+    planned, actual = F.col("budget_amount_usd"), F.col("actual_amount_usd")
+    lines = comparison.groupBy(*_BUDGET_CELL, "record_id", "cost_center_name", planned).agg(
+        *named(actual_amount_usd=F.sum(actual), was_posted=F.bool_or(F.col("actual_data_source") == _FROM_LEDGER))
+    )
+    cells = lines.groupBy(*_BUDGET_CELL).agg(
+        *named(budget_lines=row_count(), budget_amount_usd=F.sum(planned)),
+        *(F.max(name).alias(name) for name in ("cost_center_name", "actual_amount_usd", "was_posted")),
+    )
+    return cells.withColumns(
+        {
+            "budget_status": _budget_status(actual, planned),
+            "utilization_band": _utilization_band(actual, planned),
+            "actual_data_source": F.when(F.col("was_posted"), _FROM_LEDGER).otherwise(_NO_ACTUALS),
+        }
+    )
+
+
 def summarise_budget_vs_actuals(comparison: DataFrame) -> DataFrame:
-    """Budget, actuals and variance per status, source of actuals and year."""
-    return comparison.groupBy("budget_status", "actual_data_source", "fiscal_year").agg(
+    """Budget, actuals and variance per status, source of actuals and year. The status is that of the whole cell."""
+    planned, actual = F.col("budget_amount_usd"), F.col("actual_amount_usd")
+    return budget_cells(comparison).groupBy("budget_status", "actual_data_source", "fiscal_year").agg(
         *named(
             cost_centers=F.count_distinct("cost_center"),
-            budget_lines=row_count(),
-            total_budget_usd=F.sum("budget_amount_usd"),
-            total_actual_usd=F.sum("actual_amount_usd"),
-            total_variance_usd=F.sum("variance_usd"),
-            avg_utilization_pct=mean("utilization_pct"),
+            budget_lines=F.sum("budget_lines"),
+            total_budget_usd=F.sum(planned),
+            total_actual_usd=F.sum(actual),
+            total_variance_usd=F.sum(actual - planned),
+            avg_utilization_pct=mean(percent(actual, F.abs(planned))),
         )
     )
 

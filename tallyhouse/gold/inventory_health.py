@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since
-from tallyhouse.functions.labels import band_above, decode, first_match
-from tallyhouse.functions.measures import mean, or_zero, ratio, row_count
+from tallyhouse.functions.labels import band_above, decode, first_match, place_in
+from tallyhouse.functions.measures import mean, or_zero, ratio, row_count, sum_where
 from tallyhouse.gold.material_quality import MATERIAL_QUALITY, MATERIAL_QUALITY_COLUMNS
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
@@ -42,6 +42,9 @@ _ACTIONS = {
 }
 _ACTIONS_WITHOUT_SUPPLY = {"CRITICAL": "URGENT ACTION REQUIRED", "HIGH": "HIGH RISK - NO SUPPLY"}
 URGENT_ACTIONS = (*_ACTIONS_WITHOUT_SUPPLY.values(), _ACTIONS["CRITICAL"])
+_ACTIONS_BY_URGENCY = [
+    actions[risk] for risk in _ACTIONS for actions in (_ACTIONS_WITHOUT_SUPPLY, _ACTIONS) if risk in actions
+]
 
 
 def with_aging(inventory: DataFrame, movements: DataFrame, freight_rates: DataFrame, as_of: date) -> DataFrame:
@@ -122,16 +125,22 @@ def build_inventory_health(
 
 
 def summarise_inventory_health(health: DataFrame) -> DataFrame:
-    """Stock, demand, inbound supply and uncovered positions per action priority and age."""
-    return health.groupBy("action_priority", "stock_aging_status").agg(
+    """Stock, demand, inbound supply and uncovered positions per action priority and age, most urgent first.
+
+    A material's demand and supply at a plant count once, under the most urgent of its positions.
+    """
+    urgency = place_in("action_priority", _ACTIONS_BY_URGENCY)
+    is_foremost = F.row_number().over(Window.partitionBy(*MATERIAL_AT_PLANT).orderBy(urgency)) == 1
+    summary = health.withColumn("is_foremost", is_foremost).groupBy("action_priority", "stock_aging_status").agg(
         *named(
             positions=row_count(),
             total_available_qty=F.sum("available_qty"),
-            total_demand_qty=F.sum("planned_demand_qty"),
-            total_inbound_qty=F.sum("open_po_inbound_qty"),
+            total_demand_qty=sum_where(F.col("is_foremost"), "planned_demand_qty"),
+            total_inbound_qty=sum_where(F.col("is_foremost"), "open_po_inbound_qty"),
             uncovered_positions=F.count_if(F.col("coverage_status") == "NOT COVERED"),
         )
     )
+    return summary.orderBy(urgency, place_in("stock_aging_status", list(_AGING_LIMITS)))
 
 
 AGED_STOCK = View(build=with_aging, reads=(INVENTORY, MATERIAL_DOCUMENTS, LOGISTICS_RATES, AS_OF))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import first_match, foremost
+from tallyhouse.functions.labels import first_match, foremost, place_in
 from tallyhouse.functions.measures import mean, row_count
 from tallyhouse.gold.material_quality import MATERIAL_QUALITY, MATERIAL_QUALITY_COLUMNS
 from tallyhouse.operators.frames import named
@@ -15,6 +15,7 @@ from tallyhouse.silver.production import PLANNED_ORDERS, PRODUCTION_ORDERS
 from tallyhouse.silver.sales import SALES_ORDERS
 
 SUPPLY_GAP = "SUPPLY GAP"
+_SUPPLY_STATUSES = (SUPPLY_GAP, "PARTIAL COVERAGE", "SUPPLY ADEQUATE")
 
 _DETAIL_COLUMNS = (
     "production_confirmed_qty", "avg_production_duration_days", "total_delivered_to_customers",
@@ -102,16 +103,24 @@ def build_manufacturing_analytics(
 
 
 def summarise_manufacturing_analytics(manufacturing: DataFrame) -> DataFrame:
-    """Planned production, demand, stock and overdue orders per supply status and stockout risk."""
-    return manufacturing.groupBy("supply_demand_status", "stockout_risk").agg(
+    """Planned production, demand, stock and overdue orders per supply status and stockout risk, worst first.
+
+    A material's demand and stock at a plant count once, however many production statuses repeat them.
+    """
+    labels = ["supply_demand_status", "stockout_risk"]
+    materials = manufacturing.groupBy(*MATERIAL_AT_PLANT, *labels, "open_customer_demand", "available_stock").agg(
+        *named(planned=F.sum("production_planned_qty"), overdue=F.sum("overdue_production_orders"))
+    )
+    summary = materials.groupBy(*labels).agg(
         *named(
-            row_count=row_count(),
-            total_planned_production=F.sum("production_planned_qty"),
+            material_plants=row_count(),
+            total_planned_production=F.sum("planned"),
             total_open_demand=F.sum("open_customer_demand"),
             total_available_stock=F.sum("available_stock"),
-            overdue_orders=F.sum("overdue_production_orders"),
+            overdue_orders=F.sum("overdue"),
         )
     )
+    return summary.orderBy(place_in("supply_demand_status", _SUPPLY_STATUSES), place_in("stockout_risk", RISK_LEVELS))
 
 
 MANUFACTURING_ANALYTICS = Table(

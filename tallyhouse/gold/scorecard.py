@@ -19,6 +19,9 @@ _POINTS_PER_CARRIER, _MAX_CARRIER_POINTS = 2, 10
 # The score from which each tier is given.
 TIER_FLOORS = {"STRATEGIC": 85, "PREFERRED": 70, "APPROVED": 50}
 
+# The rates that go into the score.
+SCORED_RATES = (*_RATE_WEIGHTS, "avg_defect_rate_pct")
+
 _HEADLINE_FIGURES = (
     "total_pos", "total_spend_usd", "on_time_delivery_pct", "invoice_accuracy_pct", "total_inspection_lots",
     "lot_acceptance_rate_pct", "avg_defect_rate_pct", "poor_lots", "carrier_options",
@@ -40,7 +43,7 @@ def _vendor_score() -> Column:
 
 
 def build_vendor_scorecard(sourced_vendors: DataFrame, deliveries: DataFrame, quality: DataFrame) -> DataFrame:
-    """One row per known vendor. A missing rate is shown as zero but scored as neutral."""
+    """One row per known vendor. A missing rate is shown as zero, scored as neutral and listed in `missing_rates`."""
     measured = sourced_vendors.join(deliveries, "vendor_id", "left").join(quality, "vendor_id", "left")
     return measured.withColumn("vendor_score", _vendor_score()).select(
         "vendor_id", "vendor_name", "vendor_category", "country",
@@ -48,6 +51,7 @@ def build_vendor_scorecard(sourced_vendors: DataFrame, deliveries: DataFrame, qu
         "vendor_score",
         band_from(rounded("vendor_score", 1), TIER_FLOORS, "UNDER REVIEW").alias("vendor_tier"),
         *_DETAIL_COLUMNS,
+        F.array_compact(F.array(*(F.when(F.isnull(rate), rate) for rate in SCORED_RATES))).alias("missing_rates"),
     )
 
 
@@ -70,7 +74,7 @@ VENDOR_SCORECARD = Table(
     build=build_vendor_scorecard,
     reads=(SOURCED_VENDORS, VENDOR_DELIVERIES, VENDOR_QUALITY),
     validate=summarise_vendor_scorecard,
-    stored_only=_DETAIL_COLUMNS,
+    stored_only=(*_DETAIL_COLUMNS, "missing_rates"),
 )
 
 

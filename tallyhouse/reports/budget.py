@@ -1,35 +1,40 @@
 """Reports on cost centres that miss their budget."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import percent
-from tallyhouse.gold.budget import BUDGET_VS_ACTUALS
+from tallyhouse.gold.budget import BUDGET_VS_ACTUALS, budget_cells
 from tallyhouse.operators.frames import named
 from tallyhouse.plans.warehouse import Warehouse
 
 
-def _per_cost_center_and_year(budget_lines: DataFrame) -> DataFrame:
-    budget, actual = F.sum("budget_amount_usd"), F.sum("actual_amount_usd")
-    return budget_lines.groupBy("cost_center", "cost_center_name", "fiscal_year").agg(
-        *named(
-            total_budget_usd=budget,
-            total_actual_usd=actual,
-            total_variance_usd=F.sum("variance_usd"),
-            utilization_pct=percent(actual, budget),
-        )
+def _totals() -> list[Column]:
+    budget, actual = F.col("budget_amount_usd"), F.col("actual_amount_usd")
+    return named(
+        total_budget_usd=F.sum(budget),
+        total_actual_usd=F.sum(actual),
+        total_variance_usd=F.sum(actual - budget),
+        utilization_pct=percent(F.sum(actual), F.sum(budget)),
     )
 
 
 def overruns(comparison: DataFrame) -> DataFrame:
     """The budget lines that were exceeded, summed per cost centre and year."""
-    return _per_cost_center_and_year(comparison.where(F.col("budget_status") == "OVER BUDGET"))
+    exceeded = comparison.where(F.col("budget_status") == "OVER BUDGET")
+    return exceeded.groupBy("cost_center", "cost_center_name", "fiscal_year").agg(*_totals())
 
 
 def underspend(comparison: DataFrame) -> DataFrame:
-    """The budget lines with postings that stayed below 80%, summed per cost centre and year."""
-    under = F.col("utilization_band").isin("UNDER BUDGET", "SIGNIFICANTLY UNDER")
-    return _per_cost_center_and_year(comparison.where(under))
+    """The budget cells that stayed below 80%, or were not touched, summed per cost centre and year.
+
+    `movable_usd` is their unused budget. A net credit frees no more than was budgeted.
+    """
+    is_under = F.col("utilization_band").isin("UNDER BUDGET", "SIGNIFICANTLY UNDER", "NO ACTUALS YET")
+    unused = F.col("budget_amount_usd") - F.greatest("actual_amount_usd", F.lit(0))
+    return budget_cells(comparison).where(is_under).groupBy("cost_center", "fiscal_year").agg(
+        F.max("cost_center_name").alias("cost_center_name"), *_totals(), F.sum(unused).alias("movable_usd")
+    )
 
 
 def budget_overruns(spark: SparkSession, source_dir: str, **options) -> DataFrame:

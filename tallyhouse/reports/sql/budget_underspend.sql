@@ -1,7 +1,6 @@
-SELECT cost_center, cost_center_name, fiscal_year, exact_sum(budget_amount_usd) AS total_budget_usd,
-    exact_sum(actual_amount_usd) AS total_actual_usd, exact_sum(variance_usd) AS total_variance_usd,
-    100 * total_actual_usd / total_budget_usd AS utilization_pct
-FROM gold_budget_vs_actuals
-WHERE budget_amount_usd > 0 AND actual_amount_usd <> 0
-    AND 5 * exact(actual_amount_usd) < 4 * exact(budget_amount_usd)
-GROUP BY cost_center, cost_center_name, fiscal_year
+SELECT cost_center, fiscal_year, max(name) AS cost_center_name, exact_sum(allowed) AS total_budget_usd,
+    exact_sum(spent) AS total_actual_usd, exact_sum(spent - allowed) AS total_variance_usd,
+    100 * total_actual_usd / total_budget_usd AS utilization_pct,
+    exact_sum(allowed - greatest(spent, 0)) AS movable_usd
+FROM budget_cells WHERE allowed > 0 AND 5 * spent < 4 * allowed
+GROUP BY cost_center, fiscal_year

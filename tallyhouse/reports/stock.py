@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import decode
+from tallyhouse.functions.measures import rounded
 from tallyhouse.gold.inventory_health import INVENTORY_HEALTH, URGENT_ACTIONS
 from tallyhouse.operators.ranking import LIST_SIZE, top_list
 from tallyhouse.plans.warehouse import Warehouse
@@ -33,11 +34,11 @@ def urgent_positions(health: DataFrame) -> DataFrame:
 
 
 def first_to_run_out(health: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """The critical and high-risk positions with the fewest estimated days of stock."""
-    at_risk = health.where(F.col("stockout_risk").isin("CRITICAL", "HIGH")).select(
+    """The positions with the fewest estimated days of stock, among those that still have some and are drawn on."""
+    dwindling = health.where(F.col("estimated_days_of_stock") > 0).select(
         *STOCK_POSITION, "available_qty", "stockout_risk", "estimated_days_of_stock", "avg_replenishment_days"
     )
-    return top_list(at_risk, [F.asc_nulls_last("estimated_days_of_stock"), *STOCK_POSITION], size)
+    return top_list(dwindling, [rounded("estimated_days_of_stock", 6), *STOCK_POSITION], size)
 
 
 def dashboard_stock_risk(spark: SparkSession, source_dir: str, *, risk: str | None = None, **options) -> DataFrame:
@@ -51,5 +52,5 @@ def critical_stock(spark: SparkSession, source_dir: str, **options) -> DataFrame
 
 
 def shortest_stock_cover(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """The twenty endangered stock positions that will run out first."""
+    """The twenty stock positions that will run out first. `critical_stock` lists those that already have."""
     return Warehouse(spark, source_dir, **options).report(first_to_run_out, INVENTORY_HEALTH)

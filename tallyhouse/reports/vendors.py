@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import decode
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, rounded, row_count
 from tallyhouse.gold.cycle_time import CYCLE_GROUP, DELIVERY_BUCKETS, PO_CYCLE_TIME
-from tallyhouse.gold.scorecard import TIER_FLOORS, VENDOR_SCORECARD
+from tallyhouse.gold.scorecard import SCORED_RATES, TIER_FLOORS, VENDOR_SCORECARD
 from tallyhouse.gold.spend import SPEND_ANALYTICS
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.ranking import LIST_SIZE, top_list, with_global_rank
@@ -79,11 +79,13 @@ def scores_beside_spend(scorecard: DataFrame, spend: DataFrame, as_of: date) ->
 
 
 def weakest_vendors(scorecard: DataFrame, size: int = 10) -> DataFrame:
-    """The lowest scores among the vendors below the preferred tier, with the rates behind them."""
-    low = scorecard.where(_is_low_performer()).select(
-        "vendor_id", "vendor_name", "vendor_score", "on_time_delivery_pct", "invoice_accuracy_pct",
-        "lot_acceptance_rate_pct", "avg_quality_score",
-    )
+    """The lowest scores among the vendors below the preferred tier, with the five figures that make up a score.
+
+    A rate that was never measured, and so did not count against the vendor, is null.
+    """
+    rates = [F.when(~F.array_contains("missing_rates", rate), F.col(rate)).alias(rate) for rate in SCORED_RATES]
+    shown = ["vendor_id", "vendor_name", "vendor_score", *rates, "carrier_options"]
+    low = scorecard.where(_is_low_performer()).select(*shown)
     return top_list(low, [rounded("vendor_score", 6), "vendor_id"], size)
 
 

@@ -7,14 +7,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.currency import in_usd
 from tallyhouse.functions.dates import days_since
-from tallyhouse.functions.labels import band_above, band_up_to
+from tallyhouse.functions.labels import band_above, band_up_to, place_in
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, ratio, row_count, sum_where
 from tallyhouse.functions.parsing import number
 from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import AS_OF, NumberFields, Table
+from tallyhouse.plans.datasets import AS_OF, NumberFields, Table, View
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import movements as moves
+from tallyhouse.silver.finance import USD_RATES
 from tallyhouse.sources import extracts
 
 STOCK_POSITION = ["material_number", "plant", "storage_location", "base_unit"]
@@ -66,8 +68,8 @@ def conform_inventory(material_records: DataFrame, as_of: date) -> DataFrame:
 
 
 def summarise_inventory(inventory: DataFrame) -> DataFrame:
-    """Positions and stock per stockout risk, and over all of them in a row whose risk is null."""
-    return inventory.rollup("stockout_risk").agg(
+    """Positions and stock per stockout risk, worst first, and over all of them in a row whose risk is null."""
+    summary = inventory.rollup("stockout_risk").agg(
         *named(
             positions=row_count(),
             materials=F.count_distinct("material_number"),
@@ -76,10 +78,14 @@ def summarise_inventory(inventory: DataFrame) -> DataFrame:
         ),
         *(F.sum(name).alias(name) for name in (*_STOCK_TYPE_COLUMNS.values(), "total_stock_qty")),
     )
+    return summary.orderBy(place_in("stockout_risk", RISK_LEVELS))
 
 
-def derive_inventory(movements: DataFrame, as_of: date) -> DataFrame:
-    """One row per stock position and cost centre, with the stock and value that its movements imply."""
+def derive_inventory(movements: DataFrame, as_of: date, **further: Column) -> DataFrame:
+    """One row per stock position and cost centre, with the stock and value that its movements imply.
+
+    The value is in `currency`, unless the position moved in several. `further` names more aggregates to add.
+    """
     place = [*STOCK_POSITION, "cost_center"]
     flows = (
         movements.dropna(subset=moves.MATERIAL_AT_PLANT)
@@ -95,6 +101,9 @@ def derive_inventory(movements: DataFrame, as_of: date) -> DataFrame:
                 first_movement_date=F.min("posting_date"),
                 last_movement_date=F.max("posting_date"),
                 avg_unit_value=F.avg(ratio("amount_company_currency", "quantity")),
+                currency=F.max("company_currency"),
+                distinct_vendors=distinct_filled("vendor_id"),
+                **further,
             )
         )
     )
@@ -115,20 +124,34 @@ def derive_inventory(movements: DataFrame, as_of: date) -> DataFrame:
             snapshot_date=F.lit(as_of),
         ),
         "po_receipt_qty", "production_issue_qty", "first_movement_date", "last_movement_date",
+        "currency", "distinct_vendors", *further,
+    )
+
+
+def value_stock(movements: DataFrame, usd_rates: DataFrame, as_of: date) -> DataFrame:
+    """The derived inventory with a value in USD. Each movement is converted from its own company's currency."""
+    unit_value = ratio(in_usd("amount_company_currency", "company_currency", usd_rates), "quantity")
+    positions = derive_inventory(
+        movements.withColumn("unit_value_usd", unit_value),
+        as_of,
+        currency_count=distinct_filled("company_currency"),
+        avg_unit_value_usd=F.avg("unit_value_usd"),
     )
+    return positions.withColumn("stock_value_usd", F.col("current_stock_qty") * or_zero("avg_unit_value_usd"))
 
 
-def summarise_derived_inventory(inventory: DataFrame) -> DataFrame:
-    """Stock, value, idle time and turnover per activity status and stockout risk."""
-    return inventory.groupBy("stock_activity_status", "stockout_risk").agg(
+def summarise_derived_inventory(inventory: DataFrame, **further: Column) -> DataFrame:
+    """Stock, idle time, turnover and any `further` aggregates per activity status and stockout risk, worst first."""
+    summary = inventory.groupBy("stock_activity_status", "stockout_risk").agg(
         *named(
             positions=row_count(),
             total_stock_qty=F.sum("current_stock_qty"),
-            total_stock_value=F.sum("estimated_stock_value"),
+            **further,
             avg_days_since_movement=mean("days_since_last_movement"),
             avg_turnover_ratio=mean("stock_turnover_ratio"),
         )
     )
+    return summary.orderBy(place_in("stockout_risk", RISK_LEVELS), place_in("stock_activity_status", list(_IDLE_DAYS)))
 
 
 INVENTORY = Table(
@@ -148,9 +171,11 @@ INVENTORY_FROM_MOVEMENTS = Table(
     validate=summarise_derived_inventory,
     source_system="ERP_MOVEMENTS",
     stored_only=(
-        "snapshot_date", "po_receipt_qty", "production_issue_qty", "first_movement_date", "last_movement_date"
+        "snapshot_date", "po_receipt_qty", "production_issue_qty", "first_movement_date", "last_movement_date",
+        "currency", "distinct_vendors",
     ),
 )
+VALUED_STOCK = View(build=value_stock, reads=(moves.MATERIAL_DOCUMENTS, USD_RATES, AS_OF))
 
 
 def silver_inventory(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -169,6 +194,14 @@ def stockout_risk_summary(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def stock_activity_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """How much stock and value is tied up in slow, active and exhausted positions."""
+    """How much stock, and how much value in USD, is tied up in slow, active and exhausted positions."""
     warehouse = Warehouse(spark, source_dir, **options)
-    return warehouse.report(summarise_derived_inventory, INVENTORY_FROM_MOVEMENTS)
+    return warehouse.report(summarise_derived_inventory, VALUED_STOCK, total_stock_value_usd=F.sum("stock_value_usd"))
+
+
+def stock_valuation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """The stock derived from movements with its currency, its vendors and a value in USD that can be added up."""
+    return Warehouse(spark, source_dir, **options).result(VALUED_STOCK).select(
+        *STOCK_POSITION, "cost_center", "current_stock_qty", "estimated_stock_value", "currency", "currency_count",
+        "distinct_vendors", "avg_unit_value_usd", "stock_value_usd",
+    )

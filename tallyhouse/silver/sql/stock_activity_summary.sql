@@ -1,4 +1,4 @@
 SELECT stock_activity_status, stockout_risk, count(*) AS positions,
-    exact_sum(current_stock_qty) AS total_stock_qty, sum(estimated_stock_value) AS total_stock_value,
+    exact_sum(current_stock_qty) AS total_stock_qty, sum(stock_value_usd) AS total_stock_value_usd,
     avg(days_since_last_movement) AS avg_days_since_movement, avg(stock_turnover_ratio) AS avg_turnover_ratio
-FROM silver_inventory_from_movements GROUP BY ALL
+FROM valued_stock GROUP BY ALL
