@@ -9,8 +9,6 @@ from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.parsing import is_filled
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import SortedSlices
 from tallyhouse.plans.datasets import AS_OF
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.finance import BUDGET, JOURNAL_ENTRIES
@@ -18,6 +16,8 @@ from tallyhouse.silver.inventory import INVENTORY
 from tallyhouse.silver.movements import MATERIAL_AT_PLANT, MATERIAL_DOCUMENTS, quantity_issued, quantity_received
 
 _LEDGER_LINE = ["company_code", "fiscal_year", "document_number", "line_item"]
+# Document numbers have ten digits, so those that share this many leading ones are at most ten thousand.
+_RANGE_DIGITS = 6
 
 
 def _placed(rows: DataFrame) -> DataFrame:
@@ -63,21 +63,29 @@ def run_stock_ledger(movements: DataFrame, as_of: date) -> DataFrame:
 def burn_down_budget(journal: DataFrame, budget: DataFrame) -> DataFrame:
     """Every cost posting with its cost centre's year-to-date total and budget for that calendar year.
 
-    One cost centre may hold a large part of the ledger, so its running total is spread over many tasks.
+    One cost centre may hold a large part of the ledger. So postings are totalled in stretches of one day and a
+    range of documents, and the opening balance and the budget are worked out on those totals. The postings are
+    shuffled once, to meet their stretch and be summed up within it.
     """
     budget_year = ["cost_center", "year"]
+    document_range = F.substring("document_number", 1, _RANGE_DIGITS).alias("document_range")
     postings = journal.where(is_filled("cost_center") & F.col("posting_date").isNotNull()).select(
-        *_LEDGER_LINE, "cost_center", "posting_date", "signed_amount_usd", F.year("posting_date").alias("year")
-    )
-    running = (
-        SortedSlices.of(postings, [*budget_year, "posting_date", *_LEDGER_LINE])
-        .with_running_sum("ytd_actual_usd", or_zero("signed_amount_usd"), within=budget_year)
-        .rows()
+        F.struct("cost_center", "posting_date", "company_code", "fiscal_year", document_range).alias("stretch"),
+        "document_number",
+        "line_item",
+        or_zero("signed_amount_usd").alias("amount"),
     )
     budgets = budget.groupBy("cost_center", F.col("fiscal_year").alias("year")).agg(
         F.sum("budget_amount_usd").alias("year_budget_usd")
     )
-    return lookup(running, budgets, budget_year).select(
+    totals = postings.groupBy("stretch").agg(F.sum("amount").alias("total"))
+    totals = totals.select("*", "stretch.cost_center", F.year("stretch.posting_date").alias("year"))
+    opening = F.sum("total").over(Window.partitionBy(*budget_year).orderBy("stretch")) - F.col("total")
+    stretches = totals.withColumn("opening", opening).join(budgets, budget_year, "left").drop(*budget_year)
+
+    within = F.sum("amount").over(Window.partitionBy("stretch").orderBy("document_number", "line_item"))
+    running = postings.join(stretches, "stretch").withColumn("ytd_actual_usd", F.col("opening") + within)
+    return running.select("*", "stretch.*").select(
         *_LEDGER_LINE, "cost_center", "posting_date", "ytd_actual_usd", "year_budget_usd",
         (F.col("ytd_actual_usd") > F.col("year_budget_usd")).alias("is_over_budget"),
     )

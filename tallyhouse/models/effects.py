@@ -17,7 +17,7 @@ from tallyhouse.functions.measures import or_zero, row_count
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import materialize
-from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.versions import Version, VersionedTable
 
 # Keeps the fit defined when an input is constant or separates the outcomes perfectly.
 _RIDGE_PENALTY = 1e-4
@@ -52,12 +52,13 @@ class EffectModel:
         count, baseline = examples.agg(row_count(), or_zero(F.avg("label"))).first()
         observed = examples.fillna("").unpivot("label", list(self.categories), "category", "value")
         excess = F.col("label") - baseline
-        effects = store.stage(observed.groupBy("category", "value").agg(*named(seen=row_count(), excess=F.sum(excess))))
+        totals = observed.groupBy("category", "value").agg(*named(seen=row_count(), excess=F.sum(excess)))
+        effects = store.stage(totals, partition_by=["category"])
 
         intercept, weights = 0.0, dict.fromkeys(self._feature_names, 0.0)
         if count:
             # An example's own outcome is left out of its effects, or the fit would trust rare values blindly.
-            features = self._features(examples, effects.read(examples.sparkSession), own_excess=excess)
+            features = self._features(examples, effects, own_excess=excess)
             intercept, weights = self._regress(materialize(features))
         store.commit(effects, examples=count, intercept=intercept, weights=weights)
 
@@ -69,7 +70,7 @@ class EffectModel:
         weights: Mapping[str, float] = saved.notes["weights"]
         linear = saved.notes["intercept"] + sum(weight * F.col(name) for name, weight in weights.items())
         prediction = 1 / (1 + F.exp(-linear)) if self.family == "binomial" else linear
-        return self._features(rows, saved.read(rows.sparkSession)).select(*rows.columns, prediction.alias("prediction"))
+        return self._features(rows, saved).select(*rows.columns, prediction.alias("prediction"))
 
     @property
     def _feature_names(self) -> list[str]:
@@ -81,12 +82,12 @@ class EffectModel:
         fitted = regression.fit(vectors)
         return fitted.intercept, dict(zip(self._feature_names, fitted.coefficients.toArray().tolist(), strict=True))
 
-    def _features(self, rows: DataFrame, effects: DataFrame, own_excess: Column | None = None) -> DataFrame:
+    def _features(self, rows: DataFrame, effects: Version, own_excess: Column | None = None) -> DataFrame:
         excess, seen = F.col("excess"), F.col("seen")
         if own_excess is not None:
             excess, seen = excess - own_excess, seen - 1
         for category in self.categories:
-            known = effects.where(F.col("category") == category).drop("category")
+            known = effects.read_partition(rows.sparkSession, "category", category)
             matched = lookup(rows.withColumn("value", F.coalesce(category, F.lit(""))), known, ["value"])
             rows = matched.select(*rows.columns, or_zero(excess / (seen + self.shrinkage)).alias(f"{category}_effect"))
         return rows

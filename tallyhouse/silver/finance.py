@@ -107,20 +107,29 @@ def conform_journal_entries(journal_entries: DataFrame, usd_rates: DataFrame) ->
 
 
 def summarise_journal_entries(journal: DataFrame) -> DataFrame:
-    """One row of control figures: lines, documents, cost objects, posting range, debits and credits."""
-    side = F.col("debit_credit")
-    return journal.agg(
+    """One row of control figures: lines, documents, cost objects, posting range, debits and credits.
+
+    Lines are grouped by cost object first, so that only the groups are expanded for the distinct counts.
+    """
+    side, objects = F.col("debit_credit"), ("company_code", "cost_center", "gl_account", "fiscal_year")
+    groups = journal.groupBy(*objects).agg(
+        *named(
+            lines=row_count(),
+            earliest=F.min("posting_date"),
+            latest=F.max("posting_date"),
+            debits=sum_where(side == DEBIT, "amount_usd"),
+            credits=sum_where(side == CREDIT, "amount_usd"),
+        )
+    )
+    return groups.agg(
         *named(
-            total_line_items=row_count(),
-            distinct_documents=F.count_distinct("document_number"),
-            company_codes=distinct_filled("company_code"),
-            cost_centers=distinct_filled("cost_center"),
-            gl_accounts=distinct_filled("gl_account"),
-            fiscal_years=distinct_filled("fiscal_year"),
-            earliest_posting=F.min("posting_date"),
-            latest_posting=F.max("posting_date"),
-            total_debits_usd=sum_where(side == DEBIT, "amount_usd"),
-            total_credits_usd=sum_where(side == CREDIT, "amount_usd"),
+            total_line_items=or_zero(F.sum("lines")),
+            distinct_documents=journal.agg(F.count_distinct("document_number")).scalar(),
+            **{f"{name}s": distinct_filled(name) for name in objects},
+            earliest_posting=F.min("earliest"),
+            latest_posting=F.max("latest"),
+            total_debits_usd=or_zero(F.sum("debits")),
+            total_credits_usd=or_zero(F.sum("credits")),
         )
     )
 
@@ -143,6 +152,7 @@ JOURNAL_ENTRIES = Table(
     validate=summarise_journal_entries,
     numbers=(NumberFields(extracts.RAW_JOURNAL, ("amount", "quantity")),),
     source_system="ERP",
+    partition_by=("posting_year",),
     stored_only=("document_date", "item_text", "posting_year", "posting_month"),
 )
 

@@ -158,6 +158,7 @@ MATERIAL_DOCUMENTS = Table(
     validate=summarise_material_documents,
     numbers=(NumberFields(extracts.RAW_MATERIALS, ("quantity", "amount"), extracts.MOVEMENT_ITEM),),
     source_system="ERP",
+    partition_by=("posting_year",),
     stored_only=("created_by", "movement_description", "posting_year", "posting_month"),
 )
 MATERIAL_MASTER = Table(

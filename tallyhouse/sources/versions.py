@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import ProgressLog, unique_name
+from tallyhouse.sources.files import Folder, ProgressLog, unique_name
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,13 @@ class Version:
         """The rows of this version."""
         return spark.read.schema(self.schema).format(self.file_format).load(self.path)
 
+    def read_partition(self, spark: SparkSession, column: str, value: str) -> DataFrame:
+        """The other columns of one partition. Read by its own folder, Spark plans with that partition's size."""
+        schema = StructType([field for field in self.schema if field.name != column])
+        if not Folder(spark, self.path).has(f"{column}={value}"):
+            return self.read(spark).drop(column).limit(0)
+        return spark.read.schema(schema).format(self.file_format).load(f"{self.path}/{column}={value}")
+
 
 class VersionedTable:
     """A folder with one subfolder per write, and a log of the writes that were committed.

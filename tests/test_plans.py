@@ -57,3 +57,21 @@ def test_a_report_on_this_year_skips_the_other_years_of_the_stored_mart(spark, s
     for frame in (report, by_name):
         assert re.search(r"PartitionFilters: \[[^]]*spend_year#\d+ = 2026", plan_of(frame))
     assert by_name.collect() == [(2026,)]
+
+
+@pytest.mark.parametrize("table", ["journal_entries", "material_documents"])
+@pytest.mark.usefixtures("built_location")
+def test_a_question_about_one_year_skips_the_rest_of_the_largest_tables(spark, table):
+    plan = plan_of(spark.sql(f"SELECT count(*) FROM silver.{table} WHERE posting_year = 2025"))
+    assert re.search(r"PartitionFilters: \[[^]]*posting_year#\d+ = 2025", plan)
+
+
+@pytest.mark.parametrize("name", ["journal_control_totals", "purchase_order_totals"])
+def test_control_totals_expand_groups_and_not_rows(spark, sample_source, built_location, name):
+    plan = plan_of(all_jobs()[name](spark, sample_source, location=built_location))
+    assert re.findall(r"Expand .*\n\W*(\w+)", plan) == ["HashAggregate"]
+
+
+def test_the_burn_down_shuffles_the_postings_once(spark, sample_source, built_location):
+    plan = plan_of(all_jobs()["budget_burn_down"](spark, sample_source, location=built_location))
+    assert [child for child in re.findall(r"Exchange .*\n\W*(\w+)", plan) if "Aggregate" not in child] == ["Project"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import catalog
-from tallyhouse.sources.files import ProgressLog, scratch_folder
+from tallyhouse.sources.files import ProgressLog, Scratch, scratch_folder
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming.upserts import UpsertTable, signed_changes
 from tests.support import executed_plan, rows
@@ -122,3 +122,18 @@ def test_only_newer_versions_take_effect(spark, tmp_path):
     changes = table.keep_newest(spark.createDataFrame([("a", 4), ("b", 6), (None, 8), (None, 9), ("c", 1)], schema), 1)
     assert rows(signed_changes(changes)) == [(1, 1), (7, -1), (9, 1)]
     assert rows(table.read()) == [(None, 9), ("a", 5), ("b", 6), ("c", 1)]
+
+
+def test_one_partition_is_read_by_its_own_files(spark, tmp_path):
+    kinds = spark.range(100).select("id", F.when(F.col("id") < 2, "few").otherwise("many").alias("kind"))
+    version = VersionedTable(spark, str(tmp_path)).stage(kinds, partition_by=["kind"])
+    few = version.read_partition(spark, "kind", "few")
+    assert rows(few) == [(0,), (1,)]
+    assert all("kind=few" in file for file in few.inputFiles())
+    assert rows(version.read_partition(spark, "kind", "none")) == []
+
+
+def test_scratch_results_last_as_long_as_their_block(spark):
+    with Scratch(spark) as scratch:
+        assert scratch.keep(spark.range(3)).count() == 3
+    assert not Path(urlparse(scratch.path).path).exists()
