@@ -5,10 +5,11 @@ This guards against accidents. It is no sandbox: give the assistant's session re
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.plans.rebuild import ALL_TABLES
@@ -19,7 +20,8 @@ DEFAULT_ROW_CAP = 100
 
 # The words that mark a statement as one that changes data.
 _CHANGING_WORDS = re.compile(r"\b(DROP|DELETE|TRUNCATE|ALTER|INSERT|UPDATE)\b", re.IGNORECASE)
-_DESCRIBING_COMMAND = re.compile(r"(SHOW|DESC|DESCRIBE)\b", re.IGNORECASE)
+_SPACE = r"(?:\s|--[^\n]*|/\*.*?\*/)*"
+_EXPLAIN = re.compile(rf"{_SPACE}EXPLAIN\b{_SPACE}(?:(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?", re.IGNORECASE | re.DOTALL)
 
 # Statements that meet each outcome, for checking the guard on a new deployment.
 PROBE_STATEMENTS = (
@@ -52,7 +54,7 @@ class Answer:
 class ReadOnlySql:
     """Answers SQL over the raw extracts (`po_items`) and the warehouse's tables (`gold_spend_pareto`).
 
-    The names are temporary views in a session of its own, made when a statement first mentions them.
+    The names are temporary views in a session of its own, made when a statement first mentions or lists them.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, **options):
@@ -72,14 +74,21 @@ class ReadOnlySql:
             return Answer("error", message=str(failure))
 
     def _plan(self, statement: str) -> DataFrame:
-        for name in self._unseen.keys() & re.findall(r"\w+", statement.lower()):
-            self._warehouse.read(self._unseen[name]).createOrReplaceTempView(name)
-            del self._unseen[name]
-        text = statement.strip().rstrip(";")
-        if not _DESCRIBING_COMMAND.match(text):
-            # Spark runs a command as soon as it sees it. As a subquery, CREATE, MERGE or SET doesn't even parse.
-            text = f"SELECT * FROM (\n{text}\n)"
-        return self._warehouse.spark.sql(text)
+        """Spark runs a command as soon as it is given one, so its parser is asked first what the text is."""
+        spark = self._warehouse.spark
+        parser = spark._jsparkSession.sessionState().sqlParser()
+        kind = parser.parsePlan(statement).nodeName()
+        if kind == "ExplainCommand" and (explain := _EXPLAIN.match(statement)):
+            self._plan(statement[explain.end() :])
+        elif not kind.startswith(("Show", "Describe")):
+            parser.parseQuery(statement)
+
+        mentioned = self._unseen.keys() & re.findall(r"\w+", statement.lower())
+        for name in list(self._unseen) if kind.startswith(("ShowTables", "ShowViews")) else mentioned:
+            with suppress(AnalysisException):
+                self._warehouse.read(self._unseen[name]).createOrReplaceTempView(name)
+                del self._unseen[name]
+        return spark.sql(statement)
 
 
 def guarded_adhoc_sql(

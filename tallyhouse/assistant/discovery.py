@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import row_count
-from tallyhouse.operators.frames import named, union_all
-from tallyhouse.plans.build import concurrently
+from tallyhouse.operators.frames import named, union_all, union_labelled, with_doubles
+from tallyhouse.plans.build import concurrently, store_missing_tables
+from tallyhouse.plans.rebuild import ALL_TABLES, GOLD_MARTS
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.profiles import profile_columns
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import ALL_EXTRACTS
 
+PROFILED_COLUMNS = 10
+
 _SAMPLE_ROWS = 3
 
 
@@ -54,6 +58,11 @@ def describe_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
     )
 
 
+def profile_table(spark: SparkSession, schema: str, name: str, top: int = PROFILED_COLUMNS) -> DataFrame:
+    """The exact profile of the `top` best filled columns of a registered table."""
+    return profile_columns(with_doubles(_table(spark, schema, name))).where(F.col("populated_rank") <= top)
+
+
 def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
     """`describe_table` for every table that the catalog lists in a schema."""
     return union_all(describe_table(spark, schema, name) for name in catalog.table_names(spark, schema))
@@ -66,6 +75,38 @@ def register_extracts(warehouse: Warehouse) -> str:
     return schema
 
 
+def locate_table(warehouse: Warehouse, name: str) -> tuple[str, str]:
+    """Register an extract (`po_items`) or a stored table (`gold_spend_pareto`), and give its schema and name there."""
+    for table in ALL_TABLES:
+        if table.full_name == name.replace(".", "_") and (version := warehouse.stored_version(table)):
+            schema = warehouse.create_schema(table.layer)
+            warehouse.register(table, version)
+            return schema, table.name
+    for extract in ALL_EXTRACTS:
+        if extract.name == name:
+            schema = warehouse.create_schema("raw")
+            warehouse.source.register(extract, schema, as_stored=True)
+            return schema, name
+    raise UnknownTableError(f"The warehouse has no table {name!r}, or has not stored it yet.")
+
+
 def catalog_describe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Register the raw extracts as they are stored, and list their columns, types and sizes."""
     return describe_schema(spark, register_extracts(Warehouse(spark, source_dir, **options)))
+
+
+def mart_discovery(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """List the gold marts in the catalog, storing any that are missing, and profile their main columns."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    store_missing_tables(warehouse, GOLD_MARTS)
+    marts = {locate_table(warehouse, mart.full_name)[1]: mart for mart in GOLD_MARTS}
+    schema = warehouse.schema("gold")
+
+    def profile(name: str) -> DataFrame:
+        mart = with_doubles(_table(spark, schema, name).drop("run_date", *marts[name].stored_only))
+        types = F.map_from_arrays(*(F.lit(list(part)) for part in zip(*mart.dtypes)))
+        figures = profile_columns(mart)
+        return figures.select("column_name", types[F.col("column_name")].alias("data_type"), *figures.columns[1:])
+
+    listed = [name for name in catalog.table_names(spark, schema) if name in marts]
+    return union_labelled("table_name", {marts[name].full_name: profile(name) for name in listed})

@@ -27,6 +27,7 @@ class Example(NamedTuple):
     query_id: str
     source_table: str
     natural_language_question: str
+    keywords: list[str]
     sql_query: str
 
 
@@ -80,6 +81,7 @@ EXAMPLES = (
         "top_vendors_by_spend",
         "spend_pareto",
         "With which ten vendors do we spend the most?",
+        ["largest suppliers", "spend ranking"],
         "SELECT spend_rank, vendor_id, vendor_name, total_spend_usd, cumulative_spend_pct FROM {mart}"
         " WHERE spend_rank <= 10 ORDER BY spend_rank, vendor_id",
     ),
@@ -87,6 +89,7 @@ EXAMPLES = (
         "overdue_pos_by_vendor",
         "spend_analytics",
         "Who is behind with the most order items?",
+        ["late", "backlog", "overdue"],
         "SELECT vendor_id, vendor_name, sum(overdue_items) AS late_items, sum(line_item_count) AS all_items"
         " FROM {mart} GROUP BY vendor_id, vendor_name HAVING late_items > 0 ORDER BY late_items DESC",
     ),
@@ -94,6 +97,7 @@ EXAMPLES = (
         "critical_stock_materials",
         "inventory_health",
         "What has to be reordered right now?",
+        ["reorder", "shortage", "out of stock"],
         "SELECT material_number, plant, storage_location, net_coverage_qty, action_priority FROM {mart}"
         " WHERE stockout_risk = 'CRITICAL' OR (stockout_risk = 'HIGH' AND open_po_inbound_qty = 0)"
         " ORDER BY net_coverage_qty",
@@ -102,6 +106,7 @@ EXAMPLES = (
         "vendor_performance_comparison",
         "vendor_scorecard",
         "How do our vendors compare, best first?",
+        ["score", "tier", "rating"],
         "SELECT vendor_id, vendor_name, country, vendor_tier, vendor_score, on_time_delivery_pct,"
         " invoice_accuracy_pct, lot_acceptance_rate_pct FROM {mart} ORDER BY vendor_score DESC, vendor_id",
     ),
@@ -109,6 +114,7 @@ EXAMPLES = (
         "monthly_spend_trend",
         "spend_analytics",
         "How much have we ordered in each month of this year?",
+        ["trend", "per month", "year to date"],
         "SELECT spend_month, sum(total_spend_usd) AS spend_usd, sum(line_item_count) AS items FROM {mart}"
         " WHERE spend_month >= trunc(current_date(), 'year') GROUP BY spend_month ORDER BY spend_month",
     ),
@@ -116,6 +122,7 @@ EXAMPLES = (
         "budget_overrun",
         "budget_vs_actuals",
         "Where did we spend more than was budgeted?",
+        ["overspent", "variance", "cost centre"],
         "SELECT fiscal_year, cost_center, count(*) AS exceeded_lines, sum(variance_usd) AS excess_usd"
         " FROM {mart} WHERE budget_status = 'OVER BUDGET' GROUP BY ALL ORDER BY excess_usd DESC",
     ),
@@ -123,6 +130,7 @@ EXAMPLES = (
         "supply_demand_gaps",
         "manufacturing_analytics",
         "For which materials can we not meet customer demand?",
+        ["shortfall", "supply gap", "demand"],
         "SELECT DISTINCT material_number, plant, open_customer_demand, -supply_demand_balance AS missing_qty"
         " FROM {mart} WHERE supply_demand_status = 'SUPPLY GAP' ORDER BY missing_qty DESC",
     ),
@@ -130,6 +138,7 @@ EXAMPLES = (
         "quality_failing_vendors",
         "vendor_scorecard",
         "Whose deliveries fail inspection too often?",
+        ["defects", "rejected lots", "quality"],
         "SELECT vendor_id, vendor_name, lot_acceptance_rate_pct, avg_defect_rate_pct, poor_lots FROM {mart}"
         " WHERE total_inspection_lots > 0 AND (lot_acceptance_rate_pct < 80 OR avg_defect_rate_pct > 0.05)"
         " ORDER BY avg_defect_rate_pct DESC",
@@ -179,4 +188,5 @@ def agent_knowledge_export(spark: SparkSession, source_dir: str, **options) -> D
         [item._replace(sql_query=item.sql_query.format(mart=sql_names[item.source_table])) for item in EXAMPLES]
     )
     document = _document({"QUESTION": "natural_language_question", "SQL": "sql_query", "TABLE": "source_table"})
-    return warehouse.storage("gold", "agent_query_examples").replace(examples.withColumn("example_document", document))
+    documented = examples.withColumn("example_document", document)
+    return warehouse.storage("gold", "agent_query_examples").replace(documented).drop("keywords")

@@ -3,7 +3,7 @@
 Only a fixed number of messages or sessions is ever gathered into a list, however long the history is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.assistant.insights import ANALYSIS_TYPES, context_figures, message_order, tag_messages
@@ -20,6 +20,11 @@ _SUMMARY_FROM, _ROTATE_ABOVE = 20, 50
 _WINDOW_MESSAGES, _WINDOW_LENGTH = 5, 500
 _PROMPT_MESSAGES, _EXCERPT_LENGTH = 3, 100
 _RECENT_SESSIONS = 10
+HISTORY_MESSAGES = 50
+
+
+class UnknownSessionError(LookupError):
+    """A session was asked for that has no messages."""
 
 
 def _distinct_messages(messages: DataFrame, length: int) -> DataFrame:
@@ -72,6 +77,22 @@ def recent_conversation(messages: DataFrame) -> DataFrame:
     )
 
 
+def last_messages(messages: DataFrame, count: int = HISTORY_MESSAGES, session_id: str | None = None) -> DataFrame:
+    """The last `count` whole messages of every session, or of the given one, numbered from the oldest."""
+    if session_id is not None:
+        messages = messages.where(F.col("session_id") == F.lit(session_id))
+        if messages.isEmpty():
+            raise UnknownSessionError(f"There is no session {session_id!r}.")
+    latest = top_per_key(messages.dropDuplicates(["message_id"]), ["session_id"], "sent_at DESC, message_id DESC", count)
+    returned = row_count().over(Window.partitionBy("session_id"))
+    return latest.select(
+        "message_id",
+        "session_id",
+        *named(history_position=(returned - F.col("place") + 1).cast("int"), message_count=returned),
+        "message_role", "sent_at", "message_text", "tool_names",
+    )
+
+
 def learn_preferences(messages: DataFrame) -> DataFrame:
     """Each user's analysis types in the order they first came up, and their latest sessions."""
     first_seen = {kind: F.min(F.when(F.col("analysis_type") == kind, message_order())) for kind in ANALYSIS_TYPES}
@@ -143,6 +164,14 @@ def session_prompt_context(spark: SparkSession, source_dir: str, **options) -> D
     return Warehouse(spark, source_dir, **options).report(recent_conversation, RAW_MESSAGES)
 
 
+def session_history(
+    spark: SparkSession, source_dir: str, *, count: int = HISTORY_MESSAGES, session_id: str | None = None, **options
+) -> DataFrame:
+    """The conversation history of every session, or of one: its last messages, whole and in order."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    return warehouse.report(last_messages, RAW_MESSAGES, count=count, session_id=session_id)
+
+
 def user_preferences(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Each user's long-term memory: preferred analysis types and latest sessions."""
     return Warehouse(spark, source_dir, **options).report(learn_preferences, RAW_MESSAGES)

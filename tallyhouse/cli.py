@@ -55,14 +55,17 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _describe(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    schema = discovery.register_extracts(Warehouse(spark, arguments.source, **_options(arguments)))
     try:
-        sample = discovery.sample_rows(spark, schema, arguments.table)
+        table = discovery.locate_table(Warehouse(spark, arguments.source, **_options(arguments)), arguments.table)
     except discovery.UnknownTableError as unknown:
         print(unknown, file=sys.stderr)
         return 1
-    discovery.describe_table(spark, schema, arguments.table).show(len(sample.columns), truncate=False)
-    sample.show(vertical=True)
+    if arguments.command == "profile":
+        discovery.profile_table(spark, *table, arguments.top).show(arguments.top, truncate=False)
+    else:
+        sample = discovery.sample_rows(spark, *table)
+        discovery.describe_table(spark, *table).show(len(sample.columns), truncate=False)
+        sample.show(vertical=True)
     return 0
 
 
@@ -111,11 +114,16 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(action=_run_sql)
 
-    describe = commands.add_parser("describe", parents=[warehouse], help="show an extract's columns and sample rows")
+    describe = commands.add_parser("describe", parents=[warehouse], help="show a table's columns and sample rows")
     describe.add_argument("table")
     describe.set_defaults(action=_describe)
 
-    load = commands.add_parser("load", parents=[shown], help="load the source's JSON and CSV folders into bronze")
+    profile = commands.add_parser("profile", parents=[warehouse], help="show a table's best filled columns")
+    profile.add_argument("table")
+    profile.add_argument("--top", type=int, default=discovery.PROFILED_COLUMNS, help="default %(default)s")
+    profile.set_defaults(action=_describe)
+
+    load = commands.add_parser("load", parents=[shown], help="add the source's new JSON and CSV files to bronze")
     load.set_defaults(action=_load_files)
 
     stream = commands.add_parser("stream", parents=[warehouse], help="follow files as they arrive in the source")

@@ -109,3 +109,10 @@ def store_shared_tables(warehouse: Warehouse, consumers: Iterable[View]) -> None
 
     shared = [table for table, count in uses.items() if count > 1]
     _in_dependency_order(warehouse.spark, lambda table: warehouse.commit(table, warehouse.stage(table)), shared)
+
+
+def store_missing_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Store those of the tables that are not stored yet, and whatever they share."""
+    store_shared_tables(warehouse, [table for table in tables if warehouse.stored_version(table) is None])
+    missing = [table for table in tables if warehouse.stored_version(table) is None]
+    _in_dependency_order(warehouse.spark, lambda table: warehouse.commit(table, warehouse.stage(table)), missing)

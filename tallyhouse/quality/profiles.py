@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.labels import first_match
-from tallyhouse.functions.measures import or_zero, row_count, sum_where
+from tallyhouse.functions.measures import or_zero, rounded, row_count, sum_where
 from tallyhouse.operators.frames import named, union_labelled
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
@@ -16,6 +16,8 @@ from tallyhouse.sources import extracts
 _GOOD_ABOVE, _SPARSE_BELOW = 80, 20
 # Sketches have 2**14 registers: 8 KB per column, for a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
+# Doubles that agree to this many places differ only by the noise of their arithmetic.
+_COMPARED_DECIMALS = 6
 
 
 def _column(field: T.StructField) -> Column:
@@ -28,6 +30,8 @@ def _comparable(field: T.StructField) -> Column:
         return F.to_json(_column(field))
     if isinstance(field.dataType, T.TimestampType):
         return F.unix_micros(_column(field))
+    if isinstance(field.dataType, T.DoubleType):
+        return rounded(_column(field), _COMPARED_DECIMALS)
     return _column(field)
 
 

@@ -13,7 +13,7 @@ from tallyhouse.assistant.knowledge import agent_knowledge_export
 from tallyhouse.plans.rebuild import GOLD_MARTS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import ALL_EXTRACTS, RAW_FX_RATES, RAW_MESSAGES
-from tests.support import by_key, path_of, raw_frame, rows, write_source
+from tests.support import by_key, path_of, raw_frame, rows, sql_result, write_source
 
 
 def chat(spark, *messages):
@@ -58,6 +58,25 @@ def test_sessions_go_by_time_then_id_and_ignore_the_clock_change(spark):
     ]
 
 
+def test_a_history_holds_the_last_whole_messages_and_breaks_ties_by_id(spark):
+    noon = datetime(2025, 3, 9, 12)
+    long_message = {"message_id": 7, "sent_at": noon, "message_text": "x" * 20_000, "tool_names": ["b", None, "b"]}
+    messages = chat(
+        spark,
+        *({"message_id": number, "sent_at": noon} for number in (5, 6)),
+        *[long_message] * 2,
+        {"message_id": 1, "sent_at": datetime(2025, 3, 9, 13), "message_text": ""},
+        {"message_id": 2, "session_id": "S"},
+    )
+    shown = ("history_position", "message_id", "message_count", "message_text", "tool_names")
+    assert rows(memory.last_messages(messages, 3, "s"), *shown) == [
+        (1, 6, 3, None, None), (2, 7, 3, "x" * 20_000, ["b", None, "b"]), (3, 1, 3, "", None)
+    ]
+    assert rows(memory.last_messages(messages, 1), "session_id", "message_id") == [("S", 2), ("s", 1)]
+    with pytest.raises(memory.UnknownSessionError):
+        memory.last_messages(messages, session_id="s ")
+
+
 def test_preferences_keep_first_seen_order_and_ten_sessions(spark):
     texts = ["reorder", "spend", "inventory", *["hello"] * 9]
     messages = chat(
@@ -81,6 +100,14 @@ def sql(spark, sample_source, built_location):
         ("WITH a AS (SELECT * FROM PO_ITEMS) SELECT plant, plant FROM a -- two plants", "success"),
         ("SELECT * FROM gold.vendor_scorecard", "success"),
         ("describe po_items", "success"),
+        ("/* what is in it */ -- really?\nDESCRIBE po_headers", "success"),
+        ("EXPLAIN FORMATTED SELECT * FROM po_items", "success"),
+        ("SELECT 1; -- note", "success"),
+        ("SELECT 1) UNION ALL (SELECT 2", "error"),
+        ("SELECT 1; CREATE TABLE mine AS SELECT 1", "error"),
+        ("EXPLAIN SELECT no_such_column FROM po_items", "error"),
+        ("EXPLAIN EXECUTE IMMEDIATE 'CREATE TABLE mine AS SELECT 1'", "error"),
+        ("BEGIN CREATE TABLE mine AS SELECT 1; END", "error"),
         ("SELECT 1; Truncate TABLE silver.vendors", "refused"),
         ("CREATE TABLE mine AS SELECT 1", "error"),
         ("CREATE OR REPLACE TEMP VIEW po_items AS SELECT 1", "error"),
@@ -98,6 +125,11 @@ def test_only_reading_statements_run(spark, sql, statement, status):
     assert not spark.catalog.tableExists("po_items")
 
 
+def test_all_tables_are_listed_before_any_is_mentioned(sql):
+    listed = {row.tableName for row in sql.run("SHOW TABLES").rows}
+    assert {"fx_rates", "silver_budget", "gold_po_cycle_time"} <= listed
+
+
 def test_capped_rows_keep_their_order_and_the_count_is_whole(sql):
     answer = sql.run("SELECT id FROM range(1000) ORDER BY id DESC", row_cap=3)
     assert (answer.row_count, [row.id for row in answer.rows]) == (1000, [999, 998, 997])
@@ -121,6 +153,22 @@ def test_the_catalog_description_follows_the_files(spark, tmp_path):
             discovery.describe_table(spark, "described_raw", name)
 
 
+def test_any_stored_table_can_be_described_and_profiled_by_name(spark, sample_source, built_location):
+    warehouse = Warehouse(spark, sample_source, location=built_location)
+    assert discovery.locate_table(warehouse, "gold_spend_pareto") == ("gold", "spend_pareto")
+    assert discovery.locate_table(warehouse, "silver.vendors") == ("silver", "vendors")
+    described = discovery.describe_table(spark, "gold", "spend_pareto")
+    assert set(by_key(described, "column_name", "row_count")) == set(spark.table("gold.spend_pareto").columns)
+    assert discovery.profile_table(spark, "silver", "vendors").count() == 10
+    assert rows(discovery.profile_table(spark, "gold", "spend_pareto", 1), "column_name", "percent_populated") == [
+        ("vendor_id", 100)
+    ]
+    with pytest.raises(discovery.UnknownTableError):
+        discovery.locate_table(warehouse, "gold_weather")
+    with pytest.raises(discovery.UnknownTableError):
+        discovery.profile_table(spark, "gold", "weather")
+
+
 def test_every_exported_example_runs_and_every_mart_is_described(spark, sql, sample_source, built_location):
     examples = agent_knowledge_export(spark, sample_source, location=built_location).collect()
     assert len({example.query_id for example in examples}) == 8
@@ -133,5 +181,18 @@ def test_every_exported_example_runs_and_every_mart_is_described(spark, sql, sam
             "---",
         ]
     warehouse = Warehouse(spark, sample_source, location=built_location)
+    assert all(by_key(warehouse.storage("gold", "agent_query_examples").read(), "query_id", "keywords").values())
     sizes = by_key(warehouse.storage("gold", "agent_table_metadata").read(), "table_name", "row_count")
     assert sizes == {mart.full_name: warehouse.read(mart).count() for mart in GOLD_MARTS}
+
+
+def test_mart_profiles_equal_plain_counts_over_the_marts(spark, sample_source, built_location):
+    expected = []
+    for mart in GOLD_MARTS:
+        table = sql_result(sample_source, mart.full_name)
+        filled = {name: [value for value in table[name].to_pylist() if value is not None] for name in table.column_names}
+        for rank, name in enumerate(sorted(filled, key=lambda name: -len(filled[name])), start=1):
+            distinct = {round(value + 1e-10, 6) if isinstance(value, float) else value for value in filled[name]}
+            expected.append((mart.full_name, name, table.num_rows, len(filled[name]), len(distinct), rank))
+    found = discovery.mart_discovery(spark, sample_source, location=built_location).where("data_type IS NOT NULL")
+    assert rows(found.drop("data_type", "percent_populated", "recommendation")) == sorted(expected)

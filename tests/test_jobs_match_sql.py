@@ -64,4 +64,5 @@ def test_only_estimates_and_descriptions_go_without_sql():
         "demand_forecast",
         "lead_time_model",
         "lot_rejection_model",
+        "mart_discovery",
     }
