@@ -32,9 +32,13 @@ def _order_receipts(movements: DataFrame) -> DataFrame:
     )
 
 
+def received_quantities(movements: DataFrame) -> DataFrame:
+    """The `received_qty` of each ordered item, net of reversals and returns."""
+    return _order_receipts(movements).groupBy(*ORDER_ITEM).agg(F.sum("net_qty").alias("received_qty"))
+
+
 def match_orders(orders: DataFrame, movements: DataFrame, journal_entries: DataFrame) -> DataFrame:
     """Each ordered item with its net receipts, its net invoices and the first discrepancy between them."""
-    receipts = _order_receipts(movements).groupBy(*ORDER_ITEM).agg(F.sum("net_qty").alias("received_qty"))
     invoices = (
         LEDGER_LINE.current(journal_entries)
         .groupBy(*named(po_number="purchase_order", po_item="purchase_order_item"))
@@ -48,7 +52,7 @@ def match_orders(orders: DataFrame, movements: DataFrame, journal_entries: DataF
     )
     items = (
         orders.select(*ORDER_ITEM, "vendor_id", "order_qty", "net_price")
-        .join(receipts, ORDER_ITEM, "left")
+        .join(received_quantities(movements), ORDER_ITEM, "left")
         .join(invoices, ORDER_ITEM, "left")
         .fillna(0, subset=["received_qty", "invoice_lines", "invoiced_qty", "invoiced_amount"])
     )

@@ -47,8 +47,13 @@ _ACTIONS_BY_URGENCY = [
 ]
 
 
-def with_aging(inventory: DataFrame, movements: DataFrame, freight_rates: DataFrame, as_of: date) -> DataFrame:
-    """Add to each stock position its material's movements at the plant, and the plant's freight times."""
+def with_aging(
+    inventory: DataFrame, movements: DataFrame, freight_rates: DataFrame, as_of: date, **further: Column
+) -> DataFrame:
+    """Add to each stock position its material's movements at the plant, and the plant's freight times.
+
+    `further` names more aggregates over those movements.
+    """
     freight_times = freight_rates.groupBy(F.col("plant_code").alias("plant")).agg(
         *named(min_replenishment_days=F.min("est_delivery_days"), avg_replenishment_days=mean("est_delivery_days"))
     )
@@ -58,6 +63,7 @@ def with_aging(inventory: DataFrame, movements: DataFrame, freight_rates: DataFr
             total_movements=row_count(),
             total_received=quantity_received(),
             total_issued=quantity_issued(),
+            **further,
         )
     )
     idle_days, issued = days_since("last_movement_date", as_of), F.col("total_issued")
