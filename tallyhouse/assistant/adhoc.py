@@ -85,7 +85,7 @@ class ReadOnlySql:
 
         mentioned = self._unseen.keys() & re.findall(r"\w+", statement.lower())
         for name in list(self._unseen) if kind.startswith(("ShowTables", "ShowViews")) else mentioned:
-            with suppress(AnalysisException):
+            with suppress(AnalysisException, FileNotFoundError):
                 self._warehouse.read(self._unseen[name]).createOrReplaceTempView(name)
                 del self._unseen[name]
         return spark.sql(statement)

@@ -1,95 +1,94 @@
 """Load landed JSON and CSV files into bronze tables, setting broken lines aside."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import row_count
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.build import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import RAW_LANDING_LINES
-from tallyhouse.sources.feeds import BAD, BUDGET_FEED, EMPTY, GOOD, JSON_FEEDS, Feed, JsonFeed, folder_of
-from tallyhouse.sources.files import Folder, scratch_folder
-
-# Takes the JSON of every folder that has no declared schema yet. Its table keeps the raw text.
-_UNLISTED_FEED = JsonFeed("unlisted", fields=())
-
-
-def store_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
-    """Parse a feed's lines and replace its bronze table and its quarantine. Returns all lines as stored.
-
-    One write, partitioned by the kind of line, makes both tables, so each line is parsed once and the
-    two always belong together. Loading the same lines again adds no rows.
+from tallyhouse.sources.feeds import (
+    ALL_FEEDS,
+    BAD,
+    BUDGET_FEED,
+    GOOD,
+    HEADER,
+    JSON_FEEDS,
+    UNLISTED_FEED,
+    Feed,
+    folder_of,
+)
+from tallyhouse.sources.files import Folder, Scratch
+from tallyhouse.sources.landed import LINE_SCHEMA, FeedFolder, lay_out_files
+
+
+def store_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, **notes: Any) -> None:
+    """Parse a feed's lines and store them as a load of its bronze table and its quarantine.
+
+    One write, partitioned by the kind of line, makes both, so each line is parsed once and the two always
+    belong together.
     """
-    spark, table = warehouse.spark, warehouse.storage("bronze", feed.folder)
-    keeps_text = (F.col("line_kind") == BAD) | F.lit(not feed.fields)
-    parsed = feed.parse(lines).withColumn("line_text", F.when(keeps_text, F.col("line_text")))
-    version = table.stage(parsed, partition_by=["line_kind"])
-    table.commit(version)
-
-    name, folder = f"{warehouse.create_schema('bronze')}.{feed.folder}", Folder(spark, version.path)
-    records = parsed.drop("line_kind", "line_text") if feed.fields else lines
-    catalog.point_table(spark, name, folder.make(f"line_kind={GOOD}"), records.schema)
-    catalog.point_table(spark, f"{name}_quarantine", folder.make(f"line_kind={BAD}"), lines.schema)
-    return version.read(spark)
-
-
-def store_feeds(warehouse: Warehouse, lines_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Store several feeds side by side, and count the good, bad and empty lines of each file as stored."""
+    kind = F.col("line_kind")
+    parsed = feed.parse(lines).withColumn("line_kind", F.when(feed.is_header(), HEADER).otherwise(kind))
+    raw_text = F.when((kind == BAD) | F.lit(not feed.fields), F.col("line_text"))
+    warehouse.feed_table(feed).store(parsed.withColumn("line_text", raw_text), **notes)
+
+
+def _register_feed(warehouse: Warehouse, feed: Feed) -> None:
+    table, name = warehouse.feed_table(feed), f"{warehouse.schema('bronze')}.{feed.folder}"
+    stored = table.lines(GOOD)
+    records = stored.select("file_path", "record_id", *feed.fields or ["line_text"])
+    catalog.point_table(warehouse.spark, name, table.path_of(GOOD), records.schema)
+    quarantined = stored.select("file_path", "line_text")
+    catalog.point_table(warehouse.spark, f"{name}_quarantine", table.path_of(BAD), quarantined.schema)
+
+
+def _load_new_files(warehouse: Warehouse, feed: Feed, path: str | None) -> None:
+    """Add the files that the table does not hold yet. One that came from another folder is started afresh."""
+    loads = warehouse.feed_table(feed).loads()
+    if path is None:
+        if not loads:
+            store_feed(warehouse, feed, warehouse.spark.createDataFrame([], LINE_SCHEMA).limit(0))
+        return
+    folder = FeedFolder(warehouse.spark, path, feed.folder)
+    continues = bool(loads) and loads[0].notes.get("folder") == folder.path
+    new_files = folder.names().difference(*(load.notes["files"] for load in loads if continues))
+    if new_files or not continues:
+        lines = folder.lines(new_files if continues else None)
+        store_feed(warehouse, feed, lines, continues=continues, folder=folder.path, files=sorted(new_files))
+
+
+def load_landed_files(warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    """Add a landing folder's new files to the bronze tables, and count the lines of every file loaded so far.
+
+    Each feed has a subfolder, as in `logistics/2025/03/pull.json` or `feed=logistics/pull.json`. A file must not
+    change once it has landed; a correction comes as a new file.
+    """
+    landing = Folder(warehouse.spark, landing_dir)
+    subfolders = ((feed, name) for feed in feeds for name in (f"feed={feed.folder}", feed.folder))
+    paths = {feed: f"{landing.path}/{name}" for feed, name in subfolders if landing.has(name)}
+    if not landing.has(""):
+        raise FileNotFoundError(f"There is no landing folder {landing.path}.")
     warehouse.create_schema("bronze")
-    stored = concurrently(warehouse.spark, lambda feed: store_feed(warehouse, feed, lines_by_feed[feed]), lines_by_feed)
-    lines = union_all(feed_lines.select("file_path", "line_kind") for feed_lines in stored)
-    return lines.groupBy("file_path", folder_of("file_path").alias("folder")).agg(
-        row_count().alias("total_lines"),
-        *(F.count_if(F.col("line_kind") == kind).alias(f"{kind}_lines") for kind in (GOOD, BAD, EMPTY)),
-    )
 
+    def load(feed: Feed) -> DataFrame:
+        _load_new_files(warehouse, feed, paths.get(feed))
+        _register_feed(warehouse, feed)
+        return warehouse.feed_table(feed).line_counts()
 
-def load_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
-    """Load each feed that has a subfolder in a landing folder, such as `logistics/2025/03/pull.json`."""
-    landing = Folder(warehouse.spark, landing_dir)
-    feeds = [feed for feed in (*JSON_FEEDS, BUDGET_FEED) if landing.has(feed.folder)]
-    if not feeds:
-        raise FileNotFoundError(f"{landing.path} has no folder of a known feed.")
-    lines = {feed: feed.read_files(warehouse.spark, f"{landing.path}/{feed.folder}") for feed in feeds}
-    return store_feeds(warehouse, lines)
-
-
-def _lay_out_json_files(landing_lines: DataFrame, target: Folder) -> dict[Feed, str]:
-    """Write archived lines back as text files under `feed/year/month/file`. Returns each feed's folder."""
-    folder = folder_of("file_path")
-    is_listed = folder.isin(*(feed.folder for feed in JSON_FEEDS))
-    levels = {
-        "feed": F.when(is_listed, folder).otherwise(_UNLISTED_FEED.folder),
-        "year": F.regexp_extract("file_path", "/([0-9]{4})/([0-9]{2})/", 1),
-        "month": F.regexp_extract("file_path", "/([0-9]{4})/([0-9]{2})/", 2),
-        # A path comes from the data, so it is escaped into one harmless folder name.
-        "file": F.url_encode(F.concat(F.lit("/"), "file_path")),
-    }
-    # A line feed inside a line would split it. To JSON, a carriage return means the same.
-    text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
-    lines = landing_lines.where(folder != BUDGET_FEED.folder).select("record_id", "file_path", "line_text").distinct()
-    files = lines.withColumns(levels).select(*levels, text).hint("rebalance", "file")
-    files.write.partitionBy(*levels).text(target.path)
-    return {feed: target.make(f"feed={feed.folder}") for feed in (*JSON_FEEDS, _UNLISTED_FEED)}
-
-
-def _laid_out_path() -> Column:
-    """The original path of a laid-out file. It was escaped once as a name and once as a partition value."""
-    escaped = F.regexp_extract("file_path", "/file=([^/]*)/[^/]*$", 1)
-    return F.substr(F.url_decode(F.url_decode(escaped)), F.lit(2))
+    return union_all(concurrently(warehouse.spark, load, feeds))
 
 
 def bronze_json_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Restore the archived JSON files, load them into one bronze table per feed, and count their lines."""
     warehouse = Warehouse(spark, source_dir, **options)
-    folders = _lay_out_json_files(warehouse.read(RAW_LANDING_LINES), Folder(spark, scratch_folder(spark)))
-    original = _laid_out_path()
-    lines = {feed: feed.read_files(spark, path).withColumn("file_path", original) for feed, path in folders.items()}
-    return store_feeds(warehouse, lines)
+    with Scratch(spark) as landing:
+        lay_out_files(warehouse.read(RAW_LANDING_LINES).where(folder_of("file_path") != BUDGET_FEED.folder), landing.path)
+        return load_landed_files(warehouse, landing.path, (*JSON_FEEDS, UNLISTED_FEED))
 
 
 def bronze_budget_csv_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -97,6 +96,11 @@ def bronze_budget_csv_ingest(spark: SparkSession, source_dir: str, **options) ->
     warehouse = Warehouse(spark, source_dir, **options)
     origin = ["record_id", "file_path", "line_number"]
     lines = BUDGET_FEED.lines(warehouse.read(RAW_LANDING_LINES)).select(*origin, "line_text").distinct()
-    kind = F.col("line_kind")
-    stored = store_feed(warehouse, BUDGET_FEED, lines)
-    return stored.where(kind != EMPTY).select(*origin, (kind == GOOD).alias("is_good"), *BUDGET_FEED.fields)
+    warehouse.create_schema("bronze")
+    store_feed(warehouse, BUDGET_FEED, lines)
+    _register_feed(warehouse, BUDGET_FEED)
+    stored = warehouse.feed_table(BUDGET_FEED)
+    return union_all(
+        stored.lines(kind).select(*origin, F.lit(kind == GOOD).alias("is_good"), *BUDGET_FEED.fields)
+        for kind in (GOOD, BAD)
+    )

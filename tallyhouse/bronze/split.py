@@ -1,7 +1,10 @@
 """Split the extracts that mix several kinds of record into one bronze table per kind."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.measures import row_count
 from tallyhouse.operators.frames import named, union_all
@@ -11,20 +14,24 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import WAREHOUSE_EXTRACTS, Extract
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.lake import READ_OPTIONS
 
 # The folder and table for rows whose entity set has no declared schema. They keep all their columns.
 _UNKNOWN = "unknown"
 
 
-def split_extract(warehouse: Warehouse, extract: Extract) -> None:
-    """Write each entity set of a mixed extract to its own JSON folder, and recreate a table over each.
+def _schemas(extract: Extract) -> dict[str, StructType]:
+    return {entity.entity_set: entity.schema for entity in extract.entities} | {_UNKNOWN: extract.schema}
+
+
+def write_entity_folders(warehouse: Warehouse, extract: Extract) -> dict[str, str]:
+    """Write each entity set of a mixed extract to its own JSON folder. Returns them by their tables' names.
 
     One pass writes all folders. The JSON writer leaves nulls out, so blanking the columns that a row's
     entity set doesn't own leaves every folder with its own columns only.
     """
-    schemas = {entity.entity_set: entity.schema for entity in extract.entities}
+    schemas = _schemas(extract)
     target = F.when(F.col("entity_set").isin(*schemas), F.col("entity_set")).otherwise(_UNKNOWN)
-    schemas[_UNKNOWN] = extract.schema
 
     def if_owned(column: str) -> Column:
         owners = [name for name, schema in schemas.items() if column in schema.names]
@@ -34,11 +41,18 @@ def split_extract(warehouse: Warehouse, extract: Extract) -> None:
     storage = warehouse.storage("bronze", extract.name)
     version = storage.stage(rows, partition_by=["entity"], file_format="json")
     storage.commit(version)
+    folder = Folder(warehouse.spark, version.path)
+    return {f"{extract.name}_{name}": folder.make(f"entity={name}") for name in schemas}
+
 
-    folder, parent = Folder(warehouse.spark, version.path), f"{warehouse.schema('bronze')}.{extract.name}"
-    for name, schema in schemas.items():
-        catalog.register_table(warehouse.spark, f"{parent}_{name}", folder.make(f"entity={name}"), schema, "json")
-    catalog.drop_table(warehouse.spark, parent)
+def register_entity_folders(warehouse: Warehouse, extract: Extract, folders: Mapping[str, str]) -> None:
+    """Replace a mixed extract's bronze table by one per entity set, over JSON files at any depth in its folder."""
+    spark, bronze = warehouse.spark, warehouse.schema("bronze")
+    for entity_set, schema in _schemas(extract).items():
+        name = f"{extract.name}_{entity_set}"
+        path = folders.get(name) or Folder(spark, warehouse.location).make("bronze/no_rows")
+        catalog.register_table(spark, f"{bronze}.{name}", path, schema, "json", **READ_OPTIONS["json"])
+    catalog.drop_table(spark, f"{bronze}.{extract.name}")
 
 
 def _audit_extract(spark: SparkSession, schema: str, listed: list[str], extract: Extract) -> DataFrame:
@@ -67,7 +81,7 @@ def bronze_entity_split(spark: SparkSession, source_dir: str, **options) -> Data
 
     def publish(extract: Extract) -> None:
         if extract.is_mixed:
-            split_extract(warehouse, extract)
+            register_entity_folders(warehouse, extract, write_entity_folders(warehouse, extract))
         else:
             warehouse.source.register(extract, schema)
 

@@ -4,7 +4,7 @@ WITH split AS (
     FROM landing_lines
     WHERE split_part(file_path, '/', 1) = 'budget' AND line_number <> 1 AND trim(line_text, ' ') <> ''
 ), unquoted AS (
-    SELECT *, CASE WHEN len(cells) = 9 THEN
+    SELECT *, CASE WHEN len(cells) = 9 AND NOT regexp_full_match(cells[9], '"([^"]|"")*') THEN
         [nullif(if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell), '') FOR cell IN cells] END AS f
     FROM split
 )

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.assistant import discovery
 from tallyhouse.assistant.adhoc import ReadOnlySql
 from tallyhouse.bronze.ingest import load_landed_files
+from tallyhouse.bronze.promote import promote_landed_files
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tallyhouse.session import build_session
+from tallyhouse.sources.extracts import RAW_FX_RATES
 from tallyhouse.sources.lake import READ_OPTIONS
 from tallyhouse.streaming.balances import CostCenterStream, StockBalanceStream
 from tallyhouse.streaming.freight import FreightOfferStream
@@ -76,8 +78,12 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _load_files(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    counts = load_landed_files(Warehouse(spark, arguments.source, **_options(arguments)), arguments.source)
-    counts.orderBy(F.desc("bad_lines"), "file_path").show(arguments.rows, truncate=False)
+    warehouse = Warehouse(spark, arguments.source, **_options(arguments))
+    if arguments.silver:
+        report = promote_landed_files(warehouse, arguments.source, warehouse.read(RAW_FX_RATES))
+    else:
+        report = load_landed_files(warehouse, arguments.source).orderBy(F.desc("bad_lines"), "file_path")
+    report.show(arguments.rows, truncate=False)
     return 0
 
 
@@ -124,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     profile.set_defaults(action=_describe)
 
     load = commands.add_parser("load", parents=[shown], help="add the source's new JSON and CSV files to bronze")
+    load.add_argument("--silver", action="store_true", help="go on to rebuild the silver tables that they feed")
     load.set_defaults(action=_load_files)
 
     stream = commands.add_parser("stream", parents=[warehouse], help="follow files as they arrive in the source")

@@ -77,6 +77,7 @@ def warehouse_full_rebuild(spark: SparkSession, source_dir: str, *, resume: bool
     """
     warehouse = Warehouse(spark, source_dir, **options)
     attach_catalog(warehouse)
+    movements.record_material_source(warehouse)
     build_tables(warehouse, ALL_TABLES, resume=resume)
     return union_all(
         warehouse.read(table).agg(

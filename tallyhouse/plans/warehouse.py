@@ -1,7 +1,8 @@
 """The warehouse: a folder of raw extracts, a location for stored tables and an as-of date."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from copy import copy
 from datetime import date
 from typing import Any
 
@@ -15,6 +16,7 @@ from tallyhouse.sources.extracts import RAW_LANDING_LINES, Extract
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.files import Folder, scratch_folder, unique_name
 from tallyhouse.sources.lake import SourceFolder
+from tallyhouse.sources.landed import FeedTable
 from tallyhouse.sources.versions import Version, VersionedTable
 
 DEFAULT_AS_OF = date(2026, 7, 1)
@@ -61,6 +63,13 @@ class Warehouse:
         self.schema_prefix = schema_prefix if location else f"scratch_{unique_name()}_"
         # A throwaway warehouse has no schemas until it creates one, and need not ask the catalog.
         self._may_have_schemas = bool(location)
+        self._given: dict[Extract | Feed, DataFrame] = {}
+
+    def with_inputs(self, given: Mapping[Extract | Feed, DataFrame]) -> "Warehouse":
+        """The same warehouse, reading the given rows in place of those extracts and feeds."""
+        changed = copy(self)
+        changed._given = {**self._given, **given}
+        return changed
 
     @property
     def origin(self) -> dict[str, str]:
@@ -71,6 +80,10 @@ class Warehouse:
         """The stored table of that name in a layer, or in another area such as `validation`."""
         return VersionedTable(self.spark, f"{self.location}/{area}/{name}")
 
+    def feed_table(self, feed: Feed) -> FeedTable:
+        """The bronze table into which a feed's files are loaded."""
+        return FeedTable(self.spark, self.storage("bronze", feed.folder))
+
     def stored_version(self, table: Table) -> Version | None:
         """The table's latest version, if it was built from these extracts for this as-of date."""
         version = self.storage(table.layer, table.name).latest()
@@ -80,11 +93,17 @@ class Warehouse:
         return version
 
     def read(self, dataset: Extract | Feed | View) -> DataFrame:
-        """The rows of a dataset. A table is read from storage if it is there, and derived otherwise."""
+        """The rows of a dataset. A table is read from storage if it is there, and derived otherwise.
+
+        A feed's records come from the archive of landed lines, or from bronze where the source has no archive.
+        """
+        if dataset in self._given:
+            return self._given[dataset]
         if isinstance(dataset, Extract):
             return self.source.read(dataset)
         if isinstance(dataset, Feed):
-            return dataset.records(self.source.read(RAW_LANDING_LINES))
+            is_archived = self.source.has(RAW_LANDING_LINES)
+            return dataset.records(self.read(RAW_LANDING_LINES)) if is_archived else self.feed_table(dataset).records()
         if isinstance(dataset, Table) and (version := self.stored_version(dataset)):
             return version.read(self.spark).drop(*self._stamps(dataset))
         return self.apply(dataset.build, *dataset.reads)

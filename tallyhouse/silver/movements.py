@@ -150,6 +150,12 @@ def classify_material_source(material_records: DataFrame) -> DataFrame:
     return material_records.agg(*named(content=first_match(contents, "UNKNOWN"), record_count=row_count()))
 
 
+def record_material_source(warehouse: Warehouse) -> None:
+    """Store `classify_material_source` among the warehouse's validations."""
+    content = warehouse.apply(classify_material_source, extracts.RAW_MATERIALS)
+    warehouse.storage("validation", "material_source").replace(content)
+
+
 MATERIAL_DOCUMENTS = Table(
     layer="silver",
     name="material_documents",
@@ -181,8 +187,7 @@ def silver_material_master(spark: SparkSession, source_dir: str, **options) -> D
     Deriving the dimension is only right while the ERP sends documents instead of a material master.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    content = warehouse.apply(classify_material_source, extracts.RAW_MATERIALS)
-    warehouse.storage("validation", "material_source").replace(content)
+    record_material_source(warehouse)
     return warehouse.refresh(MATERIAL_MASTER)
 
 

@@ -7,19 +7,23 @@ record and `bad` for anything else, such as a cut-off line or an error page. Onl
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import decode, first_match
-from tallyhouse.sources.files import Folder
 
-GOOD, BAD, EMPTY = "good", "bad", "empty"
+GOOD, BAD, EMPTY, HEADER = "good", "bad", "empty", "header"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
+# Whatever leads up to the next number outside a string, and that number.
+_UP_TO_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
 # Inside a quoted CSV field, a doubled quote stands for one quote and a backslash is plain text.
 _CSV_DIALECT = {"escape": '"'}
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
 def folder_of(file_path: str) -> Column:
@@ -47,13 +51,9 @@ class Feed(ABC):
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add `line_kind` and the feed's fields, read from `line_text`. Works on streams too."""
 
-    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        """The `line_text` of all files at any depth below a folder, with a `file_path` in this feed's folder."""
-        root = Folder(spark, path).path
-        full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        file_path = F.concat(F.lit(self.folder), F.substr(full_path, F.lit(len(root) + 1)))
-        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        return lines.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
+    def is_header(self) -> Column:
+        """Whether a line only names the fields."""
+        return F.lit(False)
 
     def lines(self, landing_lines: DataFrame) -> DataFrame:
         """This feed's share of the landed lines. The test is on a prefix, so it reaches the file scan."""
@@ -71,42 +71,43 @@ class JsonFeed(Feed):
 
     Attributes:
         flags: The boolean fields. A flag of another JSON type is null; it does not spoil the line.
-        numbers: The fields that hold a number as text. A bare JSON number is accepted there too.
     """
 
     flags: tuple[str, ...] = ()
-    numbers: tuple[str, ...] = ()
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add `line_kind` and the feed's fields, read from `line_text`.
 
         Spark's parser stops after the first value and overlooks what follows. So the line is parsed
         inside an array with an end mark behind it, which is reached only if the line is a single value.
+        The mark is the line's hash, which the line cannot forge. Bare numbers are put in quotes first, so that
+        they read as they were written.
         """
-        loose = (*self.flags, *self.numbers)
-        declared = [f"{name}: {'variant' if name in loose else 'string'}" for name in (*self.fields, _END_MARK)]
-        framed = F.concat(F.lit("["), "line_text", F.lit(f',{{"{_END_MARK}":""}}]'))
+        text, mark = F.col("line_text"), F.xxhash64("line_text").cast("string")
+        quoted = F.when(text.rlike(r":\s*[0-9-]"), F.regexp_replace(text, _UP_TO_BARE_NUMBER, '$1"$2"')).otherwise(text)
+        declared = [f"{name}: {'variant' if name in self.flags else 'string'}" for name in (*self.fields, _END_MARK)]
+        framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
         values = F.from_json(framed, f"array<struct<{', '.join(declared)}>>", _STRICT_JSON)
 
-        is_single_value = (F.size("parsed") == 2) & F.get("parsed", 1)[_END_MARK].isNotNull()
-        record = F.when(is_single_value, F.get("parsed", 0))
-        fields = [self._value(record[name], name).alias(name) for name in self.fields]
-        return _with_parsed(lines, values).select(*lines.columns, _line_kind(record.isNotNull()), *fields)
+        is_single_value = (F.size("parsed") == 2) & (F.get("parsed", 1)[_END_MARK] == mark)
+        records = _with_parsed(_with_parsed(lines, values), F.when(is_single_value, F.get("parsed", 0)))
+        fields = [self._value(F.col("parsed")[name], name).alias(name) for name in self.fields]
+        return records.select(*lines.columns, _line_kind(F.col("parsed").isNotNull()), *fields)
 
     def _value(self, field: Column, name: str) -> Column:
         if name in self.flags:
             return decode(F.to_json(field), {"true": True, "false": False})
-        return field.cast("string")
+        return field
 
 
 @dataclass(frozen=True)
 class CsvFeed(Feed):
     """A feed of CSV files with a header line. A good line has exactly the declared fields."""
 
-    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        """The lines of all files below a folder, without those that only name the fields."""
-        as_header = F.lower(F.regexp_replace("line_text", r'[\s"]', ""))
-        return super().read_files(spark, path).where(as_header != ",".join(self.fields))
+    def is_header(self) -> Column:
+        """Whether a line is its file's first or, where lines are not numbered, only names the fields."""
+        names_fields = F.lower(F.regexp_replace("line_text", r'[\s"]', "")) == ",".join(self.fields)
+        return F.coalesce(F.col("line_number") == 1, names_fields)
 
     def lines(self, landing_lines: DataFrame) -> DataFrame:
         """This feed's share of the landed lines, without the header of each file."""
@@ -138,7 +139,6 @@ LOGISTICS_FEED = JsonFeed(
         "delivery_guaranteed", "run_date",
     ),
     flags=("delivery_guaranteed",),
-    numbers=("rate_usd",),
 )
 NOTIFICATION_FEED = JsonFeed(
     "maint_notification",
@@ -148,7 +148,6 @@ NOTIFICATION_FEED = JsonFeed(
         "MaintObjDowntimeDurationUnit", "IsDeleted", "NotificationCreationDate", "NotificationCompletionDate",
     ),
     flags=("MaintenanceObjectIsDown", "IsDeleted"),
-    numbers=("MaintObjectDowntimeDuration",),
 )
 MAINTENANCE_ORDER_FEED = JsonFeed(
     "maint_order",
@@ -164,7 +163,9 @@ MAINTENANCE_COMPONENT_FEED = JsonFeed(
         "MaintOrdOpCompRequiredQuantity", "MaintOrderOpComponentPrice", "IsMarkedForDeletion",
     ),
     flags=("IsMarkedForDeletion",),
-    numbers=("MaintOrdOpCompRequiredQuantity", "MaintOrderOpComponentPrice"),
 )
 
 JSON_FEEDS = (LOGISTICS_FEED, NOTIFICATION_FEED, MAINTENANCE_ORDER_FEED, MAINTENANCE_COMPONENT_FEED)
+ALL_FEEDS = (*JSON_FEEDS, BUDGET_FEED)
+# Takes the JSON of every folder that has no declared schema yet. Its table keeps the raw text.
+UNLISTED_FEED = JsonFeed("unlisted", fields=())

@@ -30,6 +30,10 @@ class SourceFolder:
         """Where an extract lies."""
         return f"{self.path}/{extract.name}.{self._format}"
 
+    def has(self, extract: Extract) -> bool:
+        """Whether the extract is there."""
+        return Folder(self._spark, self.path_of(extract)).has("")
+
     def read(self, extract: Extract) -> DataFrame:
         """An extract's rows under its declared schema."""
         return self._spark.read.load(self.path_of(extract), self._format, extract.schema, **self._options)

@@ -1,13 +1,20 @@
 """Parsing and loading landed files. The broken lines here are made up for the tests."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tallyhouse.bronze.ingest import bronze_budget_csv_ingest, bronze_json_ingest, load_landed_files
+from tallyhouse.bronze.promote import landed_files_to_silver, promote_entity_folders, promote_landed_files
 from tallyhouse.bronze.split import bronze_entity_split
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.silver.logistics import silver_logistics_rates
+from tallyhouse.silver.maintenance import MAINTENANCE_ORDERS
+from tallyhouse.sources.extracts import RAW_FX_RATES
 from tallyhouse.sources.feeds import BUDGET_FEED, LOGISTICS_FEED
-from tests.support import by_key, rows, write_source
+from tests.support import by_key, raw_frame, read_source, rows, sql_result, write_source
 
 HEADER = ",".join(BUDGET_FEED.fields)
 QUOTED_LINE = '007,"Café ""East"", 2", a\\b ,"",2025-01,1.50,eur,,2100'
@@ -26,11 +33,18 @@ def landed(files):
     ]
 
 
+def land(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+
+
 def test_a_good_json_line_is_exactly_one_object(spark):
     good = ["{}", ' {"carrier":"x"} ', '{"other":[{"a":1}]}', '{"delivery_guaranteed":"yes"}', '{"carrier":7}\r']
     bad = [
         '{"carrier":"x', '{"carrier":"x"} junk', "{}{}", "{},{}", "{},", "{}]", "[{}]", "null", "12", '"text"',
-        "{'carrier':'x'}", '{"rate_usd":NaN}', "<html>timeout</html>", "\t",
+        "{'carrier':'x'}", '{"rate_usd":NaN}', "<html>timeout</html>", "\t", '{},{"_end_of_line":""}] junk',
+        '{"rate_usd":01}', "{1:2}",
     ]
     expected = dict.fromkeys(good, "good") | dict.fromkeys(bad, "bad") | dict.fromkeys(["", "  "], "empty")
     parsed = parse(spark, LOGISTICS_FEED, expected)
@@ -48,6 +62,11 @@ def test_json_values_are_decoded_and_a_mistyped_flag_spoils_nothing(spark):
     assert found == [(None, " 1 ", False), ('Møll "A"\n', "12345678.25", True), ("b", None, None)]
 
 
+def test_a_bare_json_number_reads_as_it_was_written(spark):
+    line = r'{"carrier":"a \":7,","shipment_id":1.50,"other":[-1, 2],"rate_usd": 1e3 }'
+    assert rows(parse(spark, LOGISTICS_FEED, [line]), "carrier", "shipment_id", "rate_usd") == [('a ":7,', "1.50", "1e3")]
+
+
 def test_a_good_csv_line_has_exactly_nine_fields(spark):
     expected = {
         QUOTED_LINE: "good",
@@ -55,6 +74,7 @@ def test_a_good_csv_line_has_exactly_nine_fields(spark):
         "," * 7: "bad",
         "," * 9: "bad",
         'a,"b,,,,,,,': "bad",
+        ',,,,,,,,"21': "bad",
         " ": "empty",
         "": "empty",
     }
@@ -73,9 +93,7 @@ def test_landed_files_are_loaded_from_nested_folders(spark, tmp_path):
         "logistics/a/b/deep +1.json": '{"carrier":"y"}\r\n{"carr',
         "logistics/top.json": '{"carrier":"x"}\n\n',
     }
-    for name, text in files.items():
-        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    land(tmp_path / "in", files)
     warehouse = Warehouse(spark, str(tmp_path), location=str(tmp_path / "out"), schema_prefix="nested_")
     counts = load_landed_files(warehouse, str(tmp_path / "in"))
     assert rows(counts, "file_path", "good_lines", "bad_lines") == list(zip(files, (1, 1, 1), (1, 1, 0), strict=True))
@@ -85,7 +103,7 @@ def test_landed_files_are_loaded_from_nested_folders(spark, tmp_path):
 
 
 def test_json_ingest_quarantines_copes_with_odd_paths_and_can_be_repeated(spark, tmp_path):
-    odd_paths = ["", "loose", "../up/x.json", "new feed/a+b %2F é😀*.json", "_hidden/.name"]
+    odd_paths = ["", "loose", "../up/x.json", "new feed/a+b %2F é😀*.json", "_hidden/.name", "котировки" * 40]
     files = {"logistics/2025/01/a.json": ['{"carrier":\n"x"}', '{"carrier":"x"}', "{", ""], "budget/b.csv": [HEADER]}
     source = write_source(tmp_path / "in", landing_lines=landed(files | dict.fromkeys(odd_paths, ["{}"])))
     for _ in range(2):
@@ -124,3 +142,74 @@ def test_each_entity_set_gets_only_its_columns_and_unknown_ones_are_kept(spark,
     assert by_key(
         spark.table("split_bronze.vendor_records_unknown"), "supplier_id", "contract_id"
     ) == {"02": "kept", "03": None}
+
+
+def test_real_files_reach_silver_and_the_later_path_wins_whenever_it_lands(spark, tmp_path):
+    def orders(**statuses):
+        return "\n".join(json.dumps({"MaintenanceOrder": key[0], "SystemStatusText": text}) for key, text in statuses.items())
+
+    def load(files):
+        land(tmp_path / "in", files)
+        audit = promote_landed_files(warehouse, str(tmp_path / "in"), rates)
+        return {name: figures for name, *figures in rows(audit)}
+
+    options = {"location": str(tmp_path / "out"), "schema_prefix": "promoted_"}
+    warehouse = Warehouse(spark, str(tmp_path / "in"), **options)
+    rates = raw_frame(spark, RAW_FX_RATES, [{"base_currency": "USD", "target_currency": "EUR", "exchange_rate": 0.5}])
+    first = {
+        "budget/2025/01/a.csv": f"{HEADER}\n{QUOTED_LINE}\n{QUOTED_LINE}\ntoo,short\n",
+        "budget/2025/02/only header.csv": HEADER,
+        "logistics/2025/03/a.json": '{"shipment_id":"S","rate_usd":"7"}',
+        "maint_order/2025/03/a.json": orders(A1="CRTD", B="CRTD", A2="REL"),
+    }
+    audit = load(first)
+    assert audit == {
+        "silver_budget": [2, 2, 1, 2, 6.0],
+        "silver_logistics_rates": [1, 1, 0, 1, 7.0],
+        "silver_maintenance_components": [0, 0, 0, 0, None],
+        "silver_maintenance_notifications": [0, 0, 0, 0, None],
+        "silver_maintenance_orders": [1, 3, 0, 2, None],
+    }
+    later = {"maint_order/2025/01/stale.json": orders(A="CLSD"), "maint_order/2025/04/new [1].json": orders(B="TECO")}
+    assert load(later) == audit | {"silver_maintenance_orders": [3, 5, 0, 2, None]}
+    assert by_key(warehouse.read(MAINTENANCE_ORDERS), "order_number", "order_status") == {"A": "RELEASED", "B": "TECO"}
+    assert spark.table("promoted_bronze.maint_order").count() == 5
+    assert len(warehouse.feed_table(BUDGET_FEED).loads()) == 1
+    assert rows(silver_logistics_rates(spark, str(tmp_path / "in"), **options), "shipment_id") == [("S",)]
+
+
+def test_each_replayed_load_equals_the_tables_over_the_files_so_far(spark, tiny_source, tmp_path):
+    tables = read_source(tiny_source)
+    late = {line["file_path"] for line in tables["landing_lines"] if line["landed_at"] >= datetime(2026, 1, 1)}
+    early = [line for line in tables["landing_lines"] if line["file_path"] not in late]
+    sources = {1: write_source(tmp_path, landing_lines=early, fx_rates=tables["fx_rates"]), 2: tiny_source}
+    audited = {
+        "silver_budget": ("budget", "budget_amount_usd"),
+        "silver_logistics_rates": ("logistics", "rate_usd"),
+        "silver_maintenance_notifications": ("maint_notification", "resolution_days"),
+        "silver_maintenance_orders": ("maint_order", "planned_duration_days"),
+        "silver_maintenance_components": ("maint_component", "required_qty"),
+    }
+    audit = rows(landed_files_to_silver(spark, tiny_source))
+    assert len(audit) == 10
+    for load, name, *figures in audit:
+        folder, figure = audited[name]
+        files = {line["file_path"] for line in (early if load == 1 else tables["landing_lines"])}
+        if folder == "budget":
+            verdicts = sql_result(sources[load], "bronze_budget_csv_ingest")["is_good"].to_pylist()
+            lines = [verdicts.count(True), verdicts.count(False)]
+        else:
+            counts = sql_result(sources[load], "bronze_json_ingest").to_pylist()
+            lines = [sum(row[kind] for row in counts if row["folder"] == folder) for kind in ("good_lines", "bad_lines")]
+        values = sql_result(sources[load], name)[figure]
+        own_files = sum(path.startswith(f"{folder}/") for path in files)
+        assert figures == pytest.approx([own_files, *lines, len(values), sum(values.drop_null().to_pylist())])
+
+
+def test_entity_folders_are_read_to_any_depth_and_may_be_missing(spark, tmp_path):
+    stock = {"record_id": 1, "material": " 0é", "plant": "", "inventory_stock_type": "01", "quantity": "2.5"}
+    land(tmp_path / "stock", {"2026/07/a.json": json.dumps(stock), "b.json": '{"record_id":2}'})
+    warehouse = Warehouse(spark, str(tmp_path))
+    audit = promote_entity_folders(warehouse, {"material_records_stock": str(tmp_path / "stock")})
+    assert [row for row in rows(audit) if row[1:] != (0, 0, None)] == [("silver_inventory", 2, 1, 2.5)]
+    assert rows(warehouse.storage("validation", "material_source").read(), "content") == [("MASTER DATA",)]

@@ -10,7 +10,7 @@ from tests.support import assert_same_table, roughen, sql_result, write_source
 
 EXACT_JOBS = sorted(set(all_jobs()) & set(crosscheck.statement_names()))
 # These replace tables or schemas that other jobs are reading, so they get a location of their own.
-REBUILDING_PREFIXES = ("warehouse_", "bronze_")
+REBUILDING_PREFIXES = ("warehouse_", "bronze_", "entity_folders_")
 
 
 def run_selected_jobs(request, spark, source_dir, **options):
@@ -55,13 +55,14 @@ def test_job_on_empty_extracts(from_empty_extracts, name):
     assert_same_table(*from_empty_extracts[name].result())
 
 
-def test_only_estimates_and_descriptions_go_without_sql():
+def test_only_jobs_with_tests_of_their_own_go_without_sql():
     assert set(all_jobs()) - set(EXACT_JOBS) == {
         "agent_knowledge_export",
         "approx_column_profile",
         "approx_cycle_percentiles",
         "catalog_describe",
         "demand_forecast",
+        "landed_files_to_silver",
         "lead_time_model",
         "lot_rejection_model",
         "mart_discovery",
