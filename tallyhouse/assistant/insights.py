@@ -19,6 +19,12 @@ _ANALYSIS_KEYWORDS = {
     "reorder": "inventory",
 }
 ANALYSIS_TYPES = tuple(dict.fromkeys(_ANALYSIS_KEYWORDS.values()))
+# The figures of a session's context that hold the latest value of a message tag.
+CONTEXT_TAGS = {
+    "current_analysis_type": "analysis_type",
+    "vendor_focus": "vendor_focus",
+    "last_table_queried": "table_queried",
+}
 # The marts that a tool's name can reveal.
 _TRACKED_MARTS = ("vendor_scorecard", "spend_analytics", "inventory_health")
 _VENDOR_ID = r"VND-[0-9]+"
@@ -63,9 +69,7 @@ def context_figures() -> list[Column]:
     return named(
         turn_count=row_count(),
         last_activity=F.max("sent_at"),
-        current_analysis_type=latest("analysis_type"),
-        vendor_focus=latest("vendor_focus"),
-        last_table_queried=latest("table_queried"),
+        **{figure: latest(tag) for figure, tag in CONTEXT_TAGS.items()},
         insight_count=F.count("recommendation_snippet"),
     )
 

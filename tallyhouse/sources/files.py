@@ -70,6 +70,10 @@ class Folder:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._entry(name))
 
+    def names(self) -> set[str]:
+        """The names of the files and subfolders."""
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._entry(""))}
+
     def make(self, name: str = "") -> str:
         """Create a subfolder, or the folder itself, if it is absent. Returns its path."""
         self._files.mkdirs(self._entry(name))

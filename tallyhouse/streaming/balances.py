@@ -16,7 +16,7 @@ from tallyhouse.silver.finance import negated_if_credit
 from tallyhouse.silver.movements import MATERIAL_AT_PLANT, direction_of
 from tallyhouse.sources.extracts import LEDGER_LINE, MOVEMENT_ITEM, RAW_JOURNAL, RAW_MATERIALS
 from tallyhouse.streaming.base import StreamJob
-from tallyhouse.streaming.upserts import signed_changes
+from tallyhouse.streaming.upserts import serial_block, signed_changes
 
 
 class StockBalanceStream(StreamJob):
@@ -26,6 +26,16 @@ class StockBalanceStream(StreamJob):
     extracts = (RAW_MATERIALS,)
     key = (*MATERIAL_AT_PLANT, "storage_location")
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        block = serial_block("material_document", "material_document_year")
+        self.movements = self.table("movements", MOVEMENT_ITEM.key, block)
+
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """The movements, with only what decides their effect on stock."""
+        effect = ("material", "plant", "storage_location", "goods_movement_type", "quantity", "is_cancelled")
+        return MOVEMENT_ITEM.versions(raw).select("record_id", "entity_set", *MOVEMENT_ITEM.key, *effect)
+
     def transform(self, material_records: DataFrame) -> DataFrame:
         """Every version of every movement. Cancelled ones stay, because they replace earlier versions."""
         return MOVEMENT_ITEM.versions(material_records).select(
@@ -39,7 +49,7 @@ class StockBalanceStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Store the newer movements and move the balances by what they change."""
-        changes = signed_changes(self.table("movements", MOVEMENT_ITEM.key).keep_newest(rows, batch))
+        changes = signed_changes(self.movements.keep_newest(rows, batch))
         quantity = F.col("sign") * F.col("quantity")
         received = F.when(F.col("direction") == "INBOUND", quantity).otherwise(0)
         issued = F.when(F.col("direction") == "OUTBOUND", quantity).otherwise(0)
@@ -57,6 +67,16 @@ class CostCenterStream(StreamJob):
     extracts = (RAW_JOURNAL,)
     key = ("cost_center", "posting_month", "currency")
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        block = serial_block("accounting_document", "company_code", "fiscal_year")
+        self.ledger_lines = self.table("ledger_lines", LEDGER_LINE.key, block)
+
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """The ledger lines, with only what decides their effect on cost."""
+        effect = ("cost_center", "posting_date", "transaction_currency", "debit_credit_code", "amount")
+        return raw.select("record_id", *LEDGER_LINE.key, *effect)
+
     def transform(self, journal_entries: DataFrame) -> DataFrame:
         """Every version of every line. Those without a cost centre stay, as they may replace one with it."""
         return LEDGER_LINE.versions(journal_entries).select(
@@ -72,7 +92,7 @@ class CostCenterStream(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Store the newer lines and move the monthly totals by what they change."""
-        changes = signed_changes(self.table("ledger_lines", LEDGER_LINE.key).keep_newest(rows, batch))
+        changes = signed_changes(self.ledger_lines.keep_newest(rows, batch))
         amounts = changes.where(is_filled("cost_center") & F.col("posting_month").isNotNull()).select(
             *self.key, *named(line_count="sign", actual_amount=F.col("sign") * F.col("amount"))
         )

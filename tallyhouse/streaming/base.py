@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tallyhouse.functions.dates import zoneless
 from tallyhouse.operators.frames import union_all, with_doubles
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import Extract
+from tallyhouse.sources.files import ProgressLog
 from tallyhouse.sources.lake import SourceFolder
 from tallyhouse.streaming.upserts import UpsertTable
 
@@ -43,9 +45,17 @@ class StreamJob(ABC):
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
-    def table(self, name: str, key: Sequence[str]) -> UpsertTable:
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """The rows and columns of an extract that `transform` uses. A backfill copies only those."""
+        return raw
+
+    def result(self) -> DataFrame:
+        """The live table as jobs hand it out."""
+        return with_doubles(self.target.read())
+
+    def table(self, name: str, key: Sequence[str], block: Column | None = None) -> UpsertTable:
         """One of the job's own stored tables."""
-        return UpsertTable(self.warehouse.spark, f"{self.home}/{name}", key)
+        return UpsertTable(self.warehouse.spark, f"{self.home}/{name}", key, block=block)
 
     def start(
         self, inbox: SourceFolder, every: str | None = None, max_batch_bytes: int = 100 * 2**30
@@ -73,22 +83,27 @@ class StreamJob(ABC):
 
         The history is cut into equal periods of arrival time. Each is delivered to the job's inbox and
         worked off by a run of its own, which picks up the progress that the one before it saved.
+        As long as the source has not changed, a period that was delivered once is not copied again.
         """
         inbox = SourceFolder(self.warehouse.spark, f"{self.home}/inbox")
-        for start, end in pairwise([None, *self._period_bounds(periods), None]):
-            for extract in self.extracts:
-                rows, arrival = self.warehouse.read(extract), F.col(extract.arrival_column)
-                rows = rows if start is None else rows.where(arrival >= start)
-                rows = rows if end is None else rows.where(arrival < end)
-                rows.write.mode("append").options(**_SPLITTABLE).parquet(inbox.path_of(extract))
-            self.start(inbox).awaitTermination()
-        return with_doubles(self.target.read())
-
-    def _period_bounds(self, periods: int) -> list[Column]:
+        deliveries = ProgressLog(self.warehouse.spark, f"{self.home}/deliveries")
+        sources = {extract: self.warehouse.read(extract) for extract in self.extracts}
         arrivals = union_all(
-            self.warehouse.read(extract).select(F.col(extract.arrival_column).alias("at")) for extract in self.extracts
+            rows.select(*named(at=extract.arrival_column, serial=extract.columns[0])) for extract, rows in sources.items()
         )
-        first, last = arrivals.agg(F.min("at"), F.max("at")).first()
-        if first == last:
-            return []
-        return [zoneless(first + (last - first) * step / periods) for step in range(1, periods)]
+        first, last, *history = arrivals.agg(F.min("at"), F.max("at"), F.count("*"), F.max("serial")).first()
+
+        delivered = datetime.min
+        if deliveries and (latest := deliveries.entry(len(deliveries)))["history"] == history:
+            delivered = datetime.fromisoformat(latest["before"])
+            self.start(inbox).awaitTermination()
+        bounds = [first + (last - first) * step / periods for step in range(1, periods) if first != last]
+        for start, end in pairwise([delivered, *(bound for bound in (*bounds, datetime.max) if bound > delivered)]):
+            for extract, rows in sources.items():
+                arrival = F.col(extract.arrival_column)
+                rows = rows if start == datetime.min else rows.where(arrival >= zoneless(start))
+                rows = rows if end == datetime.max else rows.where(arrival < zoneless(end))
+                self.needed(rows).write.mode("append").options(**_SPLITTABLE).parquet(inbox.path_of(extract))
+            deliveries.append(history=history, before=end.isoformat())
+            self.start(inbox).awaitTermination()
+        return self.result()

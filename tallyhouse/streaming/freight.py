@@ -32,6 +32,10 @@ class FreightOfferStream(StreamJob):
         self.quarantine = self.table("quarantine", ["record_id"])
         self._quotes = self.table("quotes", QUOTE_KEY)
 
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """The lines of the logistics feed."""
+        return LOGISTICS_FEED.lines(raw)
+
     def transform(self, landing_lines: DataFrame) -> DataFrame:
         """The parsed lines of the logistics feed, good or not."""
         return LOGISTICS_FEED.parse(LOGISTICS_FEED.lines(landing_lines))

@@ -18,6 +18,11 @@ from tallyhouse.sources.files import ProgressLog
 from tallyhouse.streaming.base import StreamJob
 from tallyhouse.streaming.upserts import UpsertTable
 
+_LINE_SOURCES = (
+    "record_id", *PO_ITEM.key, "supplier_id", "document_currency", "creation_date", "order_quantity",
+    "net_price_amount", "is_completely_delivered",
+)
+
 
 def _header_versions(po_headers: DataFrame) -> DataFrame:
     return PO_HEADER.versions(po_headers).select(
@@ -67,6 +72,10 @@ class OrderLineStream(StreamJob):
     extracts = (RAW_PO_HEADERS, RAW_PO_ITEMS)
     key = ORDER_ITEM
 
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """The columns of a header or an item that an order line is made from."""
+        return raw.select(*(name for name in raw.columns if name in _LINE_SOURCES))
+
     def transform(self, po_headers: DataFrame, po_items: DataFrame) -> DataFrame:
         """One stream in which each row is a `header` or an `item`, so that both advance together."""
         headers = _header_versions(po_headers).select(F.struct("*").alias("header"))

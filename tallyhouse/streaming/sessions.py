@@ -3,37 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.assistant.insights import context_figures, tag_messages
+from tallyhouse.assistant.insights import CONTEXT_TAGS, message_order, tag_messages
+from tallyhouse.operators.frames import named
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import RAW_MESSAGES
 from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.upserts import serial_block
 
-_LANES = 256
+_COUNTS = ("turn_count", "insight_count")
+# Beside each tag, a stored context notes which message set it, so that a late one cannot override it.
+_SET_BY = {figure: f"{figure}_set_by" for figure in CONTEXT_TAGS}
 
 
 class SessionContextStream(StreamJob):
-    """Messages are never corrected, so Spark's own state does the work: seen ids and one row per session."""
+    """Each message's id is stored once, in blocks of serial numbers. Only unseen messages change a context."""
 
     name = "session_context"
     extracts = (RAW_MESSAGES,)
     key = ("session_id",)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        """The new context of every session that got a message.
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.seen = self.table("messages", ["serial"], serial_block("serial"))
 
-        Streaming deduplication combines nothing before it shuffles. So copies are first dropped in several
-        lanes, chosen by the row's place in its file, and a flood of one message never meets in one task.
-        """
-        in_lanes = messages.withColumn("lane", F.col("_metadata.row_index") % _LANES)
-        distinct = tag_messages(in_lanes).dropDuplicates(["message_id", "lane"]).dropDuplicates(["message_id"])
-        return distinct.groupBy(*self.key).agg(*context_figures())
+    def transform(self, messages: DataFrame) -> DataFrame:
+        """Every message as the context of a session that has no other."""
+        return tag_messages(messages).select(
+            *named(
+                serial="string(message_id)",
+                session_id="session_id",
+                turn_count="1L",
+                last_activity="sent_at",
+                insight_count="bigint(recommendation_snippet IS NOT NULL)",
+                **CONTEXT_TAGS,
+                **{_SET_BY[figure]: F.when(F.isnotnull(tag), message_order()) for figure, tag in CONTEXT_TAGS.items()},
+            )
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Store the changed contexts."""
-        # Spark saves a batch's state while computing it, so that must happen even if its rows are stored.
-        if self.target.last_batch() == batch:
-            rows.write.format("noop").mode("append").save()
-        self.target.upsert(rows, batch)
+        """Drop copies and known messages, and fold the others into their sessions' contexts."""
+        contexts = self.seen.keep_newest(rows, batch, recency=["serial"]).select(*rows.columns[1:])
+        if self.target.last_batch(before=batch) is not None:
+            contexts = contexts.unionByName(self.target.read(matching=contexts.select(*self.key), before=batch))
+        figures = named(
+            **{count: F.sum(count) for count in _COUNTS},
+            **{figure: F.max_by(figure, set_by) for figure, set_by in _SET_BY.items()},
+            **{latest: F.max(latest) for latest in ("last_activity", *_SET_BY.values())},
+        )
+        self.target.upsert(contexts.groupBy(*self.key).agg(*figures), batch)
+
+    def result(self) -> DataFrame:
+        """Each session's length, last activity, latest tags and number of recommendations."""
+        return self.target.read().select(*self.key, "turn_count", "last_activity", *CONTEXT_TAGS, "insight_count")
 
 
 def stream_session_context(spark: SparkSession, source_dir: str, **options) -> DataFrame:

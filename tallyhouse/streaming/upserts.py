@@ -1,6 +1,7 @@
 """Keyed Parquet tables that take numbered batches of changes, each exactly once."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,17 @@ from tallyhouse.functions.parsing import is_filled
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import first_per_key
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.versions import Version, VersionedTable
 
 _BATCH, _REMOVED, _REPLACED = "_batch", "_removed", "_replaced"
+# Blocks are hashed to at most this many folders, which bounds what a batch has to list.
+_BLOCK_FOLDERS = 1 << 16
+
+
+def serial_block(number: str, *series: str, digits: int = 5) -> Column:
+    """The block of a serial number: its series, such as company and year, and all but its last few digits."""
+    return F.pmod(F.xxhash64(*series, F.left(number, F.length(number) - digits)), F.lit(_BLOCK_FOLDERS))
 
 
 class UpsertTable:
@@ -21,11 +30,15 @@ class UpsertTable:
     merged into one, so both the folders to read and the rewrites of a row grow only with the logarithm of
     the number of batches. A batch that is replayed after a failure finds itself stored and changes nothing.
 
-    The first key column is text.
+    The first key column is text. With a `block`, computed from the key, each folder is partitioned by it, and a
+    batch reads only the blocks that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merge_width: int = 10):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], merge_width: int = 10, block: Column | None = None
+    ):
         self.key = list(key)
+        self._block = block
         self._spark = spark
         self._versions = VersionedTable(spark, path)
         self._merge_width = merge_width
@@ -47,9 +60,7 @@ class UpsertTable:
         if version is None:
             raise FileNotFoundError("The table has not taken a batch yet.")
         folders = version.notes["folders"]
-        rows = self._scan(version, folders)
-        if matching is not None:
-            rows = _restrict(rows, matching)
+        rows = self._scan(version, folders) if matching is None else self._find(version, matching)
         if len(folders) > 1:
             rows = first_per_key(rows, self.key, f"{_BATCH} DESC")
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED, _REPLACED)
@@ -62,9 +73,9 @@ class UpsertTable:
         if version is None or version.notes["batch"] < batch:
             folders = version.notes["folders"] if version else {}
             marks = {_BATCH: F.lit(batch).cast("long"), _REMOVED: F.lit(removed)}
-            version = self._versions.stage(changes.withColumns(marks))
+            version = self._stage(changes.withColumns(marks))
             self._versions.commit(version, batch=batch, folders=self._compact(version, folders | {version.path: 1}))
-        return version.read(self._spark).drop(_BATCH, _REMOVED)
+        return self._scan(version, [version.path]).drop(_BATCH, _REMOVED)
 
     def keep_newest(self, versions: DataFrame, batch: int, recency: Sequence[str] = ("record_id",)) -> DataFrame:
         """Upsert each key's version with the greatest `recency`, unless the stored one is at least as new.
@@ -74,8 +85,7 @@ class UpsertTable:
         values = [name for name in versions.columns if name not in self.key]
         candidates = versions.withColumn(_BATCH, F.lit(batch))
         if earlier := self._version(before=batch):
-            stored = self._scan(earlier, earlier.notes["folders"])
-            candidates = union_all([candidates, _restrict(stored, versions.select(*self.key))])
+            candidates = union_all([candidates, self._find(earlier, versions.select(*self.key))])
 
         entry = F.struct(F.struct(*recency).alias("recency"), F.struct(*values).alias("values"))
         arrived, held = F.col("arrived"), F.col("held")
@@ -101,7 +111,33 @@ class UpsertTable:
         return next((version for version in history if before is None or version.notes["batch"] < before), None)
 
     def _scan(self, like: Version, folders: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(*folders)
+        return self._spark.read.schema(like.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _stage(self, rows: DataFrame) -> Version:
+        if self._block is None:
+            return self._versions.stage(rows)
+        blocks = rows.withColumn("block", self._block).hint("rebalance", "block")
+        staged = self._versions.stage(blocks.sortWithinPartitions("block", *self.key), partition_by=["block"])
+        return replace(staged, schema=rows.schema)
+
+    def _find(self, version: Version, matching: DataFrame) -> DataFrame:
+        """The stored rows whose key begins like one of the matching rows.
+
+        Only their blocks are read. Files are sorted by key, so the range of their numbers lets the scan skip
+        most of those too. Keys that aren't set lie outside that range and are let through.
+        """
+        leading, is_set = F.col(matching.columns[0]), is_filled(matching.columns[0])
+        touched = F.collect_set(F.lit(0) if self._block is None else self._block)
+        lowest, highest, blocks = matching.agg(F.min(F.when(is_set, leading)), F.max(leading), touched).first()
+        folders = version.notes["folders"]
+        if self._block is not None:
+            wanted = {f"block={block}" for block in blocks}
+            folders = [f"{path}/{name}" for path in folders for name in wanted & Folder(self._spark, path).names()]
+        nearby = self._scan(version, folders).where(leading.between(lowest, highest) | ~is_set)
+
+        fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
+        known = matching.select(fingerprint).distinct()
+        return lookup(nearby.select("*", fingerprint), known, ["_fingerprint"], "left_semi").drop("_fingerprint")
 
     def _compact(self, like: Version, folders: dict[str, int]) -> dict[str, int]:
         """Merge folders of equal size, which is the number of batches that each holds."""
@@ -112,25 +148,10 @@ class UpsertTable:
             # A removal must be kept for as long as an older folder may still have the key.
             merged = merged if folders else merged.where(~F.col(_REMOVED))
             size *= len(peers)
-            folders[self._versions.stage(merged).path] = size
+            folders[self._stage(merged).path] = size
         return folders
 
 
-def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    """The stored rows whose key begins like one of the matching rows.
-
-    Documents are numbered serially and files are sorted by key, so a batch's range of numbers lets the
-    scan skip most of the history. Keys that aren't set lie outside that range and are let through.
-    """
-    leading, is_set = matching.columns[0], is_filled(matching.columns[0])
-    lowest, highest = matching.where(is_set).agg(F.min(leading), F.max(leading)).first()
-    nearby = rows.where(F.col(leading).between(lowest, highest) | ~is_set)
-
-    fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
-    wanted = matching.select(fingerprint).distinct()
-    return lookup(nearby.select("*", fingerprint), wanted, ["_fingerprint"], "left_semi").drop("_fingerprint")
-
-
 def signed_changes(changes: DataFrame) -> DataFrame:
     """The versions that `keep_newest` returned with `sign` 1, and those they replaced with `sign` -1."""
     replaced = changes.where(F.col(_REPLACED).isNotNull()).select(f"{_REPLACED}.*")

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.extracts import RAW_JOURNAL
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming.balances import CostCenterStream, StockBalanceStream
 from tallyhouse.streaming.freight import FreightOfferStream
 from tallyhouse.streaming.orders import MonthlySpend, OrderLineStream
 from tallyhouse.streaming.sessions import SessionContextStream
-from tests.support import assert_same_table, erp, path_of, raw_table, roughen, rows, sql_result, write_source
+from tests.support import assert_same_table, erp, path_of, raw_frame, raw_table, roughen, rows, sql_result, write_source
 
 
 @pytest.fixture
@@ -125,6 +126,50 @@ def test_a_dearer_pull_lets_another_offer_win_and_bad_lines_are_kept(deliver):
     assert rows(stream.quarantine.read(), "line_text") == [('{"ship',)]
 
 
+def test_a_late_line_reads_only_its_own_block_of_two_years_of_state(spark, deliver):
+    def line(company, year, document, **more):
+        key = {"company_code": company, "fiscal_year": year, "accounting_document": document, "ledger_gl_line_item": "1"}
+        return key | {"cost_center": "C", "posting_date": erp("2025-03-01"), "amount": "1"} | more
+
+    documents = ("0100000001", "0100000002", "0100500001")
+    history = [line(company, year, number) for company in "AB" for year in ("2025", "2026") for number in documents]
+    state = deliver(CostCenterStream, journal_entries=history).ledger_lines
+    late = line("A", "2025", documents[0], record_id=99, amount="5")
+    opened = state.read(matching=raw_frame(spark, RAW_JOURNAL, [late]).select(*state.key)).inputFiles()
+    assert rows(spark.read.parquet(*opened), "company_code", "fiscal_year", "accounting_document") == [
+        ("A", "2025", documents[0]), ("A", "2025", documents[1])
+    ]
+    assert rows(deliver(CostCenterStream, journal_entries=[late]).result(), "line_count", "actual_amount") == [(12, 16)]
+    new_block = [line("A", "2027", documents[0])]
+    assert rows(deliver(CostCenterStream, journal_entries=new_block).result(), "line_count") == [(13,)]
+
+
+def test_messages_may_come_as_json_and_each_id_is_stored_once(spark, tmp_path):
+    def arrive(name, *messages):
+        shared = {"session_id": "s", "message_role": "assistant"}
+        lines = [shared | {"message_id": number, "sent_at": at, "message_text": text} for number, at, text in messages]
+        (tmp_path / "agent_messages.json" / name).write_text("\n".join(map(json.dumps, lines)))
+        stream.start(stream.warehouse.source).awaitTermination()
+        return rows(stream.result(), "turn_count", "current_analysis_type", "insight_count")
+
+    (tmp_path / "agent_messages.json").mkdir()
+    stream = SessionContextStream(Warehouse(spark, str(tmp_path), source_format="json"))
+    # These chat turns are made up for the test.
+    newest, late = (1, "2025-01-02T10:00:00", "I recommend to reorder"), (2, "2025-01-01T10:00:00", "spend")
+    assert arrive("a.json", newest, newest) == [(1, "inventory", 1)]
+    assert arrive("b.json", newest, late) == [(2, "inventory", 1)]
+    assert spark.read.parquet(*stream.seen.read().inputFiles()).count() == 2
+
+
+def test_a_second_backfill_copies_nothing(spark, tiny_source, tmp_path):
+    warehouse = Warehouse(spark, tiny_source, location=str(tmp_path))
+    balances = rows(StockBalanceStream(warehouse).backfill(periods=1))
+    copies = sorted(tmp_path.glob("streams/*/inbox/*/*.parquet"))
+    assert set(pq.read_table(copies)["entity_set"].to_pylist()) == {"doc_item"}
+    assert rows(StockBalanceStream(warehouse).backfill()) == balances
+    assert sorted(tmp_path.glob("streams/*/inbox/*/*.parquet")) == copies
+
+
 @pytest.mark.parametrize(
     ("stream_type", "name", "moment"),
     [
