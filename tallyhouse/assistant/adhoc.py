@@ -21,7 +21,9 @@ DEFAULT_ROW_CAP = 100
 # The words that mark a statement as one that changes data.
 _CHANGING_WORDS = re.compile(r"\b(DROP|DELETE|TRUNCATE|ALTER|INSERT|UPDATE)\b", re.IGNORECASE)
 _SPACE = r"(?:\s|--[^\n]*|/\*.*?\*/)*"
-_EXPLAIN = re.compile(rf"{_SPACE}EXPLAIN\b{_SPACE}(?:(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?", re.IGNORECASE | re.DOTALL)
+_EXPLAIN = re.compile(
+    rf"{_SPACE}EXPLAIN\b{_SPACE}(?:(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?", re.IGNORECASE | re.DOTALL
+)
 
 # Statements that meet each outcome, for checking the guard on a new deployment.
 PROBE_STATEMENTS = (

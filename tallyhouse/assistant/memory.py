@@ -83,7 +83,9 @@ def last_messages(messages: DataFrame, count: int = HISTORY_MESSAGES, session_id
         messages = messages.where(F.col("session_id") == F.lit(session_id))
         if messages.isEmpty():
             raise UnknownSessionError(f"There is no session {session_id!r}.")
-    latest = top_per_key(messages.dropDuplicates(["message_id"]), ["session_id"], "sent_at DESC, message_id DESC", count)
+    latest = top_per_key(
+        messages.dropDuplicates(["message_id"]), ["session_id"], "sent_at DESC, message_id DESC", count
+    )
     returned = row_count().over(Window.partitionBy("session_id"))
     return latest.select(
         "message_id",

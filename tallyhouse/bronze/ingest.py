@@ -87,7 +87,9 @@ def bronze_json_ingest(spark: SparkSession, source_dir: str, **options) -> DataF
     """Restore the archived JSON files, load them into one bronze table per feed, and count their lines."""
     warehouse = Warehouse(spark, source_dir, **options)
     with Scratch(spark) as landing:
-        lay_out_files(warehouse.read(RAW_LANDING_LINES).where(folder_of("file_path") != BUDGET_FEED.folder), landing.path)
+        lay_out_files(
+            warehouse.read(RAW_LANDING_LINES).where(folder_of("file_path") != BUDGET_FEED.folder), landing.path
+        )
         return load_landed_files(warehouse, landing.path, (*JSON_FEEDS, UNLISTED_FEED))
 
 

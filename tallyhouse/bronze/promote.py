@@ -15,7 +15,17 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.build import build_tables, concurrently
 from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.silver import finance, inspections, inventory, logistics, maintenance, movements, production, sales, vendors
+from tallyhouse.silver import (
+    finance,
+    inspections,
+    inventory,
+    logistics,
+    maintenance,
+    movements,
+    production,
+    sales,
+    vendors,
+)
 from tallyhouse.sources import extracts
 from tallyhouse.sources.feeds import ALL_FEEDS
 from tallyhouse.sources.files import Scratch

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.currency import BASE_CURRENCY, RATE_COLUMNS, in_usd_cents
 from tallyhouse.functions.dates import month_of, year_and_month
 from tallyhouse.functions.labels import decode
-from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
+from tallyhouse.functions.measures import distinct_filled, or_zero, row_count, sum_where
 from tallyhouse.functions.parsing import erp_date, iso_date, number, whole_number
 from tallyhouse.operators.frames import named
 from tallyhouse.plans.datasets import NumberFields, Table, View

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import zoneless
-from tallyhouse.operators.frames import union_all, with_doubles
+from tallyhouse.operators.frames import named, union_all, with_doubles
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import Extract
 from tallyhouse.sources.files import ProgressLog
@@ -89,7 +89,8 @@ class StreamJob(ABC):
         deliveries = ProgressLog(self.warehouse.spark, f"{self.home}/deliveries")
         sources = {extract: self.warehouse.read(extract) for extract in self.extracts}
         arrivals = union_all(
-            rows.select(*named(at=extract.arrival_column, serial=extract.columns[0])) for extract, rows in sources.items()
+            rows.select(*named(at=extract.arrival_column, serial=extract.columns[0]))
+            for extract, rows in sources.items()
         )
         first, last, *history = arrivals.agg(F.min("at"), F.max("at"), F.count("*"), F.max("serial")).first()
 
