@@ -1,11 +1,17 @@
 """Fixtures shared by all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from decimal import Decimal
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.plans.rebuild import warehouse_full_rebuild
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -68,3 +74,31 @@ def built_location(spark, sample_source, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("warehouse"))
     warehouse_full_rebuild(spark, sample_source, location=location)
     return location
+
+
+@pytest.fixture(scope="session")
+def make(spark, tiny_source):
+    """Builds rows in the schema of a dataset. Columns that are not given are null."""
+    read = cache(Warehouse(spark, tiny_source).read)
+
+    def build(dataset, records=()):
+        fields = [T.StructField(field.name, field.dataType) for field in read(dataset).schema]
+        decimals = {field.name for field in fields if isinstance(field.dataType, T.DecimalType)}
+        typed = [
+            {
+                name: Decimal(str(value)) if name in decimals and value is not None else value
+                for name, value in record.items()
+            }
+            for record in records
+        ]
+        schema = T.StructType(fields)
+        assert all(set(record) <= set(schema.names) for record in typed)
+        return spark.createDataFrame(pa.Table.from_pylist(typed, to_arrow_schema(schema)), schema)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def rates(spark):
+    """Warehouse rates that are easy to reckon with."""
+    return spark.sql("SELECT 80D AS inr_per_usd, 0.5D AS eur_per_usd, 4D AS sar_per_usd")

@@ -30,6 +30,16 @@ def erp(day: str) -> str:
     return f"/Date({(date.fromisoformat(day) - date(1970, 1, 1)).days * 86_400_000})/"
 
 
+def day(offset: int) -> date:
+    """The day so many days after the as-of date."""
+    return AS_OF + timedelta(days=offset)
+
+
+def table(columns: str, *values: tuple, **shared: object) -> list[dict]:
+    """Records from rows of values for the blank-separated columns. All get the `shared` values too."""
+    return [shared | dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def path_of(extract: Extract, source_dir: Path | str) -> str:
     """Where an extract lies in a source folder."""
     return f"{source_dir}/{extract.name}.parquet"

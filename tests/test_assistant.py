@@ -190,7 +190,9 @@ def test_mart_profiles_equal_plain_counts_over_the_marts(spark, sample_source, b
     expected = []
     for mart in GOLD_MARTS:
         table = sql_result(sample_source, mart.full_name)
-        filled = {name: [value for value in table[name].to_pylist() if value is not None] for name in table.column_names}
+        filled = {
+            name: [value for value in table[name].to_pylist() if value is not None] for name in table.column_names
+        }
         for rank, name in enumerate(sorted(filled, key=lambda name: -len(filled[name])), start=1):
             distinct = {round(value + 1e-10, 6) if isinstance(value, float) else value for value in filled[name]}
             expected.append((mart.full_name, name, table.num_rows, len(filled[name]), len(distinct), rank))

@@ -64,7 +64,9 @@ def test_json_values_are_decoded_and_a_mistyped_flag_spoils_nothing(spark):
 
 def test_a_bare_json_number_reads_as_it_was_written(spark):
     line = r'{"carrier":"a \":7,","shipment_id":1.50,"other":[-1, 2],"rate_usd": 1e3 }'
-    assert rows(parse(spark, LOGISTICS_FEED, [line]), "carrier", "shipment_id", "rate_usd") == [('a ":7,', "1.50", "1e3")]
+    assert rows(
+        parse(spark, LOGISTICS_FEED, [line]), "carrier", "shipment_id", "rate_usd"
+    ) == [('a ":7,', "1.50", "1e3")]
 
 
 def test_a_good_csv_line_has_exactly_nine_fields(spark):
@@ -146,7 +148,9 @@ def test_each_entity_set_gets_only_its_columns_and_unknown_ones_are_kept(spark,
 
 def test_real_files_reach_silver_and_the_later_path_wins_whenever_it_lands(spark, tmp_path):
     def orders(**statuses):
-        return "\n".join(json.dumps({"MaintenanceOrder": key[0], "SystemStatusText": text}) for key, text in statuses.items())
+        return "\n".join(
+            json.dumps({"MaintenanceOrder": key[0], "SystemStatusText": text}) for key, text in statuses.items()
+        )
 
     def load(files):
         land(tmp_path / "in", files)
@@ -200,7 +204,9 @@ def test_each_replayed_load_equals_the_tables_over_the_files_so_far(spark, tiny_
             lines = [verdicts.count(True), verdicts.count(False)]
         else:
             counts = sql_result(sources[load], "bronze_json_ingest").to_pylist()
-            lines = [sum(row[kind] for row in counts if row["folder"] == folder) for kind in ("good_lines", "bad_lines")]
+            lines = [
+                sum(row[kind] for row in counts if row["folder"] == folder) for kind in ("good_lines", "bad_lines")
+            ]
         values = sql_result(sources[load], name)[figure]
         own_files = sum(path.startswith(f"{folder}/") for path in files)
         assert figures == pytest.approx([own_files, *lines, len(values), sum(values.drop_null().to_pylist())])

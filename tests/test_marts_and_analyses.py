@@ -4,13 +4,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from tallyhouse.analysis import fulfilment, ledgers, sourcing
 from tallyhouse.gold import budget, scorecard, spend, vendor_metrics
 from tallyhouse.gold.cycle_time import build_po_cycle_time
 from tallyhouse.gold.inventory_health import INVENTORY_HEALTH
-from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.spend import material_group_spend
 from tallyhouse.reports.stock import stock_risk
 from tallyhouse.silver.finance import BUDGET, JOURNAL_ENTRIES, USD_RATES
@@ -21,26 +19,6 @@ from tallyhouse.sources.extracts import RAW_JOURNAL
 from tests.support import AS_OF, by_key, raw_frame, rows
 
 
-@pytest.fixture(scope="module")
-def make(spark, tiny_source):
-    """Builds rows in the schema of a dataset. Columns that are not given are null."""
-    warehouse = Warehouse(spark, tiny_source)
-
-    def build(dataset, records=()):
-        fields = [T.StructField(field.name, field.dataType) for field in warehouse.read(dataset).schema]
-        decimals = {field.name for field in fields if isinstance(field.dataType, T.DecimalType)}
-        typed = [
-            {
-                name: Decimal(str(value)) if name in decimals and value is not None else value
-                for name, value in record.items()
-            }
-            for record in records
-        ]
-        return spark.createDataFrame(typed, T.StructType(fields))
-
-    return build
-
-
 def test_pareto_ties_share_a_rank_and_exactly_80_percent_is_top_tier(make):
     totals = {"a": 0.28, "b": 0.28, "c": 0.14, "d": None, "e": None}
     mart = make(

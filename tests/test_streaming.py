@@ -128,7 +128,9 @@ def test_a_dearer_pull_lets_another_offer_win_and_bad_lines_are_kept(deliver):
 
 def test_a_late_line_reads_only_its_own_block_of_two_years_of_state(spark, deliver):
     def line(company, year, document, **more):
-        key = {"company_code": company, "fiscal_year": year, "accounting_document": document, "ledger_gl_line_item": "1"}
+        key = {
+            "company_code": company, "fiscal_year": year, "accounting_document": document, "ledger_gl_line_item": "1"
+        }
         return key | {"cost_center": "C", "posting_date": erp("2025-03-01"), "amount": "1"} | more
 
     documents = ("0100000001", "0100000002", "0100500001")
