@@ -16,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """`whole_text` for Python code. Bytes that are not UTF-8, which Spark lets through, become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def digest(text: Column) -> Column:
     """The first 128 bits of a text's SHA-256."""
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)

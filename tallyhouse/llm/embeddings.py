@@ -54,8 +54,9 @@ def link_near_duplicates(
     key = digest(F.to_json(F.struct("label", "embedding")))
     summary = named(label=F.first("label"), embedding=F.first("embedding"), rows=F.count("*"), vec_id=F.min("vec_id"))
     distinct = vectors.where(_is_comparable()).groupBy(key.alias("key")).agg(*summary)
+    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")})
     with Scratch(spark) as scratch:
-        nodes = scratch.keep(distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")}))
+        nodes = scratch.keep(numbered)
         index = _fit_index(nodes, threshold, target_recall, sample_rows)
 
         def search(embeddings: pa.Array) -> pa.Array:
@@ -64,8 +65,8 @@ def link_near_duplicates(
         cells = F.arrow_udf(search, "array<long>")("embedding").alias("cells")
         seats = _tile_seats(scratch.keep(nodes.select("node", "label", "width", cells)), tile_rows)
         tiles = lookup(seats, nodes.select("node", "rows", "embedding"), ["node"]).groupBy(*_CELL, "tile")
-        found = scratch.keep(tiles.applyInArrow(lambda tile: _verify(tile, threshold), "node long, links long, root long"))
-        findings = materialize(_summarise(nodes, found))
+        found = tiles.applyInArrow(lambda tile: _verify(tile, threshold), "node long, links long, root long")
+        findings = materialize(_summarise(nodes, scratch.keep(found)))
     component = F.coalesce("component_id", F.col("vec_id").cast("long"))
     return attach(vectors, key, findings).withColumns(
         {
@@ -88,7 +89,8 @@ def _fit_index(nodes: DataFrame, threshold: float, recall: float, sample_rows: i
     draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
     drawn = nodes.select("embedding", draw.alias("draw")).where(F.col("draw") < sample_rows / total)
     sample = drawn.orderBy("draw").limit(sample_rows).toArrow()["embedding"].combine_chunks()
-    centroids = min(max(ceil(sqrt(largest / _CELL_ROWS)), _LEAST_CENTROIDS), ceil(len(sample) / _SAMPLE_ROWS_PER_CENTROID))
+    wanted = max(ceil(sqrt(largest / _CELL_ROWS)), _LEAST_CENTROIDS)
+    centroids = min(wanted, ceil(len(sample) / _SAMPLE_ROWS_PER_CENTROID))
     return MultiIndex.fit(unit_rows(sample), centroids, threshold, recall)
 
 
@@ -108,7 +110,9 @@ def _tile_seats(searches: DataFrame, tile_rows: int) -> DataFrame:
     column, row = F.pmod(F.xxhash64("node"), across), F.pmod(F.xxhash64("node"), down)
     whole_column = F.sequence(column, across * down - 1, across)
     whole_row = F.sequence(row * across, (row + 1) * across - 1)
-    return seats.select("node", "stop", *_CELL, F.explode(F.when(resides, whole_column).otherwise(whole_row)).alias("tile"))
+    return seats.select(
+        "node", "stop", *_CELL, F.explode(F.when(resides, whole_column).otherwise(whole_row)).alias("tile")
+    )
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:

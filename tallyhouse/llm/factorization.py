@@ -57,7 +57,8 @@ class FactorizationMachine:
             errors = ((current.probabilities(present) - labels[batch]) / len(batch)).astype(np.float32)
             slope = np.zeros_like(units)
             slope[0, 0], slope[1:, 0] = errors.sum(), errors @ present
-            slope[1:, 1:] = present.T @ (errors[:, None] * (present @ current.factors)) - slope[1:, :1] * current.factors
+            weighted_sums = errors[:, None] * (present @ current.factors)
+            slope[1:, 1:] = present.T @ weighted_sums - slope[1:, :1] * current.factors
             slope = slope * scales + units / len(labels)
 
             momentum += 0.1 * (slope - momentum)

@@ -56,7 +56,9 @@ class MultiIndex:
         training, held_out = sample[: (len(sample) + 1) // 2], sample[len(sample) // 2 :]
         index = cls(tuple(_k_means(half, centroids) for half in np.array_split(training, 2, axis=1)))
         detours = [
-            index._detours(chance.choice(held_out, _ROWS_AT_ONCE), chance.choice(sample, _ROWS_AT_ONCE), threshold, chance)
+            index._detours(
+                chance.choice(held_out, _ROWS_AT_ONCE), chance.choice(sample, _ROWS_AT_ONCE), threshold, chance
+            )
             for _ in range(_CALIBRATION_PAIRS // _ROWS_AT_ONCE)
         ]
         return replace(index, slack=float(np.quantile(np.hstack(detours), recall, axis=1, method="higher").max()))

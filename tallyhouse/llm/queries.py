@@ -28,6 +28,34 @@ SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# `benchmark_contamination` once more, in DuckDB SQL and for clarity only. The tests compare the two.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+        UNION ALL SELECT item_id, true, text FROM benchmark)
+), tails AS (
+    SELECT id, is_item, size, place,
+        list(word) OVER (PARTITION BY id, is_item ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT id, is_item, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM texts)
+), windows AS (
+    SELECT id AS item_id, ahead AS words FROM tails WHERE is_item AND len(ahead) = least(size, 10)
+), hits AS (
+    SELECT id, item_id, unnest(range(place, place + len(words))) AS hit
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(words)) FROM windows)) AS width FROM tails WHERE NOT is_item)
+    JOIN windows ON ahead[:width] = words
+), totals AS (
+    SELECT id, count(DISTINCT hit) AS hit_words, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
+"""
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

@@ -33,7 +33,6 @@ from tallyhouse.llm.phrases import BUNDLE_SCHEMA, END_BITS, LENGTH_MASK, PARSE_S
 from tallyhouse.llm.suffix_array import with_suffix_ranks
 from tallyhouse.llm.workers import portions, ship_library, text_portions
 from tallyhouse.operators.frames import named, union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import Scratch, materialize, releasing_shuffles
 
 MIN_BYTES = 400

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import attach_numbered, row_key, spare_name
+from tallyhouse.llm.corpus import row_key, spare_name
 from tallyhouse.llm.workers import per_text
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.graph import connected_components
@@ -58,9 +58,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of `group_near_duplicates`: that with the smallest id."""
-    kept = group_near_duplicates(docs, shingle_words, max_distance).where("kept").select("key").distinct()
-    number = spare_name()
-    return attach_numbered(docs, row_key(), kept, number).where(F.col(number) == 0).drop(number)
+    key = spare_name()
+    kept = group_near_duplicates(docs, shingle_words, max_distance).where("kept").select(F.col("key").alias(key))
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(kept.hint("merge"), key, "left_semi").drop(key)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:

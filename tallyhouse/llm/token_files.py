@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import columns_of, from_binaries, offsets_of, to_lists
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import decodable_text
 from tallyhouse.llm.huffman import MAX_CODE_BITS, CanonicalCode, code_lengths
 from tallyhouse.llm.tokenizing import encoder_for
 from tallyhouse.llm.workers import ship_library, text_portions
@@ -30,7 +30,9 @@ BLOCK_IDS = 1 << 18
 
 _TOKENIZED_BYTES = 1 << 21
 _CODE_SCHEMA = "id long, bits long"
-_BLOCK_SCHEMA = "part int, before long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+_BLOCK_SCHEMA = (
+    "part int, before long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+)
 _PART_SCHEMA = "part int, start long"
 # Blocks are large and already compressed. Small row groups keep the memory of writers and readers low.
 _BLOCK_FILE_OPTIONS = {
@@ -84,20 +86,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_struct_array():
-                lengths = block["lengths"].values.to_numpy()
-                offsets = offsets_of(lengths)
-                ids = code.decode(block["payload"].as_py(), block["checkpoints"].values.to_numpy(), offsets[-1])
-                buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-                starts = offsets[:-1] + block["start"].as_py() + block["before"].as_py()
-                columns = block["doc_ids"].values, starts, lengths, pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-                yield pa.record_batch(list(columns), names=["doc_id", "start", "n_tokens", "ids"])
+            yield from (_decode_block(block, code) for block in batch.to_struct_array())
 
     parts = spark.read.schema(_PART_SCHEMA).parquet(f"{path}/parts")
     blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{path}/blocks").join(F.broadcast(parts), "part")
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _decode_block(block: pa.StructScalar, code: CanonicalCode) -> pa.RecordBatch:
+    lengths = block["lengths"].values.to_numpy()
+    offsets = offsets_of(lengths)
+    ids = code.decode(block["payload"].as_py(), block["checkpoints"].values.to_numpy(), offsets[-1])
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_ids"].values,
+            "start": offsets[:-1] + block["start"].as_py() + block["before"].as_py(),
+            "n_tokens": lengths,
+            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+        }
+    )
+
+
 def _tokenize(docs: DataFrame, definition: str, ending: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -108,7 +118,7 @@ def _tokenize(docs: DataFrame, definition: str, ending: bytes) -> DataFrame:
                 ids = [encode(text) + ending for text in batch["text"][part].to_pylist()]
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": pa.array(ids, pa.binary())})
 
-    texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=whole_text().cast("binary")))
+    texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=decodable_text().cast("binary")))
     return texts.mapInArrow(tokenize, "doc_id long, ids binary")
 
 
@@ -136,10 +146,11 @@ def _coded_blocks(tokenized: DataFrame, id_type: np.dtype, code: CanonicalCode,
             for part in text_portions(batch["ids"], block_ids * id_type.itemsize):
                 data, sizes = from_binaries(batch["ids"][part])
                 payload, checkpoints = code.encode(data.view(id_type))
-                lists = {"doc_ids": batch["doc_id"][part], "lengths": sizes // id_type.itemsize, "checkpoints": checkpoints}
+                lengths = sizes // id_type.itemsize
+                lists = {"doc_ids": batch["doc_id"][part], "lengths": lengths, "checkpoints": checkpoints}
                 columns = {name: to_lists(values, [len(values)]) for name, values in lists.items()}
                 yield pa.record_batch({"part": batch["part"][:1], "before": [before], **columns, "payload": [payload]})
-                before += len(data) // id_type.itemsize
+                before += int(lengths.sum())
 
     order = [F.asc_nulls_last("doc_id"), "tie"]
     in_order = tokenized.withColumn("tie", F.xxhash64("ids")).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import RangeHasher, from_binaries, offsets_of, run_starts, to_lists
-from tallyhouse.llm.corpus import text_key, whole_text
+from tallyhouse.llm.corpus import decodable_text, text_key
 from tallyhouse.llm.factorization import FactorizationMachine
 from tallyhouse.llm.workers import ship_library, text_portions
 from tallyhouse.operators.frames import named
@@ -60,9 +60,9 @@ def train_toxicity_model(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-    distinct = labelled.groupBy(text_key().alias("key")).agg(*named(text=F.first(whole_text()), toxic=F.max("toxic")))
+    by_text = labelled.groupBy(text_key().alias("key"))
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.keep(distinct)
+        examples = scratch.keep(by_text.agg(*named(text=F.first(decodable_text()), toxic=F.max("toxic"))))
         cues, context = _select_terms(examples, scratch)
         terms = np.array(cues + context, np.int64)
 
@@ -95,7 +95,7 @@ def _scores(docs: DataFrame, model: ToxicityModel) -> Column:
         return pa.array(np.concatenate(scores))
 
     ship_library(docs.sparkSession)
-    return F.arrow_udf(score, "double")(whole_text())
+    return F.arrow_udf(score, "double")(decodable_text())
 
 
 @cache
@@ -144,7 +144,7 @@ def _select_terms(examples: DataFrame, scratch: Scratch) -> tuple[list[int], lis
     classes = named(toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
     all_toxic, all_clean = map(F.lit, examples.agg(*classes).first())
     terms = F.explode_outer(F.arrow_udf(_distinct_terms, "array<int>")("text")).alias("term")
-    counts = examples.select("toxic", terms).groupBy("term").agg(*classes).where("term IS NOT NULL AND toxic + clean > 1")
+    counts = examples.select("toxic", terms).groupBy("term").agg(*classes).dropna().where("toxic + clean > 1")
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0) for count in (ones, zeros))

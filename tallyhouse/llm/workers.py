@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import decodable_text
 
 _ARCHIVE = "tallyhouse-modules.zip"
 
@@ -56,4 +56,4 @@ def per_text(spark: SparkSession, function: Callable[[str], Any], result_type: s
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(whole_text())
+    return F.arrow_udf(apply, spark_type)(decodable_text())

@@ -62,7 +62,9 @@ def test_links_are_true_and_nearly_all_are_found(spark):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1), (24, [1.0], 1)]
+    rows += [
+        (20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1), (24, [1.0], 1)
+    ]
     group = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e200, 2e200], 1), (None, [1e-200, 2e-200], 1)]
     found = [(row["vec_id"], row["n_links"], row["component_id"], row["kept"]) for row in linked(spark, rows + group)]
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in group]

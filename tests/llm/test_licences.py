@@ -48,5 +48,7 @@ def test_a_catalogue_of_ones_own(spark):
         "AS known(licence, category, text) SELECT *"
     )
     found = records(scan_licences(corpus(spark, numbered(["OURS and ours alone", "", MIT])), catalogue))
-    assert {row["doc_id"]: verdict(row) for row in found} == {0: (["House"], "in_house", "document"), 1: NOTHING, 2: NOTHING}
+    assert {row["doc_id"]: verdict(row) for row in found} == {
+        0: (["House"], "in_house", "document"), 1: NOTHING, 2: NOTHING
+    }
     assert records(scan_licences(corpus(spark, []), catalogue)) == []

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,7 +43,9 @@ def test_ranks_order_all_suffixes_of_all_sequences(spark):
     } | {5: [[3]], 6: [[1], [2]]}
     rows = [(number, sum(sequences, []), list(map(len, sequences))) for number, sequences in bundles.items()]
     with Scratch(spark) as scratch:
-        stored = scratch.keep(spark.createDataFrame(pa.table(list(zip(*rows)), ["id", "symbols", "lengths"])).coalesce(1))
+        stored = scratch.keep(
+            spark.createDataFrame(pa.table(list(zip(*rows)), ["id", "symbols", "lengths"])).coalesce(1)
+        )
         ranked = with_suffix_ranks(stored, 27, scratch).collect()
 
     suffix_of = {}
@@ -61,7 +62,9 @@ def test_repeats_of_400_bytes_are_exact_to_the_byte(spark):
     texts = [f"<{passage[:400]}>", f"({passage[:400]})", f"<{passage[500:899]}>", f"({passage[500:899]})"]
     texts += [passage[1000:1200], passage[1200:1400], passage[1000:1400]]
     texts += ["ü€😀" * 30 + original[:200]] * 2
-    texts += [f"{prose(chance, chance.randint(0, 40))}{popular}{prose(chance, chance.randint(0, 40))}" for _ in range(80)]
+    texts += [
+        f"{prose(chance, chance.randint(0, 40))}{popular}{prose(chance, chance.randint(0, 40))}" for _ in range(80)
+    ]
     for _ in range(30):
         words = original.split()
         for _ in range(chance.randint(1, 8)):

@@ -50,7 +50,9 @@ def test_groups_are_the_components_of_all_links(spark):
             texts.append(" ".join(words))
     rows = numbered(chance.sample(texts, len(texts))) + ODD_ROWS
     ids, prints = [row[0] for row in rows], [fingerprint(row[1] or "") for row in rows]
-    links = [(one, other) for one, other in combinations(range(len(rows)), 2) if distance(prints[one], prints[other]) <= 2]
+    links = [
+        (one, other) for one, other in combinations(range(len(rows)), 2) if distance(prints[one], prints[other]) <= 2
+    ]
     found = group_near_duplicates(corpus(spark, rows)).select("doc_id", "fingerprint", "component_id").collect()
     assert Counter(map(tuple, found)) == Counter(zip(ids, prints, smallest_reachable(ids, links)))
     assert any(prints[one] != prints[other] for one, other in links)

@@ -15,8 +15,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.huffman import CHECKPOINT_IDS, CanonicalCode, code_lengths
-from tallyhouse.llm.tokenizing import encoder_for
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.tokenizing import encoder_for
 from tests.llm.support import ODD_ROWS, corpus, numbered, prose, records
 
 
@@ -95,7 +95,9 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, tokenizer_file
     in_order = sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is None, doc_id or 0))
     assert [row["doc_id"] for row in found] == in_order
     files = sorted((tmp_path / "blocks").glob("*.parquet"))
-    assert [doc_id for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for doc_id in ids] == in_order
+    assert [
+        doc_id for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for doc_id in ids
+    ] == in_order
 
 
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path, tokenizer_file):
