@@ -20,6 +20,8 @@ from tallyhouse.sources.files import Scratch, materialize
 WINDOW_WORDS = 10
 # The hash set is broadcast up to this many 8-byte entries. A larger one is joined by a shuffle.
 BROADCAST_WINDOWS = 20_000_000
+# Likewise the 16-byte keys of the contaminated texts.
+BROADCAST_TEXTS = 2_000_000
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
@@ -35,20 +37,15 @@ def find_contamination(
     occurrence of a window. `item_ids` are the items that occur, each once, as sorted strings; an item with a
     null id hits words but is not listed. Both are empty for a clean, empty or null text.
     """
-    found = attach(docs, text_key(), _hits_by_text(docs, benchmark, window_words, broadcast_windows))
-    return found.withColumns(
-        {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
-            "hit_words": F.coalesce("hit_words", F.array()),
-            "item_ids": F.coalesce("item_ids", F.array()),
-        }
-    )
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    found = attach(counted, text_key(), _hits_by_text(docs, benchmark, window_words, broadcast_windows))
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which no window occurs, unchanged. Repeated rows and empty or null texts stay."""
-    hits = _hits_by_text(docs, benchmark, window_words, BROADCAST_WINDOWS)
-    return attach(docs, text_key(), hits.select("key"), "left_anti")
+    hits = _hits_by_text(docs, benchmark, window_words, BROADCAST_WINDOWS).select("key")
+    return attach(docs, text_key(), F.broadcast(hits) if hits.count() <= BROADCAST_TEXTS else hits, "left_anti")
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
