@@ -23,7 +23,9 @@ BROADCAST_WINDOWS = 20_000_000
 # Likewise the 16-byte keys of the contaminated texts.
 BROADCAST_TEXTS = 2_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_NOT_IN_WORDS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java matches a class of single characters by a table, which is much faster than a class of ranges.
+_SEPARATORS = "".join(f"\\x{ord(character):02x}" for character in _NOT_IN_WORDS)
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -37,7 +39,8 @@ def find_contamination(
     occurrence of a window. `item_ids` are the items that occur, each once, as sorted strings; an item with a
     null id hits words but is not listed. Both are empty for a clean, empty or null text.
     """
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    words = F.array_remove(F.split(whole_text(), f"[{_SEPARATORS}]"), "")
+    counted = docs.withColumn("n_words", F.size(words).cast("long"))
     found = attach(counted, text_key(), _hits_by_text(docs, benchmark, window_words, broadcast_windows))
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
@@ -63,7 +66,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    spaced = F.translate(whole_text(), ascii_uppercase + _NOT_IN_WORDS, ascii_lowercase + " " * len(_NOT_IN_WORDS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _windows(texts: DataFrame, owner: str) -> DataFrame:
