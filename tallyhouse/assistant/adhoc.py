@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.plans.rebuild import ALL_TABLES
@@ -20,7 +21,7 @@ DEFAULT_ROW_CAP = 100
 
 # The words that mark a statement as one that changes data.
 _CHANGING_WORDS = re.compile(r"\b(DROP|DELETE|TRUNCATE|ALTER|INSERT|UPDATE)\b", re.IGNORECASE)
-_SPACE = r"(?:\s|--[^\n]*|/\*.*?\*/)*"
+_SPACE = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
 _EXPLAIN = re.compile(
     rf"{_SPACE}EXPLAIN\b{_SPACE}(?:(?:EXTENDED|FORMATTED|CODEGEN|COST)\b)?", re.IGNORECASE | re.DOTALL
 )
@@ -53,6 +54,15 @@ class Answer:
     message: str | None = None
 
 
+def _is_query(parser: JavaObject, statement: str) -> bool:
+    """Whether a single valid statement is a query. Spark's rule for queries stops short of a closing semicolon."""
+    for end in re.finditer(r";|\Z", statement):
+        with suppress(ParseException):
+            parser.parseQuery(statement[: end.start()])
+            return True
+    return False
+
+
 class ReadOnlySql:
     """Answers SQL over the raw extracts (`po_items`) and the warehouse's tables (`gold_spend_pareto`).
 
@@ -82,8 +92,8 @@ class ReadOnlySql:
         kind = parser.parsePlan(statement).nodeName()
         if kind == "ExplainCommand" and (explain := _EXPLAIN.match(statement)):
             self._plan(statement[explain.end() :])
-        elif not kind.startswith(("Show", "Describe")):
-            parser.parseQuery(statement)
+        elif not kind.startswith(("Show", "Describe")) and not _is_query(parser, statement):
+            raise PySparkException("Only queries, EXPLAIN, SHOW and DESCRIBE may run.")
 
         mentioned = self._unseen.keys() & re.findall(r"\w+", statement.lower())
         for name in list(self._unseen) if kind.startswith(("ShowTables", "ShowViews")) else mentioned:

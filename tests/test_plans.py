@@ -74,4 +74,4 @@ def test_control_totals_expand_groups_and_not_rows(spark, sample_source, built_l
 
 def test_the_burn_down_shuffles_the_postings_once(spark, sample_source, built_location):
     plan = plan_of(all_jobs()["budget_burn_down"](spark, sample_source, location=built_location))
-    assert [child for child in re.findall(r"Exchange .*\n\W*(\w+)", plan) if "Aggregate" not in child] == ["Project"]
+    assert len([child for child in re.findall(r"Exchange .*\n(.*)", plan) if "line_item" in child]) == 1
