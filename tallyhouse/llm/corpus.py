@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import unique_name
+from tallyhouse.operators.ranking import SortedSlices
+from tallyhouse.sources.files import materialize, unique_name
+
+FLOOD_ROWS = 10_000
 
 
 def whole_text() -> Column:
@@ -49,9 +52,20 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     return lookup(keyed, findings.withColumnRenamed("key", name), [name], how).drop(name)
 
 
-def attach_numbered(rows: DataFrame, key: Column, findings: DataFrame, number: str) -> DataFrame:
-    """The rows that have findings under their `row_key`. Repeats of one row are numbered from 0 in `number`."""
-    name = spare_name()
-    replaced = [column for column in findings.columns if column != "key"]
-    joined = rows.withColumn(name, key).drop(*replaced).join(findings.withColumnRenamed("key", name), name)
-    return joined.withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1).drop(name)
+def attach_numbered(
+    rows: DataFrame, key: Column, findings: DataFrame, number: str, flood_rows: int = FLOOD_ROWS
+) -> DataFrame:
+    """The rows that have findings under their `row_key`, with the repeats of each numbered from 0 in `number`.
+
+    `findings` says in `rows` how many share a key. More than `flood_rows` are numbered in slices, not in one task.
+    """
+    name, is_flood = spare_name(), F.col("rows") > flood_rows
+    few, floods = (findings.where(side).drop("rows").withColumnRenamed("key", name) for side in (~is_flood, is_flood))
+    keyed = rows.withColumn(name, key).drop(*(column for column in few.columns if column != name))
+    numbered = keyed.join(few, name).withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1)
+    if not floods.isEmpty():
+        packed = lookup(keyed, floods, [name], "inner").select(name, F.struct("*").alias("row"))
+        told_apart = materialize(packed.withColumn("tie", F.monotonically_increasing_id()))
+        counted = SortedSlices.of(told_apart, [name, "tie"]).with_running_sum("count", F.lit(1), within=[name]).rows()
+        numbered = numbered.unionByName(counted.select("row.*", (F.col("count") - 1).alias(number)))
+    return numbered.drop(name)

@@ -83,8 +83,8 @@ def plan_mix(
         )
         targets = scratch.keep(_with_targets(scratch.keep(weighting(scratch.keep(sources))), share, max_copies))
         sample = _draw(lookup(units, targets.drop("source"), ["stratum"]), max_copies, seed)
-        plan = materialize(sample.select("key", "size", "source_size", "target", "copies", F.col("drawn").alias(drawn)))
-    planned = attach_numbered(docs, row_key("source"), plan, number)
+        plan = materialize(sample.select("key", "rows", "size", "source_size", "target", "copies", "drawn"))
+    planned = attach_numbered(docs, row_key("source"), plan.withColumnRenamed("drawn", drawn), number)
     is_drawn = (F.col(number) < F.col(drawn)).cast("int")
     return planned.withColumn("copies", F.col("copies") + is_drawn).drop(drawn, number)
 

@@ -51,7 +51,7 @@ def assign_shards(
         placed = lookup(units, _place(_totals(units, "item"), shards, bundle_items, scratch), ["item"])
         in_order = SortedSlices.of(scratch.keep(placed), ["shard", "item", "key"])
         counted = in_order.with_running_sum("rows_so_far", F.col("rows"), within=["shard"]).rows()
-        plan = materialize(counted.select("key", "shard", *named(slot="rows_so_far - rows")))
+        plan = materialize(counted.select("key", "rows", "shard", *named(slot="rows_so_far - rows")))
     number = spare_name()
     assigned = attach_numbered(docs, row_key(*group_by), plan, number)
     return assigned.withColumn("slot", F.col("slot") + F.col(number)).drop(number)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import row_key, spare_name
-from tallyhouse.llm.workers import per_text
+from tallyhouse.llm.workers import per_text, shuffle_partitions
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
@@ -83,7 +83,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_rows: int = B
     """
     segments = _segment_masks(max_distance)
     bucket = ["wildcard", "variant"]
-    signed = lookup(_signatures(fingerprints, segments), _crowded_buckets(fingerprints, segments, bucket_rows), bucket)
+    # A small file of fingerprints makes many signatures, so they are spread out before they are expanded.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    signed = lookup(_signatures(spread, segments), _crowded_buckets(fingerprints, segments, bucket_rows), bucket)
     salts = F.coalesce("salts", F.lit(1))
     is_set = F.getbit("fingerprint", "wildcard") == 1
     is_lowest = F.col("wildcard").isin([bits[0] for bits in segments])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tallyhouse.llm.arrays import columns_of, offsets_of, owners, ranges, run_starts, to_lists
-from tallyhouse.llm.workers import ship_library
+from tallyhouse.llm.workers import ship_library, shuffle_partitions
 from tallyhouse.sources.files import Scratch
 
 _BUCKETS_PER_PARTITION = 4
@@ -180,7 +180,7 @@ def _reduced(bundle: pa.Table, names: pa.Table, level: int) -> pa.Table:
 
 def _splitters(rows: DataFrame, count: float, keys: Sequence[str]) -> _Columns:
     """Rows at even distances in the order of `keys`, from a sample whose size follows the partitions."""
-    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.sample(min(1.0, buckets * _SAMPLES_PER_BUCKET / max(count, 1)), seed=0).toArrow()
     ordered = sample.sort_by([(key, "ascending") for key in keys])
     return {name: np.asarray(ordered[name])[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET] for name in rows.columns}

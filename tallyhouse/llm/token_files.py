@@ -119,7 +119,7 @@ def _tokenize(docs: DataFrame, definition: str, ending: bytes) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": pa.array(ids, pa.binary())})
 
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=decodable_text().cast("binary")))
-    return texts.mapInArrow(tokenize, "doc_id long, ids binary")
+    return texts.mapInArrow(tokenize, "doc_id long, ids binary").withColumn("serial", F.monotonically_increasing_id())
 
 
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
@@ -152,7 +152,8 @@ def _coded_blocks(tokenized: DataFrame, id_type: np.dtype, code: CanonicalCode,
                 yield pa.record_batch({"part": batch["part"][:1], "before": [before], **columns, "payload": [payload]})
                 before += int(lengths.sum())
 
-    order = [F.asc_nulls_last("doc_id"), "tie"]
+    # The serial number only lets a flood of identical rows be cut into several parts.
+    order = [F.asc_nulls_last("doc_id"), "tie", "serial"]
     in_order = tokenized.withColumn("tie", F.xxhash64("ids")).repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.select("doc_id", "ids", F.spark_partition_id().alias("part")).mapInArrow(encode, _BLOCK_SCHEMA)
 

@@ -35,6 +35,11 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session is set to divide large work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a list of items into consecutive slices that exceed `limit` in size by less than their last item."""
     begins = np.cumsum(sizes, dtype=np.int64) - sizes
