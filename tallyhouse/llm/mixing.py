@@ -3,7 +3,8 @@
 A source whose target is 2.4 times its size gives two whole copies of every document for certain. The remaining
 0.4 is a sample: each document has an inclusion probability p and a random number u, and documents are taken in
 ascending order of (u / (1 - u)) / (p / (1 - p)). The sample's size is fixed beforehand. Since targets are in
-words, so is that size, and a source misses its target by at most half a document.
+words, so is that size. Only the last document is chosen with an eye to its length: it is the next in order that
+closes the gap. So a source misses its target by at most half a document, and a small source by far less.
 
 Ranks and running totals are computed in slices, so neither a huge source nor millions of sources meet in one task.
 """
@@ -25,6 +26,8 @@ MAX_COPIES = 3
 # Adds a `weight` to a table with one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
+# A source that is within this share of its target has met it.
+_CLOSE_ENOUGH = 0.005
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
@@ -82,7 +85,7 @@ def plan_mix(
             *named(source_size=F.sum("words"), priority_words=F.sum(F.col("words") * F.col("priority")))
         )
         targets = scratch.keep(_with_targets(scratch.keep(weighting(scratch.keep(sources))), share, max_copies))
-        sample = _draw(lookup(units, targets.drop("source"), ["stratum"]), max_copies, seed)
+        sample = _close_gaps(scratch.keep(_draw(lookup(units, targets.drop("source"), ["stratum"]), max_copies, seed)))
         plan = materialize(sample.select("key", "rows", "size", "source_size", "target", "copies", "drawn"))
     planned = attach_numbered(docs, row_key("source"), plan.withColumnRenamed("drawn", drawn), number)
     is_drawn = (F.col(number) < F.col(drawn)).cast("int")
@@ -127,17 +130,28 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 
 def _draw(units: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    """Add the certain `copies`, and how many of each unit's identical rows are `drawn` once more."""
+    """Add the certain `copies`, and how many of each unit's identical rows are `drawn` once more while they fit."""
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sample_words = F.col("target") - F.col("copies") * F.col("source_size")
     inclusion = F.least(F.try_divide(sample_words * F.col("priority"), F.col("priority_words")), F.lit(1.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     odds_ratio = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
     ranked = units.withColumn("copies", F.least(F.floor(rate), F.lit(max_copies)).cast("int"))
-    ranked = ranked.withColumn("odds_ratio", odds_ratio)
+    ranked = ranked.withColumns({"odds_ratio": odds_ratio, "sample_words": sample_words})
 
     in_order = SortedSlices.of(ranked, ["source", "odds_ratio", "key"])
     summed = in_order.with_running_sum("words_so_far", F.col("words"), within=["source"]).rows()
     room = sample_words - (F.col("words_so_far") - F.col("words"))
-    fitting = F.coalesce(F.round(F.try_divide(room, F.col("size"))), F.col("rows"))
+    fitting = F.coalesce(F.floor(F.try_divide(room, F.col("size"))), F.col("rows"))
     return summed.withColumn("drawn", F.when(room > 0, F.least(fitting, F.col("rows"))).otherwise(0).cast("long"))
+
+
+def _close_gaps(sample: DataFrame) -> DataFrame:
+    """Draw one more row per source, if that helps: the first in order that meets the target, or else the nearest."""
+    gaps = sample.groupBy("stratum").agg(*named(gap="max(sample_words) - sum(drawn * size)"))
+    miss = F.abs(F.col("size") - F.col("gap"))
+    helpful = lookup(sample.where("drawn < rows"), gaps, ["stratum"]).where(miss < F.col("gap"))
+    best = F.min(F.struct(F.greatest(miss, F.col("target") * _CLOSE_ENOUGH), "odds_ratio", "key"))
+    closing = helpful.groupBy("stratum").agg(best["key"].alias("closing_key"))
+    is_closing = F.col("key").eqNullSafe(F.col("closing_key"))
+    return lookup(sample, closing, ["stratum"]).withColumn("drawn", F.col("drawn") + is_closing.cast("int"))

@@ -49,6 +49,12 @@ def test_odd_rows_meet_their_targets_in_any_order(spark):
     assert {row["target"] for row in mix} == {"mine"}
 
 
+def test_a_long_document_at_the_cut_does_not_make_a_small_source_miss(spark):
+    rows = [(number, "word " * size, f"s{number // 2}") for number, size in enumerate([900, 100] * 20)]
+    plan = records(plan_mix(corpus(spark, rows), repeating_weights([1]), share=0.1))
+    assert set(taken_by(plan, "source").values()) == {100}
+
+
 def test_inclusion_follows_priority(spark):
     rows = [(number, "word " * (1 + number % 2), "a") for number in range(6_000)]
     plan = records(plan_mix(corpus(spark, rows), stated_weights({"a": 1}), share=0.5, priority=lambda size: size))
