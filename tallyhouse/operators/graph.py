@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import materialize
+from tallyhouse.sources.files import Scratch, materialize
 
 # A search doubles its depth only if that makes at most this many candidates per path known so far.
 _CANDIDATES_PER_PATH = 4
@@ -21,14 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of edges never grows and long chains are halved in each
     pass. A node's neighbours are only ever reduced to their minimum, never gathered.
     """
-    links = materialize(
-        edges.where(F.col("source") != F.col("target"))
-        .select(*named(high=F.greatest("source", "target"), low=F.least("source", "target")))
-        .distinct()
-    )
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.select(*named(node="high", component="low"))
+    ordered = named(high=F.greatest("source", "target"), low=F.least("source", "target"))
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.keep(edges.where(F.col("source") != F.col("target")).select(*ordered).distinct())
+        while not _is_star_forest(links):
+            links = scratch.keep(_small_star(_large_star(links)))
+        return materialize(links.select(*named(node="high", component="low")))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Folders and small marker files on any file system that Spark is configured for."""
 
+import atexit
 import json
 import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +18,24 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:12]
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder inside `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
+    Only a local session may leave that setting unset; it then gets a temporary folder for the life of the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/tallyhouse/{unique_name()}"
 
 
