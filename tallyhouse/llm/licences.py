@@ -36,11 +36,13 @@ _LICENCES = {
     "CC0-1.0": ("public_domain", "CC0 1.0 Universal", "CC0"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPLv2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPLv3", "GPLv3"),
+    "GPL-3.0-or-later": ("copyleft", "GNU General Public License, version 3 or later"),
     "ISC": ("permissive", "ISC License"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPLv3", "LGPLv3"),
     "MIT": ("permissive", "MIT License", "MIT License (MIT)"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public_domain",),
+    "Zlib": ("permissive", "zlib License"),
 }
 # A one-sentence notice is any choice of these words, then a licence's name, then perhaps "license".
 _NOTICE_OPENINGS = (

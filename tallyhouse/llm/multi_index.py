@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from tallyhouse.llm.arrays import from_lists, owners, ranges
 
-_LLOYD_ROUNDS = 10
+_LLOYD_STEPS = 10
 _CALIBRATION_PAIRS = 10_000
 _ROWS_AT_ONCE = 1_000
 
@@ -102,7 +102,7 @@ def _distances(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _k_means(rows: np.ndarray, count: int) -> np.ndarray:
     centroids = rows[:count].copy()
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         parts = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
         nearest = np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
         sums, members = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))[:, None]

@@ -30,6 +30,7 @@ _USER_INFO = _ALPHANUMERIC | set("-._~%!$&'()*+,;=:")
 _IPV6 = _DIGITS | set("abcdef:.")
 _AFTER_CUE = frozenset(" \t:=#.\"'[")
 _CUE_FILLERS = ("number", "address", "no", "nr", "is")
+_STREET_TYPES = ("street", "st", "avenue", "ave", "road", "rd", "lane", "ln", "drive", "boulevard", "blvd", "square")
 
 
 class Span(NamedTuple):
@@ -188,6 +189,13 @@ def _ipv6(text: str, start: int) -> _Parsed:
     return _Parsed(start, start + len(address), valid)
 
 
+def _street_address(text: str, start: int) -> _Parsed | None:
+    """A house number, a name of up to four words and the type of street."""
+    words = _groups(text, start, _WithAnyLetter(_LABEL | {"'"}), " ", most=6)
+    ends = (count for count in range(3, len(words) + 1) if words[count - 1] in _STREET_TYPES and words[0][0] in _DIGITS)
+    return next((_Parsed(start, start + _width(words[:count]), True) for count in ends), None)
+
+
 def _iban(text: str, start: int) -> _Parsed | None:
     """The longest run of groups that has an account number's length and passes its check, modulo 97."""
     groups = _groups(text, start, _ALPHANUMERIC, " ", most=9)
@@ -244,6 +252,7 @@ _RULES = {
     "url_account": _Rule(("://",), _url_account),
     "local_phone": _cued(("tel", "telephone", "phone", "mobile", "fax"), _local_phone),
     "ipv6": _cued(("://[", "ip", "ipv6", "inet6"), _ipv6),
+    "street": _cued(("address", "lives at", "ship to"), _street_address),
     "iban": _cued(("iban",), _iban),
     "account": _cued(("account", "acct", "konto", "compte", "cuenta"), _account_number),
     "ssn": _cued(("ssn", "social security"), _social_security_number),

@@ -3,10 +3,10 @@
 Every group starts as a partial partition with one filled shard. The two partial partitions with the largest
 spread are combined, the fullest shard of one with the emptiest of the other, until one partition is left.
 
-That is sequential, so it is applied in rounds to batches of bounded size. Each round sets the heaviest items aside,
-and differences random batches of the others into equal bundles, which are the next round's items. The last batch
-holds what is left and all that was set aside: outliers that must be balanced against everything else, and items of
-every scale to even out the remainder.
+That is sequential, so it is applied level by level to batches of bounded size. Each level sets the heaviest items
+aside, and differences random batches of the others into equal bundles, which are the next level's items. The last
+batch holds what is left and all that was set aside: outliers that must be balanced against everything else, and
+items of every scale to even out the remainder.
 """
 
 import heapq
@@ -24,7 +24,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import SortedSlices
 from tallyhouse.sources.files import Scratch, materialize
 
-# A batch has about this many items per shard, so each round shrinks the problem by this factor.
+# A batch has about this many items per shard, so each level shrinks the problem by this factor.
 BUNDLE_ITEMS = 512
 
 
@@ -105,19 +105,19 @@ def _difference(items: DataFrame, batches: int, ways: int) -> DataFrame:
 def _place(groups: DataFrame, shards: int, bundle_items: int, scratch: Scratch) -> DataFrame:
     """The `shard` of each `item`."""
     batch_items = shards * bundle_items
-    items, set_aside, rounds = scratch.keep(groups), [], []
+    items, set_aside, levels = scratch.keep(groups), [], []
     while (surplus := items.count() - batch_items) > 0:
         heaviest = scratch.keep(items.orderBy(F.desc("size"), F.desc("item")).limit(batch_items))
         bound = heaviest.agg(F.min(F.struct("size", "item"))).scalar()
         differenced = _difference(items.where(F.struct("size", "item") < bound), ceil(surplus / batch_items), shards)
-        bundle = F.concat_ws("/", F.lit(len(rounds)), "batch", "subset").cast("binary")
-        rounds.append(scratch.keep(differenced.select("item", "size", bundle.alias("bundle"))))
+        bundle = F.concat_ws("/", F.lit(len(levels)), "batch", "subset").cast("binary")
+        levels.append(scratch.keep(differenced.select("item", "size", bundle.alias("bundle"))))
         set_aside.append(heaviest)
-        items = scratch.keep(_totals(rounds[-1], "bundle"))
+        items = scratch.keep(_totals(levels[-1], "bundle"))
 
     last_batch = _difference(union_all([items, *set_aside]), 1, shards)
     placed = finalists = scratch.keep(last_batch.select("item", F.col("subset").alias("shard")))
-    for members in reversed(rounds):
+    for members in reversed(levels):
         inherited = lookup(members, placed.withColumnRenamed("item", "bundle"), ["bundle"], "inner")
         placed = finalists.unionByName(inherited.select("item", "shard"))
     return placed

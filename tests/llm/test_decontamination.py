@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
+from tallyhouse.sources.files import materialize
 from tests.llm.support import ODD_ROWS, corpus, identities, numbered, prose, records
 
 
@@ -53,6 +55,19 @@ def test_spans_or_documents_are_removed(spark):
     assert identities(records(drop_contaminated(docs, items))) == Counter(rows[2:])
 
 
+def test_every_step_is_built_in_and_no_window_is_shuffled(spark, configure, monkeypatch):
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    materialize(cut_contaminated_spans(corpus(spark, ODD_ROWS), benchmark(spark, [(1, "same row")])))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert re.search(r"BroadcastHashJoin \[hash#.*LeftSemi|BroadcastHashJoin \[xxhash64.*LeftSemi", "".join(plans))
+
+
 def test_empty_tables(spark):
     assert identities(records(drop_contaminated(corpus(spark, ODD_ROWS), benchmark(spark, [])))) == Counter(ODD_ROWS)
     assert records(find_contamination(corpus(spark, []), benchmark(spark, [(1, "red fox")]))) == []

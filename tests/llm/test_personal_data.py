@@ -49,13 +49,14 @@ def test_base_kinds_equal_the_leftmost_matches_of_their_patterns(text):
         ("Phone number: (202) 555-0143.", [("local_phone", "(202) 555-0143")]),
         ("hotel 202 555 0143", []),
         ("IP address 2001:db8::1. http://[2001:db8::2]/", [("ipv6", "2001:db8::1"), ("ipv6", "2001:db8::2")]),
+        ("Address: 12b St Anne's Road, Nowhere. We address the road", [("street", "12b St Anne's Road")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32 and more", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN: GB83 WEST 1234 5698 7654 32", []),
         ("Account no. 1234-5678, account 12", [("account", "1234-5678")]),
         ("SSN 078-05-1120, ssn 000-05-1120", [("ssn", "078-05-1120")]),
         ("0" * 5_000 + ".1.1.256", []),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_schemes_and_cues_add_validated_spans(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in personal_spans(text)] == expected

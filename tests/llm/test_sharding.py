@@ -44,7 +44,7 @@ def test_differencing_is_tighter_than_filling_the_emptiest_shard():
     assert totals[-1] - totals[0] < (max(greedy) - min(greedy)) / 10
 
 
-def test_several_rounds_balance_around_a_large_group_in_any_row_order(spark):
+def test_several_levels_balance_around_a_large_group_in_any_row_order(spark):
     chance = random.Random(2)
     texts = [prose(chance, chance.randint(1, 90)) for _ in range(900)] + [prose(chance, 20)] * 450
     rows = numbered([*texts, prose(chance, 8_000)]) + ODD_ROWS
