@@ -62,10 +62,12 @@ def attach_numbered(
     name, is_flood = spare_name(), F.col("rows") > flood_rows
     few, floods = (findings.where(side).drop("rows").withColumnRenamed("key", name) for side in (~is_flood, is_flood))
     keyed = rows.withColumn(name, key).drop(*(column for column in few.columns if column != name))
-    numbered = keyed.join(few, name).withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1)
-    if not floods.isEmpty():
-        packed = lookup(keyed, floods, [name], "inner").select(name, F.struct("*").alias("row"))
-        told_apart = materialize(packed.withColumn("tie", F.monotonically_increasing_id()))
-        counted = SortedSlices.of(told_apart, [name, "tie"]).with_running_sum("count", F.lit(1), within=[name]).rows()
-        numbered = numbered.unionByName(counted.select("row.*", (F.col("count") - 1).alias(number)))
-    return numbered.drop(name)
+    place = F.row_number().over(Window.partitionBy(name).orderBy(name)) - 1
+    if floods.isEmpty():
+        return keyed.join(few, name).withColumn(number, place).drop(name)
+
+    ordinary = lookup(keyed, floods, [name], "left_anti").join(few, name).withColumn(number, place)
+    packed = lookup(keyed, floods, [name], "inner").select(name, F.struct("*").alias("row"))
+    told_apart = materialize(packed.withColumn("tie", F.monotonically_increasing_id()))
+    counted = SortedSlices.of(told_apart, [name, "tie"]).with_running_sum("count", F.lit(1), within=[name]).rows()
+    return ordinary.unionByName(counted.select("row.*", (F.col("count") - 1).alias(number))).drop(name)

@@ -102,7 +102,7 @@ def toxicity_model(docs: DataFrame, corpus_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict. Those `held_out` show how well the model generalises."""
+    """Each document's toxicity score and prediction. Those `held_out` show how well the model generalises."""
     docs = read_table(spark, corpus_dir, "documents")
     return score_toxicity(docs, toxicity_model(docs, corpus_dir)).select(
         "doc_id", *named(held_out=is_held_out(), score="score", predicted=(F.col("score") >= THRESHOLD).cast("int"))

@@ -71,7 +71,7 @@ def train_toxicity_model(
             return pa.array([row.tobytes() for row in rows], pa.binary())
 
         features = F.arrow_udf(pack, "binary")("text").alias("features")
-        sample = examples.select("key", "toxic", features).toArrow().sort_by("key")
+        sample = examples.select("key", "toxic", features).orderBy("key").limit(max_examples).toArrow()
     if not len(sample):
         return ToxicityModel(terms, FactorizationMachine(-np.inf, np.zeros(0), np.zeros((0, rank))))
     packed = from_binaries(sample["features"].combine_chunks())[0].reshape(len(sample), (len(terms) + 7) // 8)

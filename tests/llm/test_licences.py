@@ -31,7 +31,7 @@ CASES = {
 }
 
 
-def verdict(row):
+def finding(row):
     return row["licences"], row["licence_category"], row["licence_scope"]
 
 
@@ -39,7 +39,7 @@ def test_known_texts_and_notices(spark):
     rows = numbered(CASES) * 2 + ODD_ROWS
     found = records(scan_licences(corpus(spark, rows)))
     assert identities(found) == Counter(rows)
-    assert [verdict(row) for row in found] == [CASES.get(row["text"], NOTHING) for row in found]
+    assert [finding(row) for row in found] == [CASES.get(row["text"], NOTHING) for row in found]
 
 
 def test_a_catalogue_of_ones_own(spark):
@@ -48,7 +48,7 @@ def test_a_catalogue_of_ones_own(spark):
         "AS known(licence, category, text) SELECT *"
     )
     found = records(scan_licences(corpus(spark, numbered(["OURS and ours alone", "", MIT])), catalogue))
-    assert {row["doc_id"]: verdict(row) for row in found} == {
+    assert {row["doc_id"]: finding(row) for row in found} == {
         0: (["House"], "in_house", "document"), 1: NOTHING, 2: NOTHING
     }
     assert records(scan_licences(corpus(spark, []), catalogue)) == []
