@@ -42,13 +42,11 @@ def rank_renewals(
     this_month = as_of.replace(day=1)
     month = F.col("spend_month")
     is_recent = (F.col("spend_year") >= as_of.year - 1) & (month >= F.add_months(F.lit(this_month), -12))
-    recent = spend.where(is_recent & (month < this_month)).groupBy("vendor_id").agg(
-        F.sum("total_spend_usd").alias("usd")
-    )
+    last_year = spend.where(is_recent & (month < this_month))
+    recent = last_year.groupBy("vendor_id").agg(F.sum("total_spend_usd").alias("usd"))
 
-    statuses = [
-        ("UNCOVERED", F.isnull("covered_until")), ("EXPIRING", days_until("covered_until", as_of) <= notice_days)
-    ]
+    days_left = days_until("covered_until", as_of)
+    statuses = [("UNCOVERED", days_left.isNull()), ("EXPIRING", days_left <= notice_days)]
     vendors = scorecard.join(unbroken_cover(contracts, as_of), "vendor_id").join(recent, "vendor_id", "left").select(
         "vendor_id", "vendor_name", "vendor_score", "vendor_tier", "covered_until",
         *named(renewal_status=first_match(statuses, "COVERED"), recent_spend_usd=or_zero("usd")),

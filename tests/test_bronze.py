@@ -200,8 +200,8 @@ def test_each_replayed_load_equals_the_tables_over_the_files_so_far(spark, tiny_
         folder, figure = audited[name]
         files = {line["file_path"] for line in (early if load == 1 else tables["landing_lines"])}
         if folder == "budget":
-            verdicts = sql_result(sources[load], "bronze_budget_csv_ingest")["is_good"].to_pylist()
-            lines = [verdicts.count(True), verdicts.count(False)]
+            are_good = sql_result(sources[load], "bronze_budget_csv_ingest")["is_good"].to_pylist()
+            lines = [are_good.count(True), are_good.count(False)]
         else:
             counts = sql_result(sources[load], "bronze_json_ingest").to_pylist()
             lines = [
