@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import row_count
 from tallyhouse.operators.frames import named, union_all, union_labelled, with_doubles
-from tallyhouse.plans.build import concurrently, store_missing_tables
+from tallyhouse.plans.build import store_missing_tables
 from tallyhouse.plans.rebuild import ALL_TABLES, GOLD_MARTS
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.profiles import profile_columns
 from tallyhouse.sources import catalog

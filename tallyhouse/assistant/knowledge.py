@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import row_count
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans.build import concurrently
 from tallyhouse.plans.rebuild import GOLD_MARTS
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 
 

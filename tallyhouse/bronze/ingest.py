@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans.build import concurrently
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import RAW_LANDING_LINES

@@ -12,8 +12,9 @@ from tallyhouse.functions.dates import zoneless
 from tallyhouse.functions.measures import or_zero, row_count
 from tallyhouse.operators.frames import named, union_all, union_labelled
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.build import build_tables, concurrently
+from tallyhouse.plans.build import build_tables
 from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import (
     finance,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.measures import row_count
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.ranking import with_global_rank
-from tallyhouse.plans.build import concurrently
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import WAREHOUSE_EXTRACTS, Extract

@@ -42,8 +42,8 @@ def number(text: str) -> Column:
 def is_unfit_number(text: str) -> Column:
     """Whether a well-formed number has more digits than stay exact. It is rounded, or null if it is too large."""
     excess = rf"\A *-?0*[1-9][0-9]{{{_WHOLE_DIGITS}}}|\.[0-9]{{{_EXACT_DECIMALS}}}0*[1-9]"
-    value = F.expr(text)
-    return (F.octet_length(value) > _EXACT_DECIMALS) & value.rlike(excess) & value.rlike(_NUMBER_TEXT)
+    is_long = f"octet_length({text}) > {_EXACT_DECIMALS}"
+    return F.expr(f"{is_long} AND {text} RLIKE r'{excess}' AND {text} RLIKE r'{_NUMBER_TEXT}'")
 
 
 def whole_number(text: str) -> Column:

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.labels import band_above, decode, first_match, place_in
 from tallyhouse.functions.measures import mean, or_zero, ratio, row_count, sum_where
 from tallyhouse.gold.material_quality import MATERIAL_QUALITY, MATERIAL_QUALITY_COLUMNS
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, sorted_summary
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.datasets import AS_OF, Table, View
 from tallyhouse.plans.warehouse import Warehouse
@@ -146,7 +146,7 @@ def summarise_inventory_health(health: DataFrame) -> DataFrame:
             uncovered_positions=F.count_if(F.col("coverage_status") == "NOT COVERED"),
         )
     )
-    return summary.orderBy(urgency, place_in("stock_aging_status", list(_AGING_LIMITS)))
+    return sorted_summary(summary, urgency, place_in("stock_aging_status", list(_AGING_LIMITS)))
 
 
 AGED_STOCK = View(build=with_aging, reads=(INVENTORY, MATERIAL_DOCUMENTS, LOGISTICS_RATES, AS_OF))

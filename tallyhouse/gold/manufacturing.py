@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import first_match, foremost, place_in
 from tallyhouse.functions.measures import mean, row_count
 from tallyhouse.gold.material_quality import MATERIAL_QUALITY, MATERIAL_QUALITY_COLUMNS
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, sorted_summary
 from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.inventory import INVENTORY, RISK_LEVELS
@@ -120,7 +120,9 @@ def summarise_manufacturing_analytics(manufacturing: DataFrame) -> DataFrame:
             overdue_orders=F.sum("overdue"),
         )
     )
-    return summary.orderBy(place_in("supply_demand_status", _SUPPLY_STATUSES), place_in("stockout_risk", RISK_LEVELS))
+    return sorted_summary(
+        summary, place_in("supply_demand_status", _SUPPLY_STATUSES), place_in("stockout_risk", RISK_LEVELS)
+    )
 
 
 MANUFACTURING_ANALYTICS = Table(

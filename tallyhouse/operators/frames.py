@@ -28,6 +28,11 @@ def union_labelled(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
 
+def sorted_summary(summary: DataFrame, *order: Column) -> DataFrame:
+    """An aggregate over a fixed set of labels, in order. One task sorts its few rows, without another shuffle."""
+    return summary.coalesce(1).orderBy(*order)
+
+
 def with_doubles(rows: DataFrame) -> DataFrame:
     """The rows as jobs hand them out. Amounts are exact decimals inside the warehouse, doubles outside."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

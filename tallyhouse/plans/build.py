@@ -4,33 +4,20 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from graphlib import TopologicalSorter
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.datasets import Table, View
+from tallyhouse.plans.threads import CONCURRENT_JOBS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.files import ProgressLog, unique_name
 
-# Independent tables are submitted side by side, so that one's last tasks don't leave the cluster idle.
-_CONCURRENT_JOBS = 8
-
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
-
 
 class BuildStoppedError(RuntimeError):
     """A build was told to stop before all its tables were finished."""
 
 
-def concurrently(spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
-    """Run one Spark action per item side by side, in the caller's job group."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
-
-
 def _upstream(dataset: View) -> set[Table]:
     direct = set(dataset.tables_read())
     return direct.union(*(_upstream(table) for table in direct))
@@ -41,7 +28,7 @@ def _in_dependency_order(spark: SparkSession, action: Callable[[Table], None], t
     order = TopologicalSorter({table: _upstream(table).intersection(tables) for table in tables})
     order.prepare()
     running = {}
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         while order.is_active():
             for table in order.get_ready():
                 running[pool.submit(inheritable_thread_target(spark)(action), table)] = table

@@ -7,7 +7,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import is_unfit_number
+from tallyhouse.functions.parsing import is_true, is_unfit_number
 from tallyhouse.sources.extracts import Entity, Extract
 from tallyhouse.sources.feeds import Feed
 
@@ -29,10 +29,10 @@ class NumberFields:
     columns: tuple[str, ...]
     entity: Entity | None = None
 
-    def unfit_values(self, raw: DataFrame) -> DataFrame:
-        """Each well-formed `value`, in any version of a record, that has too many digits to stay exact."""
+    def unfit_counts(self, raw: DataFrame) -> DataFrame:
+        """For every version of every record, how many of its values are `unfit`: too long to stay exact."""
         rows = self.entity.versions(raw) if self.entity else raw
-        return rows.select(F.explode(F.array(*self.columns)).alias("value")).where(is_unfit_number("value"))
+        return rows.select(sum(is_true(is_unfit_number(name)).cast("int") for name in self.columns).alias("unfit"))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

@@ -1,6 +1,7 @@
 """Entry points that build the whole warehouse."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallyhouse.functions.measures import row_count
 from tallyhouse.gold import budget, cycle_time, inventory_health, manufacturing, scorecard, spend
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.plans.build import BuildStoppedError, build_tables
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import (
     finance,
@@ -61,8 +63,7 @@ _SPEND_TABLES = (purchasing.PURCHASE_ORDERS, vendors.VENDORS, spend.SPEND_ANALYT
 def attach_catalog(warehouse: Warehouse) -> None:
     """Create the layers' schemas if absent, and register the extracts and every table stored so far."""
     bronze = warehouse.create_schema("bronze")
-    for extract in WAREHOUSE_EXTRACTS:
-        warehouse.source.register(extract, bronze)
+    concurrently(warehouse.spark, lambda extract: warehouse.source.register(extract, bronze), WAREHOUSE_EXTRACTS)
     for layer in ("silver", "gold"):
         warehouse.create_schema(layer)
     for table in ALL_TABLES:
@@ -77,8 +78,8 @@ def warehouse_full_rebuild(spark: SparkSession, source_dir: str, *, resume: bool
     """
     warehouse = Warehouse(spark, source_dir, **options)
     attach_catalog(warehouse)
-    movements.record_material_source(warehouse)
-    build_tables(warehouse, ALL_TABLES, resume=resume)
+    steps = (partial(build_tables, tables=ALL_TABLES, resume=resume), movements.record_material_source)
+    concurrently(spark, lambda step: step(warehouse), steps)
     return union_all(
         warehouse.read(table).agg(
             *named(table_name=F.lit(table.full_name), layer=F.lit(table.layer), row_count=row_count())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all, with_doubles
 from tallyhouse.plans.datasets import AS_OF, Input, Table, View
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import RAW_LANDING_LINES, Extract
 from tallyhouse.sources.feeds import Feed
@@ -109,8 +110,13 @@ class Warehouse:
         return self.apply(dataset.build, *dataset.reads)
 
     def apply(self, transform: Callable[..., DataFrame], *inputs: Input, **parameters: Any) -> DataFrame:
-        """Call a transformation with the given inputs resolved."""
-        arguments = [self.as_of if source is AS_OF else self.read(source) for source in inputs]
+        """Call a transformation with the given inputs resolved. Several derived inputs are planned side by side."""
+
+        def resolve(source: Input) -> DataFrame | date:
+            return self.as_of if source is AS_OF else self.read(source)
+
+        is_wide = sum(isinstance(source, View) for source in inputs) > 1
+        arguments = concurrently(self.spark, resolve, inputs) if is_wide else map(resolve, inputs)
         return transform(*arguments, **parameters)
 
     def report(self, transform: Callable[..., DataFrame], *inputs: Input, **parameters: Any) -> DataFrame:
@@ -162,8 +168,8 @@ class Warehouse:
         summary = with_doubles(table.validate(rows)) if table.validate else rows.groupBy().count()
         if not table.numbers:
             return summary
-        unfit = union_all(fields.unfit_values(self.read(fields.source)) for fields in table.numbers)
-        return summary.withColumn("unfit_numbers", unfit.groupBy().count().scalar())
+        unfit = union_all(fields.unfit_counts(self.read(fields.source)) for fields in table.numbers)
+        return summary.withColumn("unfit_numbers", unfit.selectExpr("coalesce(sum(unfit), 0)").scalar())
 
     def _owns_schema(self, layer: str) -> bool:
         return catalog.schema_location(self.spark, self.schema(layer)) == f"{self.location}/{layer}"

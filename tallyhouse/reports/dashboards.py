@@ -12,8 +12,9 @@ from tallyhouse.gold.inventory_health import INVENTORY_HEALTH
 from tallyhouse.gold.manufacturing import MANUFACTURING_ANALYTICS
 from tallyhouse.gold.spend import SPEND_ANALYTICS, SPEND_PARETO, TOP_TIER
 from tallyhouse.operators.frames import union_labelled
-from tallyhouse.plans.build import concurrently, store_shared_tables
+from tallyhouse.plans.build import store_shared_tables
 from tallyhouse.plans.datasets import AS_OF, View
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports import plants, spend, stock, vendors
 

@@ -15,12 +15,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A rebuild generates several hundred classes, and many recur from one table to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan again after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # Parsing ERP text is dear, so even a quarter of a megabyte of shuffled rows is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 # In local mode one JVM does all the work. It needs more than the default heap and far fewer partitions.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:CICompilerCount=8"
+    ),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

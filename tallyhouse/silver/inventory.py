@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.labels import band_above, band_up_to, place_in
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, ratio, row_count, sum_where
 from tallyhouse.functions.parsing import number
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, sorted_summary
 from tallyhouse.plans.datasets import AS_OF, NumberFields, Table, View
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import movements as moves
@@ -78,7 +78,7 @@ def summarise_inventory(inventory: DataFrame) -> DataFrame:
         ),
         *(F.sum(name).alias(name) for name in (*_STOCK_TYPE_COLUMNS.values(), "total_stock_qty")),
     )
-    return summary.orderBy(place_in("stockout_risk", RISK_LEVELS))
+    return sorted_summary(summary, place_in("stockout_risk", RISK_LEVELS))
 
 
 def derive_inventory(movements: DataFrame, as_of: date, **further: Column) -> DataFrame:
@@ -151,7 +151,9 @@ def summarise_derived_inventory(inventory: DataFrame, **further: Column) -> Data
             avg_turnover_ratio=mean("stock_turnover_ratio"),
         )
     )
-    return summary.orderBy(place_in("stockout_risk", RISK_LEVELS), place_in("stock_activity_status", list(_IDLE_DAYS)))
+    return sorted_summary(
+        summary, place_in("stockout_risk", RISK_LEVELS), place_in("stock_activity_status", list(_IDLE_DAYS))
+    )
 
 
 INVENTORY = Table(

@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import row_count
 from tallyhouse.functions.parsing import erp_date, is_filled
 from tallyhouse.operators.frames import named, union_all, union_labelled, with_doubles
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.build import concurrently
+from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.purchasing import ORDER_ITEM, ordered_value
 from tallyhouse.sources.extracts import PO_HEADER, PO_ITEM, RAW_PO_HEADERS, RAW_PO_ITEMS
