@@ -2,10 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,7 +83,7 @@ class StreamJob(ABC):
 
         The history is cut into equal periods of arrival time. Each is delivered to the job's inbox and
         worked off by a run of its own, which picks up the progress that the one before it saved.
-        As long as the source has not changed, a period that was delivered once is not copied again.
+        A later backfill copies only what has arrived since, unless rows were added to the time already delivered.
         """
         inbox = SourceFolder(self.warehouse.spark, f"{self.home}/inbox")
         deliveries = ProgressLog(self.warehouse.spark, f"{self.home}/deliveries")
@@ -92,19 +92,32 @@ class StreamJob(ABC):
             rows.select(*named(at=extract.arrival_column, serial=extract.columns[0]))
             for extract, rows in sources.items()
         )
-        first, last, *history = arrivals.agg(F.min("at"), F.max("at"), F.count("*"), F.max("serial")).first()
+        first, last, *history = _extent(arrivals)
+        horizon = (last or datetime.min) + timedelta.resolution
 
-        delivered = datetime.min
-        if deliveries and (latest := deliveries.entry(len(deliveries)))["history"] == history:
-            delivered = datetime.fromisoformat(latest["before"])
+        delivered = _delivered_before(deliveries, arrivals)
+        if delivered > datetime.min:
             self.start(inbox).awaitTermination()
         bounds = [first + (last - first) * step / periods for step in range(1, periods) if first != last]
-        for start, end in pairwise([delivered, *(bound for bound in (*bounds, datetime.max) if bound > delivered)]):
+        for start, end in pairwise([delivered, *(bound for bound in (*bounds, horizon) if bound > delivered)]):
             for extract, rows in sources.items():
                 arrival = F.col(extract.arrival_column)
-                rows = rows if start == datetime.min else rows.where(arrival >= zoneless(start))
-                rows = rows if end == datetime.max else rows.where(arrival < zoneless(end))
-                self.needed(rows).write.mode("append").options(**_SPLITTABLE).parquet(inbox.path_of(extract))
-            deliveries.append(history=history, before=end.isoformat())
+                period = rows.where((arrival >= zoneless(start)) & (arrival < zoneless(end)))
+                self.needed(period).write.mode("append").options(**_SPLITTABLE).parquet(inbox.path_of(extract))
+            deliveries.append(history=history, horizon=horizon.isoformat(), before=end.isoformat())
             self.start(inbox).awaitTermination()
         return self.result()
+
+
+def _extent(arrivals: DataFrame) -> Row:
+    """The first and the last arrival, then the row count and highest serial number by which a history is known."""
+    return arrivals.agg(F.min("at"), F.max("at"), F.count("*"), F.max("serial")).first()
+
+
+def _delivered_before(deliveries: ProgressLog, arrivals: DataFrame) -> datetime:
+    """The time before which all rows are in the inbox. None are sure to be if the delivered history has changed."""
+    if not deliveries:
+        return datetime.min
+    latest = deliveries.entry(len(deliveries))
+    _, _, *history = _extent(arrivals.where(F.col("at") < zoneless(datetime.fromisoformat(latest["horizon"]))))
+    return datetime.fromisoformat(latest["before"]) if history == latest["history"] else datetime.min

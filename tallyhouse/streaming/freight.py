@@ -8,6 +8,7 @@ from tallyhouse.silver.logistics import QUOTE_KEY, typed_quotes
 from tallyhouse.sources.extracts import RAW_LANDING_LINES
 from tallyhouse.sources.feeds import BAD, LOGISTICS_FEED
 from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.upserts import serial_block
 
 
 def cheapest_offers(quotes: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ class FreightOfferStream(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.quarantine = self.table("quarantine", ["record_id"])
-        self._quotes = self.table("quotes", QUOTE_KEY)
+        self.quotes = self.table("quotes", QUOTE_KEY, serial_block("shipment_id"))
 
     def needed(self, raw: DataFrame) -> DataFrame:
         """The lines of the logistics feed."""
@@ -46,10 +47,10 @@ class FreightOfferStream(StreamJob):
         try:
             bad_lines = rows.where(F.col("line_kind") == BAD).select(*RAW_LANDING_LINES.columns)
             self.quarantine.upsert(bad_lines.distinct(), batch)
-            newer = self._quotes.keep_newest(typed_quotes(rows), batch, recency=("run_date", "record_id"))
+            newer = self.quotes.keep_newest(typed_quotes(rows), batch, recency=("run_date", "record_id"))
         finally:
             rows.unpersist()
-        offers = cheapest_offers(self._quotes.read(matching=newer.select("shipment_id")))
+        offers = cheapest_offers(self.quotes.read(matching=newer.select("shipment_id")))
         self.target.upsert(offers, batch, removed=F.col("priced_quotes") == 0)
 
 

@@ -16,7 +16,7 @@ from tallyhouse.silver.purchasing import ORDER_ITEM, ordered_value
 from tallyhouse.sources.extracts import PO_HEADER, PO_ITEM, RAW_PO_HEADERS, RAW_PO_ITEMS
 from tallyhouse.sources.files import ProgressLog
 from tallyhouse.streaming.base import StreamJob
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.upserts import UpsertTable, serial_block
 
 _LINE_SOURCES = (
     "record_id", *PO_ITEM.key, "supplier_id", "document_currency", "creation_date", "order_quantity",
@@ -53,8 +53,9 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, home: str):
         self._spark = spark
-        self.headers = UpsertTable(spark, f"{home}/headers", ["po_number"])
-        self.items = UpsertTable(spark, f"{home}/items", ORDER_ITEM)
+        block = serial_block("po_number")
+        self.headers = UpsertTable(spark, f"{home}/headers", ["po_number"], block=block)
+        self.items = UpsertTable(spark, f"{home}/items", ORDER_ITEM, block=block)
 
     def merge(self, headers: DataFrame, items: DataFrame, batch: int) -> DataFrame | None:
         """Take in a batch. Returns the orders that it changed, or None for the first batch: all of them."""

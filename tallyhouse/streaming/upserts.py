@@ -121,23 +121,27 @@ class UpsertTable:
         return replace(staged, schema=rows.schema)
 
     def _find(self, version: Version, matching: DataFrame) -> DataFrame:
-        """The stored rows whose key begins like one of the matching rows.
+        """The stored rows whose key begins like one of the matching rows."""
+        fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
+        nearby = self._nearby(version, matching).select("*", fingerprint)
+        known = matching.select(fingerprint).distinct()
+        return lookup(nearby, known, ["_fingerprint"], "left_semi").drop("_fingerprint")
+
+    def _nearby(self, version: Version, matching: DataFrame) -> DataFrame:
+        """The stored rows in the blocks of the matching rows; all of them if the table has no blocks.
 
-        Only their blocks are read. Files are sorted by key, so the range of their numbers lets the scan skip
-        most of those too. Keys that aren't set lie outside that range and are let through.
+        A block's files are sorted by key, so the range of the numbers lets the scan skip most of those too.
+        Keys that aren't set lie outside that range and are let through.
         """
-        leading, is_set = F.col(matching.columns[0]), is_filled(matching.columns[0])
-        touched = F.collect_set(F.lit(0) if self._block is None else self._block)
-        lowest, highest, blocks = matching.agg(F.min(F.when(is_set, leading)), F.max(leading), touched).first()
         folders = version.notes["folders"]
-        if self._block is not None:
-            wanted = {f"block={block}" for block in blocks}
-            folders = [f"{path}/{name}" for path in folders for name in wanted & Folder(self._spark, path).names()]
-        nearby = self._scan(version, folders).where(leading.between(lowest, highest) | ~is_set)
-
-        fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
-        known = matching.select(fingerprint).distinct()
-        return lookup(nearby.select("*", fingerprint), known, ["_fingerprint"], "left_semi").drop("_fingerprint")
+        if self._block is None:
+            return self._scan(version, folders)
+        leading, is_set = F.col(matching.columns[0]), is_filled(matching.columns[0])
+        extent = (F.min(F.when(is_set, leading)), F.max(leading), F.collect_set(self._block))
+        lowest, highest, blocks = matching.agg(*extent).first()
+        wanted = {f"block={block}" for block in blocks}
+        touched = [f"{path}/{name}" for path in folders for name in wanted & Folder(self._spark, path).names()]
+        return self._scan(version, touched).where(leading.between(lowest, highest) | ~is_set)
 
     def _compact(self, like: Version, folders: dict[str, int]) -> dict[str, int]:
         """Merge folders of equal size, which is the number of batches that each holds."""

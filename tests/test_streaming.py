@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from tallyhouse.sources.extracts import RAW_JOURNAL
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming.balances import CostCenterStream, StockBalanceStream
 from tallyhouse.streaming.freight import FreightOfferStream
-from tallyhouse.streaming.orders import MonthlySpend, OrderLineStream
+from tallyhouse.streaming.orders import MonthlySpend, OrderBook, OrderLineStream
 from tallyhouse.streaming.sessions import SessionContextStream
 from tests.support import assert_same_table, erp, path_of, raw_frame, raw_table, roughen, rows, sql_result, write_source
 
@@ -146,6 +147,30 @@ def test_a_late_line_reads_only_its_own_block_of_two_years_of_state(spark, deliv
     assert rows(deliver(CostCenterStream, journal_entries=new_block).result(), "line_count") == [(13,)]
 
 
+def test_a_late_header_reads_only_its_own_block_of_orders(spark, deliver):
+    numbers = ("4500000001", "4500100001", "4500200001")
+    stream = deliver(
+        OrderLineStream,
+        po_headers=[header(1, "V", purchase_order=number) for number in numbers],
+        po_items=[item(1, "a", "3", purchase_order=number) for number in numbers],
+    )
+    oldest_and_newest = spark.createDataFrame(pa.table({"po_number": numbers[::2]}))
+    book = OrderBook(spark, stream.home)
+    for state in (book.headers, book.items):
+        opened = state.read(matching=oldest_and_newest).inputFiles()
+        assert rows(spark.read.parquet(*opened), "po_number") == rows(oldest_and_newest)
+    stream = deliver(OrderLineStream, po_headers=[header(2, "W", purchase_order=numbers[0])])
+    assert rows(stream.result(), "po_number", "vendor_id") == list(zip(numbers, "WVV"))
+
+
+def test_a_new_pull_reads_only_its_own_block_of_quotes(spark, deliver):
+    shipments = ("SHP-00000001", "SHP-00100001", "SHP-00200001")
+    lines = [{"file_path": "logistics/a", "line_text": json.dumps({"shipment_id": name})} for name in shipments]
+    oldest_and_newest = spark.createDataFrame(pa.table({"shipment_id": shipments[::2]}))
+    opened = deliver(FreightOfferStream, landing_lines=lines).quotes.read(matching=oldest_and_newest).inputFiles()
+    assert rows(spark.read.parquet(*opened), "shipment_id") == rows(oldest_and_newest)
+
+
 def test_messages_may_come_as_json_and_each_id_is_stored_once(spark, tmp_path):
     def arrive(name, *messages):
         shared = {"session_id": "s", "message_role": "assistant"}
@@ -172,6 +197,22 @@ def test_a_second_backfill_copies_nothing(spark, tiny_source, tmp_path):
     assert sorted(tmp_path.glob("streams/*/inbox/*/*.parquet")) == copies
 
 
+def test_a_later_backfill_copies_only_new_arrivals_unless_the_past_has_changed(spark, tmp_path):
+    def backfill(*landing_days):
+        movement = {"entity_set": "doc_item", "material": "M", "plant": "P"}
+        movements = [
+            movement | {"material_document": str(day), "landed_at": datetime(2025, 1, day)} for day in landing_days
+        ]
+        source = write_source(tmp_path / "in", material_records=movements)
+        balances = StockBalanceStream(Warehouse(spark, source, location=str(tmp_path / "out"))).backfill(periods=1)
+        copies = pq.read_table(sorted(tmp_path.glob("out/streams/*/inbox/*/*.parquet")))
+        return balances.first().movement_count, copies.num_rows
+
+    assert backfill(1, 3) == (2, 2)
+    assert backfill(1, 3, 4) == (3, 3)
+    assert backfill(1, 3, 4, 2) == (4, 7)
+
+
 @pytest.mark.parametrize(
     ("stream_type", "name", "moment"),
     [
