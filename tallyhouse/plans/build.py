@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from graphlib import TopologicalSorter
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,18 +25,23 @@ def _upstream(dataset: View) -> set[Table]:
 
 
 def _in_dependency_order(spark: SparkSession, action: Callable[[Table], None], tables: Sequence[Table]) -> None:
-    """Run the action for each table as soon as it has ended for those of the others that the table needs."""
-    order = TopologicalSorter({table: _upstream(table).intersection(tables) for table in tables})
+    """Run the action for each table once it has ended for those of the others that the table needs.
+
+    The tables that most others wait for go first, so that the build does not end in one long chain.
+    """
+    needs = {table: _upstream(table).intersection(tables) for table in tables}
+    awaited = Counter(chain.from_iterable(needs.values()))
+    order = TopologicalSorter(needs)
     order.prepare()
-    running = {}
+    ready, running = [], {}
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         while order.is_active():
-            for table in order.get_ready():
+            ready = sorted([*ready, *order.get_ready()], key=lambda table: (awaited[table], len(needs[table])))
+            while ready and len(running) < CONCURRENT_JOBS:
+                table = ready.pop()
                 running[pool.submit(inheritable_thread_target(spark)(action), table)] = table
             for ended in wait(running, return_when=FIRST_COMPLETED).done:
-                if failure := ended.exception():
-                    pool.shutdown(cancel_futures=True)
-                    raise failure
+                ended.result()
                 order.done(running.pop(ended))
 
 

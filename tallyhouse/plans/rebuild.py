@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import row_count
 from tallyhouse.gold import budget, cycle_time, inventory_health, manufacturing, scorecard, spend
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.plans.build import BuildStoppedError, build_tables
+from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import (
@@ -80,12 +81,12 @@ def warehouse_full_rebuild(spark: SparkSession, source_dir: str, *, resume: bool
     attach_catalog(warehouse)
     steps = (partial(build_tables, tables=ALL_TABLES, resume=resume), movements.record_material_source)
     concurrently(spark, lambda step: step(warehouse), steps)
-    return union_all(
-        warehouse.read(table).agg(
-            *named(table_name=F.lit(table.full_name), layer=F.lit(table.layer), row_count=row_count())
-        )
-        for table in ALL_TABLES
-    )
+
+    def audit(table: Table) -> DataFrame:
+        figures = named(table_name=F.lit(table.full_name), layer=F.lit(table.layer), row_count=row_count())
+        return warehouse.read(table).agg(*figures)
+
+    return union_all(concurrently(spark, audit, ALL_TABLES))
 
 
 def warehouse_resume_after_stop(spark: SparkSession, source_dir: str, **options) -> DataFrame:

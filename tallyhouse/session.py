@@ -20,13 +20,18 @@ SETTINGS = {
     # Parsing ERP text is dear, so even a quarter of a megabyte of shuffled rows is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+    # The JVM's compiler shares the cores with the tasks. Shallower inlining lets it finish much sooner.
+    "-XX:CICompilerCount=8 -XX:MaxInlineLevel=7 -XX:InlineSmallCode=700 -XX:FreqInlineSize=120",
+    # Huge pages exist on Linux only; elsewhere the option is ignored.
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+)
 # In local mode one JVM does all the work. It needs more than the default heap and far fewer partitions.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:CICompilerCount=8"
-    ),
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     "spark.buffer.pageSize": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
 }
