@@ -34,16 +34,39 @@ _LICENCES = {
     "CC-BY-NC-SA-4.0": ("non_commercial", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("public_domain", "CC0 1.0 Universal", "CC0"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPLv2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPLv3", "GPLv3"),
     "GPL-3.0-or-later": ("copyleft", "GNU General Public License, version 3 or later"),
     "ISC": ("permissive", "ISC License"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "GNU LGPLv2.1", "LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPLv3", "LGPLv3"),
     "MIT": ("permissive", "MIT License", "MIT License (MIT)"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, version 1.1", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public_domain",),
     "Zlib": ("permissive", "zlib License"),
 }
+# The `licence_digests` of the published texts of long licences: whole, and without the appendix if there is one.
+_LONG_TEXT_DIGESTS = {
+    "Apache-2.0": ("3f7cc0ed37dbe5392f5f4a28a0089d88", "e5e77b16b9d4aba02c189d1cf1d1a047"),
+    "CC0-1.0": ("e1847f67e87342fb4027e384b7916d28",),
+    "GFDL-1.2": ("14cf50c3121553a0668b55598691bd44",),
+    "GFDL-1.3": ("096688847403a3114d09f0610187636a",),
+    "GPL-1.0": ("43a2aede284c1490d2525de198f986a7", "b9137337ed5a8dfd98e79769ae02ed70"),
+    "GPL-2.0": ("8b138a773c38c52fde763521cd3a56b9", "d8cea4d4f2876529460ef4f8e5c5a0ee"),
+    "GPL-3.0": ("3dbd1fb3cbdab580a0e25f50ea1bbd6e", "894e8564582e0a7f4af52c4d53f41b48"),
+    "LGPL-2.0": ("8c4c8e6b295f20556cc0d2ba4e2515ea", "a8c68c146edace0ba39a1cfd62a515de"),
+    "LGPL-2.1": ("b5b7f0e53b5d0cb31166db6eec298f0b", "ee9b76cea32c902fd70e3018c492245e"),
+    "LGPL-3.0": ("3fd8c609ab9d50abd8cf8a51de58489c",),
+    "MPL-1.1": ("8537e3640c4086e271b3b8850cbffbcb",),
+    "MPL-2.0": ("3786ffc54dcf46e2c838ef07476b01f4",),
+}
+# What follows these words is advice on how to apply a licence, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # A one-sentence notice is any choice of these words, then a licence's name, then perhaps "license".
 _NOTICE_OPENINGS = (
     ("", "This work is", "This file is", "This project is", "This software is"),
@@ -64,9 +87,13 @@ _SPELLINGS = {
     "whilst": "while",
 }
 # After any comment marks: "copyright" with a sign, year or placeholder, the sign alone, or "(c)" with a year.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*(?:\(c\)|[©\d<\[])|©|\(c\)[ \t]*\d{4}).*"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
-_IGNORED_OPENING = rf"(?m)^[ \t/*#;%!<>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# Before a blank to fill in, the same words are part of a form in the licence's own text.
+_COPYRIGHT_LINE = r"(?:copyright[ \t:]*(?:\(c\)|[©\d<\[])|©|\(c\)[ \t]*\d{4})(?!\s*_).*"
+_COMMENT_MARKS = r"/*#;%!<>\-"
+# List numbers go wherever they stand, since wrapping decides which begin a line. A version's number stays.
+_NUMBERING = r"\(?(?:\d{1,2}|[a-z])[.)](?!\S)"
+_LIST_NUMBER = rf"(?<!\S)(?={_NUMBERING})(?<!version[\s{_COMMENT_MARKS}]{{1,20}}){_NUMBERING}"
+_IGNORED = rf"(?m)^[ \t{_COMMENT_MARKS}]*+{_COPYRIGHT_LINE}|{_LIST_NUMBER}"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -82,6 +109,28 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*entries)), names=["licence", "category", "text"]))
 
 
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """A catalogue from a folder with one text file per licence, named by its identifier as in the SPDX list.
+
+    A licence that is not built in gets the category `unlisted`.
+    """
+    categories = F.create_map(*(F.lit(value) for name, entry in _LICENCES.items() for value in (name, entry[0])))
+    licence = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    category = F.coalesce(F.try_element_at(categories, licence), F.lit("unlisted"))
+    return spark.read.text(path, wholetext=True).select(*named(licence=licence, category=category, text="value"))
+
+
+def licence_digests(catalogue: DataFrame) -> DataFrame:
+    """The `licence`, `category` and canonical `digest` of each text of a catalogue, with and without its appendix."""
+    text = whole_text()
+    terms = F.concat(F.substring_index(text, _END_OF_TERMS, 1), F.lit(_END_OF_TERMS))
+    forms = F.when(text.contains(_END_OF_TERMS), F.array(text, terms)).otherwise(F.array(text))
+    known = catalogue.select("licence", "category", F.explode(forms).alias("form")).select(
+        "licence", "category", _canonical_digest(_plain_lines(F.col("form"))).alias("digest")
+    )
+    return known.where(F.col("licence").isNotNull() & (F.col("digest") != digest(F.lit("")))).distinct()
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add the sorted `licences` found in each document, the strictest `licence_category` and the `licence_scope`.
 
@@ -89,10 +138,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     `part` if paragraphs or lines are. Without a match, as for an empty or null text, the list is empty and the
     other two are null. Equal texts get equal results. `catalogue` has the columns of `known_licences`; entries
     without a licence or without letters and digits are ignored, and an unlisted category counts as strictest.
+    Without one, `known_licences` and the full texts of the Apache, CC0, GNU and Mozilla licences are recognised.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        known = scratch.keep(_digests(known_licences(spark) if catalogue is None else catalogue))
+        known = scratch.keep(_built_in_digests(spark) if catalogue is None else licence_digests(catalogue))
         matches = _candidates(docs).join(F.broadcast(known) if known.count() <= BROADCAST_DIGESTS else known, "digest")
         leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
         by_scope = matches.groupBy("key", "licence_scope").agg(
@@ -110,7 +160,7 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 def _plain_lines(text: Column) -> Column:
     """Only the lower-case letters, digits and line breaks of a text, without copyright lines and list numbers."""
-    body = _replace(F.regexp_replace(F.lower(text), _IGNORED_OPENING, ""), "&", "and")
+    body = _replace(F.regexp_replace(F.lower(text), _IGNORED, ""), "&", "and")
     return F.regexp_replace(_replace(body, " ", ""), r"[^a-z\n\p{L}\p{N}]+", "")
 
 
@@ -121,9 +171,13 @@ def _canonical_digest(plain_lines: Column) -> Column:
     return digest(canonical)
 
 
-def _digests(catalogue: DataFrame) -> DataFrame:
-    known = catalogue.select("licence", "category", _canonical_digest(_plain_lines(whole_text())).alias("digest"))
-    return known.where(F.col("licence").isNotNull() & (F.col("digest") != digest(F.lit("")))).distinct()
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    long_texts = [
+        {"licence": licence, "category": _LICENCES[licence][0], "digest": bytes.fromhex(form)}
+        for licence, forms in _LONG_TEXT_DIGESTS.items()
+        for form in forms
+    ]
+    return licence_digests(known_licences(spark)).unionByName(spark.createDataFrame(pa.Table.from_pylist(long_texts)))
 
 
 def _candidates(docs: DataFrame) -> DataFrame:

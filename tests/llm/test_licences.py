@@ -1,10 +1,14 @@
 """Licences are recognised in any layout, and only when their whole text is there. The holders are made up."""
 
+import re
 import textwrap
 from collections import Counter
 from importlib.resources import files
+from pathlib import Path
 
-from tallyhouse.llm.licences import scan_licences
+import pytest
+
+from tallyhouse.llm.licences import read_catalogue, scan_licences
 from tests.llm.support import ODD_ROWS, corpus, identities, numbered, records
 
 MIT, BSD = ((files("tallyhouse.llm") / "licence_texts" / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
@@ -27,6 +31,7 @@ CASES = {
     "Intro\n\nThis work is licenced under the GNU\nGeneral Public Licence, version 3.\n \nMore": (
         ["GPL-3.0"], "copyleft", "part",
     ),
+    "# Licensed under the GNU General Public License, version\n# 2. ": (["GPL-2.0"], "copyleft", "document"),
     "A poem.\nAll rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary", "part"),
 }
 
@@ -35,6 +40,13 @@ def finding(row):
     return row["licences"], row["licence_category"], row["licence_scope"]
 
 
+def rewrapped(text, width):
+    """The text with its paragraphs wrapped anew. Each copyright line stays one line."""
+    pieces = re.split(r"(?m)(\n\n|^ *Copyright [(\[].*)", text)
+    pieces[::2] = [textwrap.fill(paragraph, width, break_long_words=False) for paragraph in pieces[::2]]
+    return "\n".join(pieces)
+
+
 def test_known_texts_and_notices(spark):
     rows = numbered(CASES) * 2 + ODD_ROWS
     found = records(scan_licences(corpus(spark, rows)))
@@ -52,3 +64,34 @@ def test_a_catalogue_of_ones_own(spark):
         0: (["House"], "in_house", "document"), 1: NOTHING, 2: NOTHING
     }
     assert records(scan_licences(corpus(spark, []), catalogue)) == []
+
+
+def test_a_catalogue_from_a_folder_of_texts(spark, tmp_path):
+    terms = "Use it kindly.\nEND OF TERMS AND CONDITIONS"
+    (tmp_path / "MIT.txt").write_text(MIT)
+    (tmp_path / "Kind-1.0.txt").write_text(f"{terms}\nHow to apply it.")
+    texts = [MIT, terms, f"{terms} How to apply it", f"{terms} But pay first."]
+    found = records(scan_licences(corpus(spark, numbered(texts)), read_catalogue(spark, str(tmp_path))))
+    kind = (["Kind-1.0"], "unlisted", "document")
+    assert {row["doc_id"]: finding(row) for row in found} == {
+        0: (["MIT"], "permissive", "document"), 1: kind, 2: kind, 3: NOTHING
+    }
+
+
+def test_long_licences_as_the_operating_system_ships_them(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("This system has no copies of the common licences.")
+    expected = {}
+    for name, licence in names.items():
+        text = (folder / name).read_text()
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        layouts = [textwrap.indent(text.upper(), "# "), rewrapped(text, 41), rewrapped(text, 9_999)]
+        expected |= dict.fromkeys([text, without_appendix, *layouts], [licence])
+        expected[text.replace(" not ", " ", 1)] = []
+    found = records(scan_licences(corpus(spark, numbered(expected))))
+    assert {row["doc_id"]: row["licences"] if row["licence_scope"] == "document" else [] for row in found} == dict(
+        enumerate(expected.values())
+    )
