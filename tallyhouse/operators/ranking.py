@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.sources.files import materialize
+from tallyhouse.sources.files import Scratch, materialize
 
 # The length of a top list unless its report says otherwise.
 LIST_SIZE = 20
@@ -39,13 +39,14 @@ class SortedSlices:
     _order: Sequence[Column | str]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[Column | str]) -> "SortedSlices":
+    def of(cls, rows: DataFrame, order: Sequence[Column | str], scratch: Scratch | None = None) -> "SortedSlices":
         """Slice the rows. The order should end in a unique key, so that even a large tie is cut up.
 
         The slices are written out because their bounds come from a sample. A recomputation, say after
-        a lost executor, must not draw them differently.
+        a lost executor, must not draw them differently. With a `scratch`, they are removed when its block ends.
         """
-        stored = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+        store = scratch.keep if scratch else materialize
+        stored = store(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
         last_slice = stored.agg(F.max(_SLICE)).first()[0] or 0
         tasks = max(last_slice + 1, rows.sparkSession.sparkContext.defaultParallelism)
         # Hashing the slice numbers would give some tasks several slices and others none.
