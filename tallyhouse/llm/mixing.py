@@ -84,8 +84,9 @@ def plan_mix(
         sources = units.groupBy("stratum", "source").agg(
             *named(source_size=F.sum("words"), priority_words=F.sum(F.col("words") * F.col("priority")))
         )
-        targets = scratch.keep(_with_targets(scratch.keep(weighting(scratch.keep(sources))), share, max_copies))
-        sample = _close_gaps(scratch.keep(_draw(lookup(units, targets.drop("source"), ["stratum"]), max_copies, seed)))
+        weighted = scratch.keep(weighting(scratch.keep(sources)))
+        targets = scratch.keep(_with_targets(weighted, share, max_copies, scratch)).drop("source")
+        sample = _close_gaps(scratch.keep(_draw(lookup(units, targets, ["stratum"]), max_copies, seed, scratch)))
         plan = materialize(sample.select("key", "rows", "size", "source_size", "target", "copies", "drawn"))
     planned = attach_numbered(docs, row_key("source"), plan.withColumnRenamed("drawn", drawn), number)
     is_drawn = (F.col(number) < F.col(drawn)).cast("int")
@@ -109,7 +110,7 @@ def _word_count() -> Column:
     return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
 
 
-def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+def _with_targets(sources: DataFrame, share: float, max_copies: int, scratch: Scratch) -> DataFrame:
     """Add each source's `target`, by filling up to a common level of words per unit of weight.
 
     Sources fill up in ascending order of capacity per weight. Taking the first few as full and sharing the rest
@@ -118,7 +119,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     capacity, weight = F.col("source_size") * max_copies, F.col("weight")
     words, weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     filling = (
-        SortedSlices.of(sources.where(weight > 0), [capacity / weight, "source"])
+        SortedSlices.of(sources.where(weight > 0), [capacity / weight, "source"], scratch)
         .with_running_sum("capacity_so_far", capacity)
         .with_running_sum("weight_so_far", weight)
         .rows()
@@ -129,7 +130,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     return sources.withColumn("target", F.least(capacity.cast("double"), weight * level))
 
 
-def _draw(units: DataFrame, max_copies: int, seed: int) -> DataFrame:
+def _draw(units: DataFrame, max_copies: int, seed: int, scratch: Scratch) -> DataFrame:
     """Add the certain `copies`, and how many of each unit's identical rows are `drawn` once more while they fit."""
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sample_words = F.col("target") - F.col("copies") * F.col("source_size")
@@ -139,7 +140,7 @@ def _draw(units: DataFrame, max_copies: int, seed: int) -> DataFrame:
     ranked = units.withColumn("copies", F.least(F.floor(rate), F.lit(max_copies)).cast("int"))
     ranked = ranked.withColumns({"odds_ratio": odds_ratio, "sample_words": sample_words})
 
-    in_order = SortedSlices.of(ranked, ["source", "odds_ratio", "key"])
+    in_order = SortedSlices.of(ranked, ["source", "odds_ratio", "key"], scratch)
     summed = in_order.with_running_sum("words_so_far", F.col("words"), within=["source"]).rows()
     room = sample_words - (F.col("words_so_far") - F.col("words"))
     fitting = F.coalesce(F.floor(F.try_divide(room, F.col("size"))), F.col("rows"))

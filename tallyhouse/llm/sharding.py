@@ -49,7 +49,7 @@ def assign_shards(
     with Scratch(docs.sparkSession) as scratch:
         units = scratch.keep(measured.groupBy("item", "key").agg(*named(rows=F.count("*"), size=F.sum("size"))))
         placed = lookup(units, _place(_totals(units, "item"), shards, bundle_items, scratch), ["item"])
-        in_order = SortedSlices.of(scratch.keep(placed), ["shard", "item", "key"])
+        in_order = SortedSlices.of(scratch.keep(placed), ["shard", "item", "key"], scratch)
         counted = in_order.with_running_sum("rows_so_far", F.col("rows"), within=["shard"]).rows()
         plan = materialize(counted.select("key", "rows", "shard", *named(slot="rows_so_far - rows")))
     number = spare_name()

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import attach_numbered, row_key
+from tallyhouse.llm.mixing import plan_mix, stated_weights
+from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.workers import per_text
+from tallyhouse.sources.files import Folder, scratch_folder
 from tests.llm.support import ODD_ROWS, corpus, records
 
 
@@ -20,6 +23,15 @@ def test_repeats_are_numbered_without_gaps_however_many_they_are(spark, flood_ro
     assert Counter((row["doc_id"], row["text"], row["source"], row["number"]) for row in found) == Counter(expected)
 
 
+@pytest.mark.parametrize(("operator", "argument"), [(assign_shards, 2), (plan_mix, stated_weights({"a": 1}))])
+def test_only_the_findings_stay_in_shared_storage(spark, operator, argument):
+    shared = Folder(spark, scratch_folder(spark).rpartition("/")[0])
+    shared.make()
+    before = shared.names()
+    assert len(records(operator(corpus(spark, ODD_ROWS), argument))) == len(ODD_ROWS)
+    assert len(shared.names() - before) == 1
+
+
 def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
     # This text is deliberately corrupted for the test.
     docs = spark.sql("SELECT string(X'61FF62') AS text")
