@@ -28,6 +28,8 @@ _LABEL = _ALPHANUMERIC | {"-"}
 _DIALLED = _DIGITS | set(" ().-")
 _USER_INFO = _ALPHANUMERIC | set("-._~%!$&'()*+,;=:")
 _IPV6 = _DIGITS | set("abcdef:.")
+_CREDENTIAL = (_ALPHANUMERIC | set(string.punctuation)) - set("\"'`&,;()<>[]{}")
+_AROUND_ASSIGNMENT = frozenset(" \t\"'")
 _AFTER_CUE = frozenset(" \t:=#.\"'[")
 _CUE_FILLERS = ("number", "address", "no", "nr", "is")
 _STREET_TYPES = ("street", "st", "avenue", "ave", "road", "rd", "lane", "ln", "drive", "boulevard", "blvd", "square")
@@ -175,6 +177,17 @@ def _url_account(text: str, anchor: int, floor: int) -> _Parsed:
     return _Parsed(anchor + 1, end, end > anchor + 1 and text.startswith("@", end))
 
 
+def _credential(text: str, anchor: int, floor: int) -> _Parsed | None:
+    """The value assigned to a name that ends in a cue, such as `db_password`. It must mix letters and digits."""
+    sign = _skip(text, anchor + 1, _AROUND_ASSIGNMENT)
+    if not text.startswith(("=", ":"), sign):
+        return None
+    start = _skip(text, sign + 1, _AROUND_ASSIGNMENT)
+    value = text[start : _skip(text, start, _CREDENTIAL)].rstrip(".")
+    is_mixed = any(map(str.isalpha, value)) and any(map(str.isdigit, value))
+    return _Parsed(start, start + len(value), len(value) >= 8 and is_mixed)
+
+
 def _local_phone(text: str, start: int) -> _Parsed:
     end, digits = _dialled(text, start)
     return _Parsed(start, end, 7 <= digits <= 15)
@@ -191,9 +204,11 @@ def _ipv6(text: str, start: int) -> _Parsed:
 
 def _street_address(text: str, start: int) -> _Parsed | None:
     """A house number, a name of up to four words and the type of street."""
+    if text[start : start + 1] not in _DIGITS:
+        return None
     words = _groups(text, start, _WithAnyLetter(_LABEL | {"'"}), " ", most=6)
-    ends = (count for count in range(3, len(words) + 1) if words[count - 1] in _STREET_TYPES and words[0][0] in _DIGITS)
-    return next((_Parsed(start, start + _width(words[:count]), True) for count in ends), None)
+    count = next((count for count in range(3, len(words) + 1) if words[count - 1] in _STREET_TYPES), 1)
+    return _Parsed(start, start + _width(words[:count]), count > 1)
 
 
 def _iban(text: str, start: int) -> _Parsed | None:
@@ -250,6 +265,7 @@ _RULES = {
     "phone": _Rule(("+",), _phone),
     "intl_email": _Rule(("@",), _international_email),
     "url_account": _Rule(("://",), _url_account),
+    "credential": _Rule(("password", "passwd", "secret", "token", "api key", "api_key", "apikey"), _credential),
     "local_phone": _cued(("tel", "telephone", "phone", "mobile", "fax"), _local_phone),
     "ipv6": _cued(("://[", "ip", "ipv6", "inet6"), _ipv6),
     "street": _cued(("address", "lives at", "ship to"), _street_address),

@@ -55,8 +55,12 @@ def test_base_kinds_equal_the_leftmost_matches_of_their_patterns(text):
         ("Account no. 1234-5678, account 12", [("account", "1234-5678")]),
         ("SSN 078-05-1120, ssn 000-05-1120", [("ssn", "078-05-1120")]),
         ("0" * 5_000 + ".1.1.256", []),
+        ('token = "0000fake"### DB_PASSWORD=not-real-1.', [("credential", "0000fake"), ("credential", "not-real-1")]),
+        ('{"apiKey": "fake0000"} /?token=0000fake&page=2', [("credential", "fake0000"), ("credential", "0000fake")]),
+        ("token = next_token(1), password: required, secret: 12345678, tokens = fake0000, token: a1, token", []),
+        ("address-" * 50_000 + "address1-" * 50_000 + " ship to address: 1 Any Lane", [("street", "1 Any Lane")]),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_schemes_and_cues_add_validated_spans(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in personal_spans(text)] == expected
