@@ -1,9 +1,9 @@
 """Recognise licences by the digests of their canonical texts.
 
 Case, punctuation, layout, copyright lines and equivalent spellings are normalised away. What remains is hashed and
-joined to the digests of known licence texts and notices. Only an entire text matches: the whole document, or a whole
-paragraph or line of it. So a licence with a changed or added clause, or prose that mentions one, is never mistaken
-for it. All of it is built-in functions, and only matches are shuffled.
+joined to the digests of known licence texts and notices. Only an entire text matches: the whole document, the comment
+that heads a source file, or a whole paragraph or line. So a licence with a changed or added clause, or prose that
+mentions one, is never mistaken for it. All of it is built-in functions, and only matches are shuffled.
 """
 
 from importlib.resources import files
@@ -93,7 +93,18 @@ _COMMENT_MARKS = r"/*#;%!<>\-"
 # List numbers go wherever they stand, since wrapping decides which begin a line. A version's number stays.
 _NUMBERING = r"\(?(?:\d{1,2}|[a-z])[.)](?!\S)"
 _LIST_NUMBER = rf"(?<!\S)(?={_NUMBERING})(?<!version[\s{_COMMENT_MARKS}]{{1,20}}){_NUMBERING}"
-_IGNORED = rf"(?m)^[ \t{_COMMENT_MARKS}]*+{_COPYRIGHT_LINE}|{_LIST_NUMBER}"
+_MARGIN = rf"[ \t{_COMMENT_MARKS}]*+"
+_IGNORED = rf"(?m)^{_MARGIN}{_COPYRIGHT_LINE}|{_LIST_NUMBER}"
+# A copyright notice goes on in the next line if it names no holder yet, or breaks off at a comma or a joining word,
+# and that line has nothing but years, names and addresses.
+_JOINING_WORD = "and|by|of|the"
+_UNFINISHED = rf"(?:(?i:copyright|\(c\)|[©\d \t,:-])++|.*(?:[,&]|\b(?:{_JOINING_WORD})))[ \t\r]*+\n"
+_HOLDER_WORD = rf"(?:[\p{{Lu}}\d&(][^\s:]*+|<\S++|[^\s@]++@\S++|contributors|others?|{_JOINING_WORD})(?!\S)[ \t]*+"
+_HOLDERS = rf"(?=.*[\p{{Ll}}\d])(?:{_HOLDER_WORD}){{1,30}}(?:{_RESERVATION}?[ \t]*)?$"
+_WRAPPED_NOTICE = rf"(?m)^{_MARGIN}(?=(?i:{_COPYRIGHT_LINE}))(?:{_UNFINISHED}{_MARGIN}(?={_HOLDERS}))++.*"
+# The comment that a source file begins with: one block, or lines with the same mark.
+_HEADER = r"\A\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(#|//|--|;|%)[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+)"
+_INTERPRETER_LINE = r"\A#!.*"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -134,23 +145,19 @@ def licence_digests(catalogue: DataFrame) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add the sorted `licences` found in each document, the strictest `licence_category` and the `licence_scope`.
 
-    The scope is `document` if the whole text is a known one; its lines are then not judged on their own. It is
-    `part` if paragraphs or lines are. Without a match, as for an empty or null text, the list is empty and the
-    other two are null. Equal texts get equal results. `catalogue` has the columns of `known_licences`; entries
-    without a licence or without letters and digits are ignored, and an unlisted category counts as strictest.
-    Without one, `known_licences` and the full texts of the Apache, CC0, GNU and Mozilla licences are recognised.
+    The scope is `document` if the whole text is a known one, and `part` if its header comment, paragraphs or lines
+    are. The lines of a known document or header are not judged on their own. Without a match, as for an empty or null
+    text, the list is empty and the other two are null. Equal texts get equal results.
+
+    `catalogue` has the columns of `known_licences`; entries without a licence or without letters and digits are
+    ignored, and an unlisted category counts as strictest. Without one, `known_licences` and the full texts of the
+    Apache, CC0, GNU and Mozilla licences are recognised.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         known = scratch.keep(_built_in_digests(spark) if catalogue is None else licence_digests(catalogue))
         matches = _candidates(docs).join(F.broadcast(known) if known.count() <= BROADCAST_DIGESTS else known, "digest")
-        leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
-        by_scope = matches.groupBy("key", "licence_scope").agg(
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.min(F.struct(leniency, "category"))["category"].alias("licence_category"),
-        )
-        widest = F.min(F.struct("licence_scope", "licences", "licence_category")).alias("widest")
-        findings = materialize(by_scope.groupBy("key").agg(widest).select("key", "widest.*"))
+        findings = materialize(_findings(matches))
     return attach(docs, text_key(), findings).withColumn("licences", F.coalesce("licences", F.array()))
 
 
@@ -181,12 +188,46 @@ def _built_in_digests(spark: SparkSession) -> DataFrame:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """The digest of each whole text, and those of its lines and paragraphs."""
-    paragraphs = F.when(F.col("plain").contains("\n\n"), F.split("plain", "\n\n")).otherwise(F.array())
-    parts = F.concat(F.array("plain"), F.split("plain", "\n"), paragraphs)
-    texts = docs.select(*named(key=text_key(), plain=_plain_lines(whole_text())))
-    scope = F.when(F.col("number") == 0, "document").otherwise("part")
+    """The `digest` of each whole text, of its header, and of its lines and paragraphs, with the `place` of each."""
+
+    def readings(text: Column, plain: Column | str) -> Column:
+        without_notices = F.nullif(F.regexp_replace(text, _WRAPPED_NOTICE, ""), text)
+        return F.array(plain, _plain_lines(without_notices))
+
+    def pieces(plain: str) -> Column:
+        paragraphs = F.when(F.col(plain).contains("\n\n"), F.split(plain, "\n\n")).otherwise(F.array())
+        return F.concat(F.split(plain, "\n"), paragraphs)
+
+    texts = docs.select(*named(key=text_key(), text=whole_text(), comment=F.regexp_extract(whole_text(), _HEADER, 0)))
+    comment, rest = F.regexp_replace("comment", _INTERPRETER_LINE, ""), F.substr("text", F.length("comment") + 1)
+    plain = texts.select("*", *named(header=_plain_lines(comment), body=_plain_lines(rest)))
+    places = {
+        "document": readings(F.col("text"), F.concat("header", "body")),
+        "header": readings(comment, "header"),
+        "in_header": pieces("header"),
+        "in_body": pieces("body"),
+    }
+    by_place = F.map_from_arrays(F.lit(list(places)), F.array(*places.values()))
+    parts = plain.select("key", F.explode(by_place).alias("place", "parts")).withColumn("part", F.explode("parts"))
     # A digest that cannot be null spares the join a filter that would compute it a second time.
-    part_digest = F.coalesce(_canonical_digest(F.col("part")), F.lit(b""))
-    split = texts.select("key", F.posexplode(parts).alias("number", "part"))
-    return split.select("key", *named(licence_scope=scope, digest=part_digest))
+    return parts.select("key", "place", F.coalesce(_canonical_digest(F.col("part")), F.lit(b"")).alias("digest"))
+
+
+def _findings(matches: DataFrame) -> DataFrame:
+    """One row per text. Matches inside a known document or header, such as its reservation of rights, do not count."""
+    leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
+    match = F.struct(leniency, "category", "licence", "place")
+    texts = matches.groupBy("key").agg(F.collect_set(match).alias("found"))
+    is_whole, has_header = (F.array_contains("found.place", place) for place in ("document", "header"))
+
+    def counts(found: Column) -> Column:
+        return F.when(is_whole, found["place"] == "document").otherwise(~has_header | (found["place"] != "in_header"))
+
+    return texts.withColumn("counted", F.filter("found", counts)).select(
+        "key",
+        *named(
+            licence_scope=F.when(is_whole, "document").otherwise("part"),
+            licences=F.sort_array(F.array_distinct("counted.licence")),
+            licence_category=F.array_min("counted")["category"],
+        ),
+    )

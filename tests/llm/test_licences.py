@@ -34,6 +34,30 @@ CASES = {
     "# Licensed under the GNU General Public License, version\n# 2. ": (["GPL-2.0"], "copyleft", "document"),
     "A poem.\nAll rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary", "part"),
 }
+WRAPPED_NOTICES = {
+    f"Copyright (c) 2029, 2030,\n 2031\n\tThe Regents of Example College.  All rights reserved.\n\n{BSD}": (
+        ["BSD-3-Clause"], "permissive", "document",
+    ),
+    f"© 2031 Ann Example <ann@example.com> and\r\nother contributors\r\n{MIT}": (["MIT"], "permissive", "document"),
+    f"Copyright 2031\n{MIT}": (["MIT"], "permissive", "document"),
+    f"Copyright 2031 Ann Example,\nnot for commercial use.\n\n{MIT}": NOTHING,
+    f"Copyright 2031\nNOT FOR COMMERCIAL USE\n\n{MIT}": NOTHING,
+    f"Copyright 2031 Ann Example\nNot For Commercial Use\n\n{MIT}": NOTHING,
+    "Copyright " + "2031, " * 20_000 + "\nAnn Example," * 20_000: NOTHING,
+}
+SOURCE_FILES = {
+    f"/*\n * Copyright (c) 2031\n *   Ann Example\n * All rights reserved.\n{textwrap.indent(BSD, ' * ')} */\nint x;": (
+        ["BSD-3-Clause"], "permissive", "part",
+    ),
+    "#!/bin/sh\n# " + MIT.replace("\n", "\r\n# ") + "\nexit\n# Licensed under CC BY-NC 4.0.": (
+        ["CC-BY-NC-4.0", "MIT"], "non_commercial", "part",
+    ),
+    "// " + MIT.replace("\n", "\n// ") + "\n#include <stdio.h>": (["MIT"], "permissive", "part"),
+    f"<!-- {MIT} --><html></html>": (["MIT"], "permissive", "part"),
+    f"/* {MIT} The Software shall be used for good. */ int x;": NOTHING,
+    "-- words\n" * 50_000 + "-- SPDX-License-Identifier: ISC\nSELECT 1": (["ISC"], "permissive", "part"),
+    "/* never closed " * 50_000: NOTHING,
+}
 
 
 def finding(row):
@@ -47,11 +71,12 @@ def rewrapped(text, width):
     return "\n".join(pieces)
 
 
-def test_known_texts_and_notices(spark):
-    rows = numbered(CASES) * 2 + ODD_ROWS
+@pytest.mark.parametrize("cases", [CASES, WRAPPED_NOTICES, SOURCE_FILES], ids=["plain", "wrapped", "source"])
+def test_known_texts_and_notices(spark, cases):
+    rows = numbered(cases) * 2 + ODD_ROWS
     found = records(scan_licences(corpus(spark, rows)))
     assert identities(found) == Counter(rows)
-    assert [finding(row) for row in found] == [CASES.get(row["text"], NOTHING) for row in found]
+    assert [finding(row) for row in found] == [cases.get(row["text"], NOTHING) for row in found]
 
 
 def test_a_catalogue_of_ones_own(spark):
