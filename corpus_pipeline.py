@@ -5,15 +5,20 @@ Every stage takes all that the one before it kept, and returns the columns it wa
 one group of duplicates, of which one stays; the rows that the mix repeats are sharded together.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.mixing import mix_sources, repeating_weights
 from tallyhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table, toxicity_model
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, in_slot_order
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.sources.files import Scratch, materialize
+from tallyhouse.session import build_session
+from tallyhouse.sources.files import Folder, Scratch, materialize
+from tallyhouse.sources.versions import Version, VersionedTable
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in inner_stages:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, location: str, resume: bool = False) -> dict[str, Version]:
+    """Like `run`, but keep every stage's result under `location`, and return them by the stages' names.
+
+    The last has one folder per shard, in slot order. A result counts only once it is written whole, and nothing is
+    overwritten. With `resume`, a stage is skipped if its stored result was made from what the stage before it now
+    holds; the corpus folder's files are taken to be unchanged.
+    """
+    docs, origin, results = read_table(spark, sf_dir, "documents"), Folder(spark, sf_dir).path, {}
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{location}/{name}")
+        stored = table.latest() if resume else None
+        if stored is None or stored.notes["origin"] != origin:
+            rows = stage(spark, docs, sf_dir)
+            staged = table.stage(in_slot_order(rows), ["shard"]) if stage is sharded else table.stage(rows)
+            table.commit(staged, origin=origin)
+            stored = table.latest()
+        docs, origin, results[name] = stored.read(spark), Folder(spark, stored.path).path, stored
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the shards from the command line, and print how many rows each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--source", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--location", required=True, help="where the stages' results are stored")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that the last run finished")
+    parser.add_argument("--master", help="the Spark master, when not run by spark-submit")
+    arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
+    for name, stored in build(spark, arguments.source, arguments.location, arguments.resume).items():
+        print(f"{name}: {stored.read(spark).count()} rows in {stored.path}")
+
+
+if __name__ == "__main__":
+    main()

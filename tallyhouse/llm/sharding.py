@@ -57,10 +57,14 @@ def assign_shards(
     return assigned.withColumn("slot", F.col("slot") + F.col(number)).drop(number)
 
 
+def in_slot_order(assigned: DataFrame) -> DataFrame:
+    """The result of `assign_shards` in consecutive ranges of shard and slot, so that many tasks write each shard."""
+    return assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` as one folder per shard, whose files and rows are in slot order."""
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    in_slot_order(assigned).write.partitionBy("shard").parquet(path)
 
 
 def largest_differencing(sizes: Sequence[int], ways: int) -> list[int]:

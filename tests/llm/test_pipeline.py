@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tallyhouse.llm.queries import read_table
@@ -52,6 +54,38 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder_with
     assert len({(row["shard"], row["slot"]) for row in results[-1]}) == mixed.total()
 
 
+def test_a_build_that_dies_while_writing_resumes_after_its_last_whole_stage(spark, folder_with, tmp_path, monkeypatch):
+    rows = [(number, "word " * number, "a") for number in range(40)]
+    folder, location, calls = folder_with(rows), str(tmp_path / "built"), []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def build(*stages, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "second", "shards"], stages)))
+        calls.clear()
+        return corpus_pipeline.build(spark, folder, location, resume)
+
+    first, second = keeping("doc_id >= 5"), keeping("doc_id < 30")
+    with pytest.raises(PySparkException, match="stopped"):
+        build(first, keeping("if(doc_id < 30, true, raise_error('stopped'))"), resume=False)
+    shards = build(first, second, corpus_pipeline.sharded, resume=True)["shards"]
+    assert calls == ["doc_id < 30"]
+    assert identities(records(shards.read(spark))) == Counter(rows[5:30])
+    for shard in range(8):
+        files = sorted(Path(shards.path, f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(max(slots) + 1))
+
+    assert build(first, second, corpus_pipeline.sharded, resume=True)["shards"] == shards
+    build(keeping("doc_id >= 25"), resume=False)
+    assert build(first, second, resume=True)["second"].read(spark).count() == 5
+
+
 def test_an_empty_corpus_stays_empty(spark, folder_with):
     result = corpus_pipeline.run(spark, folder_with([]))
     assert result.columns[-2:] == ["shard", "slot"]
