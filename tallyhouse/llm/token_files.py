@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,8 +116,8 @@ def _tokenize(docs: DataFrame, definition: str, ending: bytes) -> DataFrame:
         encode = encoder_for(shared.value)
         for batch in batches:
             for part in text_portions(batch["text"], _TOKENIZED_BYTES):
-                ids = [encode(text) + ending for text in batch["text"][part].to_pylist()]
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": pa.array(ids, pa.binary())})
+                ids = pc.binary_join_element_wise(encode(batch["text"][part]), ending, b"")
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
 
     texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=decodable_text().cast("binary")))
     return texts.mapInArrow(tokenize, "doc_id long, ids binary").withColumn("serial", F.monotonically_increasing_id())

@@ -3,9 +3,12 @@
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from operator import attrgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 # An executor's Python process remembers at most this many words, about 120 bytes each.
@@ -32,7 +35,7 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 
 
 class Encoder:
-    """Gives a text's ids, without special tokens, as an array's bytes. `typecode` is that of its elements."""
+    """Gives the ids of each text of a binary column, without special tokens, as the bytes of a `typecode` array."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -41,10 +44,17 @@ class Encoder:
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self.typecode = "H" if self.id_count <= 1 << 16 else "I"
 
-    def __call__(self, text: bytes) -> bytes:
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        return _mapped(self._encode_text, texts)
+
+    def _encode_text(self, text: bytes) -> bytes:
         return array(self.typecode, self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
 
+def _mapped(function: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array(list(map(function, values.to_numpy(zero_copy_only=False))), pa.binary())
+
+
 class _Memo(dict):
     """The results of a function by its argument. It starts afresh when it is full."""
 
@@ -69,13 +79,17 @@ class _WordEncoder(Encoder):
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = [byte_level.pre_tokenize_str(chr(point))[0][0] for point in range(256)]
 
-    def __call__(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids_of, text.split()))
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Look up only the distinct words of the texts. The memo is too large for the processor's caches."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        distinct = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = _mapped(self._ids_of, distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _encode_word(self, word: bytes) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word.decode())
         if not plain:
-            return super().__call__(word)
+            return self._encode_text(word)
         letters = plain[1].lower()
         if letters != plain[0]:
             return self._ids_of(letters.encode()) + self._ids_of(plain[2].encode())

@@ -8,6 +8,7 @@ from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -79,8 +80,9 @@ PIECES = ["Don", "'t", "'", "ÉtÉ", "ß", "×", "İ", "ΟΣ", "é", "́", " ",
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3) | st.text(st.characters(max_codepoint=255), max_size=3)))
 def test_the_encoder_agrees_with_the_library(encoder, library_ids, pieces):
-    text = "".join(pieces)
-    assert np.frombuffer(encoder(text.encode()), encoder.typecode).tolist() == library_ids(text)
+    texts = ["".join(pieces), "", *pieces]
+    encoded = encoder(pa.array(["sliced off", *texts], pa.binary())[1:]).to_pylist()
+    assert [np.frombuffer(ids, encoder.typecode).tolist() for ids in encoded] == list(map(library_ids, texts))
 
 
 def test_files_give_back_every_document_in_order(spark, tmp_path, tokenizer_file, library_ids):
