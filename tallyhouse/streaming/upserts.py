@@ -16,6 +16,8 @@ from tallyhouse.sources.versions import Version, VersionedTable
 _BATCH, _REMOVED, _REPLACED = "_batch", "_removed", "_replaced"
 # Blocks are hashed to at most this many folders, which bounds what a batch has to list.
 _BLOCK_FOLDERS = 1 << 16
+# The keys of a batch with more rows than this are shuffled, and never broadcast by way of the driver.
+_BROADCAST_ROWS = 100_000
 
 
 def serial_block(number: str, *series: str, digits: int = 5) -> Column:
@@ -125,10 +127,14 @@ class UpsertTable:
 
         Only their blocks are read. Files are sorted by key, so the range of their numbers lets the scan skip
         most of those too. Keys that aren't set lie outside that range and are let through.
+
+        The matching rows are counted, because Spark judges them by their compressed files and would take
+        millions of keys for few enough to broadcast.
         """
         leading, is_set = F.col(matching.columns[0]), is_filled(matching.columns[0])
         touched = F.collect_set(F.lit(0) if self._block is None else self._block)
-        lowest, highest, blocks = matching.agg(F.min(F.when(is_set, leading)), F.max(leading), touched).first()
+        extent = matching.agg(F.min(F.when(is_set, leading)), F.max(leading), touched, F.count("*"))
+        lowest, highest, blocks, size = extent.first()
         folders = version.notes["folders"]
         if self._block is not None:
             wanted = {f"block={block}" for block in blocks}
@@ -137,6 +143,8 @@ class UpsertTable:
 
         fingerprint = F.xxhash64(*matching.columns).alias("_fingerprint")
         known = matching.select(fingerprint).distinct()
+        if size > _BROADCAST_ROWS:
+            known = known.hint("merge")
         return lookup(nearby.select("*", fingerprint), known, ["_fingerprint"], "left_semi").drop("_fingerprint")
 
     def _compact(self, like: Version, folders: dict[str, int]) -> dict[str, int]:

@@ -115,6 +115,15 @@ def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, tmp_path):
     assert "And(GreaterThanOrEqual(key,b),LessThanOrEqual(key,d))" in executed_plan(found)
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (150_000, False)])
+def test_only_the_keys_of_a_small_batch_pass_through_the_driver(spark, tmp_path, size, is_broadcast):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.createDataFrame([("3",), ("7",), ("7a",), (None,)], "key string"), 0)
+    found = table.read(matching=spark.range(size).selectExpr("string(nullif(id, 0)) AS key"))
+    assert rows(found) == [(None,), ("3",), ("7",)]
+    assert ("Broadcast" in executed_plan(found)) == is_broadcast
+
+
 def test_only_newer_versions_take_effect(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
     schema = "key string, record_id int"
