@@ -13,6 +13,12 @@ RATE_COLUMNS = {"INR": "inr_per_usd", "EUR": "eur_per_usd", "SAR": "sar_per_usd"
 FALLBACK_CURRENCY = "INR"
 
 
+def currency_code(text: ColumnOrName) -> Column:
+    """The text in upper case. The codes that have a rate are spared the costly Unicode case mapping."""
+    text = as_column(text)
+    return F.when(text.isin(BASE_CURRENCY, *RATE_COLUMNS), text).otherwise(F.upper(text))
+
+
 def in_usd(amount: ColumnOrName, currency: ColumnOrName, usd_rates: DataFrame, data_type: str = "double") -> Column:
     """The amount in USD. Currency codes are compared as they are, and dollars stay exact as decimals.
 

@@ -23,6 +23,8 @@ _ISO_DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MILLIS_PER_DAY = 86_400_000
 _FIRST_MILLI_OF_YEAR_1 = -62_135_596_800_000
 _LAST_MILLI_OF_YEAR_9999 = 253_402_300_799_999
+# Text this short has at most 13 digits. That is always in range, so the digits need to be read only once.
+_SHORT_ERP_DATE = len("/Date()/") + 13
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -58,11 +60,13 @@ def iso_date(text: str) -> Column:
 
 def erp_date(text: str) -> Column:
     """The UTC day of `/Date(ms)/` or `/Date(ms+0000)/`, whatever the session's time zone."""
-    digits = f"substring_index(substring_index(substr({text}, 7), ')', 1), '+', 1)"
-    # A cast that fails throws inside the JVM, which is slow, so only well-shaped text may reach it.
-    millis = f"CASE WHEN {text} RLIKE r'{_ERP_DATE_TEXT}' THEN try_cast({digits} AS bigint) END"
+    digits = f"substr({text}, 7, octet_length({text}) - if(endswith({text}, '+0000)/'), 13, 8))"
+    millis = f"try_cast({digits} AS bigint)"
     in_range = f"{millis} >= {_FIRST_MILLI_OF_YEAR_1} AND {millis} <= {_LAST_MILLI_OF_YEAR_9999}"
-    return F.expr(f"CASE WHEN {in_range} THEN date_from_unix_date(floor({millis} / {_MILLIS_PER_DAY})) END")
+    is_short = f"octet_length({text}) <= {_SHORT_ERP_DATE}"
+    day = f"CASE WHEN {is_short} OR {in_range} THEN date_from_unix_date(floor({millis} / {_MILLIS_PER_DAY})) END"
+    # A cast that fails throws inside the JVM, which is slow, so only well-shaped text may reach it.
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ERP_DATE_TEXT}' THEN {day} END")
 
 
 def is_marked(text: str) -> Column:

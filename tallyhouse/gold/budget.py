@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.currency import in_usd_cents
 from tallyhouse.functions.labels import first_match
-from tallyhouse.functions.measures import cents, distinct_filled, mean, or_zero, percent, row_count
-from tallyhouse.functions.parsing import is_filled
+from tallyhouse.functions.measures import cents, mean, or_zero, percent, row_count
+from tallyhouse.functions.parsing import is_filled, null_if_blank
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.groups import with_first_mentions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.datasets import Table, View
 from tallyhouse.plans.warehouse import Warehouse
@@ -33,18 +34,18 @@ def net_period_actuals(journal: DataFrame, usd_rates: DataFrame) -> DataFrame:
         & F.col("gl_account").isNotNull()
         & F.col("fiscal_year").rlike(r"\A[0-9]{4}\z")
         & F.col("fiscal_period").between(1, 12)
-    )
-    periods = cost_lines.groupBy(
-        "cost_center",
-        "gl_account",
+    ).select(
+        "cost_center", "gl_account", "company_code", "signed_amount_transaction", "document_number", "vendor_id",
         *named(fiscal_year=F.col("fiscal_year").try_cast("int"), fiscal_month="fiscal_period"),
-        "company_code",
         F.col("transaction_currency").alias("currency"),
-    ).agg(
+    )
+    key = [*_BUDGET_CELL, "company_code", "currency"]
+    marked = with_first_mentions(cost_lines, key, new_document="document_number", new_vendor=null_if_blank("vendor_id"))
+    periods = marked.groupBy(*key).agg(
         *named(
             actual_amount_local=cents(F.sum("signed_amount_transaction")),
-            posting_count=F.count_distinct("document_number"),
-            distinct_vendors=distinct_filled("vendor_id"),
+            posting_count=F.count("new_document"),
+            distinct_vendors=F.count("new_vendor"),
         )
     )
     return periods.select(

@@ -7,6 +7,7 @@ from tallyhouse.functions.labels import band_up_to
 from tallyhouse.functions.measures import mean, percent, rounded, row_count
 from tallyhouse.gold.spend import with_vendor_labels
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.groups import with_first_mentions
 from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver.purchasing import PURCHASE_ORDERS, delivery_status_counts
@@ -35,11 +36,11 @@ def build_po_cycle_time(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     buckets = [days <= 7, days.between(8, 14), days.between(15, 30), days > 30]
     percentiles = F.percentile(days, [0.5, 0.9])
     groups = (
-        orders.where(days.isNotNull())
+        with_first_mentions(orders.where(days.isNotNull()), CYCLE_GROUP, new_order="po_number")
         .groupBy(*CYCLE_GROUP)
         .agg(
             *named(
-                po_count=F.count_distinct("po_number"),
+                po_count=F.count("new_order"),
                 line_item_count=row_count(),
                 avg_po_to_delivery_days=mean(days),
                 min_cycle_days=F.min(days),

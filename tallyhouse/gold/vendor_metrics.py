@@ -1,12 +1,12 @@
 """Delivery, quality and sourcing figures per vendor, from which the scorecard is made."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.currency import in_usd_cents
 from tallyhouse.functions.labels import foremost
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, percent, row_count
-from tallyhouse.functions.parsing import is_filled
+from tallyhouse.functions.parsing import is_filled, null_if_blank
 from tallyhouse.operators.frames import named
 from tallyhouse.plans.datasets import View
 from tallyhouse.plans.warehouse import Warehouse
@@ -31,12 +31,14 @@ def measure_deliveries(orders: DataFrame, usd_rates: DataFrame) -> DataFrame:
     The receipt and invoicing rates relate items to orders and may exceed 100. A vendor's whole spend is
     converted as if it were in one currency, the last in the alphabet; the spend mart converts each.
     """
-    order_count = F.count_distinct("po_number")
-    vendors = orders.groupBy("vendor_id").agg(
+    # One vendor may hold a large share of all items, so they meet by order and are then summed task by task.
+    place = F.row_number().over(Window.partitionBy("po_number", "vendor_id").orderBy("po_number"))
+    order_count = F.count(F.when(F.col("place_in_order") == 1, F.col("po_number")))
+    vendors = orders.withColumn("place_in_order", place).groupBy("vendor_id").agg(
         *named(
             total_pos=order_count,
             total_line_items=row_count(),
-            plants_supplied=distinct_filled("plant"),
+            plants_supplied=F.size(F.collect_set(null_if_blank("plant"))).cast("long"),
             avg_delivery_days=mean("po_to_scheduled_days"),
             median_delivery_days=F.median("po_to_scheduled_days"),
             on_time_delivery_pct=percent(F.count_if("is_fully_received"), order_count),

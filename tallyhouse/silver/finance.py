@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.currency import BASE_CURRENCY, RATE_COLUMNS, in_usd_cents
+from tallyhouse.functions.currency import BASE_CURRENCY, RATE_COLUMNS, currency_code, in_usd_cents
 from tallyhouse.functions.dates import month_of, year_and_month
 from tallyhouse.functions.labels import decode
 from tallyhouse.functions.measures import distinct_filled, or_zero, row_count, sum_where
@@ -74,9 +74,13 @@ def conform_journal_entries(journal_entries: DataFrame, usd_rates: DataFrame) ->
     A line that is neither debit nor credit keeps its transaction amount but counts as zero in USD.
     """
     typed = extracts.LEDGER_LINE.current(journal_entries).withColumns(
-        {"amount": number("amount"), "posting_date": erp_date("posting_date")}
+        {
+            "amount": number("amount"),
+            "posting_date": erp_date("posting_date"),
+            "currency": currency_code("transaction_currency"),
+        }
     )
-    lines = typed.withColumn("amount_usd", in_usd_cents("amount", F.upper("transaction_currency"), usd_rates))
+    lines = typed.withColumn("amount_usd", in_usd_cents("amount", "currency", usd_rates))
     amount_usd = F.col("amount_usd")
     return lines.select(
         "company_code",

@@ -11,8 +11,9 @@ from tallyhouse.functions.currency import in_usd
 from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.labels import band_above, band_up_to, place_in
 from tallyhouse.functions.measures import distinct_filled, mean, or_zero, ratio, row_count, sum_where
-from tallyhouse.functions.parsing import number
+from tallyhouse.functions.parsing import null_if_blank, number
 from tallyhouse.operators.frames import named, sorted_summary
+from tallyhouse.operators.groups import with_first_mentions
 from tallyhouse.plans.datasets import AS_OF, NumberFields, Table, View
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import movements as moves
@@ -87,8 +88,9 @@ def derive_inventory(movements: DataFrame, as_of: date, **further: Column) -> Da
     The value is in `currency`, unless the position moved in several. `further` names more aggregates to add.
     """
     place = [*STOCK_POSITION, "cost_center"]
+    placed = movements.dropna(subset=moves.MATERIAL_AT_PLANT)
     flows = (
-        movements.dropna(subset=moves.MATERIAL_AT_PLANT)
+        with_first_mentions(placed, place, new_document="material_doc", new_vendor=null_if_blank("vendor_id"))
         .groupBy(*place)
         .agg(
             *named(
@@ -97,12 +99,12 @@ def derive_inventory(movements: DataFrame, as_of: date, **further: Column) -> Da
                 scrapped_qty=sum_where(moves.is_of_type(moves.SCRAPPING), "quantity"),
                 po_receipt_qty=sum_where(moves.is_of_type(moves.ORDER_RECEIPT, moves.RECEIPT_REVERSAL), "quantity"),
                 production_issue_qty=sum_where(moves.is_of_type(moves.PRODUCTION_ISSUE), "quantity"),
-                movement_count=F.count_distinct("material_doc"),
+                movement_count=F.count("new_document"),
                 first_movement_date=F.min("posting_date"),
                 last_movement_date=F.max("posting_date"),
                 avg_unit_value=F.avg(ratio("amount_company_currency", "quantity")),
                 currency=F.max("company_currency"),
-                distinct_vendors=distinct_filled("vendor_id"),
+                distinct_vendors=F.count("new_vendor"),
                 **further,
             )
         )

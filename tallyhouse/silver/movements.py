@@ -8,7 +8,6 @@ from tallyhouse.functions.labels import describe_code, first_match
 from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import ColumnOrName, as_column, erp_date, is_true, number
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.datasets import NumberFields, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
@@ -75,7 +74,8 @@ def conform_material_documents(material_records: DataFrame) -> DataFrame:
         "created_by": F.col("created_by_user"),
     }
     # Grouping shows Spark that a document has one header, so a reader that needs no dates skips the join.
-    header_versions = extracts.MOVEMENT_HEADER.versions(material_records).groupBy(*named(**document))
+    versions = extracts.MOVEMENT_HEADER.versions(material_records).repartition(*document.values())
+    header_versions = versions.groupBy(*named(**document))
     headers = header_versions.agg(*(F.max_by(value, "record_id").alias(name) for name, value in header.items()))
     standing = extracts.MOVEMENT_ITEM.current(material_records).where(~is_true("is_cancelled"))
     items = standing.select(
@@ -96,7 +96,8 @@ def conform_material_documents(material_records: DataFrame) -> DataFrame:
         ),
         "cost_center",
     )
-    return lookup(items, headers, list(document)).select(
+    # Both sides are already dealt out and sorted by document, so merging them takes no shuffle and no sort.
+    return items.join(headers.hint("merge"), list(document), "left").select(
         "*", _description(), *year_and_month("posting_date", "posting")
     )
 

@@ -42,12 +42,15 @@ class Entity:
         key: The columns that identify a record. The most varied comes first, which speeds up sorting by them.
         fields: Its other columns.
         optional_key: The key columns that may be null. A row with null in any other is no record.
+        parent: For the few lines of a document or other parent record, the key columns that they share. They
+            are shuffled together, so that grouping or joining them by their parent takes no further shuffle.
     """
 
     entity_set: str | None
     key: tuple[str, ...]
     fields: tuple[str, ...]
     optional_key: tuple[str, ...] = ()
+    parent: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -70,7 +73,8 @@ class Entity:
 
     def current(self, raw: DataFrame) -> DataFrame:
         """The newest version of every record of this kind."""
-        return current_records(self.versions(raw), self.key)
+        versions = self.versions(raw)
+        return current_records(versions.repartition(*self.parent) if self.parent else versions, self.key)
 
 
 @dataclass(frozen=True)
@@ -120,6 +124,7 @@ PO_SCHEDULE_LINE = Entity(
     None,
     key=("purchasing_document", "purchasing_document_item", "schedule_line"),
     optional_key=("purchasing_document_item", "schedule_line"),
+    parent=("purchasing_document", "purchasing_document_item"),
     fields=("delivery_date", "order_quantity", "committed_quantity"),
 )
 
@@ -174,6 +179,7 @@ MOVEMENT_ITEM = Entity(
     "doc_item",
     key=("material_document", "material_document_year", "material_document_item"),
     optional_key=("material_document_year", "material_document_item"),
+    parent=("material_document", "material_document_year"),
     fields=(
         "material", "plant", "storage_location", "base_unit", "goods_movement_type", "quantity", "amount",
         "company_currency", "purchase_order", "purchase_order_item", "manufacturing_order", "supplier_id",
@@ -184,6 +190,7 @@ STOCK = Entity(
     "stock",
     key=("material", "plant", "storage_location", "batch", "inventory_stock_type"),
     optional_key=("storage_location", "batch", "inventory_stock_type"),
+    parent=("material", "plant", "storage_location"),
     fields=("base_unit", "quantity"),
 )
 
@@ -203,6 +210,7 @@ INSPECTION_RESULT = Entity(
     "result",
     key=("inspection_lot", "inspection_characteristic"),
     optional_key=("inspection_characteristic",),
+    parent=("inspection_lot",),
     fields=("number_of_defects",),
 )
 
@@ -253,6 +261,7 @@ SALES_SCHEDULE_LINE = Entity(
     "schedule_line",
     key=("sales_order", "sales_order_item", "schedule_line"),
     optional_key=("sales_order_item", "schedule_line"),
+    parent=("sales_order", "sales_order_item"),
     fields=("delivered_quantity", "confirmed_delivery_date"),
 )
 
@@ -260,6 +269,7 @@ LEDGER_LINE = Entity(
     None,
     key=("accounting_document", "ledger_gl_line_item", "company_code", "fiscal_year"),
     optional_key=("company_code", "fiscal_year"),
+    parent=("accounting_document", "company_code", "fiscal_year"),
     fields=(
         "document_type", "fiscal_period", "posting_date", "document_date", "gl_account", "cost_center",
         "supplier_id", "debit_credit_code", "transaction_currency", "amount", "quantity", "purchase_order",

@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder, ProgressLog, unique_name
 
+# Codes and labels fit in a small dictionary. One of ids or free text costs more time to fill than it saves.
+# Spark does not read the size statistics.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 64 * 2**10, "parquet.size.statistics.enabled": False}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -64,7 +68,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Version:
         """Write the rows as a new version that readers do not see yet. Partition columns come last in it."""
         path = f"{self._path}/{len(self._commits) + 1:09d}-{unique_name()}"
-        rows.write.partitionBy(*partition_by).format(file_format).save(path)
+        rows.write.partitionBy(*partition_by).format(file_format).options(**_PARQUET_OPTIONS).save(path)
         as_read = sorted(rows.schema, key=lambda column: column.name in partition_by)
         return Version(path, StructType(as_read), file_format)
 

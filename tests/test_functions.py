@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels, measures, parsing
-from tallyhouse.functions.currency import in_usd_cents
+from tallyhouse.functions.currency import currency_code, in_usd_cents
 from tests.support import by_key, rows
 
 
@@ -49,6 +49,21 @@ def test_erp_dates_are_utc_days(check):
     check(parsing.erp_date, readable | dict.fromkeys(out_of_range + misshapen))
 
 
+def test_erp_dates_read_alike_on_both_sides_of_thirteen_digits(check):
+    expected = {
+        "/Date(9999999999999)/": date(2286, 11, 20),
+        "/Date(10000000000000)/": date(2286, 11, 20),
+        "/Date(-1+0000)/": date(1969, 12, 31),
+        f"/Date({'0' * 30})/": date(1970, 1, 1),
+        "/Date(253402300800000+0000)/": None,
+    }
+    check(parsing.erp_date, expected)
+
+
+def test_currency_codes_are_upper_cased(check):
+    check(currency_code, {"USD": "USD", "eur": "EUR", "Gbp": "GBP", "": "", None: None})
+
+
 def test_iso_dates_must_be_exact_and_valid(check):
     unreadable = [None, "", "2025-02-29", "2025-1-5", "2025-01", "2025-01-05 ", "2025-01-05T10:00", "0000-01-01"]
     check(parsing.iso_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(unreadable))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, shortest_paths
+from tallyhouse.operators.groups import with_first_mentions
 from tallyhouse.operators.joins import as_of_join, lookup
 from tallyhouse.operators.ranking import SortedSlices, top_list
 from tallyhouse.operators.records import current_records
@@ -51,6 +52,16 @@ def test_current_record_is_the_highest_id_and_null_keys_are_equal(spark):
     assert "row_number(), 1, Partial" in executed_plan(current)
 
 
+def test_first_mentions_count_the_distinct_values_of_each_group_in_one_shuffle(spark):
+    lines = [("a", "x", 1), ("a", "y", 1), ("a", "x", None), ("a", "", 1), ("b", None, None)]
+    lines += [(None, "x", 2), (None, "x", 2), (None, "x", 1)]
+    frame = spark.createDataFrame(lines, "k string, word string, size int")
+    marked = with_first_mentions(frame, ["k"], new_word="word", new_size=F.col("size"))
+    counts = marked.groupBy("k").agg(F.count("new_word"), F.count("new_size"), F.sum("size"))
+    assert rows(counts) == [(None, 1, 2, 5), ("a", 3, 1, 3), ("b", 0, 0, None)]
+    assert executed_plan(counts).count("Exchange ") == 1
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     number = F.col("id")

@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from tallyhouse.gold.budget import PERIOD_ACTUALS
 from tallyhouse.gold.spend import SPEND_PARETO
+from tallyhouse.gold.vendor_metrics import VENDOR_DELIVERIES
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.rebuild import ALL_TABLES
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.silver.inspections import INSPECTION_LOTS
+from tallyhouse.silver.inventory import INVENTORY, INVENTORY_FROM_MOVEMENTS
+from tallyhouse.silver.movements import MATERIAL_DOCUMENTS
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +77,22 @@ def test_control_totals_expand_groups_and_not_rows(spark, sample_source, built_l
     assert re.findall(r"Expand .*\n\W*(\w+)", plan) == ["HashAggregate"]
 
 
+@pytest.mark.parametrize(
+    "dataset", [INVENTORY_FROM_MOVEMENTS, PERIOD_ACTUALS, VENDOR_DELIVERIES], ids=lambda dataset: dataset.build.__name__
+)
+def test_distinct_counts_do_not_multiply_the_rows_of_the_largest_tables(spark, tiny_source, dataset):
+    assert "Expand" not in plan_of(Warehouse(spark, tiny_source).read(dataset))
+
+
+@pytest.mark.parametrize(
+    ("table", "shuffles"),
+    [(INVENTORY, 1), (MATERIAL_DOCUMENTS, 2), (INSPECTION_LOTS, 3)],
+    ids=["inventory", "material_documents", "inspection_lots"],
+)
+def test_each_kind_of_record_is_shuffled_once(spark, tiny_source, table, shuffles):
+    assert plan_of(Warehouse(spark, tiny_source).read(table)).count("Exchange ") == shuffles
+
+
 def test_the_burn_down_shuffles_the_postings_once(spark, sample_source, built_location):
     plan = plan_of(all_jobs()["budget_burn_down"](spark, sample_source, location=built_location))
     assert len([child for child in re.findall(r"Exchange .*\n(.*)", plan) if "line_item" in child]) == 1
