@@ -18,6 +18,8 @@ from tallyhouse.llm.arrays import RangeHasher, from_binaries, from_lists, offset
 LENGTH_MASK = 0xFF
 # A span of bytes is packed as its start, followed by its exclusive end in this many bits.
 END_BITS = 32
+# In `word_codes`, every word has this length.
+CODE_BYTES = 8
 
 PARSE_SCHEMA = "names array<long>, leads array<long>, periodic array<long>"
 # Per suffix: its place in the bundle, its text, its offset there, the name of the bytes before it from its first
@@ -143,6 +145,21 @@ class Parser:
         return pa.record_batch(lists, names=["symbols", "lengths", "suffixes"])
 
 
+def word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as the names of its words, end to end. Words are separated by ASCII white space."""
+    data, sizes = from_binaries(texts)
+    offsets = offsets_of(sizes)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    changes = np.append(run_starts(in_word), True)
+    changes[offsets] = True
+    bounds = np.flatnonzero(changes)
+    words = np.flatnonzero(in_word[bounds[:-1]])
+    starts, ends = bounds[words], bounds[words + 1]
+    codes = _names(RangeHasher(data), starts, ends)
+    buffers = [None, pa.py_buffer(np.searchsorted(starts, offsets) * CODE_BYTES), pa.py_buffer(codes)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
 def _names(hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash is inverted because zero bytes hash to zero, which would leave just a length."""
     return (~hasher(starts, ends) >> np.uint64(1)).astype(np.int64) & ~LENGTH_MASK | (ends - starts)

@@ -15,7 +15,7 @@ from tallyhouse.llm.embeddings import link_near_duplicates
 from tallyhouse.llm.licences import scan_licences
 from tallyhouse.llm.mixing import plan_mix, repeating_weights
 from tallyhouse.llm.personal_data import BASE_KINDS, find_personal_data
-from tallyhouse.llm.repeats import find_repeats
+from tallyhouse.llm.repeats import flag_repeats
 from tallyhouse.llm.sharding import assign_shards, stored_size
 from tallyhouse.llm.simhash import group_near_duplicates
 from tallyhouse.llm.token_files import read_token_files, write_token_files
@@ -78,9 +78,12 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    `has_repeats` marks those documents, and also the ones with a repeated passage of over 50 words in fewer bytes.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return find_repeats(read_table(spark, corpus_dir, "documents")).select(
+    return flag_repeats(read_table(spark, corpus_dir, "documents")).select(
         "doc_id",
         *named(
             n_bytes=n_bytes,
@@ -88,6 +91,7 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
             n_spans=F.size("repeats").cast("long"),
             kept_sha256=F.sha2("kept_bytes", 256),
         ),
+        "has_repeats",
     )
 
 

@@ -8,12 +8,14 @@
 
 The suffix array is read in pages of fixed size, so a passage with any number of occurrences is spread evenly.
 Stretches of bytes are compared by hashes of at least 55 bits, always among few candidates.
+Passages that are measured in words take the same steps, with a code of fixed length in place of each word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,14 @@ from tallyhouse.llm.arrays import (
     scramble,
 )
 from tallyhouse.llm.corpus import attach, text_key, whole_text
-from tallyhouse.llm.phrases import BUNDLE_SCHEMA, END_BITS, LENGTH_MASK, PARSE_SCHEMA, Parser
+from tallyhouse.llm.phrases import BUNDLE_SCHEMA, CODE_BYTES, END_BITS, LENGTH_MASK, PARSE_SCHEMA, Parser, word_codes
 from tallyhouse.llm.suffix_array import with_suffix_ranks
 from tallyhouse.llm.workers import portions, ship_library, text_portions
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.sources.files import Scratch, materialize, releasing_shuffles
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 PAGE_ROWS = 16_384
 
 _PARSED_BYTES = 1 << 17
@@ -44,6 +47,8 @@ _BUNDLE_PHRASES = 8_192
 # The stand-in number of a block that touches the border of its page, and so may go on in another page.
 _BORDER_BLOCK = 0
 
+_Encoding = Callable[[pa.Array], pa.Array] | None
+
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Add `repeats`, the maximal runs of repeated bytes as `start` and exclusive `end`, and the other `kept_bytes`.
@@ -53,61 +58,106 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, page_rows: int = P
     So equal texts and repeated rows are repeated whole, unless they are shorter than that. An empty or null text
     has no repeats and keeps no bytes.
     """
-    spark, parser = docs.sparkSession, Parser(min_bytes)
+    return _with_findings(docs, _search(_texts(docs, min_bytes), min_bytes, page_rows))
+
+
+def flag_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int = MIN_WORDS, page_rows: int = PAGE_ROWS
+) -> DataFrame:
+    """`find_repeats`, and `has_repeats`: whether a passage of `min_bytes`, or one of `min_words`, occurs twice.
+
+    A passage of many short words can stay under `min_bytes`. It flags its documents, but is not among `repeats`
+    and its bytes are kept. Words must be equal to the byte, whatever ASCII white space stands between them.
+    """
+    by_bytes = _search(_texts(docs, min_bytes), min_bytes, page_rows)
+    by_words = _search(_texts(docs, 2 * min_words - 1), min_words * CODE_BYTES, page_rows, word_codes, by_bytes)
+    findings = by_bytes.join(by_words.select("key"), "key", "full").withColumn("has_repeats", F.lit(True))
+    return _with_findings(docs, findings).withColumn("has_repeats", F.col("has_repeats").isNotNull())
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """`find_repeats`, with `text` cut down to the kept bytes. A character that is cut apart becomes U+FFFD."""
+    kept = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+    return find_repeats(docs, min_bytes).withColumn("text", kept).drop("kept_bytes")
+
+
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    return docs.select(*named(key=text_key(), bytes=whole_text().cast("binary"))).where(F.length("bytes") >= min_bytes)
+
+
+def _with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    found = attach(docs, text_key(), findings).withColumn("repeats", F.coalesce("repeats", F.array()))
+    return found.withColumn("kept_bytes", _outside(F.col("repeats")))
+
+
+def _search(
+    texts: DataFrame, min_bytes: int, page_rows: int, encode: _Encoding = None, known: DataFrame | None = None
+) -> DataFrame:
+    """The `key` and the `repeats` of each text that has any, in the form that `encode` gives it.
+
+    Texts whose key is `known` only serve as matches for the others, so their own repeats are not all listed.
+    """
+    spark, parser = texts.sparkSession, Parser(min_bytes)
     ship_library(spark)
-    texts = docs.select(*named(key=text_key(), bytes=whole_text().cast("binary"))).where(F.length("bytes") >= min_bytes)
     with releasing_shuffles(spark), Scratch(spark) as scratch:
         with Scratch(spark) as sorting:
-            parsed = sorting.keep(_distinct_parses(texts, parser))
+            parsed = sorting.keep(_distinct_parses(texts, parser, encode))
             catalogue = scratch.keep(parsed.drop("names", "leads"))
-            pages = _suffix_array(sorting.keep(_bundles(parsed, parser)), page_rows, sorting).groupBy("page")
+            pages = _suffix_array(sorting.keep(_bundles(parsed, parser, known)), page_rows, sorting).groupBy("page")
             compared = scratch.keep(pages.applyInArrow(lambda page: _compare_neighbours(page, parser), _COMPARED))
 
         whole = F.when(F.col("copies") > 1, F.array("size")).otherwise(F.col("periodic"))
         spans = [
             catalogue.select("text_id", F.explode(whole).alias("span")),
             compared.where("settled").select("text_id", _packed("first_window", F.col("last_window") + min_bytes)),
-            _edge_spans(compared.where("in_doubt"), catalogue, texts, min_bytes, scratch),
+            _edge_spans(compared.where("in_doubt"), catalogue, texts, min_bytes, encode, scratch),
         ]
         merge = F.arrow_udf(_maximal_runs, "array<struct<start: long, end: long>>")
         by_text = union_all(spans).groupBy("text_id").agg(merge(F.collect_list("span")).alias("repeats"))
-        findings = materialize(by_text.join(catalogue, "text_id").select("key", "repeats"))
-    found = attach(docs, text_key(), findings).withColumn("repeats", F.coalesce("repeats", F.array()))
-    return found.withColumn("kept_bytes", _outside(F.col("repeats")))
+        return materialize(by_text.join(catalogue, "text_id").select("key", "repeats"))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """`find_repeats`, with `text` cut down to the kept bytes. A character that is cut apart becomes U+FFFD."""
-    kept = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return find_repeats(docs, min_bytes).withColumn("text", kept).drop("kept_bytes")
+def _encoded(batches: Iterator[pa.RecordBatch], encode: _Encoding) -> Iterator[pa.RecordBatch]:
+    """The rows in small portions, with their `bytes` in the form that is searched."""
+    for batch in batches:
+        place = batch.schema.get_field_index("bytes")
+        for part in text_portions(batch["bytes"], _PARSED_BYTES):
+            rows = batch[part]
+            yield rows.set_column(place, "bytes", encode(rows["bytes"])) if encode else rows
 
 
-def _distinct_parses(texts: DataFrame, parser: Parser) -> DataFrame:
+def _distinct_parses(texts: DataFrame, parser: Parser, encode: _Encoding) -> DataFrame:
     """The phrases of each distinct text, with its number of `copies` and a compact `text_id`."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["bytes"], _PARSED_BYTES):
-                rows = batch[part]
+        for portion in _encoded(batches, encode):
+            sizes = pc.binary_length(portion["bytes"]).cast(pa.int64())
+            rows = portion.append_column("size", sizes).filter(pc.greater_equal(sizes, parser.min_bytes))
+            if rows.num_rows:
                 yield pa.record_batch({"key": rows["key"], "size": rows["size"], **parser.parse(rows["bytes"])})
 
-    sized = texts.withColumn("size", F.length("bytes").cast("long"))
-    parsed = sized.mapInArrow(parse, f"key binary, size long, {PARSE_SCHEMA}")
+    parsed = texts.mapInArrow(parse, f"key binary, size long, {PARSE_SCHEMA}")
     firsts = (F.first(name).alias(name) for name in parsed.columns[1:])
     distinct = parsed.groupBy("key").agg(F.count("*").alias("copies"), *firsts)
     return distinct.withColumn("text_id", F.monotonically_increasing_id())
 
 
-def _bundles(parsed: DataFrame, parser: Parser) -> DataFrame:
-    """The runs of phrases that occur more than once, packed for sorting."""
+def _bundles(parsed: DataFrame, parser: Parser, known: DataFrame | None) -> DataFrame:
+    """The runs of phrases that occur more than once, and not only in `known` texts, packed for sorting."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["repeated"].value_lengths().to_numpy(), _BUNDLE_PHRASES):
                 yield parser.bundle(batch[part])
 
-    phrases = parsed.select("text_id", F.posexplode("names").alias("index", "name")).where(F.col("name") > LENGTH_MASK)
-    frequent = phrases.groupBy("name").count().where("count > 1").select(F.negative("name").alias("negated"))
+    if known is None:
+        texts, is_sought = parsed, F.lit(True)
+    else:
+        texts = parsed.join(known.select("key", F.lit(True).alias("known")), "key", "left")
+        is_sought = F.count("known") < F.count("*")
+    phrases = texts.select("*", F.posexplode("names").alias("index", "name")).where(F.col("name") > LENGTH_MASK)
+    counted = phrases.groupBy("name").agg(((F.count("*") > 1) & is_sought).alias("needed"))
+    frequent = counted.where("needed").select(F.negative("name").alias("negated"))
     # Joining on a changed name gives both sides a shuffle of their own, in which Spark can split a hot phrase.
     occurrences = phrases.join(frequent.hint("shuffle_hash"), F.col("name") == -F.col("negated"), "left_semi")
     repeated = occurrences.groupBy("text_id").agg(F.collect_list("index").alias("repeated"))
@@ -177,12 +227,14 @@ def _compare_neighbours(page: pa.Table, parser: Parser) -> pa.Table:
 
 
 def _edge_spans(
-    doubts: DataFrame, catalogue: DataFrame, texts: DataFrame, min_bytes: int, scratch: Scratch
+    doubts: DataFrame, catalogue: DataFrame, texts: DataFrame, min_bytes: int, encode: _Encoding, scratch: Scratch
 ) -> DataFrame:
     """The repeated windows of the suffixes in doubt. Blocks that span pages exchange their distinct windows."""
     fields = ("page", "block", "cut", "agreed", "first_window", "last_window")
     wanted = doubts.groupBy("text_id").agg(F.collect_list(F.struct(*fields)).alias("doubts"))
     sources = wanted.join(catalogue.select("text_id", "key"), "text_id").join(texts.dropDuplicates(["key"]), "key")
+    if encode:
+        sources = sources.mapInArrow(lambda batches: _encoded(batches, encode), sources.schema)
     before = _between(F.col("bytes"), F.col("first_window"), F.col("cut"))
     after = _between(F.col("bytes"), F.col("cut") + F.col("agreed"), F.col("last_window") + min_bytes)
     suffixes = sources.select("text_id", "bytes", F.inline("doubts"))

@@ -55,6 +55,13 @@ def identities(found: list[dict]) -> Counter:
     return Counter((row["doc_id"], row["text"], row["source"]) for row in found)
 
 
+def repeats_words(texts: list[bytes], count: int) -> list[bool]:
+    """Whether each text has a run of so many words that also starts anywhere else."""
+    runs = [list(zip(*(words[shift:] for shift in range(count)))) for words in map(bytes.split, texts)]
+    occurrences = Counter(run for own in runs for run in own)
+    return [any(occurrences[run] > 1 for run in own) for own in runs]
+
+
 def smallest_reachable(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
     """For each row, the smallest id among the rows that it reaches over links between row numbers."""
     groups = [{row} for row in range(len(ids))]

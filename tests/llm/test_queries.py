@@ -1,6 +1,7 @@
 """The reports over a whole sample corpus, against plain computations in one process."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import queries
 from tallyhouse.llm.personal_data import BASE_KINDS, personal_spans
 from tallyhouse.llm.simhash import fingerprint
-from tests.llm.support import records
+from tests.llm.support import prose, records, repeats_words
 from tests.support import assert_same_table
 
 
@@ -49,17 +50,29 @@ def test_contamination_matches_its_sql(spark, sample_source):
 
 
 def test_repeated_passages(report):
-    pairs = report(queries.repeated_passages, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    columns = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, has_repeats boolean"
+    pairs = report(queries.repeated_passages, columns)
     texts = [doc["text"].encode() for doc, _ in pairs]
     windows = [[hash(text[start : start + 400]) for start in range(len(text) - 399)] for text in texts]
     counts = Counter(window for own in windows for window in own)
-    for text, own, (_, row) in zip(texts, windows, pairs):
+    for text, own, by_words, (_, row) in zip(texts, windows, repeats_words(texts, 51), pairs):
         marks = bytearray(b"." * len(text))
         for start in (start for start, window in enumerate(own) if counts[window] > 1):
             marks[start : start + 400] = b"x" * 400
         kept = b"".join(text[slice(*run.span())] for run in re.finditer(rb"\.+", marks))
         spans = len(re.findall(b"x+", marks))
-        assert list(row.values())[1:] == [len(text), len(text) - len(kept), spans, sha256(kept).hexdigest()]
+        flagged = spans > 0 or by_words
+        assert list(row.values())[1:] == [len(text), len(text) - len(kept), spans, sha256(kept).hexdigest(), flagged]
+
+
+def test_a_repeated_passage_of_over_50_short_words_is_reported_and_kept(spark, tmp_path):
+    chance = random.Random(4)
+    over, under = prose(chance, 51), prose(chance, 50)
+    texts = [f"a {over} b", f"c {over} d", f"e {under} f", f"g {under} h", prose(chance, 500)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = sorted(records(queries.repeated_passages(spark, str(tmp_path))), key=lambda row: row["doc_id"])
+    assert [row["has_repeats"] for row in found] == [True, True, False, False, False]
+    assert [row["kept_sha256"] for row in found] == [sha256(text.encode()).hexdigest() for text in texts]
 
 
 def test_toxicity_scores(report):

@@ -8,11 +8,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.phrases import LENGTH_MASK, Parser
-from tallyhouse.llm.repeats import find_repeats, remove_repeats
+from tallyhouse.llm.phrases import CODE_BYTES, LENGTH_MASK, Parser, word_codes
+from tallyhouse.llm.repeats import find_repeats, flag_repeats, remove_repeats
 from tallyhouse.llm.suffix_array import with_suffix_ranks
 from tallyhouse.sources.files import Scratch
-from tests.llm.support import ODD_ROWS, corpus, identities, numbered, prose, records
+from tests.llm.support import ODD_ROWS, corpus, identities, numbered, prose, records, repeats_words
 
 
 def assert_matches_every_window(spark, rows, min_bytes, **options):
@@ -95,6 +95,40 @@ def test_an_empty_table_has_no_repeats(spark):
     assert records(find_repeats(corpus(spark, []))) == []
 
 
+def test_flags_are_exact_to_the_word(spark):
+    chance = random.Random(5)
+    original, popular, inner = prose(chance, 600), prose(chance, 52), prose(chance, 51)
+    texts = [f"a {original}", f"b {original}", "x" * 401, "y " * 51, "z " * 52, " " * 300, f"{inner} and {inner}"]
+    texts += [prose(chance, 51)] * 2 + [prose(chance, 50)] * 2
+    texts += [f"{prose(chance, chance.randint(0, 9))} {popular} {prose(chance, 3)}" for _ in range(40)]
+    for start in range(0, 540, 9):
+        quoted = chance.choice([" ", "\t", "\r\n"]).join(original.split()[start : start + chance.randint(49, 52)])
+        texts.append(f"{prose(chance, chance.randint(0, 9))} {quoted} {prose(chance, chance.randint(0, 9))}")
+    rows = numbered(texts) + ODD_ROWS
+
+    found = records(flag_repeats(corpus(spark, rows), page_rows=16))
+    assert identities(found) == Counter(rows)
+    by_words = repeats_words([(row["text"] or "").encode() for row in found], 51)
+    reasons = [(bool(row["repeats"]), words) for row, words in zip(found, by_words)]
+    assert len(set(reasons)) == 4
+    assert [row["has_repeats"] for row in found] == list(map(any, reasons))
+
+
+def test_texts_of_too_few_words_are_not_flagged(spark):
+    found = records(flag_repeats(corpus(spark, numbered([" " * 200, "x" * 200, None]))))
+    assert [row["has_repeats"] for row in found] == [False] * 3
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aé\0\x08\t\n\r\x0e ", max_size=20).map(str.encode), min_size=1, max_size=5))
+def test_words_share_a_code_exactly_if_they_are_equal(texts):
+    pairs = set()
+    for text, coded in zip(texts, word_codes(pa.array(texts)).to_pylist(), strict=True):
+        codes = [coded[start : start + CODE_BYTES] for start in range(0, len(coded), CODE_BYTES)]
+        pairs |= set(zip(text.split(), codes, strict=True))
+    assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(min_size=40, max_size=300), min_size=1, max_size=5))
 def test_a_text_is_cut_alike_whatever_stands_beside_it(texts):
