@@ -60,6 +60,10 @@ class Parser:
         """No window's core has fewer bytes."""
         return self.min_bytes - self._sight - self.stride + 1
 
+    def last_start(self, core_ends: np.ndarray) -> np.ndarray:
+        """A window that starts any later has a core that goes on beyond the given end."""
+        return core_ends + self._sight - self.min_bytes
+
     def parse(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The columns of `PARSE_SCHEMA` for texts of at least `min_bytes`.
 

@@ -7,6 +7,7 @@
    bytes are fetched and compared, which makes the result exact to the byte.
 
 The suffix array is read in pages of fixed size, so a passage with any number of occurrences is spread evenly.
+At its edges, whole pages are left for step 4, so that step deals them out again in smaller lots.
 Stretches of bytes are compared by hashes of at least 55 bits, always among few candidates.
 Passages that are measured in words take the same steps, with a code of fixed length in place of each word.
 """
@@ -44,6 +45,9 @@ PAGE_ROWS = 16_384
 _PARSED_BYTES = 1 << 17
 _HASHED_BYTES = 1 << 19
 _BUNDLE_PHRASES = 8_192
+_LOTS_PER_PAGE = 8
+# A smaller lot is not worth a call of its own into Python.
+_LEAST_LOT_ROWS = 64
 # The stand-in number of a block that touches the border of its page, and so may go on in another page.
 _BORDER_BLOCK = 0
 
@@ -70,7 +74,8 @@ def flag_repeats(
     and its bytes are kept. Words must be equal to the byte, whatever ASCII white space stands between them.
     """
     by_bytes = _search(_texts(docs, min_bytes), min_bytes, page_rows)
-    by_words = _search(_texts(docs, 2 * min_words - 1), min_words * CODE_BYTES, page_rows, word_codes, by_bytes)
+    wordy = _texts(docs, 2 * min_words - 1)
+    by_words = _search(wordy, min_words * CODE_BYTES, page_rows, word_codes, by_bytes, step=CODE_BYTES)
     findings = by_bytes.join(by_words.select("key"), "key", "full").withColumn("has_repeats", F.lit(True))
     return _with_findings(docs, findings).withColumn("has_repeats", F.col("has_repeats").isNotNull())
 
@@ -91,11 +96,17 @@ def _with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _search(
-    texts: DataFrame, min_bytes: int, page_rows: int, encode: _Encoding = None, known: DataFrame | None = None
+    texts: DataFrame,
+    min_bytes: int,
+    page_rows: int,
+    encode: _Encoding = None,
+    known: DataFrame | None = None,
+    step: int = 1,
 ) -> DataFrame:
     """The `key` and the `repeats` of each text that has any, in the form that `encode` gives it.
 
     Texts whose key is `known` only serve as matches for the others, so their own repeats are not all listed.
+    Where that form consists of codes of `step` bytes, the edges of repeats are exact to the code.
     """
     spark, parser = texts.sparkSession, Parser(min_bytes)
     ship_library(spark)
@@ -110,7 +121,7 @@ def _search(
         spans = [
             catalogue.select("text_id", F.explode(whole).alias("span")),
             compared.where("settled").select("text_id", _packed("first_window", F.col("last_window") + min_bytes)),
-            _edge_spans(compared.where("in_doubt"), catalogue, texts, min_bytes, encode, scratch),
+            _edge_spans(compared.where("in_doubt"), catalogue, texts, min_bytes, encode, step, scratch),
         ]
         merge = F.arrow_udf(_maximal_runs, "array<struct<start: long, end: long>>")
         by_text = union_all(spans).groupBy("text_id").agg(merge(F.collect_list("span")).alias("repeats"))
@@ -189,7 +200,7 @@ def _common_prefix_bytes(prefixes: pa.ListArray) -> np.ndarray:
 
 
 _COMPARED = (
-    "page long, text_id long, cut long, last_window long, "
+    "page long, lot long, text_id long, cut long, last_window long, "
     "first_window long, block long, agreed long, settled boolean, in_doubt boolean"
 )
 
@@ -199,10 +210,11 @@ def _compare_neighbours(page: pa.Table, parser: Parser) -> pa.Table:
 
     Twins agree in all their windows, which `settled` them as repeated. Suffixes that share the least core form a
     `block`, whose members all begin with `agreed` equal bytes; only within a block can windows be equal. If a block
-    has an unsettled member, that one and one of each group of twins are `in_doubt`.
+    has an unsettled member, that one and one of each group of twins are `in_doubt`, up to the last window whose core
+    a neighbour may share. They are cut into even lots: between blocks, or anywhere in a block at the border.
     """
     page = page.sort_by("rank")
-    cut, lead, core = columns_of(page, "cut", "lead", "core")
+    cut, lead, core, last_window = columns_of(page, "cut", "lead", "core", "last_window")
     common = _common_prefix_bytes(page["prefix"].combine_chunks())
     is_twin = (common >= parser.min_bytes) & ~run_starts(lead)
     settled = is_twin | np.append(is_twin[1:], False)
@@ -210,13 +222,19 @@ def _compare_neighbours(page: pa.Table, parser: Parser) -> pa.Table:
     opens_block = common < parser.least_core
     block, starts = np.cumsum(opens_block) - 1, np.flatnonzero(opens_block)
     at_border = (block == 0) | (block == block[-1])
-    shares_core = np.maximum(common, np.append(common[1:], 0)) >= core
+    shared = np.maximum(common, np.append(common[1:], 0))
+    # The first and the last suffix may share anything with their neighbours in other pages.
+    shared[[0, -1]] = parser.min_bytes
+    shares_core = shared >= core
     is_open = np.logical_or.reduceat(shares_core & ~settled, starts)[block]
-    in_doubt = ~is_twin & (at_border | shares_core & is_open)
+    in_doubt = ~is_twin & shares_core & (at_border | is_open)
+    doubts_before, lot_rows = offsets_of(in_doubt)[:-1], max(len(page) // _LOTS_PER_PAGE, _LEAST_LOT_ROWS)
     in_every_window = parser.min_bytes - parser.stride
     agreed = np.minimum.reduceat(np.where(opens_block, in_every_window, common), starts)[block]
 
-    columns = {name: page[name] for name in ("page", "text_id", "cut", "last_window")} | {
+    columns = {name: page[name] for name in ("page", "text_id", "cut")} | {
+        "lot": np.where(at_border, doubts_before, doubts_before[starts][block]) // lot_rows,
+        "last_window": np.minimum(last_window, parser.last_start(cut + shared)),
         "first_window": cut - (lead & LENGTH_MASK),
         "block": np.where(at_border, _BORDER_BLOCK, block),
         "agreed": np.where(at_border, 0, agreed),
@@ -227,38 +245,51 @@ def _compare_neighbours(page: pa.Table, parser: Parser) -> pa.Table:
 
 
 def _edge_spans(
-    doubts: DataFrame, catalogue: DataFrame, texts: DataFrame, min_bytes: int, encode: _Encoding, scratch: Scratch
+    doubts: DataFrame,
+    catalogue: DataFrame,
+    texts: DataFrame,
+    min_bytes: int,
+    encode: _Encoding,
+    step: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """The repeated windows of the suffixes in doubt. Blocks that span pages exchange their distinct windows."""
-    fields = ("page", "block", "cut", "agreed", "first_window", "last_window")
-    wanted = doubts.groupBy("text_id").agg(F.collect_list(F.struct(*fields)).alias("doubts"))
+    """The repeated windows of the suffixes in doubt, among those that start at a multiple of `step`.
+
+    Blocks that span lots exchange their distinct windows.
+    """
+    fields = ("page", "lot", "block", "cut", "agreed", "first_window", "last_window")
+    first, last = F.col("first_window"), F.col("last_window")
+    bounds = {"first_window": first + F.pmod(-first, step), "last_window": last - F.pmod(last, step)}
+    aligned = doubts.withColumns(bounds).where(first <= last)
+    wanted = aligned.groupBy("text_id").agg(F.collect_list(F.struct(*fields)).alias("doubts"))
     sources = wanted.join(catalogue.select("text_id", "key"), "text_id").join(texts.dropDuplicates(["key"]), "key")
     if encode:
         sources = sources.mapInArrow(lambda batches: _encoded(batches, encode), sources.schema)
     before = _between(F.col("bytes"), F.col("first_window"), F.col("cut"))
     after = _between(F.col("bytes"), F.col("cut") + F.col("agreed"), F.col("last_window") + min_bytes)
     suffixes = sources.select("text_id", "bytes", F.inline("doubts"))
-    contexts = suffixes.select("text_id", *fields, F.concat(before, after).alias("context")).groupBy("page")
+    contexts = suffixes.select("text_id", *fields, F.concat(before, after).alias("context")).groupBy("page", "lot")
     schema = "text_id long, span long, border_hash long"
-    checked = scratch.keep(contexts.applyInArrow(lambda page: _compare_windows(page, min_bytes), schema))
-    pages = F.count("*").over(Window.partitionBy("border_hash"))
-    across = checked.where("border_hash IS NOT NULL").withColumn("pages", pages).where("pages > 1")
+    checked = scratch.keep(contexts.applyInArrow(lambda lot: _compare_windows(lot, min_bytes, step), schema))
+    lots = F.count("*").over(Window.partitionBy("border_hash"))
+    across = checked.where("border_hash IS NOT NULL").withColumn("lots", lots).where("lots > 1")
     return union_all([checked.where("border_hash IS NULL"), across]).select("text_id", "span")
 
 
-def _compare_windows(page: pa.Table, min_bytes: int) -> pa.Table:
+def _compare_windows(lot: pa.Table, min_bytes: int, step: int) -> pa.Table:
     """The spans of windows that occur twice in their block, and each distinct window of a border block."""
-    block, text_id, first_window, last_window = columns_of(page, "block", "text_id", "first_window", "last_window")
-    data, sizes = from_binaries(page["context"].combine_chunks())
-    offsets, counts = offsets_of(sizes), last_window - first_window + 1
+    block, text_id, first_window, last_window = columns_of(lot, "block", "text_id", "first_window", "last_window")
+    data, sizes = from_binaries(lot["context"].combine_chunks())
+    spread = last_window - first_window
+    offsets, counts = offsets_of(sizes), spread // step + 1
     hashes = []
     for part in portions(sizes, _HASHED_BYTES):
-        starts = ranges(offsets[part] - offsets[part.start], counts[part])
-        ends = starts + np.repeat((sizes - counts + 1)[part], counts[part])
+        starts = _in_steps(offsets[part] - offsets[part.start], counts[part], step)
+        ends = starts + np.repeat((sizes - spread)[part], counts[part])
         hashes.append(RangeHasher(data[offsets[part.start] : offsets[part.stop]])(starts, ends))
-    suffix, start = owners(counts), ranges(first_window, counts)
+    suffix, start = owners(counts), _in_steps(first_window, counts, step)
     # A context lacks the agreed bytes, so windows must also agree in their block and in where those belong.
-    alignment = block[suffix] * (LENGTH_MASK + 1) + np.asarray(page["cut"])[suffix] - start
+    alignment = block[suffix] * (LENGTH_MASK + 1) + np.asarray(lot["cut"])[suffix] - start
     keys = (np.concatenate(hashes) ^ scramble(alignment.view(np.uint64))).view(np.int64)
 
     order = np.argsort(keys)
@@ -277,6 +308,10 @@ def _compare_windows(page: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table(columns, names=["text_id", "span", "border_hash"])
 
 
+def _in_steps(firsts: np.ndarray, counts: np.ndarray, step: int) -> np.ndarray:
+    return np.repeat(firsts, counts) + step * ranges(np.zeros_like(firsts), counts)
+
+
 def _packed(start: str, end: Column) -> Column:
     return (F.shiftleft(start, END_BITS) + end).alias("span")
 

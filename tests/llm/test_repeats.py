@@ -5,16 +5,33 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.phrases import CODE_BYTES, LENGTH_MASK, Parser, word_codes
+from tallyhouse.llm.phrases import CODE_BYTES, END_BITS, LENGTH_MASK, Parser, word_codes
 from tallyhouse.llm.repeats import find_repeats, flag_repeats, remove_repeats
 from tallyhouse.llm.suffix_array import with_suffix_ranks
 from tallyhouse.sources.files import Scratch
 from tests.llm.support import ODD_ROWS, corpus, identities, numbered, prose, records, repeats_words
 
 
+@pytest.fixture
+def working_tables(monkeypatch):
+    """The rows of the compared suffixes and of the compared windows, of the search that ran last."""
+    tables, keep = {}, Scratch.keep
+
+    def recording(scratch, rows):
+        kept = keep(scratch, rows)
+        for name, column in {"suffixes": "in_doubt", "windows": "border_hash"}.items():
+            if column in kept.columns:
+                tables[name] = records(kept)
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    return tables
+
+
 def assert_matches_every_window(spark, rows, min_bytes, **options):
     def windows(text):
         data = (text or "").encode()
@@ -78,6 +95,17 @@ def test_repeats_of_400_bytes_are_exact_to_the_byte(spark):
     assert repeats[2] == repeats[3] == repeats[6] == []
 
 
+def test_the_edges_of_a_frequent_passage_are_compared_in_small_lots(spark, working_tables):
+    chance = random.Random(6)
+    popular = prose(chance, 90)
+    texts = [f"{prose(chance, 30)} {popular} {prose(chance, 30)}" for _ in range(1_500)]
+    assert_matches_every_window(spark, numbered(texts) + [(None, texts[0], None), (1, popular, "a")] + ODD_ROWS, 400)
+
+    doubts = [row for row in working_tables["suffixes"] if row["in_doubt"] and row["block"] == 0]
+    largest_page = max(Counter(row["page"] for row in doubts).values())
+    assert max(Counter((row["page"], row["lot"]) for row in doubts).values()) < largest_page / 3
+
+
 def test_overlapping_repeats_in_texts_of_two_letters(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices("a\0", k=chance.randint(0, 90))) for _ in range(60)]
@@ -114,6 +142,19 @@ def test_flags_are_exact_to_the_word(spark):
     assert [row["has_repeats"] for row in found] == list(map(any, reasons))
 
 
+def test_only_windows_of_whole_words_are_exchanged(spark, working_tables):
+    chance = random.Random(7)
+    popular = prose(chance, 56).split()
+    quotes = [" ".join(popular[chance.randint(0, 5) : chance.randint(51, 56)]) for _ in range(300)]
+    rows = numbered(f"{prose(chance, 20)} {quote} {prose(chance, 20)}" for quote in quotes) + ODD_ROWS
+
+    found = records(flag_repeats(corpus(spark, rows)))
+    assert identities(found) == Counter(rows)
+    assert [row["has_repeats"] for row in found] == repeats_words([(row["text"] or "").encode() for row in found], 51)
+    exchanged = [row["span"] for row in working_tables["windows"] if row["border_hash"] is not None]
+    assert {(span >> END_BITS) % CODE_BYTES for span in exchanged} == {0}
+
+
 def test_texts_of_too_few_words_are_not_flagged(spark):
     found = records(flag_repeats(corpus(spark, numbered([" " * 200, "x" * 200, None]))))
     assert [row["has_repeats"] for row in found] == [False] * 3
