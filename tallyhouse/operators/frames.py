@@ -28,6 +28,13 @@ def union_labelled(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
 
+def as_constants(single_row: DataFrame) -> DataFrame:
+    """Compute a result of exactly one row now. Plans that use the returned row read nothing for it."""
+    fields = zip(single_row.schema, single_row.first(), strict=True)
+    constants = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields]
+    return single_row.sparkSession.sql("VALUES (1)").select(constants)
+
+
 def sorted_summary(summary: DataFrame, *order: Column) -> DataFrame:
     """An aggregate over a fixed set of labels, in order. One task sorts its few rows, without another shuffle."""
     return summary.coalesce(1).orderBy(*order)

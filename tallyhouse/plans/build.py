@@ -1,7 +1,7 @@
 """Build many tables in dependency order, and take up a build that stopped."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from graphlib import TopologicalSorter
 from itertools import chain
@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans.datasets import Table, View
+from tallyhouse.plans.datasets import SourceCount, Table, View
 from tallyhouse.plans.threads import CONCURRENT_JOBS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.files import ProgressLog, unique_name
@@ -61,6 +61,7 @@ def build_tables(
     *,
     resume: bool = False,
     should_stop: Callable[[Table], bool] = lambda table: False,
+    counted: Mapping[SourceCount, int] | None = None,
 ) -> None:
     """Build, validate and replace each table once, after the stored tables that it reads.
 
@@ -70,6 +71,8 @@ def build_tables(
         resume: Continue the last build of the same extracts and as-of date, keeping what it finished.
             Each table's commit says which build and run wrote it.
         should_stop: Asked before each table is committed, for instance to honour a maintenance window.
+        counted: Counts that the caller has just taken from the sources. The validations share one pass over
+            each source for the others.
 
     Raises:
         BuildStoppedError: If `should_stop` said so. Readers still see that table's previous version.
@@ -80,13 +83,16 @@ def build_tables(
         version = warehouse.stored_version(table)
         return version is not None and version.notes.get("build") == build
 
+    pending = [table for table in tables if not is_finished(table)]
+    unfit = warehouse.count([fields for table in pending for fields in table.numbers], counted or {})
+
     def store(table: Table) -> None:
         staged = warehouse.stage(table)
         if should_stop(table):
             raise BuildStoppedError(f"Run {run} stopped before {table.full_name} was complete.")
-        warehouse.commit(table, staged, build=build, run=run)
+        warehouse.commit(table, staged, unfit, build=build, run=run)
 
-    _in_dependency_order(warehouse.spark, store, [table for table in tables if not is_finished(table)])
+    _in_dependency_order(warehouse.spark, store, pending)
 
 
 def store_shared_tables(warehouse: Warehouse, consumers: Iterable[View]) -> None:

@@ -1,12 +1,14 @@
 """Declarations that tie a DataFrame transformation to its inputs."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import sum_where
 from tallyhouse.functions.parsing import is_true, is_unfit_number
 from tallyhouse.sources.extracts import Entity, Extract
 from tallyhouse.sources.feeds import Feed
@@ -22,17 +24,39 @@ AS_OF = Setting.AS_OF
 
 
 @dataclass(frozen=True)
-class NumberFields:
-    """Columns of a source, or of one kind of record in it, that a table reads as numbers."""
+class SourceCount(ABC):
+    """Something to count in the raw rows of a source. The counts of one source can share a pass over it."""
 
     source: Extract | Feed
+
+    @abstractmethod
+    def applies(self) -> Column:
+        """Whether a row adds to the count."""
+
+    @abstractmethod
+    def total(self) -> Column:
+        """Aggregate: the count, whatever other rows of the source are there."""
+
+
+@dataclass(frozen=True)
+class NumberFields(SourceCount):
+    """Columns of a source, or of one kind of record in it, that a table reads as numbers."""
+
     columns: tuple[str, ...]
     entity: Entity | None = None
 
-    def unfit_counts(self, raw: DataFrame) -> DataFrame:
-        """For every version of every record, how many of its values are `unfit`: too long to stay exact."""
-        rows = self.entity.versions(raw) if self.entity else raw
-        return rows.select(sum(is_true(is_unfit_number(name)).cast("int") for name in self.columns).alias("unfit"))
+    def unfit_counts(self) -> Column:
+        """How many of a row's values are unfit: too long to stay exact."""
+        return sum(is_true(is_unfit_number(name)).cast("int") for name in self.columns)
+
+    def applies(self) -> Column:
+        """Whether a row has an unfit value and, if a kind of record is named, is a version of such a record."""
+        is_unfit = self.unfit_counts() > 0
+        return self.entity.is_version() & is_unfit if self.entity else is_unfit
+
+    def total(self) -> Column:
+        """Aggregate: the unfit values in every version of every record."""
+        return sum_where(self.applies(), self.unfit_counts())
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

@@ -1,14 +1,13 @@
 """Entry points that build the whole warehouse."""
 
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import row_count
 from tallyhouse.gold import budget, cycle_time, inventory_health, manufacturing, scorecard, spend
-from tallyhouse.operators.frames import named, union_all
+from tallyhouse.operators.frames import as_constants, named, union_all
 from tallyhouse.plans.build import BuildStoppedError, build_tables
 from tallyhouse.plans.datasets import Table
 from tallyhouse.plans.threads import concurrently
@@ -79,8 +78,9 @@ def warehouse_full_rebuild(spark: SparkSession, source_dir: str, *, resume: bool
     """
     warehouse = Warehouse(spark, source_dir, **options)
     attach_catalog(warehouse)
-    steps = (partial(build_tables, tables=ALL_TABLES, resume=resume), movements.record_material_source)
-    concurrently(spark, lambda step: step(warehouse), steps)
+    counted = movements.record_material_source(warehouse, [fields for table in ALL_TABLES for fields in table.numbers])
+    rates = as_constants(warehouse.read(finance.USD_RATES))
+    build_tables(warehouse.with_inputs({finance.USD_RATES: rates}), ALL_TABLES, resume=resume, counted=counted)
 
     def audit(table: Table) -> DataFrame:
         figures = named(table_name=F.lit(table.full_name), layer=F.lit(table.layer), row_count=row_count())

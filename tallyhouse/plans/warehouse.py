@@ -1,16 +1,18 @@
 """The warehouse: a folder of raw extracts, a location for stored tables and an as-of date."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all, with_doubles
-from tallyhouse.plans.datasets import AS_OF, Input, Table, View
+from tallyhouse.operators.frames import with_doubles
+from tallyhouse.plans.datasets import AS_OF, Input, SourceCount, Table, View
 from tallyhouse.plans.threads import concurrently
 from tallyhouse.sources import catalog
 from tallyhouse.sources.extracts import RAW_LANDING_LINES, Extract
@@ -64,10 +66,10 @@ class Warehouse:
         self.schema_prefix = schema_prefix if location else f"scratch_{unique_name()}_"
         # A throwaway warehouse has no schemas until it creates one, and need not ask the catalog.
         self._may_have_schemas = bool(location)
-        self._given: dict[Extract | Feed, DataFrame] = {}
+        self._given: dict[Extract | Feed | View, DataFrame] = {}
 
-    def with_inputs(self, given: Mapping[Extract | Feed, DataFrame]) -> "Warehouse":
-        """The same warehouse, reading the given rows in place of those extracts and feeds."""
+    def with_inputs(self, given: Mapping[Extract | Feed | View, DataFrame]) -> "Warehouse":
+        """The same warehouse, reading the given rows in place of those extracts, feeds and views."""
         changed = copy(self)
         changed._given = {**self._given, **given}
         return changed
@@ -128,6 +130,21 @@ class Warehouse:
         hidden = dataset.stored_only if isinstance(dataset, Table) else ()
         return with_doubles(self.read(dataset).drop(*hidden))
 
+    def count(self, counts: Sequence[SourceCount], known: Mapping[SourceCount, int]) -> dict[SourceCount, int]:
+        """The totals of these counts. Those that are not `known` yet are taken in one pass over each source."""
+        by_source: dict[Extract | Feed, list[SourceCount]] = {}
+        for count in counts:
+            if count not in known:
+                by_source.setdefault(count.source, []).append(count)
+
+        def take(source: Extract | Feed) -> dict[SourceCount, int]:
+            own = by_source[source]
+            rows = self.read(source).where(reduce(or_, (count.applies() for count in own)))
+            return dict(zip(own, rows.agg(*(count.total() for count in own)).first(), strict=True))
+
+        totals = reduce(or_, concurrently(self.spark, take, by_source), dict(known))
+        return {count: totals[count] for count in counts}
+
     def refresh(self, table: Table) -> DataFrame:
         """Rebuild, validate and replace one stored table, and return its rows as the result of a job."""
         self.commit(table, self.stage(table))
@@ -138,10 +155,13 @@ class Warehouse:
         rows = self.apply(table.build, *table.reads).withColumns(self._stamps(table))
         return self.storage(table.layer, table.name).stage(rows, table.partition_by)
 
-    def commit(self, table: Table, staged: Version, **notes: Any) -> None:
-        """Validate a staged table and put it in the place of the stored one."""
+    def commit(
+        self, table: Table, staged: Version, counted: Mapping[SourceCount, int] | None = None, **notes: Any
+    ) -> None:
+        """Validate a staged table and put it in the place of the stored one. What is `counted` is not read again."""
         if table.validate or table.numbers:
-            self.storage("validation", table.full_name).replace(self._summary(table, staged), validates=staged.path)
+            summary = self._summary(table, staged, counted or {})
+            self.storage("validation", table.full_name).replace(summary, validates=staged.path)
         self.storage(table.layer, table.name).commit(staged, origin=self.origin, **notes)
         self.register(table, staged)
         _log.info("Stored %s at %s", table.full_name, staged.path)
@@ -163,13 +183,13 @@ class Warehouse:
         self._may_have_schemas = True
         return self.schema(layer)
 
-    def _summary(self, table: Table, staged: Version) -> DataFrame:
+    def _summary(self, table: Table, staged: Version, counted: Mapping[SourceCount, int]) -> DataFrame:
         rows = staged.read(self.spark)
         summary = with_doubles(table.validate(rows)) if table.validate else rows.groupBy().count()
         if not table.numbers:
             return summary
-        unfit = union_all(fields.unfit_counts(self.read(fields.source)) for fields in table.numbers)
-        return summary.withColumn("unfit_numbers", unfit.selectExpr("coalesce(sum(unfit), 0)").scalar())
+        unfit = sum(self.count(table.numbers, counted).values())
+        return summary.withColumn("unfit_numbers", F.lit(unfit).cast("long"))
 
     def _owns_schema(self, layer: str) -> bool:
         return catalog.schema_location(self.spark, self.schema(layer)) == f"{self.location}/{layer}"

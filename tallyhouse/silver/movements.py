@@ -1,5 +1,7 @@
 """Goods movements, and the material dimension that is derived from them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.labels import describe_code, first_match
 from tallyhouse.functions.measures import distinct_filled, row_count, sum_where
 from tallyhouse.functions.parsing import ColumnOrName, as_column, erp_date, is_true, number
-from tallyhouse.operators.frames import named
-from tallyhouse.plans.datasets import NumberFields, Table
+from tallyhouse.operators.frames import as_constants, named
+from tallyhouse.plans.datasets import NumberFields, SourceCount, Table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import extracts
 
@@ -145,16 +147,26 @@ def derive_material_master(movements: DataFrame) -> DataFrame:
     return mix.withColumn("derived_material_type", first_match(roles, "GENERAL")).drop("delivery_movements")
 
 
-def classify_material_source(material_records: DataFrame) -> DataFrame:
-    """One row that says whether the material extract holds movement documents or master data."""
+def classify_material_source(material_records: DataFrame, **further: Column) -> DataFrame:
+    """One row that says whether the material extract holds movement documents or master data.
+
+    `further` names more aggregates to add.
+    """
     contents = [("DOCUMENT DATA", F.count("material_document") > 0), ("MASTER DATA", F.count("material") > 0)]
-    return material_records.agg(*named(content=first_match(contents, "UNKNOWN"), record_count=row_count()))
+    return material_records.agg(*named(content=first_match(contents, "UNKNOWN"), record_count=row_count(), **further))
 
 
-def record_material_source(warehouse: Warehouse) -> None:
-    """Store `classify_material_source` among the warehouse's validations."""
-    content = warehouse.apply(classify_material_source, extracts.RAW_MATERIALS)
-    warehouse.storage("validation", "material_source").replace(content)
+def record_material_source(warehouse: Warehouse, counts: Iterable[SourceCount] = ()) -> dict[SourceCount, int]:
+    """Store `classify_material_source` among the warehouse's validations.
+
+    That reads the whole extract, so those of the `counts` that are about it are taken as well, and returned.
+    """
+    own = {f"count_{place}": count for place, count in enumerate(counts) if count.source == extracts.RAW_MATERIALS}
+    totals = {name: count.total() for name, count in own.items()}
+    content = as_constants(warehouse.apply(classify_material_source, extracts.RAW_MATERIALS, **totals))
+    warehouse.storage("validation", "material_source").replace(content.drop(*own))
+    found = content.first()
+    return {count: found[name] for name, count in own.items()}
 
 
 MATERIAL_DOCUMENTS = Table(

@@ -66,6 +66,10 @@ class Entity:
         """Whether a row has all the key columns that a record needs."""
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key if name not in self.optional_key))
 
+    def is_version(self) -> Column:
+        """Whether a row is among the `versions` of this kind."""
+        return (F.col("entity_set") == self.entity_set) & self.has_key() if self.entity_set else self.has_key()
+
     def versions(self, raw: DataFrame) -> DataFrame:
         """Every extracted version of every record of this kind. Works on streams too."""
         own_rows = raw.where(f"entity_set = '{self.entity_set}'") if self.entity_set else raw

@@ -2,9 +2,12 @@
 
 import math
 import random
-from collections.abc import Iterable, Sequence
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 
 import duckdb
@@ -145,6 +148,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert found == wanted
 
 
+@contextmanager
+def counting_scans(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how often its queries scanned a file or folder, by the last part of the path."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList().reverseIterator()
+        while queries.hasNext():
+            yield queries.next()
+
+    scans, before = Counter(), next((query.executionId() for query in newest_first()), -1)
+    yield scans
+    for query in takewhile(lambda query: query.executionId() > before, newest_first()):
+        nodes = history.planGraph(query.executionId()).allNodes()
+        for place in range(nodes.size()):
+            scans.update(re.findall(r"Location: \w+\(1 paths\)\[[^]]*/([^]/]+)\]", nodes.apply(place).desc()))
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it stood when the query had run."""
     frame.collect()

@@ -12,14 +12,14 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.operators.frames import with_doubles
 from tallyhouse.plans.build import BuildStoppedError, build_tables
 from tallyhouse.plans.datasets import Table
-from tallyhouse.plans.rebuild import ALL_TABLES
+from tallyhouse.plans.rebuild import ALL_TABLES, warehouse_full_rebuild
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.dashboards import SECTIONS, choose_sections, dashboard_refresh
 from tallyhouse.silver.inventory import STOCK_POSITION
 from tallyhouse.silver.movements import MATERIAL_AT_PLANT
 from tallyhouse.silver.production import PLANNED_ORDERS, silver_planned_orders
 from tallyhouse.sources.extracts import RAW_PLANT_ORDERS, RAW_PO_HEADERS
-from tests.support import AS_OF, assert_same_table, rows, sql_result
+from tests.support import AS_OF, assert_same_table, counting_scans, rows, sql_result, write_source
 
 
 @pytest.fixture
@@ -119,6 +119,39 @@ def test_a_location_may_be_on_any_file_system_and_have_any_name(spark, configure
     assert not spark.table("mounted_bronze.logistics").isEmpty()
 
 
+def test_a_rebuild_takes_all_counts_of_a_source_and_the_rates_in_one_pass(spark, tmp_path):
+    # The overlong numbers and the odd rows are made up for the test.
+    huge = "9" * 21
+    stock = {"entity_set": "stock", "material": "M", "plant": "P", "quantity": huge, "amount": huge}
+    item = stock | {"entity_set": "doc_item", "material_document": "1", "material_document_year": "2025"}
+    copies, superseded = [stock | {"record_id": 0}] * 2, [item, item | {"quantity": "1", "amount": None}]
+    no_records = [stock | {"plant": None}, item | {"material_document": None}, item | {"entity_set": "other"}]
+    source = write_source(
+        tmp_path / "in",
+        material_records=[*copies, stock, *superseded, *no_records, item | {"entity_set": "doc_header"}],
+        plant_orders=[{"entity_set": "production_item", "manufacturing_order": "1", "total_quantity": huge}],
+        vendor_records=[{"entity_set": "other", "contract_value": huge}],
+        po_items=[{"order_quantity": huge}],
+        po_schedule_lines=[{"order_quantity": huge, "committed_quantity": huge}],
+    )
+    options = {"location": str(tmp_path / "out"), "schema_prefix": "counted_"}
+    with counting_scans(spark) as scans:
+        warehouse_full_rebuild(spark, source, **options)
+
+    def validation(name, *columns):
+        return set(rows(Warehouse(spark, source, **options).storage("validation", name).read(), *columns))
+
+    unfit = {
+        "inventory": 3, "material_documents": 2, "production_items": 1, "planned_orders": 0, "vendors": 1,
+        "info_records": 0, "purchase_orders": 3, "journal_entries": 0,
+    }
+    for name, count in unfit.items():
+        assert validation(f"silver_{name}", "unfit_numbers") == {(count,)}
+    assert validation("material_source") == {("DOCUMENT DATA", 9)}
+    # The tables read each of an extract's three kinds of record, and all their validations share the fourth scan.
+    assert [scans[f"{name}.parquet"] for name in ("material_records", "plant_orders", "fx_rates")] == [4, 4, 1]
+
+
 def test_marts_read_the_stored_silver_tables(built):
     files = built.apply(SPEND_ANALYTICS.build, *SPEND_ANALYTICS.reads).inputFiles()
     assert any("/silver/purchase_orders/" in file for file in files)
