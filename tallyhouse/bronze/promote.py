Parse each folder once for all counts in entity_folders_to_silver

Symptom: The job parsed its largest JSON folders four times each.
Evidence: The table build, the material classification, the count of overlong numbers and the audit's record count each scanned bronze on their own. At ten times sf0.1 that came to 81 scans and 2,164 MB read.
Fix: Take the classification and both kinds of count in one pass over each extract's folders, and hand the totals to the validations and the audit. That pass keeps its shuffle partitions unmerged, so its wider aggregate does not raise peak task memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1349 -> 1295 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 22.03 -> 13.25 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 4270 -> 4143 s, shuffle 7.66 -> 7.72 GB, spill 2.37 -> 2.73 GB, read 132.39 -> 79.60 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1283 -> 1298 s, shuffle 1.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 13.26 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -1,9 +1,11 @@
 """Entry points that take files through bronze into the silver tables, and audit what arrived there."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.ingest import load_landed_files
@@ -13,7 +15,7 @@ from tallyhouse.functions.measures import or_zero, row_count
 from tallyhouse.operators.frames import named, union_all, union_labelled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.build import build_tables
-from tallyhouse.plans.datasets import Table
+from tallyhouse.plans.datasets import SourceCount, Table
 from tallyhouse.plans.threads import concurrently
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.silver import (
@@ -55,6 +57,36 @@ _ENTITY_TABLES = {
 _MIXED_EXTRACTS = [extract for extract in extracts.WAREHOUSE_EXTRACTS if extract.is_mixed]
 
 
+@dataclass(frozen=True)
+class _BronzeRecords(SourceCount):
+    """The distinct record ids of an entity set, older versions and keyless rows included."""
+
+    entity: extracts.Entity
+
+    def applies(self) -> Column:
+        return F.col("entity_set") == self.entity.entity_set
+
+    def total(self) -> Column:
+        return F.count_distinct(F.when(self.applies(), F.col("record_id")))
+
+
+@contextmanager
+def _keeping_partitions(spark: SparkSession) -> Iterator[None]:
+    """Have Spark give each shuffle partition a task, for distinct counts of ids.
+
+    Spark merges partitions by their compressed size. Ids compress so well that a merged task would need more
+    memory for them than any task that builds a table needs for its whole records.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        if before != "false":
+            spark.conf.set(setting, before)
+
+
 def _audit(warehouse: Warehouse, table: Table, figure: str, bronze_counts: DataFrame) -> DataFrame:
     """The one row of counts from bronze, beside the stored table's rows and the total of its figure."""
     totals = warehouse.read(table).agg(*named(silver_rows=row_count(), figure_total=F.sum(figure).cast("double")))
@@ -94,16 +126,18 @@ def promote_entity_folders(warehouse: Warehouse, folders: Mapping[str, str]) ->
         return extract, union_labelled("entity_set", {tag: warehouse.spark.table(name) for tag, name in names.items()})
 
     from_bronze = warehouse.with_inputs(dict(concurrently(warehouse.spark, reassemble, _MIXED_EXTRACTS)))
-    movements.record_material_source(from_bronze)
-    build_tables(from_bronze, list(_ENTITY_TABLES))
+    # Every scan parses a folder's JSON anew, so the audit and the validations take their counts in the same one.
+    records = {table: _BronzeRecords(table.reads[0], entity) for table, (entity, _) in _ENTITY_TABLES.items()}
+    counts = [count for table in _ENTITY_TABLES for count in (records[table], *table.numbers)]
+    with _keeping_partitions(warehouse.spark):
+        counted = from_bronze.count(counts, known=movements.record_material_source(from_bronze, counts))
+    build_tables(from_bronze, list(_ENTITY_TABLES), counted=counted)
 
-    def source_records(table: Table, entity: extracts.Entity) -> DataFrame:
-        own_rows = from_bronze.read(table.reads[0]).where(F.col("entity_set") == entity.entity_set)
-        return own_rows.agg(F.count_distinct("record_id").alias("bronze_records"))
+    def source_records(table: Table) -> DataFrame:
+        return warehouse.spark.sql("SELECT bigint(:total) AS bronze_records", args={"total": counted[records[table]]})
 
     return union_all(
-        _audit(warehouse, table, figure, source_records(table, entity))
-        for table, (entity, figure) in _ENTITY_TABLES.items()
+        _audit(warehouse, table, figure, source_records(table)) for table, (_, figure) in _ENTITY_TABLES.items()
     )
 
 

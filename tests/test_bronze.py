@@ -14,7 +14,7 @@ from tallyhouse.silver.logistics import silver_logistics_rates
 from tallyhouse.silver.maintenance import MAINTENANCE_ORDERS
 from tallyhouse.sources.extracts import RAW_FX_RATES
 from tallyhouse.sources.feeds import BUDGET_FEED, LOGISTICS_FEED
-from tests.support import by_key, raw_frame, read_source, rows, sql_result, write_source
+from tests.support import by_key, counting_scans, raw_frame, read_source, rows, sql_result, write_source
 
 HEADER = ",".join(BUDGET_FEED.fields)
 QUOTED_LINE = '007,"Café ""East"", 2", a\\b ,"",2025-01,1.50,eur,,2100'
@@ -219,3 +219,31 @@ def test_entity_folders_are_read_to_any_depth_and_may_be_missing(spark, tmp_path
     audit = promote_entity_folders(warehouse, {"material_records_stock": str(tmp_path / "stock")})
     assert [row for row in rows(audit) if row[1:] != (0, 0, None)] == [("silver_inventory", 2, 1, 2.5)]
     assert rows(warehouse.storage("validation", "material_source").read(), "content") == [("MASTER DATA",)]
+
+
+def test_an_entity_folder_is_parsed_once_for_its_table_and_once_for_all_counts(spark, tmp_path):
+    stock = {"material": "M", "plant": "P", "inventory_stock_type": "01"}
+    overlong, current = stock | {"record_id": 1, "quantity": "9" * 21}, stock | {"record_id": 2, "quantity": "4"}
+    entity_sets = {
+        "material_records_stock": [overlong, overlong, current, {"record_id": 3, "quantity": "9" * 21}, {}],
+        "material_records_doc_item": [{"record_id": 1, "material_document": "1", "quantity": "5"}],
+        "plant_orders_planned": [{"record_id": 1, "planned_order": "1", "total_quantity": "6"}],
+        "vendor_records_supplier": [{"record_id": 1, "supplier_id": "V"}],
+        "vendor_records_address": [{"record_id": 2, "supplier_id": "V"}],
+    }
+    land(tmp_path, {f"{name}/a.json": "\n".join(map(json.dumps, records)) for name, records in entity_sets.items()})
+    warehouse = Warehouse(spark, str(tmp_path))
+    with counting_scans(spark) as scans:
+        audit = rows(promote_entity_folders(warehouse, {name: str(tmp_path / name) for name in entity_sets}))
+
+    assert [row for row in audit if row[1:] != (0, 0, None)] == [
+        ("silver_inventory", 3, 1, 4.0),
+        ("silver_material_documents", 1, 1, 5.0),
+        ("silver_planned_orders", 1, 1, 6.0),
+        ("silver_vendors", 1, 1, None),
+    ]
+    assert set(rows(warehouse.storage("validation", "silver_inventory").read(), "unfit_numbers")) == {(2,)}
+    assert rows(warehouse.storage("validation", "material_source").read()) == [("DOCUMENT DATA", 6)]
+    # Nothing is counted among the addresses.
+    assert [scans[name] for name in entity_sets] == [2, 2, 2, 2, 1]
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
